@@ -1,0 +1,35 @@
+"""Joins in which a few keys hold a large share of the rows."""
+
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = 500_000
+
+# Any key beyond the largest thousand holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
+_SALTS = 256
+
+
+def hot_keys(sizes: DataFrame, key: str, size: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
+    """The largest keys above ``min_rows``, given each key's number of rows."""
+    largest = sizes.where(F.col(size) > min_rows).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)
+    return [row[0] for row in largest.select(key).collect()]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[Any], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the ``rows`` of hot keys and copies their ``lookup`` rows.
+
+    The salt is a hash of the row, not a random number, so a retried task repeats its choices.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    salts = F.when(F.col(key).isin(list(hot)), _SALTS).otherwise(1)
+    spread = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), salts))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "salt"], how).drop("salt")

@@ -1,0 +1,27 @@
+"""Plain DuckDB statements of what the jobs return with their default parameters.
+
+They favour clarity over scale and share no code with the jobs, so tests and analysts can check one
+against the other. Each lies in the ``sql`` folder beside its job, under the job's name. It may use
+the views of ``jobs/sql/shared_views.sql``, and ``{{name}}`` stands for another statement.
+"""
+
+import re
+from pathlib import Path
+
+_FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+_SHARED_VIEWS = "shared_views"
+
+
+def jobs_with_reference_sql() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return [name for name in _FILES if name != _SHARED_VIEWS]
+
+
+def reference_sql(job: str) -> str:
+    """A self-contained query over the input tables, which must exist under their own names."""
+    query = re.sub(r"\{\{(\w+)\}\}", lambda use: f"({reference_sql(use[1])})", _text(job))
+    return f"{_text(_SHARED_VIEWS)}SELECT * FROM (\n{query})"
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
