@@ -1,5 +1,5 @@
 WITH terms AS (
-    SELECT snapshot_day, underlying_asset, nullif(price_usd, 'NaN') AS price_usd,
+    SELECT snapshot_day, underlying_asset, if(isnan(price_usd), NULL, price_usd) AS price_usd,
            if(liquidity_index SIMILAR TO '[0-9]+', liquidity_index, NULL)::BIGNUM AS earning,
            if(variable_borrow_index SIMILAR TO '[0-9]+', variable_borrow_index, NULL)::BIGNUM AS owing
     FROM reserves

@@ -52,7 +52,7 @@ def daily_signals(accounts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def daily_scores(signals: DataFrame) -> DataFrame:
-    """The ``score`` of each depositor's day, and the ``main_signal`` behind it."""
+    """The ``score`` and ``main_signal`` of each depositor's day that has a past to depart from."""
     own_past = (
         Window.partitionBy("user_address").orderBy(F.unix_date("day")).rangeBetween(-_PAST_DAYS, -1)
     )
@@ -60,7 +60,8 @@ def daily_scores(signals: DataFrame) -> DataFrame:
         f"own_{name}": _departure(name, F.avg(name).over(own_past), F.var_pop(name).over(own_past))
         for name in _NOISE
     }
-    ranked = rank_depositors(signals.withColumns(from_past), ["user_address", *_NOISE, *from_past])
+    judged = signals.withColumns(from_past).dropna(subset=list(from_past))
+    ranked = rank_depositors(judged, ["user_address", *_NOISE, *from_past])
     peers = materialize(
         ranked.groupBy("day", "decile").agg(
             *(F.avg(name).alias(f"mean_{name}") for name in _NOISE),
@@ -96,5 +97,4 @@ def most_unusual_days(scores: DataFrame, review_score: float) -> DataFrame:
 
 
 def _departure(signal: str, mean: Column, variance: Column) -> Column:
-    spread = F.sqrt(F.zeroifnull(variance) + _NOISE[signal] ** 2)
-    return F.abs(F.col(signal) - F.zeroifnull(mean)) / spread
+    return F.abs(F.col(signal) - mean) / F.sqrt(variance + _NOISE[signal] ** 2)

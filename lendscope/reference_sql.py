@@ -20,6 +20,11 @@ def jobs_with_reference_sql() -> list[str]:
 def reference_sql(job: str) -> str:
     """A self-contained query over the input tables, which must exist under their own names."""
     query = re.sub(r"\{\{(\w+)\}\}", lambda use: f"({reference_sql(use[1])})", _text(job))
+    return with_shared_views(query)
+
+
+def with_shared_views(query: str) -> str:
+    """Make the shared views available to any query."""
     return f"{_text(_SHARED_VIEWS)}SELECT * FROM (\n{query})"
 
 

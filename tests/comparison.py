@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lendscope.reference_sql import with_shared_views
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with every table of the data folder as a view."""
@@ -17,6 +20,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(statement: str, data_dir: str) -> pd.DataFrame:
+    """Run a statement that may use the views of the reference statements."""
+    return run_sql(with_shared_views(statement), data_dir).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Column names, types and rows must agree; doubles may differ by rounding."""
     left, right = _normalized(actual), _normalized(expected)

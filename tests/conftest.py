@@ -5,6 +5,8 @@ import os
 import pytest
 
 from lendscope import build_session
+from tests.builders import write_market
+from tests.odd_market import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -19,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Thousands of tiny plans finish sooner without the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -42,3 +45,13 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory):
+    return write_market(tmp_path_factory.mktemp("empty"))

@@ -1,0 +1,47 @@
+"""Every job against its DuckDB statement: on realistic tables, on odd ones and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from lendscope.cli import all_jobs
+from lendscope.reference_sql import jobs_with_reference_sql, reference_sql
+from tests.comparison import assert_same_rows, run_sql
+
+JOBS = all_jobs()
+EXACT_JOBS = [name for name in JOBS if name in jobs_with_reference_sql()]
+OTHER_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
+
+
+@pytest.fixture(scope="module", params=["tiny_data", "odd_data", "no_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, run side by side. On tables this small a single job leaves Spark idle."""
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["job"] for item in own_tests if hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
+        for name in dict.fromkeys(names)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def test_every_statement_belongs_to_a_job():
+    assert sorted(EXACT_JOBS) == sorted(jobs_with_reference_sql())
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_job_matches_its_statement(results, data_dir, job):
+    assert_same_rows(results[job].result(), run_sql(reference_sql(job), data_dir))
+
+
+@pytest.mark.parametrize("job", OTHER_JOBS)
+def test_job_without_a_statement_copes_with_the_tables(results, job):
+    table = results[job].result()
+    optional = {"pair_label", "ratio"}
+    assert not table.to_pandas().drop(columns=optional, errors="ignore").isna().any(axis=None)
