@@ -1,4 +1,4 @@
-"""Strict readings of numbers held as text. A plain cast would accept ``NaN``, ``1.5e3`` or ``7d``."""
+"""Strict readings of numbers held as text. A plain cast would accept ``NaN`` or ``7d``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

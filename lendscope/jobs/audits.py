@@ -12,7 +12,7 @@ from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
 from lendscope.plans import activity, attribution, deciles, history, quality, totals
 from lendscope.rules import HISTORY_START, POSITION_EVENTS, SNAPSHOT_DAY
-from lendscope.storage.sinks import write_routed
+from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
 
 
@@ -29,8 +29,9 @@ def quarantine_balances(
     judged = quality.judge_balances(market.balances(), market.reserves()).withColumn(
         "verdict", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     )
-    folder = output_folder(spark, output_dir)
-    written = write_routed(judged, folder, "checked_balances", "verdict", ["snapshot_day"])
+    # One write fills both tables. Sorting by day lets their readers skip row groups.
+    judged = judged.sortWithinPartitions("verdict", "snapshot_day")
+    written = write_parquet(judged, output_folder(spark, output_dir), "checked_balances", "verdict")
     return written.where(F.col("verdict") == "quarantine").select(
         "snapshot_day", "user_address", "underlying_asset", "reason", "copies"
     )
@@ -44,7 +45,7 @@ def check_thresholds(
     With ``strict`` the first failing day and asset end the job in an error.
     """
     market = Market.from_folder(spark, data_dir)
-    lacking = Findings(output_folder(spark, output_dir), strict).check_thresholds(market)
+    lacking = Findings(spark, market, output_folder(spark, output_dir), strict).check_thresholds()
     return quality.threshold_gate(market.balances(), lacking)
 
 

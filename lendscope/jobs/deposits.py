@@ -51,7 +51,7 @@ def daily_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def decile_migration(
     spark: SparkSession, data_dir: str, start: date | None = None, day: date = SNAPSHOT_DAY
 ) -> DataFrame:
-    """Count moves between deposit deciles from ``start``, by default the first snapshot, to ``day``."""
+    """Count moves between deposit deciles from ``start``, or the first snapshot, to ``day``."""
     market = Market.from_folder(spark, data_dir)
     start = start or market.balances().agg(F.min("snapshot_day")).first()[0] or day
     return deciles.decile_migration(market.accounts(), start, day)

@@ -23,7 +23,8 @@ def event_mix_by_decile(spark: SparkSession, data_dir: str, day: date = SNAPSHOT
     """Count each deposit decile's events by type, over the look-back before ``day``."""
     market = Market.from_folder(spark, data_dir).on(day)
     ranked = deciles.rank_depositors(market.accounts(), ["user_address"])
-    return activity.event_mix(ranked, activity.credited_events(market.actions(), Period.lookback(day)))
+    events = activity.credited_events(market.actions(), Period.lookback(day))
+    return activity.event_mix(ranked, events)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def top_delegates(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
 
 
 def delegation_clusters(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
-    """Group the addresses that delegations connect, with each group's deposits and debt on a day."""
+    """Group the addresses that delegations connect, with each group's totals on a day."""
     market = Market.from_folder(spark, data_dir).on(day)
     return delegation.clusters(market.actions(), market.accounts())
 

@@ -1,14 +1,16 @@
 """What a report job tells its operator about the input, and the strict mode that stops on it."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.errors import DataQualityError
+from lendscope.jobs.concurrency import side_by_side
 from lendscope.market import Market
-from lendscope.period import Period
 from lendscope.plans import quality
 from lendscope.storage.sinks import write_csv
 from lendscope.storage.workspace import materialize
@@ -20,24 +22,38 @@ _log = logging.getLogger(__name__)
 class Findings:
     """Writes each check's findings as CSV under ``<folder>/findings``, then warns or stops."""
 
+    spark: SparkSession
+    market: Market
     folder: str
     strict: bool
 
-    def check_thresholds(self, market: Market) -> DataFrame:
+    @contextmanager
+    def guarding(self, *checks: Callable[[], object]) -> Iterator[None]:
+        """Run checks before the enclosed work if they may stop it, and otherwise beside it."""
+        with side_by_side(self.spark) as start:
+            running = [start(check) for check in checks]
+            if self.strict:
+                for check in running:
+                    check.result()
+            yield
+
+    def check_thresholds(self) -> DataFrame:
         """Report the rows without a liquidation threshold, by day and asset, and return them."""
+        market = self.market
         unlisted = quality.unlisted_holdings(market.balances(), market.reserves())
         return self._report("null_thresholds", quality.null_thresholds(market.with_mode(unlisted)))
 
-    def check_snapshots(self, market: Market, period: Period) -> None:
-        """Report the rows that cannot be valued, by day and asset, and the days without any row."""
+    def check_snapshots(self) -> None:
+        """Report the rows that cannot be valued, and the period's days that have no snapshot."""
+        market = self.market
         census = materialize(quality.balance_census(market.balances(), market.reserves()))
         self._report("unvalued_rows", census.where(F.col("reason").isNotNull()))
         delivered = census.select(F.lit("balances").alias("feed"), "day")
-        self._report("missing_days", quality.calendar_gaps(delivered, {"balances": period}))
+        self._report("missing_days", quality.calendar_gaps(delivered, {"balances": market.period}))
 
     def _report(self, name: str, rows: DataFrame) -> DataFrame:
         folder = f"{self.folder}/findings"
-        written = write_csv(rows, folder, name, rows.columns)
+        written = write_csv(rows.sortWithinPartitions(*rows.columns), folder, name)
         first = written.orderBy(*rows.columns).first()
         if first:
             details = ", ".join(f"{column} {value}" for column, value in first.asDict().items())

@@ -54,7 +54,7 @@ def ingest_reserve_responses(
 def ingest_event_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the four event feeds as one table, split by day, with the account each event credits."""
+    """Store the four event feeds as one table, split by day, with each credited account."""
     folder = output_folder(spark, output_dir)
     pages = read_responses(spark, data_dir, schemas.EVENT_RESPONSES)
     parsed = responses.parse_event_responses(pages.where(pages.event_type.isin(*POSITION_EVENTS)))
@@ -87,17 +87,17 @@ def run_reports_from_raw_feeds(
     """
     period, folder = Period(start, stop), output_folder(spark, output_dir)
     records = _balance_records(spark, data_dir, folder).where(period.covers("snapshot_day"))
+    reserves = ingest_reserve_responses(spark, data_dir, folder)
     symbols = csv_objects.parse_symbol_files(read_objects(spark, data_dir, schemas.SYMBOL_FILES))
     market = Market.from_frames(
         balances=materialize(schemas.BALANCES.conform(corrections.latest_balances(records))),
-        reserves=ingest_reserve_responses(spark, data_dir, folder).fillna(0, "liquidation_threshold"),
+        reserves=reserves.fillna(0, "liquidation_threshold"),
         symbols=corrections.latest_symbols(accept(symbols, folder, "symbol_files")),
         emodes=ingest_emode_files(spark, data_dir, folder),
         actions=ingest_event_responses(spark, data_dir, folder),
     )
     run = ReportRun(spark, market, period, folder, source=f"raw feeds in {data_dir}")
-    run.check_input(strict)
-    run.write()
+    run.check_and_write(tables.REPORT_TABLES, strict)
     return tables.read_all_reports(spark, folder)
 
 

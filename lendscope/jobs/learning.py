@@ -49,9 +49,8 @@ def portfolio_segments(
     """Sort depositors into strategies by their mix of assets, and write each strategy's profile."""
     portfolios = Market.from_folder(spark, data_dir).on(day).portfolios()
     segmented = strategies.segments(portfolios, segments)
-    profiles = strategies.segment_profiles(segmented)
-    order = ["segment", "side", "underlying_asset"]
-    write_csv(profiles, output_folder(spark, output_dir), "segment_profiles", order)
+    profiles = strategies.segment_profiles(segmented).orderBy("segment", F.desc("mean_share"))
+    write_csv(profiles, output_folder(spark, output_dir), "segment_profiles")
     return segmented.drop("vector")
 
 
@@ -62,7 +61,7 @@ def liquidation_risk_model(
     cutoff: date = _LIQUIDATION_CUTOFF,
     training_weeks: int = 12,
 ) -> DataFrame:
-    """Give each borrower who is healthy on the cutoff the chance of being liquidatable in a week."""
+    """Give each healthy borrower the chance of turning liquidatable within a week of the cutoff."""
     period = liquidation.days_needed(cutoff, training_weeks)
     market = Market.from_folder(spark, data_dir).during(period)
     examples = liquidation.weekly_examples(market.with_health(market.accounts()), cutoff)
@@ -96,12 +95,13 @@ def asset_debt_forecast(
     history_days: int = 90,
 ) -> DataFrame:
     """Forecast each listed asset's total debt for the week after the cutoff, beside the outcome."""
-    period = Period(cutoff - timedelta(history_days), cutoff + timedelta(debt_forecast.HORIZON_DAYS))
+    horizon = timedelta(debt_forecast.HORIZON_DAYS)
+    period = Period(cutoff - timedelta(history_days), cutoff + horizon)
     market = Market.from_folder(spark, data_dir).during(period)
     series = materialize(debt_forecast.daily_debt(market.balances(), market.reserves()))
     forecasts = debt_forecast.forecast(series, cutoff, debt_forecast.choose_damping(series, cutoff))
     folder = f"{output_folder(spark, output_dir)}/debt_forecast"
-    write_csv(debt_forecast.quality(forecasts), folder, "quality", ["day"])
+    write_csv(debt_forecast.quality(forecasts).orderBy("day"), folder, "quality")
     return forecasts.drop("unchanged_usd")
 
 
@@ -113,8 +113,8 @@ def unusual_accounts(spark: SparkSession, data_dir: str, review_score: float = 8
     day are marked for review.
     """
     market = Market.from_folder(spark, data_dir)
-    events = activity.credited_events(market.actions())
-    signals = anomalies.daily_signals(market.with_mode(market.accounts()), events)
+    accounts = anomalies.with_events(market.accounts(), activity.credited_events(market.actions()))
+    signals = anomalies.daily_signals(market.with_mode(accounts))
     return anomalies.most_unusual_days(anomalies.daily_scores(signals), review_score)
 
 
@@ -125,5 +125,5 @@ def _learn_and_score(
     examples = materialize(examples)
     classifier.train(examples.where(F.col("day") < cutoff), features, f"{folder}/model")
     scored = classifier.score(examples.where(F.col("day") == cutoff), f"{folder}/model")
-    write_csv(classifier.quality(scored, baseline), folder, "quality", ["ranking"])
+    write_csv(classifier.quality(scored, baseline), folder, "quality")
     return scored

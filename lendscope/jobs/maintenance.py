@@ -22,6 +22,7 @@ from lendscope.schemas import Table
 from lendscope.sources import csv_objects, responses
 from lendscope.sources.raw import Parsed, read_objects, read_responses
 from lendscope.sources.tables import read_table
+from lendscope.storage.sinks import write_parquet
 from lendscope.storage.stored_tables import DailyTable, StateTable
 from lendscope.storage.workspace import materialize, output_folder
 
@@ -66,17 +67,20 @@ def merge_balance_snapshots(
     folder = output_folder(spark, output_dir)
     table = DailyTable(spark, folder, STORED_BALANCES, "snapshot_day")
     if not table.exists:
-        table.append(STORED_BALANCES.pad(read_table(spark, data_dir, schemas.BALANCES).distinct()))
+        loaded = read_table(spark, data_dir, schemas.BALANCES).distinct()
+        table.append(STORED_BALANCES.pad(loaded.hint("rebalance", "snapshot_day")))
 
     pages = read_responses(spark, data_dir, schemas.BALANCE_RESPONSES)
-    fetched = materialize(accept(responses.parse_balance_responses(pages), folder, "balance_responses"))
-    records = accept(_split_incomplete(fetched), folder, "balance_records")
+    fetched = accept(responses.parse_balance_responses(pages), folder, "balance_responses")
+    records = accept(_split_incomplete(materialize(fetched)), folder, "balance_records")
     days = Calendar.of(records, "snapshot_day").days
     table.replace_days(days, corrections.merge_balances(table.read(days), records))
     return corrections.with_outcome(table.read())
 
 
-def append_new_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def append_new_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add each fetched event to the stored events exactly once; stored rows never change.
 
     Returns the table's number of events, and of appended ones, per feed day and type.
@@ -84,7 +88,8 @@ def append_new_events(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_folder(spark, output_dir)
     table = DailyTable(spark, folder, STORED_EVENTS, "feed_day", days_per_folder=7)
     if not table.exists:
-        table.append(STORED_EVENTS.pad(read_table(spark, data_dir, schemas.ACTIONS).distinct()))
+        loaded = read_table(spark, data_dir, schemas.ACTIONS).distinct()
+        table.append(STORED_EVENTS.pad(loaded.hint("rebalance", "feed_day")))
 
     pages = read_responses(spark, data_dir, schemas.EVENT_RESPONSES)
     records = accept(responses.parse_event_responses(pages), folder, "event_responses")
@@ -108,18 +113,21 @@ def upsert_emode_state(
     folder = output_folder(spark, output_dir)
     table = StateTable(spark, folder, STORED_MODES)
     if not table.exists:
-        table.replace(emodes.latest_modes(read_table(spark, data_dir, schemas.EMODES)), merged={})
+        log = read_table(spark, data_dir, schemas.EMODES)
+        table.replace(emodes.latest_modes(log.where(log.active_user_address != "")), merged={})
 
     objects = read_objects(spark, data_dir, schemas.EMODE_FILES)
-    file_day = F.coalesce(folder_date("object_key").cast("string"), F.lit("undated"))
-    deliveries = objects.groupBy(file_day).agg(F.bit_xor(F.xxhash64("object_key"))).collect()
-    for day, fingerprint in sorted(deliveries):
-        merged = table.progress["merged"]
-        if merged.get(day) != fingerprint:
-            parsed = csv_objects.parse_emode_files(objects.where(file_day == day))
-            records = STORED_MODES.conform(accept(parsed, folder, f"emode_files_by_day/day={day}"))
-            state = emodes.latest_modes(table.read().unionByName(records))
-            table.replace(state, merged={**merged, day: fingerprint})
+    file_day = folder_date("object_key").cast("string")
+    deliveries = objects.groupBy(file_day).agg(F.bit_xor(F.xxhash64("object_key"))).dropna()
+    merged = table.progress["merged"]
+    pending = {day: keys for day, keys in deliveries.collect() if merged.get(day) != keys}
+    unread = objects.where(file_day.isin(*pending) | file_day.isNull())
+    parsed = csv_objects.parse_emode_files(unread)
+    records = write_parquet(accept(parsed, folder, "emode_files"), folder, "new_modes", "file_day")
+    for day in sorted(pending):
+        merged = {**merged, day: pending[day]}
+        of_day = STORED_MODES.conform(records.where(records.file_day == date.fromisoformat(day)))
+        table.replace(emodes.latest_modes(table.read().unionByName(of_day)), merged=merged)
     return table.read()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.market import Market
 from lendscope.operators.snapshots import Calendar
 from lendscope.plans import activity, attribution, emodes, history
-from lendscope.plans.valuation import ACCOUNT_KEY, HOLDING_KEY
+from lendscope.plans.valuation import ACCOUNT_KEY, HOLDING_KEY, with_symbol
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
 
@@ -13,7 +13,7 @@ from lendscope.storage.workspace import output_folder
 def position_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every balance row's deposit and debt in USD, split by day; null where unknown."""
     market = Market.from_folder(spark, data_dir)
-    labelled = market.positions().join(market.symbols(), "underlying_asset", "left")
+    labelled = with_symbol(market.positions(), market.symbols())
     table = labelled.select(*HOLDING_KEY, "symbol", "deposit_usd", "debt_usd")
     return write_parquet(table, output_folder(spark, output_dir), "position_values", "day")
 
@@ -24,7 +24,8 @@ def account_health(spark: SparkSession, data_dir: str, output_dir: str | None =
     table = market.with_health(market.accounts()).select(
         *ACCOUNT_KEY, "emode", "deposit_usd", "debt_usd", "weighted_usd", "health_factor"
     )
-    return write_parquet(table, output_folder(spark, output_dir), "account_health", "day")
+    by_day = table.hint("rebalance", "day")
+    return write_parquet(by_day, output_folder(spark, output_dir), "account_health", "day")
 
 
 def emode_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,7 +57,9 @@ def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.position_changes(balances, Calendar.of(balances, "snapshot_day"))
 
 
-def position_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def position_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the snapshots compactly, as the intervals during which each position stood still."""
     balances = Market.from_folder(spark, data_dir).balances()
     intervals = history.position_history(balances, Calendar.of(balances, "snapshot_day"))

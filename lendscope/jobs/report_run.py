@@ -1,12 +1,13 @@
 """One run of the seven reports over shared intermediate tables."""
 
 import logging
-from collections.abc import Iterable
-from functools import cached_property
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope import schemas
 from lendscope.jobs import report_tables as tables
+from lendscope.jobs.concurrency import side_by_side
 from lendscope.jobs.findings import Findings
 from lendscope.jobs.report_tables import REPORT_TABLES, ReportTable
 from lendscope.market import Market
@@ -21,32 +22,22 @@ _log = logging.getLogger(__name__)
 class ReportRun:
     """Writes the daily reports of a period and the decile reports of its last day.
 
-    Balances are valued once for all daily tables and ranked once for all decile tables. Each table
-    is finished and signed off on its own, so a failure leaves the earlier ones usable. ``source``
-    names the input; together with the period it decides whether a finished table is still valid.
+    Balances are valued once for all daily tables and ranked once for all decile tables. Tables are
+    computed side by side and signed off in their fixed order, so a failure leaves the earlier ones
+    finished. ``source`` names the input; with the period it says whether a table is still valid.
     """
 
     def __init__(
         self, spark: SparkSession, market: Market, period: Period, folder: str, source: str
     ) -> None:
         self._spark = spark
-        self._period = period
         self._folder = folder
         self._parameters = {"source": source, "start": str(period.start), "stop": str(period.stop)}
+        self._lookback = Period.lookback(period.stop)
         # Daily reports know the modes filed within the period; decile reports know all of them.
         self._all_days = market.during(period).with_modes_since(period.start)
         self._last_day = market.on(period.stop).with_modes_since(HISTORY_START)
 
-    def check_input(self, strict: bool) -> None:
-        """Fail on missing columns or doubled reserves, and report lesser faults."""
-        market = self._all_days
-        for open_table in (market.balances, market.symbols, market.emodes, market.actions):
-            open_table()
-        quality.require_unique_reserves(market.reserves())
-        findings = Findings(self._folder, strict)
-        findings.check_thresholds(market)
-        findings.check_snapshots(market, self._period)
-
     def unfinished(self) -> list[ReportTable]:
         """The tables that no run has finished with this run's parameters."""
         return [
@@ -55,42 +46,60 @@ class ReportRun:
             if table.receipt(self._spark, self._folder).get("parameters") != self._parameters
         ]
 
-    def write(self, wanted: Iterable[ReportTable] = REPORT_TABLES) -> None:
-        """Build, write and sign off tables, one after the other."""
-        earlier = (table.receipt(self._spark, self._folder).get("run", 0) for table in REPORT_TABLES)
-        details = {"run": max(earlier) + 1, "parameters": self._parameters}
-        for table in wanted:
-            table.write(self._build(table), self._folder)
-            table.sign_off(self._spark, self._folder, details)
-            _log.info("finished %s/%s", self._folder, table.name)
-
-    @cached_property
-    def _portfolios(self) -> DataFrame:
-        return materialize(self._all_days.portfolios())
-
-    @cached_property
-    def _ranked(self) -> DataFrame:
+    def check_and_write(self, wanted: Sequence[ReportTable], strict: bool) -> None:
+        """Fail on missing columns or doubled reserves, report lesser faults, and write tables."""
+        with side_by_side(self._spark) as start:
+            for table in schemas.LOADED_TABLES:
+                start(self._all_days.open_table, table)
+        quality.require_unique_reserves(self._all_days.reserves())
+        findings = Findings(self._spark, self._all_days, self._folder, strict)
+        with findings.guarding(findings.check_thresholds, findings.check_snapshots):
+            self.write(wanted)
+
+    def write(self, wanted: Sequence[ReportTable]) -> None:
+        """Build, write and sign off tables."""
+        receipts = [table.receipt(self._spark, self._folder) for table in REPORT_TABLES]
+        number = 1 + max(receipt.get("run", 0) for receipt in receipts)
+        details = {"run": number, "parameters": self._parameters}
+        makers = {"day": self._daily_portfolios, "decile": self._ranked_portfolios}
+        with side_by_side(self._spark) as start:
+            shared = {kind: start(makers[kind]) for kind in {table.slice_by for table in wanted}}
+
+            def write_one(table: ReportTable) -> None:
+                table.write(self._build(table, shared[table.slice_by].result()), self._folder)
+
+            for table, writing in [(table, start(write_one, table)) for table in wanted]:
+                writing.result()
+                table.sign_off(self._spark, self._folder, details)
+                _log.info("finished %s/%s", self._folder, table.name)
+
+    def _daily_portfolios(self) -> DataFrame:
+        portfolios = self._all_days.with_health(self._all_days.portfolios())
+        needed = ("day", "deposit_usd", "debt_usd", "health_factor", "collateral", "debts")
+        return materialize(portfolios.select(*needed))
+
+    def _ranked_portfolios(self) -> DataFrame:
         portfolios = self._last_day.with_health(self._last_day.portfolios())
-        carry = ["user_address", "debt_usd", "health_factor", "collateral", "debts"]
-        return deciles.both_deciles(portfolios, carry)
+        needed = ("user_address", "debt_usd", "health_factor", "collateral", "debts")
+        return deciles.both_deciles(portfolios, needed)
 
-    def _build(self, table: ReportTable) -> DataFrame:
+    def _build(self, table: ReportTable, portfolios: DataFrame) -> DataFrame:
         daily, last = self._all_days, self._last_day
         match table:
             case tables.DEPOSIT_SIZES:
-                return sizes.size_distribution(self._portfolios, "deposit")
+                return sizes.size_distribution(portfolios, "deposit")
             case tables.DEBT_SIZES:
-                return sizes.size_distribution(self._portfolios, "debt")
+                return sizes.size_distribution(portfolios, "debt")
             case tables.DAILY_HEALTH:
-                return health.health_distribution(daily.with_health(self._portfolios))
+                return health.health_distribution(portfolios)
             case tables.DAILY_MATRIX:
-                return attribution.daily_matrix(self._portfolios, daily.reserves(), daily.symbols())
+                return attribution.daily_matrix(portfolios, daily.reserves(), daily.symbols())
             case tables.DECILE_HEALTH:
-                return health.health_by_decile(self._ranked)
+                return health.health_by_decile(portfolios)
             case tables.DECILE_MATRIX:
-                by_rows = self._ranked.drop("decile").withColumnRenamed("row_decile", "decile")
+                by_rows = portfolios.drop("decile").withColumnRenamed("row_decile", "decile")
                 return attribution.decile_matrix(by_rows, last.reserves(), last.symbols())
             case tables.DECILE_ACTIVITY:
-                events = activity.credited_events(last.actions(), Period.lookback(self._period.stop))
-                return activity.activity_by_decile(self._ranked, activity.interaction_counts(events))
+                events = activity.credited_events(last.actions(), self._lookback)
+                return activity.activity_by_decile(portfolios, activity.interaction_counts(events))
         raise ValueError(f"{table.name} is not a table of the report run")

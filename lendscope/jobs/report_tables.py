@@ -28,7 +28,7 @@ class ReportTable(Table):
 
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
         """Replace the table, sorted by its key, and return it as written."""
-        return write_csv(self.conform(rows), folder, self.name, [self.slice_by, *self.item])
+        return write_csv(self.conform(rows).orderBy(self.slice_by, *self.item), folder, self.name)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table as written."""
@@ -41,7 +41,7 @@ class ReportTable(Table):
         files.create_json(spark, f"{path}/{_RECEIPT}", receipt)
 
     def receipt(self, spark: SparkSession, folder: str) -> Mapping[str, Any]:
-        """What ``sign_off`` recorded; empty if the table is unfinished or its files have changed."""
+        """What ``sign_off`` recorded; empty if the table is unfinished or its files changed."""
         path = f"{folder}/{self.name}"
         if not files.exists(spark, f"{path}/{_RECEIPT}"):
             return {}
@@ -112,7 +112,8 @@ def read_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of the seven written tables, in one common layout."""
 
     def in_common_layout(table: ReportTable) -> DataFrame:
-        label, ratio = (F.col(name) if name else F.lit(None) for name in (table.pair_label, table.ratio))
+        label = F.col(table.pair_label) if table.pair_label else F.lit(None)
+        ratio = F.col(table.ratio) if table.ratio else F.lit(None)
         return table.read(spark, folder).select(
             F.lit(table.name).alias("report"),
             F.col(table.slice_by).cast("string").alias("slice"),
@@ -126,7 +127,7 @@ def read_all_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summarize_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Each written table's number of rows, its total, and the number of the run that finished it."""
+    """Each written table's number of rows, its total, and the run that finished it."""
 
     def summary(table: ReportTable) -> DataFrame:
         return table.read(spark, folder).agg(

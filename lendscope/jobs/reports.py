@@ -30,8 +30,7 @@ def run_reports(
     """
     period, folder = Period(start, stop), output_folder(spark, output_dir)
     run = ReportRun(spark, Market.from_folder(spark, data_dir), period, folder, source=data_dir)
-    run.check_input(strict)
-    run.write()
+    run.check_and_write(tables.REPORT_TABLES, strict)
     return tables.read_all_reports(spark, folder)
 
 
@@ -50,8 +49,7 @@ def resume_reports(
     period, folder = Period(start, stop), output_folder(spark, output_dir)
     run = ReportRun(spark, Market.from_folder(spark, data_dir), period, folder, source=data_dir)
     if unfinished := run.unfinished():
-        run.check_input(strict)
-        run.write(unfinished)
+        run.check_and_write(unfinished, strict)
     return tables.summarize_reports(spark, folder)
 
 
@@ -75,7 +73,7 @@ def debt_distribution(
     start: date = HISTORY_START,
     stop: date = SNAPSHOT_DAY,
 ) -> DataFrame:
-    """Count each day's depositors in five bands of owed USD; those without debt are in the first."""
+    """Count each day's depositors in five bands of owed USD; the debt-free are in the first."""
     accounts = Market.from_folder(spark, data_dir).during(Period(start, stop)).accounts()
     report = sizes.size_distribution(accounts, "debt")
     return tables.DEBT_SIZES.write(report, output_folder(spark, output_dir))
@@ -96,9 +94,10 @@ def health_distribution(
     """
     market = Market.from_folder(spark, data_dir).during(Period(start, stop)).with_modes_since(start)
     folder = output_folder(spark, output_dir)
-    Findings(folder, strict).check_thresholds(market)
-    report = health.health_distribution(market.with_health(market.accounts()))
-    return tables.DAILY_HEALTH.write(report, folder)
+    findings = Findings(spark, market, folder, strict)
+    accounts = market.with_health(market.accounts())
+    with findings.guarding(findings.check_thresholds):
+        return tables.DAILY_HEALTH.write(health.health_distribution(accounts), folder)
 
 
 def debt_attribution(
@@ -128,9 +127,11 @@ def health_by_decile(
     """
     market = Market.from_folder(spark, data_dir).on(day).with_modes_since(history_start)
     folder = output_folder(spark, output_dir)
-    Findings(folder, strict).check_thresholds(market)
-    ranked = deciles.rank_depositors(market.with_health(market.accounts()), ["health_factor"])
-    return tables.DECILE_HEALTH.write(health.health_by_decile(ranked), folder)
+    findings = Findings(spark, market, folder, strict)
+    accounts = market.with_health(market.accounts())
+    with findings.guarding(findings.check_thresholds):
+        ranked = deciles.rank_depositors(accounts, ["health_factor"])
+        return tables.DECILE_HEALTH.write(health.health_by_decile(ranked), folder)
 
 
 def debt_attribution_by_decile(
@@ -173,5 +174,6 @@ def activity_by_decile(
     if counts is None:
         counts = interaction_counts(spark, data_dir, stop=day)
     accounts = Market.from_folder(spark, data_dir).on(day).accounts()
-    report = activity.activity_by_decile(deciles.rank_depositors(accounts, ["user_address"]), counts)
+    ranked = deciles.rank_depositors(accounts, ["user_address"])
+    report = activity.activity_by_decile(ranked, counts)
     return tables.DECILE_ACTIVITY.write(report, output_folder(spark, output_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.market import Market
 from lendscope.operators.snapshots import Calendar
 from lendscope.plans import attribution, deciles, health, stress
-from lendscope.rules import SNAPSHOT_DAY
+from lendscope.rules import AT_RISK_FACTOR, SNAPSHOT_DAY
 
 
 def daily_health_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +27,16 @@ def health_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquidation_watchlist(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """Rank each day's largest debtors among the depositors near or past liquidation."""
     market = Market.from_folder(spark, data_dir)
-    return health.watchlist(market.with_health(market.portfolios()), size)
+    suspects = health.possibly_below(market.portfolios(), AT_RISK_FACTOR)
+    return health.watchlist(market.with_health(suspects), size)
 
 
 def unhealthy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run of snapshots on which a depositor was liquidatable, with its worst figures."""
     market = Market.from_folder(spark, data_dir)
     calendar = Calendar.of(market.balances(), "snapshot_day")
-    return health.unhealthy_spells(market.with_health(market.accounts()), calendar)
+    suspects = health.possibly_below(market.accounts(), factor=1)
+    return health.unhealthy_spells(market.with_health(suspects), calendar)
 
 
 def emode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def price_shock_exposure(
     day: date = SNAPSHOT_DAY,
     shocks_pct: Sequence[int] = (-50, -30, -10, 10, 30, 50),
 ) -> DataFrame:
-    """Give the accounts and debt that each move of a single asset's price would make liquidatable."""
+    """Give the accounts and debt that each move of one asset's price would make liquidatable."""
     market = Market.from_folder(spark, data_dir).on(day)
     return stress.shock_exposure(market.with_mode(market.holdings()), market.reserves(), shocks_pct)
 
@@ -61,7 +63,7 @@ def liquidation_prices(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_
 
 
 def bad_debt_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total per day and borrowed asset what insolvent accounts owe, and the uncovered part of it."""
+    """Total per day and borrowed asset what insolvent accounts owe, and its uncovered part."""
     return attribution.bad_debt(Market.from_folder(spark, data_dir).portfolios())
 
 

@@ -1,12 +1,14 @@
 WITH terms AS (
     SELECT snapshot_day, underlying_asset, if(isnan(price_usd), NULL, price_usd) AS price_usd,
            if(liquidity_index SIMILAR TO '[0-9]+', liquidity_index, NULL)::BIGNUM AS earning,
-           if(variable_borrow_index SIMILAR TO '[0-9]+', variable_borrow_index, NULL)::BIGNUM AS owing
+           if(variable_borrow_index SIMILAR TO '[0-9]+', variable_borrow_index, NULL)::BIGNUM
+               AS owing
     FROM reserves
 ),
 amounts AS (
     SELECT DISTINCT *,
-           if(scaled_atoken_balance SIMILAR TO '[0-9]+', scaled_atoken_balance, NULL)::DOUBLE AS deposit,
+           if(scaled_atoken_balance SIMILAR TO '[0-9]+', scaled_atoken_balance, NULL)::DOUBLE
+               AS deposit,
            if(scaled_variable_debt SIMILAR TO '[0-9]+', scaled_variable_debt, NULL)::DOUBLE AS debt
     FROM balances
 )

@@ -1,4 +1,5 @@
-SELECT day, CASE WHEN emode IS NULL THEN 'unknown' WHEN emode = 0 THEN 'off' ELSE 'on' END AS status,
+SELECT day,
+       CASE WHEN emode IS NULL THEN 'unknown' WHEN emode = 0 THEN 'off' ELSE 'on' END AS status,
        count(*) AS accounts, sum(debt_usd) AS debt_usd,
        count(*) FILTER (health_factor < 1) AS unhealthy,
        count(*) FILTER (weighted_if_off / nullif(health.debt_usd, 0) < 1) AS unhealthy_if_off

@@ -8,7 +8,8 @@ WITH winners AS (
 ),
 switches AS (
     FROM winners
-    QUALIFY [emode] IS DISTINCT FROM lag([emode]) OVER (PARTITION BY user_address ORDER BY valid_from)
+    QUALIFY [emode] IS DISTINCT FROM
+            lag([emode]) OVER (PARTITION BY user_address ORDER BY valid_from)
 )
 SELECT user_address, valid_from,
        lead(valid_from) OVER (PARTITION BY user_address ORDER BY valid_from) AS valid_to, emode

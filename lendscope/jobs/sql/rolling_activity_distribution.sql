@@ -1,4 +1,5 @@
-SELECT day, category, count(*) AS accounts, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
+SELECT day, category, count(*) AS accounts,
+       count(*) / sum(count(*)) OVER (PARTITION BY day) AS share
 FROM (SELECT day, count(feed_day) AS event_count
       FROM ranked
       LEFT JOIN credited ON credited.user_address = ranked.user_address

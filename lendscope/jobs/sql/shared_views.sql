@@ -3,11 +3,13 @@ WITH
 valued AS (
     SELECT snapshot_day AS day, user_address, underlying_asset, price_usd,
            liquidation_threshold * 1e-4 AS threshold,
-           CASE WHEN scaled_atoken_balance SIMILAR TO '[0-9]+' AND liquidity_index SIMILAR TO '[0-9]+'
+           CASE WHEN scaled_atoken_balance SIMILAR TO '[0-9]+'
+                     AND liquidity_index SIMILAR TO '[0-9]+'
                      AND NOT isnan(price_usd)
                 THEN scaled_atoken_balance::DOUBLE / pow(10, decimals)
                      * liquidity_index::DOUBLE * 1e-27 * price_usd END AS deposit_usd,
-           CASE WHEN scaled_variable_debt SIMILAR TO '[0-9]+' AND variable_borrow_index SIMILAR TO '[0-9]+'
+           CASE WHEN scaled_variable_debt SIMILAR TO '[0-9]+'
+                     AND variable_borrow_index SIMILAR TO '[0-9]+'
                      AND NOT isnan(price_usd)
                 THEN scaled_variable_debt::DOUBLE / pow(10, decimals)
                      * variable_borrow_index::DOUBLE * 1e-27 * price_usd END AS debt_usd
@@ -83,7 +85,8 @@ asset_pairs AS (
     JOIN (FROM reserves LEFT JOIN symbols USING (underlying_asset)) AS owed USING (snapshot_day)
 ),
 snapshot_days AS (
-    SELECT day, row_number() OVER (ORDER BY day) AS day_no, lead(day) OVER (ORDER BY day) AS next_day
+    SELECT day, row_number() OVER (ORDER BY day) AS day_no,
+           lead(day) OVER (ORDER BY day) AS next_day
     FROM (SELECT DISTINCT snapshot_day AS day FROM balances)
 ),
 credited AS (

@@ -1,7 +1,7 @@
 """Scoring the days on which an account behaves unlike both itself and its peers.
 
 Each snapshot gives an account four signals. A signal is measured in standard deviations from the
-account's own recent past, and from the accounts of the same deposit decile on the same day. Only
+account's own earlier days, and from the accounts of the same deposit decile on the same day. Only
 the smaller departure counts: a bot's usual bustle departs from its peers alone, and a price crash
 from everyone's past alone. A day's score is the root of the summed squares over the signals.
 """
@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.plans.activity import daily_counts
 from lendscope.plans.deciles import rank_depositors
 from lendscope.storage.workspace import materialize
@@ -19,16 +20,19 @@ from lendscope.storage.workspace import materialize
 # slightest move of a dormant account would look infinitely unusual.
 _NOISE = {"deposit_change": 0.1, "debt_change": 0.25, "mode_switch": 0.2, "activity": 0.3}
 
-_PAST_DAYS = 28
-
 # Amounts are compared with this added, so that dust turning into more dust is no change.
 _DUST_USD = 100.0
 
 
-def daily_signals(accounts: DataFrame, events: DataFrame) -> DataFrame:
-    """The signals of accounts that have their ``emode``, from each account's second snapshot on.
+def with_events(accounts: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each account's number of credited ``events`` on that day."""
+    return accounts.join(daily_counts(events), ["day", "user_address"], "left").fillna(0, "events")
+
+
+def daily_signals(accounts: DataFrame) -> DataFrame:
+    """The signals of accounts that have ``events`` and ``emode``, from their second snapshot on.
 
-    ``deposit_usd`` is the larger of the two snapshots compared, so an emptied account stays in view.
+    ``deposit_usd`` is the larger of the two snapshots, so an emptied account stays in view.
     """
     by_day = Window.partitionBy("user_address").orderBy("day")
 
@@ -36,26 +40,22 @@ def daily_signals(accounts: DataFrame, events: DataFrame) -> DataFrame:
         return F.log(F.col(column) + _DUST_USD) - F.log(F.lag(column).over(by_day) + _DUST_USD)
 
     switched = F.col("emode") != F.lag("emode").over(by_day)
-    return (
-        accounts.join(daily_counts(events), ["user_address", "day"], "left")
-        .select(
-            "day",
-            "user_address",
-            F.greatest("deposit_usd", F.lag("deposit_usd").over(by_day)).alias("deposit_usd"),
-            growth("deposit_usd").alias("deposit_change"),
-            growth("debt_usd").alias("debt_change"),
-            F.zeroifnull(switched.cast("double")).alias("mode_switch"),
-            F.log1p(F.zeroifnull("events")).alias("activity"),
-        )
-        .where(F.col("deposit_change").isNotNull())
+    signals = accounts.select(
+        "day",
+        "user_address",
+        F.greatest("deposit_usd", F.lag("deposit_usd").over(by_day)).alias("deposit_usd"),
+        growth("deposit_usd").alias("deposit_change"),
+        growth("debt_usd").alias("debt_change"),
+        F.zeroifnull(switched.cast("double")).alias("mode_switch"),
+        F.log1p("events").alias("activity"),
     )
+    return signals.where(F.col("deposit_change").isNotNull())
 
 
 def daily_scores(signals: DataFrame) -> DataFrame:
     """The ``score`` and ``main_signal`` of each depositor's day that has a past to depart from."""
-    own_past = (
-        Window.partitionBy("user_address").orderBy(F.unix_date("day")).rangeBetween(-_PAST_DAYS, -1)
-    )
+    by_day = Window.partitionBy("user_address").orderBy("day")
+    own_past = by_day.rowsBetween(Window.unboundedPreceding, -1)
     from_past = {
         f"own_{name}": _departure(name, F.avg(name).over(own_past), F.var_pop(name).over(own_past))
         for name in _NOISE
@@ -74,8 +74,10 @@ def daily_scores(signals: DataFrame) -> DataFrame:
         )
         for name in _NOISE
     }
-    named = [F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in departures.items()]
-    return ranked.join(peers, ["day", "decile"]).select(
+    named = [
+        F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in departures.items()
+    ]
+    return ranked.join(broadcast_if_small(peers), ["day", "decile"]).select(
         "user_address",
         "day",
         "decile",

@@ -62,7 +62,8 @@ def quality(scored: DataFrame, baseline: Column) -> DataFrame:
     up_to_score = Window.partitionBy("ranking").orderBy("score")
     outranked = F.sum("misses").over(up_to_score) - F.col("misses") / 2
     positives, negatives = F.sum("hits"), F.sum("misses")
-    auc = F.try_divide(F.sum(F.col("hits") * F.col("outranked")), positives.cast("double") * negatives)
+    pairs_in_order = F.sum(F.col("hits") * F.col("outranked"))
+    auc = F.try_divide(pairs_in_order, positives.cast("double") * negatives)
     return (
         curve.withColumn("outranked", outranked)
         .groupBy("ranking")

@@ -47,7 +47,7 @@ def choose_damping(series: DataFrame, cutoff: date) -> float:
 
 
 def forecast(series: DataFrame, cutoff: date, damping: float) -> DataFrame:
-    """For the assets listed on the cutoff and each day of the horizon: forecast, outcome, baseline."""
+    """Forecast, outcome and baseline per asset listed on the cutoff and day of the horizon."""
     return (
         _outlooks(series)
         .where(F.col("origin") == cutoff)
@@ -66,7 +66,7 @@ def quality(forecasts: DataFrame) -> DataFrame:
 
 
 def _outlooks(series: DataFrame) -> DataFrame:
-    """What was known of an asset on each ``origin``, beside its debt on each ``day`` that followed."""
+    """What was known of an asset on each ``origin``, beside its debt on each later ``day``."""
     by_day = Window.partitionBy("underlying_asset").orderBy(F.unix_date("day"))
     change = (F.col("tokens") - F.lag("tokens").over(by_day)) / F.datediff(
         "day", F.lag("day").over(by_day)

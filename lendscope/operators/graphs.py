@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
+from lendscope.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 from lendscope.operators.versions import latest
 from lendscope.storage.workspace import materialize
 
@@ -29,16 +29,15 @@ _LONGEST_SHORTCUT = 2**31
 def connected_components(edges: DataFrame, hub_degree: int = HOT_KEY_ROWS) -> DataFrame:
     """Label every ``node`` with a ``component``: some member's name, the same for all members.
 
-    In each pass every node merges into the member of its neighbourhood with the least hash. That
-    shrinks even a chain by a constant factor, so the passes are logarithmic in number and ever
-    smaller (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Each pass ranks the nodes by a fresh hash and merges every node into a low-ranked one at most
+    two links away. That collapses a star at once and shrinks even a chain by a constant factor, so
+    passes are few and ever smaller. It is a variant of randomized contraction (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
     links = materialize(_both_ways(edges))
     merges = []
     while not links.isEmpty():
-        merged = materialize(_pick_leaders(links, seed=len(merges)))
-        hubs = hot_keys(merged, "node", "degree", hub_degree)
-        merges.append((merged.drop("degree"), hubs))
+        merges.append(_pick_leaders(links, len(merges), hub_degree))
         links = materialize(_contract(links, *merges[-1]))
 
     labels = links.select("node", F.col("node").alias("component"))
@@ -53,7 +52,7 @@ def connected_components(edges: DataFrame, hub_degree: int = HOT_KEY_ROWS) -> Da
 def nearest_sources(
     edges: DataFrame, sources: DataFrame, hub_degree: int = HOT_KEY_ROWS
 ) -> DataFrame:
-    """For each ``node`` that a source reaches: the fewest ``hops``, and the least ``source`` at them.
+    """For each ``node`` that a source reaches: the fewest ``hops`` and the least such ``source``.
 
     ``sources`` has distinct values of ``node``. Each pass spreads only from the nodes that improved
     in the last step of the pass before.
@@ -69,7 +68,8 @@ def nearest_sources(
         if frontier.isEmpty():
             break
         if finished_passes >= _PASSES_BEFORE_SHORTCUTS:
-            shortcuts = materialize(_double(_chain_steps(links) if shortcuts is None else shortcuts))
+            walks = _chain_steps(links) if shortcuts is None else shortcuts
+            shortcuts = materialize(_double(walks))
             routes = routes.unionByName(shortcuts.select(*routes.columns))
         known = best.withColumn("steps", F.lit(0))
         ranked = materialize(_shortest(known.unionByName(_spread(frontier, routes, hubs))))
@@ -83,12 +83,18 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse))).distinct()
 
 
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _pick_leaders(links: DataFrame, seed: int, hub_degree: int) -> tuple[DataFrame, list[Any]]:
+    """Each node's ``leader``, the lesser of its least neighbour and of that one's; and the hubs."""
+
     def ranked(column: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), column).alias("rank"), F.col(column).alias("name"))
 
-    least = F.least(F.min(ranked("neighbour")), ranked("node"))
-    return links.groupBy("node").agg(least["name"].alias("leader"), F.count("*").alias("degree"))
+    least = F.min(ranked("neighbour"))["name"].alias("first")
+    choices = materialize(links.groupBy("node").agg(least, F.count("*").alias("degree")))
+    hubs = hot_keys(choices, "node", "degree", hub_degree)
+    onward = choices.select(F.col("node").alias("first"), F.col("first").alias("second"))
+    leader = F.least(ranked("first"), ranked("second"))["name"].alias("leader")
+    return materialize(salted_join(choices, onward, "first", hubs).select("node", leader)), hubs
 
 
 def _contract(links: DataFrame, leaders: DataFrame, hubs: Sequence[Any]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins in which a few keys hold a large share of the rows."""
+"""Joins that would otherwise pile rows onto a few tasks: small lookups and hot keys."""
 
 from collections.abc import Sequence
 from typing import Any
@@ -6,6 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most that is sent to every executor, measured as compressed files.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 500_000
 
@@ -14,6 +17,16 @@ _MAX_HOT_KEYS = 1_000
 _SALTS = 256
 
 
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a lookup table for broadcasting if its size is within the bound.
+
+    The size is Spark's estimate from the files that the table is read from, so checking it runs no
+    job. A larger or unknown size leaves an ordinary join, whose skew adaptive execution splits.
+    """
+    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(lookup) if estimated_bytes <= max_bytes else lookup
+
+
 def hot_keys(sizes: DataFrame, key: str, size: str, min_rows: int = HOT_KEY_ROWS) -> list[Any]:
     """The largest keys above ``min_rows``, given each key's number of rows."""
     largest = sizes.where(F.col(size) > min_rows).orderBy(F.desc(size)).limit(_MAX_HOT_KEYS)

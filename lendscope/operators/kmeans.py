@@ -60,7 +60,9 @@ def _numbered(coordinates: list[str]) -> Column:
     return F.sort_array(F.transform(F.map_entries("vector"), number))
 
 
-def _summarize(points: DataFrame, cluster: Column, axes: int) -> tuple[dict[int, np.ndarray], float]:
+def _summarize(
+    points: DataFrame, cluster: Column, axes: int
+) -> tuple[dict[int, np.ndarray], float]:
     """The mean of each occupied cluster, and the summed squared distances to those means."""
     totals = (
         points.select(cluster.alias("cluster"), "point")

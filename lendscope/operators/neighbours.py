@@ -9,12 +9,12 @@ number of vectors, and a crowd of equal vectors is divided among tasks like any
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.ranking import top_rows
@@ -23,10 +23,11 @@ from lendscope.storage.workspace import materialize
 # Executors receive this module's task functions by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The places, among a vector's coordinates from the largest down, that it is filed under.
-_FILINGS = ((0,), (1,), *combinations(range(3), 2))
+# A vector is filed under these pairs of its coordinates, counted from the largest; a coordinate
+# paired with itself stands alone. The third number is the largest coordinate left over.
+_FILINGS = ((0, 0, 1), (1, 1, 0), (0, 1, 2), (0, 2, 1), (1, 2, 0))
 
-# Within a filing, entries are ordered by ever finer grids over the filed coordinates.
+# Within a filing, entries are ordered by ever finer grids over the two filed weights.
 _GRID_STEPS = (3, 9)
 
 _MIN_ENTRIES_PER_TASK = 5_000
@@ -39,13 +40,12 @@ def nearest_neighbours(vectors: DataFrame, count: int, reach: int = 384) -> Data
     ``vectors`` has a unique string ``id`` and a non-empty ``vector`` that maps coordinate names to
     positive numbers. Each entry is compared with at least ``reach`` entries on either side.
     """
-    units = materialize(_unit_vectors(vectors))
-    entries = units.withColumn("filing", F.explode(F.array_compact(F.array(*_filings()))))
-    order = ("filing", "axes", "weights", "id")
+    entries = _filed(materialize(_unit_vectors(vectors)))
+    order = entries.drop("axes", "weights").columns
     candidates = (
         entries.repartitionByRange(_task_count(entries), *order)
         .sortWithinPartitions(*order)
-        .drop("filing")
+        .select("id", "axes", "weights")
         .mapInArrow(
             partial(_search_partition, count=count, reach=reach),
             "id string, neighbour string, similarity double",
@@ -64,7 +64,7 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     """Each vector as hashed ``axes`` and ``weights`` of length 1, from the largest weight down."""
     entries = F.transform(
         F.map_entries("vector"),
-        lambda entry: F.struct(entry["value"].alias("size"), F.xxhash64(entry["key"]).alias("axis")),
+        lambda pair: F.struct(pair["value"].alias("size"), F.xxhash64(pair["key"]).alias("axis")),
     )
     squares = F.aggregate(F.map_values("vector"), F.lit(0.0), lambda total, x: total + x * x)
     ranked = vectors.select(
@@ -74,19 +74,29 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return ranked.select("id", F.col("entries.axis").alias("axes"), weights.alias("weights"))
 
 
-def _filings() -> Iterator[Column]:
-    """The sort key of each filing; null where the vector has too few coordinates."""
-    for places in _FILINGS:
-        filed = F.sort_array(
-            F.array(*(F.get(F.arrays_zip("axes", "weights"), place) for place in places))
+def _filed(units: DataFrame) -> DataFrame:
+    """One entry per vector and filing that it has the coordinates for, led by its sort key."""
+    each_filing = F.explode(F.lit([list(places) for places in _FILINGS]))
+    axis = [F.get("axes", F.col("places")[index]) for index in range(3)]
+    weight = [F.get("weights", F.col("places")[index]) for index in range(2)]
+    x = F.when(axis[0] < axis[1], weight[0]).otherwise(weight[1])
+    y = F.when(axis[0] < axis[1], weight[1]).otherwise(weight[0])
+    cell = F.lit(0)
+    for steps, position in product(_GRID_STEPS, (x, y)):
+        cell = cell * (steps + 1) + F.floor(position * steps)
+    return (
+        units.withColumn("places", each_filing)
+        .where(axis[1].isNotNull())
+        .select(
+            F.xxhash64(F.least(*axis[:2]), F.greatest(*axis[:2])).alias("filing"),
+            cell.alias("cell"),
+            axis[2].alias("next_axis"),
+            x.alias("position"),
+            "id",
+            "axes",
+            "weights",
         )
-        cells = [
-            F.floor(filed[index]["weights"] * steps)
-            for steps in _GRID_STEPS
-            for index in range(len(places))
-        ]
-        key = F.struct(filed["axes"].alias("axes"), F.array(*cells).alias("cells"))
-        yield F.when(F.size("axes") > max(places), key)
+    )
 
 
 def _task_count(entries: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 def pagerank_by_group(edges: DataFrame, group: str, damping: float = 0.85) -> DataFrame:
     """The converged ``score`` of every ``node`` in each group's graph.
 
-    Edges are rows of ``source``, ``target`` and ``weight``; one of weight 0 only declares its nodes.
+    Edges are rows of ``source``, ``target`` and ``weight``; a weight of 0 only declares the nodes.
     A node without outgoing weight jumps to any node. Each graph is solved exactly within one task,
     so its number of nodes must be bounded, as that of a market's listed assets is.
     """

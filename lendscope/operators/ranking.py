@@ -8,12 +8,13 @@ The input is read several times and must give the same values each time, so mate
 values are floating-point sums. Values must be finite and not null, and weights positive.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.aggregates import max_if
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.storage.workspace import materialize
 
 # A range with more rows than this is split again, unless all its values are equal.
@@ -53,18 +54,20 @@ def quantiles(
     max_range_rows: int = MAX_RANGE_ROWS,
 ) -> DataFrame:
     """Each group's linearly interpolated ``quantile`` at every ``step`` from 0 to ``steps``."""
+    total = F.col("group_weight")
 
-    def neighbours(total: Column) -> list[Column]:
-        lower = [_floor_div((total - 1) * step, steps) + 1 for step in range(steps + 1)]
-        return [rank for first in lower for rank in (first, F.least(first + 1, total))]
+    def neighbours(step: Column) -> Column:
+        below = _floor_div((total - 1) * step, steps) + 1
+        return F.array(below, F.least(below + 1, total))
 
-    found = _values_at_ranks(rows, by, value, None, neighbours, max_range_rows)
+    ranks = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(steps)), neighbours))
+    found = _values_at_ranks(rows, by, value, None, ranks, max_range_rows)
     is_upper = F.col("rank_no") % 2 == 1
-    pairs = found.groupBy(*by, "group_weight", (F.col("rank_no") / 2).cast("int").alias("step")).agg(
+    pairs = found.groupBy(*by, total, (F.col("rank_no") / 2).cast("int").alias("step")).agg(
         max_if(~is_upper, "value").alias("lower"), max_if(is_upper, "value").alias("upper")
     )
     lower, upper = F.col("lower"), F.col("upper")
-    fraction = (F.col("group_weight") - 1) * F.col("step") % steps / steps
+    fraction = (total - 1) * F.col("step") % steps / steps
     quantile = F.least(lower + (upper - lower) * fraction, upper)
     return pairs.select(*by, "step", quantile.alias("quantile"), "group_weight")
 
@@ -83,10 +86,11 @@ def tile_cuts(
     a tile and a value on a quantile goes up. A row with a ``weight`` counts that many times.
     """
 
-    def first_ranks(total: Column) -> list[Column]:
-        return [_floor_div((total - 1) * tile + tiles - 1, tiles) + 1 for tile in range(1, tiles)]
+    def first_rank_after(tile: Column) -> Column:
+        return _floor_div((F.col("group_weight") - 1) * tile + (tiles - 1), tiles) + 1
 
-    found = _values_at_ranks(rows, by, value, weight, first_ranks, max_range_rows)
+    ranks = F.transform(F.sequence(F.lit(1), F.lit(tiles - 1)), first_rank_after)
+    found = _values_at_ranks(rows, by, value, weight, ranks, max_range_rows)
     return materialize(found.groupBy(*by).agg(F.sort_array(F.collect_list("value")).alias("cuts")))
 
 
@@ -95,7 +99,8 @@ def assign_tiles(
 ) -> DataFrame:
     """Add each row's tile, from 1, given the ``cuts`` of its group; null if the group has none."""
     reached = [(F.col(value) >= F.col("cuts")[index]).cast("int") for index in range(tiles - 1)]
-    return rows.join(cuts, list(by), "left").withColumn(name, sum(reached, F.lit(1))).drop("cuts")
+    with_cuts = rows.join(broadcast_if_small(cuts), list(by), "left")
+    return with_cuts.withColumn(name, sum(reached, F.lit(1))).drop("cuts")
 
 
 def _values_at_ranks(
@@ -103,12 +108,11 @@ def _values_at_ranks(
     by: Sequence[str],
     value: str,
     weight: str | None,
-    ranks_for: Callable[[Column], list[Column]],
+    ranks: Column,
     max_range_rows: int,
 ) -> DataFrame:
-    """The ``value`` at each rank, counted from 1, that ``ranks_for`` derives from a group's weight."""
+    """The ``value`` at each of ``ranks``, an array counted from 1 that may use ``group_weight``."""
     values, ranges = _split_into_ranges(rows, by, value, weight, max_range_rows)
-    ranks = F.array(*ranks_for(F.col("group_weight")))
 
     def holds(rank: Column) -> Column:
         return (rank - F.col("weight_below")).between(1, F.col("weight"))
@@ -169,7 +173,7 @@ def _slice_ranges(values: DataFrame, histogram: DataFrame, by: Sequence[str]) ->
     slice_no = F.floor(F.try_divide(F.col("value") - low, high - low) * _SLICES_PER_SPLIT)
     slice_start = F.least(low + (high - low) * (slice_no / _SLICES_PER_SPLIT), high)
     bounds = histogram.select(*by, "range", "low", "high", "crowded")
-    return values.join(bounds, [*by, "range"]).select(
+    return values.join(broadcast_if_small(bounds), [*by, "range"]).select(
         *by, "value", "weight", F.when(F.col("crowded"), slice_start).otherwise(low).alias("range")
     )
 
@@ -178,7 +182,7 @@ def _rank_within(values: DataFrame, ranges: DataFrame, by: Sequence[str]) -> Dat
     """Running totals of the distinct values in ``ranges``. Ties collapse before the shuffle."""
     offsets = ranges.drop("weight")
     distinct = (
-        values.join(offsets, [*by, "range"])
+        values.join(broadcast_if_small(offsets), [*by, "range"])
         .groupBy(*offsets.columns, "value")
         .agg(F.sum("weight").alias("weight"))
     )

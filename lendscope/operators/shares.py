@@ -17,7 +17,7 @@ def share_of_group(column: str, by: Sequence[str], scale: int = 1) -> Column:
 def split_pro_rata(rows: DataFrame, amounts: str, weights: str, total_weight: str) -> DataFrame:
     """Split each of a row's amounts over the row's weights.
 
-    ``amounts`` and ``weights`` are arrays of (key, number). The result adds one row per combination,
+    ``amounts`` and ``weights`` are arrays of (key, number). The result has one row per combination,
     with ``amount_key``, ``weight_key``, the weight's ``share`` of the total and the amount's
     ``piece``. Rows are expanded where they lie, so nothing is joined or shuffled.
     """

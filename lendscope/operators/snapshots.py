@@ -33,7 +33,8 @@ class Calendar:
 
     def has_previous_day(self, day: Column) -> Column:
         """Whether both a day and the calendar day before it have a snapshot."""
-        return day.isin([later for early, later in pairwise(self.days) if (later - early).days == 1])
+        paired = [later for earlier, later in pairwise(self.days) if (later - earlier).days == 1]
+        return day.isin(paired)
 
 
 def pair_snapshots(

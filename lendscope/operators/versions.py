@@ -47,7 +47,7 @@ def validity_intervals(
 
 
 def as_of_join(rows: DataFrame, intervals: DataFrame, key: str, day: str) -> DataFrame:
-    """Give each row the values of the interval of its key that covers its day; nulls if none does."""
+    """Give each row the values of its key's interval that covers its day; nulls if none does."""
     history = intervals.withColumnRenamed(key, "interval_key")
     covers = (
         (F.col(key) == F.col("interval_key"))

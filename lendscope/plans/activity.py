@@ -56,7 +56,7 @@ def activity_by_decile(ranked: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def event_mix(ranked: DataFrame, events: DataFrame) -> DataFrame:
-    """For each decile of one day's ranked accounts, their events by type and their median number."""
+    """For each decile of one day's ranked accounts, the events by type and the median number."""
     names = list(_COUNT_NAMES.values())
     counts = events.groupBy("user_address").agg(
         F.count("*").alias("events"), *(count_of_type(kind) for kind in _COUNT_NAMES)
@@ -137,7 +137,7 @@ def busiest_account(balances: DataFrame, events: DataFrame) -> str | None:
 
 
 def account_statement(holdings: DataFrame, events: DataFrame, account: str | None) -> DataFrame:
-    """One account's holdings by day and asset, with their collateral share and that day's events."""
+    """One account's holdings by day and asset, with their collateral share and events."""
     is_own = F.col("user_address") == F.lit(account)
     counts = (
         events.where(is_own).groupBy(F.col("feed_day").alias("day"), "underlying_asset").count()

@@ -15,7 +15,7 @@ from lendscope.functions.lending import is_borrower
 from lendscope.operators.pagerank import pagerank_by_group
 from lendscope.operators.shares import share_of_group, split_pro_rata
 from lendscope.plans.deciles import DECILES
-from lendscope.plans.valuation import listed_assets
+from lendscope.plans.valuation import listed_assets, with_symbol
 from lendscope.rules import AT_RISK_FACTOR
 
 _PAIR = ("collateral_asset", "debt_asset")
@@ -86,7 +86,7 @@ def attribution_coverage(portfolios: DataFrame) -> DataFrame:
 
 
 def bad_debt(portfolios: DataFrame) -> DataFrame:
-    """Per day and borrowed asset, what accounts owe beyond their deposits, split over their debts."""
+    """Per day and asset, what accounts owe beyond their deposits, split over their debts."""
     shortfall = F.col("debt_usd") - F.col("deposit_usd")
     return (
         _debts(portfolios.where(shortfall > 0))
@@ -113,7 +113,7 @@ def _debts(portfolios: DataFrame) -> DataFrame:
 
 
 def _empty_matrix(reserves: DataFrame, symbols: DataFrame) -> DataFrame:
-    labelled = listed_assets(reserves).join(symbols, "underlying_asset", "left")
+    labelled = with_symbol(listed_assets(reserves), symbols)
     assets = labelled.select("day", "underlying_asset", "symbol")
     collateral = assets.toDF("day", "collateral_asset", "symbolFrom")
     return collateral.join(assets.toDF("day", "debt_asset", "symbolTo"), "day")

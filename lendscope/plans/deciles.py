@@ -54,7 +54,8 @@ def decile_bounds(accounts: DataFrame) -> DataFrame:
 def decile_migration(accounts: DataFrame, from_day: date, to_day: date) -> DataFrame:
     """Count accounts by their deciles on two days; 0 stands for absent or below the floor."""
     before, after = F.col("day") == from_day, F.col("day") == to_day
-    totals = materialize(accounts.where(before | after).select("day", "user_address", "deposit_usd"))
+    both_days = accounts.where(before | after)
+    totals = materialize(both_days.select("day", "user_address", "deposit_usd"))
     cuts = tile_cuts(totals.where(is_depositor()), ["day"], "deposit_usd", DECILES)
     moves = (
         with_decile(totals, cuts)

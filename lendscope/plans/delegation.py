@@ -7,7 +7,7 @@ from lendscope.functions.dates import month_start
 from lendscope.functions.lending import is_borrower
 from lendscope.operators.graphs import connected_components, nearest_sources
 from lendscope.operators.ranking import top_rows
-from lendscope.operators.skew import hot_keys, salted_join
+from lendscope.operators.joins import hot_keys, salted_join
 from lendscope.plans.activity import count_of_type
 from lendscope.plans.event_patterns import EVENT_KEY
 from lendscope.rules import DELEGABLE_EVENTS

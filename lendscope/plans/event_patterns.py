@@ -9,6 +9,7 @@ from lendscope.operators.sessions import merge_spans
 from lendscope.operators.versions import latest
 from lendscope.plans.activity import credited_events
 from lendscope.rules import DELEGABLE_EVENTS, POSITION_EVENTS
+from lendscope.storage.workspace import materialize
 
 # These columns identify an event and give the order of events.
 EVENT_KEY = ("block_number", "log_index")
@@ -18,24 +19,20 @@ LOOP_GAP_SECONDS = 600
 
 
 def flow_events(actions: DataFrame) -> DataFrame:
-    """The distinct events that move tokens, whatever their addresses, by the day of their block."""
+    """The events that move tokens, whatever their addresses, by the day of their block."""
     day = utc_day("block_time")
-    return (
-        actions.where(F.col("event_type").isin(*POSITION_EVENTS))
-        .select(
-            day.alias("day"),
-            *EVENT_KEY,
-            "underlying_asset",
-            "event_type",
-            (F.col("feed_day") > day).alias("is_late"),
-            F.zeroifnull(digits_to_double("amount")).alias("base_units"),
-        )
-        .distinct()
+    return actions.where(F.col("event_type").isin(*POSITION_EVENTS)).select(
+        day.alias("day"),
+        *EVENT_KEY,
+        "underlying_asset",
+        "event_type",
+        (F.col("feed_day") > day).alias("is_late"),
+        F.zeroifnull(digits_to_double("amount")).alias("base_units"),
     )
 
 
 def daily_flows(events: DataFrame) -> DataFrame:
-    """Total ``flow_events``, which may overlap, per day, asset and type."""
+    """Total the distinct ``flow_events`` per day, asset and type."""
     return (
         events.distinct()
         .groupBy("day", "underlying_asset", "event_type")
@@ -48,16 +45,16 @@ def daily_flows(events: DataFrame) -> DataFrame:
 
 
 def account_events(actions: DataFrame) -> DataFrame:
-    """The distinct credited events, by the day of their block."""
+    """The credited events, by the day of their block."""
     described = ("block_time", "user_address", "event_type", "underlying_asset")
     events = credited_events(actions)
-    return events.select(utc_day("block_time").alias("day"), *EVENT_KEY, *described).distinct()
+    return events.select(utc_day("block_time").alias("day"), *EVENT_KEY, *described)
 
 
 def extend_sessions(
     sessions: DataFrame, events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """Merge new ``account_events`` into sessions. An event may join two sessions into one."""
+    """Merge new, distinct ``account_events`` into sessions. One may join two sessions."""
     spans = events.select(
         "user_address",
         F.col("block_time").alias("session_start"),
@@ -107,18 +104,16 @@ def leverage_loops(events: DataFrame, gap_seconds: int = LOOP_GAP_SECONDS) -> Da
         "supply",
         F.max("borrow").over(so_far).alias("borrow"),
         not_too_old(F.max("borrow.micros").over(so_far)).alias("may_match"),
-    ).where("may_match")
+    )
+    supplies = materialize(supplies.where("may_match").drop("may_match"))
+    matches, doubtful = supplies.where(in_time), supplies.where(~in_time).drop("borrow")
 
     # Only if block times run backwards can an earlier borrow be in time when the last one is not.
-    # Those supplies, normally none, are compared with each borrow that their slot can see.
-    borrows = slotted.where(F.col("borrow").isNotNull()).select("user_address", "slot", "borrow")
-    rechecked = (
-        supplies.where(~in_time)
-        .drop("borrow")
-        .join(borrows, ["user_address", "slot"])
-        .where(in_time & (F.col("borrow") < F.col("supply")))
-    )
-    matches = supplies.where(in_time).unionByName(latest(rechecked, ["supply"], ["borrow"]))
+    # Such supplies are compared with each borrow that their slot can see.
+    if not doubtful.isEmpty():
+        candidates = doubtful.join(slotted.drop("supply", *EVENT_KEY), ["user_address", "slot"])
+        earlier = candidates.where(in_time & (F.col("borrow") < F.col("supply")))
+        matches = matches.unionByName(latest(earlier, ["supply"], ["borrow"]))
     return matches.select(
         "supply.block_number",
         "supply.log_index",

@@ -19,6 +19,12 @@ def with_factor(accounts: DataFrame) -> DataFrame:
     )
 
 
+def possibly_below(accounts: DataFrame, factor: float) -> DataFrame:
+    """The accounts that are below a factor in at least one mode. Only these need their mode."""
+    weakest = health_factor(F.least("weighted_off_usd", "weighted_on_usd"), F.col("debt_usd"))
+    return accounts.where(weakest < factor)
+
+
 def health_distribution(accounts: DataFrame) -> DataFrame:
     """Each day's number and percentage of depositors in every occupied health band."""
     counts = _count_bands(accounts.where(is_depositor()), ["day"])
@@ -102,7 +108,7 @@ def watchlist(portfolios: DataFrame, size: int) -> DataFrame:
 
 
 def emode_impact(accounts: DataFrame) -> DataFrame:
-    """Depositors by day and mode, with how many are liquidatable, and would be with the mode off."""
+    """Depositors by day and mode, with how many are liquidatable, and would be in mode 0."""
     mode = F.col("emode")
     status = F.when(mode == 0, "off").when(mode.isNotNull(), "on").otherwise("unknown")
     factor_if_off = health_factor(F.col("weighted_off_usd"), F.col("debt_usd"))

@@ -12,6 +12,7 @@ from lendscope.functions.big_integers import difference
 from lendscope.functions.dates import month_start, utc_day
 from lendscope.functions.lending import scaled_tokens, usd_value
 from lendscope.functions.numbers import digits_to_double, is_digits
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.operators.snapshots import Calendar, pair_snapshots, with_previous_day
 
 _POSITION = ("user_address", "underlying_asset")
@@ -117,7 +118,7 @@ def nightly_interest(balances: DataFrame, reserves: DataFrame) -> DataFrame:
         return F.zeroifnull(usd_value(scaled_tokens(amount), index_change))
 
     return (
-        balances.join(nights, ["snapshot_day", "underlying_asset"], "left")
+        balances.join(broadcast_if_small(nights), ["snapshot_day", "underlying_asset"], "left")
         .select(
             F.col("snapshot_day").alias("day"),
             *_POSITION,
@@ -148,7 +149,8 @@ def _overnight_terms(reserves: DataFrame) -> DataFrame:
     """How each reserve's indices and price moved in the night before ``day``; null if unknown."""
 
     def change(index: str) -> Column:
-        closing, opening = (F.when(is_digits(name), F.col(name)) for name in (index, f"old_{index}"))
+        both = (index, f"old_{index}")
+        closing, opening = (F.when(is_digits(name), F.col(name)) for name in both)
         return difference(closing, opening)
 
     priced = reserves.withColumn("price_usd", F.when(~F.isnan("price_usd"), F.col("price_usd")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendscope.errors import DataQualityError
 from lendscope.functions.dates import format_feed_date
 from lendscope.functions.numbers import is_digits
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.period import Period
 from lendscope.plans.valuation import HOLDING_KEY, reserve_terms
 
@@ -44,7 +45,7 @@ def balance_census(balances: DataFrame, reserves: DataFrame) -> DataFrame:
 
 def unlisted_holdings(balances: DataFrame, reserves: DataFrame) -> DataFrame:
     """Count the balance ``rows`` that have no reserve, by day, account and asset."""
-    unlisted = balances.join(reserves, _RESERVE_KEY, "left_anti")
+    unlisted = balances.join(broadcast_if_small(reserves), _RESERVE_KEY, "left_anti")
     dated = unlisted.withColumnRenamed("snapshot_day", "day")
     return dated.groupBy(*HOLDING_KEY).agg(F.count("*").alias("rows"))
 
@@ -113,5 +114,5 @@ def _with_fault(rows: DataFrame, reserves: DataFrame) -> DataFrame:
         .when(F.col("deposit_index").isNull() | F.col("debt_index").isNull(), "bad_index")
         .when(F.col("price_usd").isNull(), "no_price")
     )
-    joined = rows.join(terms.withColumn("listed", F.lit(True)), _RESERVE_KEY, "left")
-    return joined.withColumn("reason", reason)
+    listed = broadcast_if_small(terms.withColumn("listed", F.lit(True)))
+    return rows.join(listed, _RESERVE_KEY, "left").withColumn("reason", reason)

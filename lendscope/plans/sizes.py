@@ -47,7 +47,7 @@ def deposit_concentration(accounts: DataFrame) -> DataFrame:
         above = count - below - tied
         return F.sum(value * taken(F.ceil(count / one_in) - above)) / total
 
-    # In the sum over all pairs, a value is added once per smaller and subtracted once per larger one.
+    # Over all pairs, a value is added once per smaller value and subtracted once per larger one.
     gini = F.sum(value * tied * (2 * below + tied - count)) / (count * total)
     held_above = total - F.col("sum_below") - value * tied
     half_holders = F.sum(taken(F.floor((total * _OVER_HALF - held_above) / value) + 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.dates import month_start
 from lendscope.functions.lending import is_depositor
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.period import Period
 from lendscope.plans.deciles import DECILES, with_decile
 from lendscope.storage.workspace import materialize
@@ -70,7 +71,7 @@ def active_in_trailing_windows(summaries: DataFrame, window_days: Sequence[int])
     contributions = (
         summaries.withColumn("window_days", F.explode(F.lit(list(window_days))))
         .withColumn("day", F.explode(window_ends))
-        .join(summaries.select("day"), "day", "left_semi")
+        .join(broadcast_if_small(summaries.select("day")), "day", "left_semi")
     )
     return _combine(contributions, ["day", "window_days"])
 

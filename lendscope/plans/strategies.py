@@ -23,7 +23,8 @@ def basket_rules(portfolios: DataFrame) -> DataFrame:
     baskets = (
         portfolios.where(is_borrower())
         .groupBy(
-            F.sort_array("collateral.asset").alias("held"), F.sort_array("debts.asset").alias("owed")
+            F.sort_array("collateral.asset").alias("held"),
+            F.sort_array("debts.asset").alias("owed"),
         )
         .count()
     )
@@ -70,7 +71,7 @@ def similar_portfolios(portfolios: DataFrame, count: int) -> DataFrame:
 
 
 def segments(portfolios: DataFrame, count: int) -> DataFrame:
-    """Each depositor's ``segment`` by k-means, its mix as ``vector`` and its ``distance`` from it."""
+    """Each depositor's mix as ``vector``, its k-means ``segment`` and its ``distance`` from it."""
     vectors = portfolios.where(is_depositor()).select(
         "user_address", "deposit_usd", _mix().alias("vector")
     )

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.lending import health_factor, is_depositor, weighted_collateral
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.plans.valuation import ACCOUNT_KEY
 
 # Price moves beyond these multiples are not worth reporting.
 _PLAUSIBLE_MULTIPLIERS = (0.01, 100)
 
 
-def shock_exposure(holdings: DataFrame, reserves: DataFrame, shocks_pct: Sequence[int]) -> DataFrame:
+def shock_exposure(
+    holdings: DataFrame, reserves: DataFrame, shocks_pct: Sequence[int]
+) -> DataFrame:
     """Per listed asset and price move, the healthy depositors it would make liquidatable."""
     each_shock = F.explode(F.lit(list(shocks_pct))).alias("shock_pct")
     change = F.col("shock_pct") / 100
@@ -46,7 +49,7 @@ def liquidation_prices(holdings: DataFrame, reserves: DataFrame) -> DataFrame:
         .where(F.col("health_factor") > 1)
         .withColumn("multiplier", 1 - F.try_divide(headroom, net_exposure))
         .where(F.col("multiplier").between(*_PLAUSIBLE_MULTIPLIERS))
-        .join(reserves, "underlying_asset")
+        .join(broadcast_if_small(reserves), "underlying_asset")
         .select(
             "user_address",
             "underlying_asset",

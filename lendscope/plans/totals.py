@@ -7,7 +7,7 @@ from lendscope.functions.aggregates import max_if
 from lendscope.functions.big_integers import exact_sum
 from lendscope.functions.lending import is_borrower, is_depositor
 from lendscope.functions.numbers import is_digits
-from lendscope.plans.valuation import listed_assets
+from lendscope.plans.valuation import listed_assets, with_symbol
 
 _DAYS_PER_WEEK = 7
 
@@ -51,8 +51,7 @@ def asset_utilization(holdings: DataFrame, reserves: DataFrame, symbols: DataFra
         F.max("deposit_usd").alias("largest_usd"),
     )
     return (
-        listed_assets(reserves)
-        .join(symbols, "underlying_asset", "left")
+        with_symbol(listed_assets(reserves), symbols)
         .join(held, ["day", "underlying_asset"], "left")
         .fillna(0)
         .withColumn("utilization", F.try_divide("debt_usd", "deposit_usd"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.lending import scaled_tokens, usd_value
 from lendscope.functions.numbers import digits_to_double
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.rules import BASIS_POINT, EMODE_THRESHOLD
 
 ACCOUNT_KEY = ("day", "user_address")
@@ -41,13 +42,10 @@ def listed_assets(reserves: DataFrame) -> DataFrame:
 
 
 def value_positions(balances: DataFrame, reserves: DataFrame) -> DataFrame:
-    """Value each balance row by the reserve of its own day and asset.
-
-    Reserves grow with days and listed assets only. Spark broadcasts them while their files are
-    under its size threshold and would shuffle beyond it, so there is no hint here.
-    """
+    """Value each balance row by the reserve of its own day and asset."""
     dated = balances.withColumnRenamed("snapshot_day", "day")
-    valued = dated.join(reserve_terms(reserves), ["day", "underlying_asset"], "left").select(
+    terms = broadcast_if_small(reserve_terms(reserves))
+    valued = dated.join(terms, ["day", "underlying_asset"], "left").select(
         *HOLDING_KEY,
         "threshold",
         usd_value(scaled_tokens("scaled_atoken_balance"), "deposit_index").alias("deposit_usd"),
@@ -62,6 +60,11 @@ def value_positions(balances: DataFrame, reserves: DataFrame) -> DataFrame:
     ).drop("threshold")
 
 
+def with_symbol(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Add each row's asset ``symbol``; null if there is none. Two assets may share one."""
+    return rows.join(broadcast_if_small(symbols), "underlying_asset", "left")
+
+
 def holdings(positions: DataFrame) -> DataFrame:
     """Sum positions, or partial holdings, per day, account and asset."""
     return positions.groupBy(*HOLDING_KEY).agg(*_totals(positions.columns))
@@ -76,14 +79,15 @@ def portfolios(held: DataFrame) -> DataFrame:
     """Gather holdings into accounts with ``collateral`` and ``debts``, as (asset, usd) above 0.
 
     Copies of a row were summed into holdings first, so a list is never longer than the number of
-    listed assets.
+    listed assets. They are gathered by address alone, which a join to the e-modes then reuses.
     """
 
     def legs(column: str) -> Column:
         leg = F.struct(F.col("underlying_asset").alias("asset"), F.col(column).alias("usd"))
         return F.collect_list(F.when(F.col(column) > 0, leg))
 
-    return held.groupBy(*ACCOUNT_KEY).agg(
+    by_address = held.repartition("user_address")
+    return by_address.groupBy(*ACCOUNT_KEY).agg(
         *_totals(held.columns),
         legs("deposit_usd").alias("collateral"),
         legs("debt_usd").alias("debts"),

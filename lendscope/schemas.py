@@ -88,6 +88,7 @@ ACTIONS = Table(
         "block_time": "timestamp",
     },
 )
+LOADED_TABLES = (BALANCES, RESERVES, SYMBOLS, EMODES, ACTIONS)
 
 _RESPONSE_COLUMNS = {
     "response_id": "bigint",

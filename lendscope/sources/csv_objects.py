@@ -13,7 +13,7 @@ from lendscope.sources.raw import Parsed
 
 
 def parse_emode_files(objects: DataFrame) -> Parsed:
-    """One record per e-mode line. A line without an integer block cannot be ordered and is refused."""
+    """One record per e-mode line. One without an integer block cannot be ordered and is refused."""
     by_name = _read_by_header(objects, ("active_user_address", "snapshot_block", "emode"))
     lines = by_name.records.withColumns(
         {

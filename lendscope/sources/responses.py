@@ -93,7 +93,7 @@ def _parse(responses: DataFrame, fields: Sequence[str], columns: Mapping[str, Co
 
 
 def _rejection_reason() -> Column:
-    """Why a page is refused; null if it is accepted. Its syntax is checked without reading fields."""
+    """Why a page is refused; null if it is not. Its syntax is checked without reading fields."""
     body = F.col("body")
     return (
         F.when(F.col("day").isNull(), "bad_date")

@@ -1,6 +1,6 @@
 """Small bookkeeping files on any file system that Spark can reach.
 
-PySpark has no public API for these, so this is the one module that calls Hadoop through the JVM.
+PySpark has no public API for these, so this module calls Hadoop's through the JVM.
 """
 
 import json

@@ -4,8 +4,6 @@ Each result gets a folder of its own name inside the output folder, replaces onl
 version, and is returned as read back, so callers never compute it a second time.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -27,36 +25,23 @@ def write_parquet(
 ) -> DataFrame:
     """Write a Parquet table, with one subfolder per value of ``split_by`` if that is given.
 
-    Rebalancing gives each subfolder a few well-sized files and shares a large one among tasks.
+    Nothing is shuffled: each task writes a file for every value it holds. That suits rows that
+    lie as they arrived, day by day. Rebalance rows that a shuffle has scattered over many values.
     """
     path = f"{folder}/{name}"
-    arranged = rows.hint("rebalance", split_by) if split_by else rows
-    arranged.write.parquet(path, mode="overwrite", partitionBy=split_by)
-    return _read_back(rows, path)
-
-
-def write_routed(
-    rows: DataFrame, folder: str, name: str, route_by: str, sort_by: Sequence[str]
-) -> DataFrame:
-    """Write one Parquet table per value of ``route_by``, in a single pass and without a shuffle.
-
-    Every task writes to every table, so there should be few. Sorting lets readers skip row groups.
-    """
-    path = f"{folder}/{name}"
-    arranged = rows.sortWithinPartitions(route_by, *sort_by)
-    arranged.write.parquet(path, mode="overwrite", partitionBy=route_by)
-    return _read_back(rows, path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_csv(rows: DataFrame, folder: str, name: str, order_by: Sequence[str]) -> DataFrame:
-    """Write a sorted CSV table with a header."""
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a CSV table with a header. Its files, taken by name, keep the order of the rows."""
     path = f"{folder}/{name}"
-    rows.orderBy(*order_by).write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    rows.write.csv(path, mode="overwrite", **_CSV_DIALECT)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that ``write_csv`` wrote. A header that disagrees with the schema is an error."""
+    """Read a table that ``write_csv`` wrote. A header at odds with the schema is an error."""
     return spark.read.csv(
         path,
         schema,
@@ -66,7 +51,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         nullValue=_UNUSED_NULL_MARKER,
         **_CSV_DIALECT,
     )
-
-
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -120,7 +120,7 @@ class DailyTable(StoredTable):
         return rows.where(~F.col(self._day_column).isin(unwanted)) if unwanted else rows
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add rows, leaving the stored ones as they are."""
+        """Add rows without shuffling them, and leave the stored ones as they are."""
         self._write(rows, self._head["folders"], progress)
 
     def replace_days(self, days: Iterable[date], rows: DataFrame, **progress: Any) -> None:
@@ -131,7 +131,8 @@ class DailyTable(StoredTable):
             F.col(self._day_column).isin(sorted(self._days_in(stale) - dropped))
         )
         kept = {name: held for name, held in self._head["folders"].items() if name not in stale}
-        self._write(neighbours.unionByName(self._table.conform(rows)), kept, progress)
+        rewritten = neighbours.unionByName(self._table.conform(rows))
+        self._write(rewritten.hint("rebalance", self._day_column), kept, progress)
 
     def _write(self, rows: DataFrame, kept: Mapping[str, list[str]], progress: Progress) -> None:
         update = self._new_update()
@@ -140,7 +141,6 @@ class DailyTable(StoredTable):
         first_day = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._days_per_folder)))
         (
             self._table.conform(rows)
-            .hint("rebalance", self._day_column)
             .withColumn("days_from", first_day)
             .sortWithinPartitions("days_from", self._day_column)
             .write.parquet(path, partitionBy="days_from")

@@ -13,7 +13,9 @@ from lendscope.storage.workspace import output_folder
 from lendscope.streaming.runner import FILES_PER_BATCH, Upsert, run_stream
 
 LIVE_MODES = Table("live_modes", schemas.MODE_STATE_COLUMNS)
-LIVE_COUNTS = Table("live_counts", {"user_address": "string", "count": "bigint", "last_day": "date"})
+LIVE_COUNTS = Table(
+    "live_counts", {"user_address": "string", "count": "bigint", "last_day": "date"}
+)
 
 
 def stream_emode_state(

@@ -1,5 +1,7 @@
 """Streams over arriving balance rows. Reserves and e-modes are read afresh for every batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope import schemas
@@ -51,8 +53,8 @@ def stream_size_distributions(
     revise = ReviseDays(
         archive=DailyTable(spark, folder, SIZE_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_SIZES, days_per_folder=91),
-        condense=lambda batch: valuation.accounts(_value(batch, data_dir)),
-        report_on=lambda partial: sizes.size_distributions(valuation.accounts(partial)),
+        prepare=partial(_value, data_dir=data_dir),
+        report_on=lambda positions: sizes.size_distributions(valuation.accounts(positions)),
     )
     return _follow_balances(spark, data_dir, revise, files_per_batch, poll_seconds)
 
@@ -64,16 +66,16 @@ def stream_debt_attribution(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each day's debt by collateral and borrowed asset current; a late row redoes its split."""
+    """Keep each day's debt by collateral and borrowed asset current, late rows included."""
     folder = output_folder(spark, output_dir)
 
-    def pair_totals(partial: DataFrame) -> DataFrame:
-        return attribution.pair_totals(valuation.portfolios(valuation.holdings(partial)))
+    def pair_totals(positions: DataFrame) -> DataFrame:
+        return attribution.pair_totals(valuation.portfolios(valuation.holdings(positions)))
 
     revise = ReviseDays(
         archive=DailyTable(spark, folder, PAIR_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_PAIRS, days_per_folder=91),
-        condense=lambda batch: valuation.holdings(_value(batch, data_dir)),
+        prepare=partial(_value, data_dir=data_dir),
         report_on=pair_totals,
     )
     return _follow_balances(spark, data_dir, revise, files_per_batch, poll_seconds)
@@ -92,14 +94,14 @@ def stream_health_alerts(
     """
     folder = output_folder(spark, output_dir)
 
-    def alerts(partial: DataFrame) -> DataFrame:
+    def alerts(positions: DataFrame) -> DataFrame:
         market = Market.from_folder(spark, data_dir)
-        return health.liquidation_alerts(market.with_health(valuation.accounts(partial)))
+        return health.liquidation_alerts(market.with_health(valuation.accounts(positions)))
 
     revise = ReviseDays(
         archive=DailyTable(spark, folder, ALERT_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_ALERTS, days_per_folder=28),
-        condense=lambda batch: valuation.accounts(_value(batch, data_dir)),
+        prepare=partial(_value, data_dir=data_dir),
         report_on=alerts,
         days_back=1,
     )

@@ -66,7 +66,7 @@ def stream_daily_flows(
     revise = ReviseDays(
         archive=DailyTable(spark, folder, FLOW_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_FLOWS, days_per_folder=91),
-        condense=event_patterns.flow_events,
+        prepare=event_patterns.flow_events,
         report_on=event_patterns.daily_flows,
     )
     actions = stream_table(spark, data_dir, schemas.ACTIONS, files_per_batch)
@@ -108,7 +108,7 @@ def stream_leverage_loops(
     revise = ReviseDays(
         archive=DailyTable(spark, folder, LOOP_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_LOOPS, days_per_folder=28),
-        condense=event_patterns.account_events,
+        prepare=event_patterns.account_events,
         report_on=loops,
         days_back=1,
     )
@@ -137,10 +137,11 @@ class _ExtendSessions:
         if not touched or not is_pending(self.sessions, batch_id):
             return
 
-        archived = self.archive.read(touched)
-        seen_before = archived.where(F.col("batch_id") < batch_id)
-        unseen = archived.where(F.col("batch_id") == batch_id).join(
-            seen_before, list(EVENT_KEY), "left_anti"
+        unseen = (
+            self.archive.read(touched)
+            .groupBy(*EVENT_KEY, "user_address", "block_time", "event_type")
+            .agg(F.min("batch_id").alias("first_batch"))
+            .where(F.col("first_batch") == batch_id)
         )
         horizon = min(touched) - timedelta(1)
         open_days = {day for day in self.sessions.days if day >= horizon}

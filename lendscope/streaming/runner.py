@@ -55,29 +55,30 @@ class Upsert:
             rows.select(self.key, F.struct("*").alias(name))
             for name, rows in (("stored", self.table.read()), ("fresh", changed))
         )
-        merged = stored.join(fresh, self.key, "full").select(F.coalesce("fresh", "stored").alias("row"))
+        both = stored.join(fresh, self.key, "full")
+        merged = both.select(F.coalesce("fresh", "stored").alias("row"))
         self.table.replace(merged.select("row.*"), batch_id=batch_id)
 
 
 @dataclass(frozen=True)
 class ReviseDays:
-    """Files each batch in an archive by day, and recomputes the report for just the days it touched.
+    """Files each batch in an archive by day, and recomputes the report for the days it touched.
 
     Rows may be any age, so no watermark could ever clear Spark's state store, and it would have to
     hold every row ever seen. The archive holds them as Parquet instead, of which a batch reads only
-    its own days. ``condense`` shrinks a batch to what ``report_on`` needs. If a day's report also
+    its own days. ``prepare`` maps a batch to what ``report_on`` needs. If a day's report also
     depends on earlier days, ``days_back`` says on how many.
     """
 
     archive: DailyTable
     report: DailyTable
-    condense: Callable[[DataFrame], DataFrame]
+    prepare: Callable[[DataFrame], DataFrame]
     report_on: Callable[[DataFrame], DataFrame]
     days_back: int = 0
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if is_pending(self.archive, batch_id):
-            self.archive.append(self.condense(batch), batch_id=batch_id)
+            self.archive.append(self.prepare(batch), batch_id=batch_id)
         if is_pending(self.report, batch_id):
             stale = self._widen(self.archive.last_written_days, +1)
             revised = self.report_on(self.archive.read(self._widen(stale, -1)))

@@ -17,6 +17,7 @@ def stop_before_commit(table: str, number: int):
             raise OSError("stopped on purpose")
         create_json(spark, path, content)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    stop_expected = pytest.raises(Exception, match="stopped on purpose")
+    with pytest.MonkeyPatch.context() as patch, stop_expected:
         patch.setattr(files, "create_json", create_or_die)
         yield

@@ -79,8 +79,8 @@ def _balances(rng):
                 shown = [rng.choice(_BAD_AMOUNTS) if rng.random() < 0.04 else x for x in amounts]
                 if rng.random() < 0.9:
                     rows.append((day, account, asset, _DECIMALS[asset], *shown))
-    tied = [(day, account, "0xBb", 6, "0500000000", "0") for day in _DAYS for account in ACCOUNTS[:6]]
-    widest = [(_DAYS[0], account, ASSETS[4], 8, "9" * 78, "1" + "0" * 54) for account in ACCOUNTS[:3]]
+    tied = [(day, name, "0xBb", 6, "0500000000", "0") for day in _DAYS for name in ACCOUNTS[:6]]
+    widest = [(_DAYS[0], name, ASSETS[4], 8, "9" * 78, "1" + "0" * 54) for name in ACCOUNTS[:3]]
     unbacked = (_DAYS[-2], "0xDefaulter", "0xBb", 6, "0", "900000000")
     return [*rows, *tied, *widest, unbacked]
 
@@ -103,7 +103,7 @@ def _emodes(rng):
     return [
         (
             rng.choice(days),
-            rng.choice([*ACCOUNTS[4:-4], None]),
+            rng.choice([*ACCOUNTS[4:-4], None, ""]),
             2**31 + rng.randrange(4),
             rng.choice([0, 0, 0, 1, 2, -1, None]),
         )
@@ -124,7 +124,8 @@ def _actions(rng):
         parties = (sender, account) if kind in ("supply", "borrow") else (account, None)
         listed = day + timedelta(rng.choice([0] * 9 + [9]))
         amount = rng.choice([*_BAD_AMOUNTS[:4], "9" * 60, *["1500"] * 20])
-        rows.append((listed, kind, *parties, rng.choice(ASSETS), amount, *divmod(number, 7), moment))
+        block, place = divmod(number, 7)
+        rows.append((listed, kind, *parties, rng.choice(ASSETS), amount, block, place, moment))
     link = (_LAST_DAY, "borrow", ACCOUNTS[9], "0xDefaulter", "0xBb", "1", 999, 0, utc(2025, 3, 2))
     return [*rows, link]
 
@@ -169,12 +170,13 @@ def _reserve_record(rng):
         "variableBorrowIndex": _quoted_or_bare(rng, 10**27 + rng.randrange(10**26)),
         "underlyingTokenPriceUSD": rng.choice([rng.uniform(1, 2)] * 12 + [3, 2e-11, "n/a", "NaN"]),
         "reserveLiquidationThreshold": rng.choice([7500] * 6 + ["none", None]),
-        "config": rng.choice([{"frozen": True}, {"frozen": False, "paused": 1}, {}, None, "closed"]),
+        "config": rng.choice([{"frozen": True}, {"frozen": False, "paused": 1}, {}, None, "shut"]),
     }
 
 
 def _event_record(rng, actions):
-    block, place = rng.choice([rng.choice(actions)[6:8], (2**31 + rng.randrange(9), rng.randrange(9))])
+    stored, new = rng.choice(actions)[6:8], (2**31 + rng.randrange(9), rng.randrange(9))
+    block, place = rng.choice([stored, new])
     return {
         "blockNumber": rng.choice([block] * 20 + ["pending"]),
         "logIndex": place,
@@ -211,7 +213,7 @@ def _emode_line(rng):
     return {
         "": rng.randrange(9),
         "active_user_address": rng.choice([*ACCOUNTS, ""]),
-        "snapshot_block": rng.choice([2**31 + rng.randrange(6)] * 12 + ["", "pending", 2**63, "7.0"]),
+        "snapshot_block": rng.choice([2**31 + rng.randrange(6)] * 12 + ["", "soon", 2**63, "7.0"]),
         "emode": rng.choice(["0", "0", "1", "1.0", "2", "", "1.5", "on"]),
         "note": rng.choice(["", 'said "hi",\r\nthen left']),
     }

@@ -25,7 +25,8 @@ def test_options_follow_the_parameters_of_the_job():
 
 
 def test_a_result_is_shown_or_saved(spark, run, tmp_path, capsys):
-    command = ("interaction_counts", write_market(tmp_path, **worked_tables()), "--stop", "2024-02-01")
+    data_dir = write_market(tmp_path, **worked_tables())
+    command = ("interaction_counts", data_dir, "--stop", "2024-02-01")
     run(*command)
     assert "u3" in capsys.readouterr().out
     run(*command, "--save", tmp_path / "counts")

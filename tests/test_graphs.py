@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from lendscope.operators.graphs import connected_components, nearest_sources
-from lendscope.operators.skew import hot_keys, salted_join
+from lendscope.operators.joins import hot_keys, salted_join
 from tests.builders import frame
 from tests.comparison import rows_of
 

@@ -59,7 +59,8 @@ def test_collateral_rank_equals_power_iteration(spark, request, source):
         scores = np.full(len(flow), 1 / len(flow))
         for _ in range(300):
             scores = 0.15 / len(flow) + 0.85 * scores @ chances
-        expected += [(day, *ranked) for ranked in zip(flow.index, map(pytest.approx, scores), strict=True)]
+        for asset, score in zip(flow.index, scores, strict=True):
+            expected.append((day, asset, pytest.approx(score)))
     assert rows_of(risk.collateral_rank(spark, data_dir)) == expected
 
 
@@ -73,7 +74,7 @@ def test_similar_portfolios_are_nearly_the_true_best(spark, request, source):
 
     found = learning.similar_portfolios(spark, data_dir).toArrow().to_pandas()
     found = found.sort_values(["user_address", "place"])
-    own, other = (mixes.index.get_indexer(found[name]) for name in ("user_address", "neighbour_address"))
+    own, other = map(mixes.index.get_indexer, (found.user_address, found.neighbour_address))
     assert found.place.tolist() == [1, 2, 3, 4, 5] * len(mixes)
     assert not found.duplicated(["user_address", "neighbour_address"]).any()
     np.testing.assert_allclose(found.similarity, cosines[own, other], atol=1e-12)
@@ -113,10 +114,12 @@ def test_clusters_do_not_depend_on_row_order_or_partitions(spark):
     rng = random.Random(5)
     mixes = [{name: rng.random() for name in rng.sample("abcdef", 3)} for _ in range(100)]
     rows = list(enumerate(mixes * 2))
-    first, second = (
-        rows_of(kmeans(frame(spark, part, id="int", vector="vector").repartition(tasks), 4), "id", "cluster")
-        for part, tasks in ((rows, 1), (rows[::-1], 7))
-    )
+
+    def clusters(ordered: list, tasks: int) -> list[tuple]:
+        vectors = frame(spark, ordered, id="int", vector="vector").repartition(tasks)
+        return rows_of(kmeans(vectors, 4), "id", "cluster")
+
+    first, second = clusters(rows, 1), clusters(rows[::-1], 7)
     assert first == second
     assert [cluster for _, cluster in first[:100]] == [cluster for _, cluster in first[100:]]
 
@@ -127,7 +130,8 @@ def test_liquidation_model_has_true_labels_and_ranks_well(spark, medium_data, tm
                   user_address IN (SELECT user_address FROM health WHERE health_factor < 1
                                    AND day BETWEEN '2025-02-23' AND '2025-03-01') AS label
            FROM health
-           WHERE day = '2025-02-22' AND deposit_usd > 100 AND debt_usd > 0 AND health_factor >= 1""",
+           WHERE day = '2025-02-22' AND deposit_usd > 100 AND debt_usd > 0
+             AND health_factor >= 1""",
         medium_data,
     )
     found = by_account(learning.liquidation_risk_model(spark, medium_data, str(tmp_path)))
@@ -188,7 +192,7 @@ def test_nothing_after_the_cutoff_informs_a_prediction(
 
 
 def test_a_departure_from_both_past_and_peers_is_unusual(spark, tmp_path):
-    """On the last day the price crashes for all, one account is drained and one bursts into life."""
+    """On the last day the price crashes for all, one account is drained and one wakes up."""
     days = [date(2025, 1, 1) + timedelta(step) for step in range(12)]
     names = [f"u{number}" for number in range(200)] + ["bot", "drained", "burst"]
     balances = [

@@ -33,7 +33,7 @@ def test_csv_keeps_awkward_text_and_every_bit_of_a_double(spark, tmp_path):
     rows = [(number, label, 1e-300 / 3**number) for number, label in enumerate(labels)]
     source = frame(spark, [*rows, (99, None, None)], number="int", label="string", ratio="double")
     source = source.select("label", "ratio", "number")
-    assert rows_of(sinks.write_csv(source, str(tmp_path), "report", ["number"])) == rows_of(source)
+    assert rows_of(sinks.write_csv(source, str(tmp_path), "report")) == rows_of(source)
 
 
 def test_a_rewritten_table_replaces_only_itself(spark, tmp_path):
