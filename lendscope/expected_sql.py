@@ -12,14 +12,14 @@ _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*
 _SHARED_VIEWS = "shared_views"
 
 
-def jobs_with_reference_sql() -> list[str]:
+def jobs_with_expected_sql() -> list[str]:
     """The names of the jobs that have a statement."""
     return [name for name in _FILES if name != _SHARED_VIEWS]
 
 
-def reference_sql(job: str) -> str:
+def expected_sql(job: str) -> str:
     """A self-contained query over the input tables, which must exist under their own names."""
-    query = re.sub(r"\{\{(\w+)\}\}", lambda use: f"({reference_sql(use[1])})", _text(job))
+    query = re.sub(r"\{\{(\w+)\}\}", lambda use: f"({expected_sql(use[1])})", _text(job))
     return with_shared_views(query)
 
 

@@ -32,6 +32,12 @@ def deposit_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.deposit_change_breakdown(market.balances(), market.reserves(), calendar)
 
 
+def interest_margin_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each asset's monthly interest owed by borrowers, earned by depositors, and left over."""
+    market = Market.from_folder(spark, data_dir)
+    return history.interest_margin(history.nightly_interest(market.balances(), market.reserves()))
+
+
 def deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each day's inequality of deposits: Gini coefficient, top shares, holders of half."""
     return sizes.deposit_concentration(Market.from_folder(spark, data_dir).accounts())

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.market import Market
 from lendscope.operators.snapshots import Calendar
-from lendscope.plans import attribution, deciles, health, stress
+from lendscope.period import Period
+from lendscope.plans import activity, attribution, deciles, emodes, health, history, stress
 from lendscope.rules import AT_RISK_FACTOR, SNAPSHOT_DAY
 
 
@@ -45,6 +46,19 @@ def emode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.emode_impact(market.with_health(market.accounts()))
 
 
+def emode_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's accounts that changed from one known e-mode to another."""
+    return emodes.mode_switches(emodes.mode_intervals(Market.from_folder(spark, data_dir).emodes()))
+
+
+def suspected_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer liquidations, which have no event, from debt and collateral that vanish together."""
+    market = Market.from_folder(spark, data_dir)
+    calendar = Calendar.of(market.balances(), "snapshot_day")
+    events = activity.credited_events(market.actions())
+    return history.suspected_liquidations(market.balances(), market.reserves(), events, calendar)
+
+
 def price_shock_exposure(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +70,18 @@ def price_shock_exposure(
     return stress.shock_exposure(market.with_mode(market.holdings()), market.reserves(), shocks_pct)
 
 
+def historical_stress(
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY, history_days: int = 365
+) -> DataFrame:
+    """Give the accounts and debt that a repeat of each past night would make liquidatable.
+
+    Unlike shocks to a single asset, this keeps prices moving together as they really did.
+    """
+    market = Market.from_folder(spark, data_dir).on(day)
+    past_reserves = market.during(Period.lookback(day, history_days)).reserves()
+    return stress.replay_price_moves(market.with_mode(market.holdings()), past_reserves)
+
+
 def liquidation_prices(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Give the price of each held asset at which a healthy borrower would become liquidatable."""
     market = Market.from_folder(spark, data_dir).on(day)

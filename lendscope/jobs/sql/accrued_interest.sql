@@ -1,25 +1,4 @@
-WITH terms AS (
-    SELECT snapshot_day, underlying_asset, if(isnan(price_usd), NULL, price_usd) AS price_usd,
-           if(liquidity_index SIMILAR TO '[0-9]+', liquidity_index, NULL)::BIGNUM AS earning,
-           if(variable_borrow_index SIMILAR TO '[0-9]+', variable_borrow_index, NULL)::BIGNUM
-               AS owing
-    FROM reserves
-),
-amounts AS (
-    SELECT DISTINCT *,
-           if(scaled_atoken_balance SIMILAR TO '[0-9]+', scaled_atoken_balance, NULL)::DOUBLE
-               AS deposit,
-           if(scaled_variable_debt SIMILAR TO '[0-9]+', scaled_variable_debt, NULL)::DOUBLE AS debt
-    FROM balances
-)
-SELECT user_address, date_trunc('month', snapshot_day)::DATE AS month_start,
-       coalesce(sum(deposit / pow(10, decimals) * (later.earning - earlier.earning)::DOUBLE
-                    * 1e-27 * later.price_usd), 0) AS earned_usd,
-       coalesce(sum(debt / pow(10, decimals) * (later.owing - earlier.owing)::DOUBLE
-                    * 1e-27 * later.price_usd), 0) AS owed_usd,
-       count(DISTINCT snapshot_day)::INT AS snapshots
-FROM amounts
-LEFT JOIN terms AS earlier USING (snapshot_day, underlying_asset)
-LEFT JOIN (SELECT * REPLACE (snapshot_day - 1 AS snapshot_day) FROM terms) AS later
-    USING (snapshot_day, underlying_asset)
+SELECT user_address, month_start, sum(earned) AS earned_usd, sum(owed) AS owed_usd,
+       count(DISTINCT day)::INT AS snapshots
+FROM nightly_interest
 GROUP BY user_address, month_start

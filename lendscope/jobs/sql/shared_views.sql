@@ -1,4 +1,4 @@
--- Views that the reference statements share. DuckDB evaluates only those that a statement uses.
+-- Views that the jobs' statements share. DuckDB evaluates only those that a statement uses.
 WITH
 valued AS (
     SELECT snapshot_day AS day, user_address, underlying_asset, price_usd,
@@ -89,6 +89,31 @@ snapshot_days AS (
            lead(day) OVER (ORDER BY day) AS next_day
     FROM (SELECT DISTINCT snapshot_day AS day FROM balances)
 ),
+token_balances AS (
+    SELECT DISTINCT snapshot_day AS day, user_address, underlying_asset,
+           if(scaled_atoken_balance SIMILAR TO '[0-9]+', scaled_atoken_balance, NULL)::DOUBLE
+               / pow(10, decimals) AS deposit,
+           if(scaled_variable_debt SIMILAR TO '[0-9]+', scaled_variable_debt, NULL)::DOUBLE
+               / pow(10, decimals) AS debt
+    FROM balances
+),
+reserve_terms AS (
+    SELECT snapshot_day AS day, underlying_asset, if(isnan(price_usd), NULL, price_usd) AS price,
+           if(liquidity_index SIMILAR TO '[0-9]+', liquidity_index, NULL)::BIGNUM AS earning,
+           if(variable_borrow_index SIMILAR TO '[0-9]+', variable_borrow_index, NULL)::BIGNUM
+               AS owing
+    FROM reserves
+),
+nightly_interest AS (
+    SELECT user_address, underlying_asset, day, date_trunc('month', day)::DATE AS month_start,
+           coalesce(deposit * (later.earning - earlier.earning)::DOUBLE * 1e-27 * later.price, 0)
+               AS earned,
+           coalesce(debt * (later.owing - earlier.owing)::DOUBLE * 1e-27 * later.price, 0) AS owed
+    FROM token_balances
+    LEFT JOIN reserve_terms AS earlier USING (day, underlying_asset)
+    LEFT JOIN (SELECT * REPLACE (day - 1 AS day) FROM reserve_terms) AS later
+        USING (day, underlying_asset)
+),
 credited AS (
     SELECT * FROM (
         SELECT * EXCLUDE (user_address, on_behalf_of),

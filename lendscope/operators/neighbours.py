@@ -34,7 +34,7 @@ _MIN_ENTRIES_PER_TASK = 5_000
 _MAX_ENTRIES_PER_TASK = 2_000_000
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, reach: int = 384) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int, reach: int = 128) -> DataFrame:
     """For each ``id``, ``count`` other vectors, or all if there are fewer, with their true cosine.
 
     ``vectors`` has a unique string ``id`` and a non-empty ``vector`` that maps coordinate names to

@@ -1,6 +1,6 @@
 """Which efficiency mode an account is known to be in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.versions import as_of_join, latest, validity_intervals
@@ -20,6 +20,18 @@ def mode_intervals(log: DataFrame) -> DataFrame:
     return validity_intervals(records, "user_address", "file_day", _PRECEDENCE, "emode")
 
 
+def mode_switches(intervals: DataFrame) -> DataFrame:
+    """Count each day's changes between known modes, given ``mode_intervals``."""
+    in_order = Window.partitionBy("user_address").orderBy("valid_from")
+    return (
+        intervals.dropna(subset="emode")
+        .withColumn("from_emode", F.lag("emode").over(in_order))
+        .where(F.col("from_emode") != F.col("emode"))
+        .groupBy(F.col("valid_from").alias("day"), "from_emode", F.col("emode").alias("to_emode"))
+        .agg(F.count("*").alias("accounts"))
+    )
+
+
 def with_mode(rows: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add the ``emode`` that was known on each row's day; null without a record."""
     return as_of_join(rows, intervals, "user_address", "day")

@@ -4,16 +4,20 @@ Amounts are compared as text, so the last digit of a long one counts and null eq
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.functions.aggregates import sum_if
 from lendscope.functions.big_integers import difference
 from lendscope.functions.dates import month_start, utc_day
 from lendscope.functions.lending import scaled_tokens, usd_value
 from lendscope.functions.numbers import digits_to_double, is_digits
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.operators.snapshots import Calendar, pair_snapshots, with_previous_day
+from lendscope.plans.valuation import reserve_terms
+from lendscope.schemas import BALANCES
 
 _POSITION = ("user_address", "underlying_asset")
 _DEPOSIT, _DEBT = "scaled_atoken_balance", "scaled_variable_debt"
@@ -49,6 +53,12 @@ def position_history(balances: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def restore_snapshot(intervals: DataFrame, day: date) -> DataFrame:
+    """The distinct balance rows of a snapshot day, from ``position_history`` alone."""
+    covers = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") > day))
+    return BALANCES.conform(intervals.where(covers).withColumn("snapshot_day", F.lit(day)))
+
+
 def reconcile_with_events(balances: DataFrame, events: DataFrame, calendar: Calendar) -> DataFrame:
     """Per day and asset, count the positions that changed overnight, had an event, or both."""
     # A closed position says the same as an absent one, so it can be dropped before the shuffle.
@@ -71,6 +81,37 @@ def reconcile_with_events(balances: DataFrame, events: DataFrame, calendar: Cale
     )
 
 
+def suspected_liquidations(
+    balances: DataFrame, reserves: DataFrame, events: DataFrame, calendar: Calendar
+) -> DataFrame:
+    """The accounts that lost both debt and collateral overnight, without repaying or withdrawing.
+
+    A fall counts if the account has no such event in that asset on that UTC day. It is valued by
+    that day's reserve; an amount that is unreadable on either day counts as no fall.
+    """
+    sides = {"withdraw": scaled_tokens(_DEPOSIT), "repay": scaled_tokens(_DEBT)}
+    falls = (
+        pair_snapshots(balances.withColumns(sides), _POSITION, "snapshot_day", [*sides], calendar)
+        .where(calendar.has_previous_day(F.col("day")))
+        .withColumns({kind: _or_zero("old", kind) - _or_zero("new", kind) for kind in sides})
+        .unpivot(["day", *_POSITION], [*sides], "event_type", "fall")
+        .where(F.col("fall") > 0)
+    )
+    explanations = events.select(utc_day("block_time").alias("day"), *_POSITION, "event_type")
+    is_debt = F.col("event_type") == "repay"
+    return (
+        falls.join(explanations.distinct(), explanations.columns, "left_anti")
+        .join(broadcast_if_small(reserve_terms(reserves)), ["day", "underlying_asset"])
+        .withColumn("index", F.when(is_debt, F.col("debt_index")).otherwise(F.col("deposit_index")))
+        .withColumn("usd", usd_value(F.col("fall"), "index"))
+        .groupBy("day", "user_address")
+        .agg(
+            sum_if(is_debt, "usd").alias("repaid_usd"), sum_if(~is_debt, "usd").alias("seized_usd")
+        )
+        .where(F.least("repaid_usd", "seized_usd") > 0)
+    )
+
+
 def deposit_change_breakdown(
     balances: DataFrame, reserves: DataFrame, calendar: Calendar
 ) -> DataFrame:
@@ -80,10 +121,7 @@ def deposit_change_breakdown(
     """
     tokens = balances.withColumn("tokens", scaled_tokens(_DEPOSIT))
     held = tokens.where(~F.col(_DEPOSIT).eqNullSafe("0"))
-    before, after = (
-        F.when(F.col(state).isNull(), 0.0).otherwise(F.col(state)["tokens"])
-        for state in ("old", "new")
-    )
+    before, after = _or_zero("old", "tokens"), _or_zero("new", "tokens")
     moved = (
         pair_snapshots(held, _POSITION, "snapshot_day", ["tokens"], calendar)
         .where(before.isNotNull() & after.isNotNull())
@@ -140,6 +178,20 @@ def monthly_interest(nightly: DataFrame) -> DataFrame:
     )
 
 
+def interest_margin(nightly: DataFrame) -> DataFrame:
+    """Sum ``nightly_interest`` per calendar month and asset, with what is owed beyond earned."""
+    return (
+        nightly.groupBy(month_start("day").alias("month_start"), "underlying_asset")
+        .agg(F.sum("earned_usd").alias("earned_usd"), F.sum("owed_usd").alias("owed_usd"))
+        .withColumn("margin_usd", F.col("owed_usd") - F.col("earned_usd"))
+    )
+
+
+def _or_zero(state: str, field: str) -> Column:
+    """A field of the ``old`` or ``new`` state; 0 if the position is absent, null if unreadable."""
+    return F.when(F.col(state).isNull(), 0.0).otherwise(F.col(state)[field])
+
+
 def _differences(balances: DataFrame, values: Sequence[str], calendar: Calendar) -> DataFrame:
     pairs = pair_snapshots(balances, _POSITION, "snapshot_day", values, calendar)
     return pairs.where(~F.col("old").eqNullSafe(F.col("new")))

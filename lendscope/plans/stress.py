@@ -1,8 +1,8 @@
-"""What the price of a single asset can do to one day's accounts.
+"""What moving prices can do to one day's accounts.
 
-Such a move scales the account's deposit and debt in that asset alone. Its effect therefore follows
-from one holding and the account's totals, and assets that an account does not hold cost nothing.
-Both functions take holdings that have their ``emode``.
+A move scales the account's deposit and debt in that asset alone. Its effect therefore follows from
+one holding and the account's totals, and assets that an account does not hold cost nothing.
+All functions take holdings that have their ``emode``.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.lending import health_factor, is_depositor, weighted_collateral
 from lendscope.operators.joins import broadcast_if_small
-from lendscope.plans.valuation import ACCOUNT_KEY
+from lendscope.operators.snapshots import with_previous_day
+from lendscope.plans.valuation import ACCOUNT_KEY, reserve_terms
 
 # Price moves beyond these multiples are not worth reporting.
 _PLAUSIBLE_MULTIPLIERS = (0.01, 100)
@@ -33,11 +34,32 @@ def shock_exposure(
         .where(F.col("health_factor") >= 1)
         .select("*", each_shock)
         .where(shocked_factor < 1)
-        .groupBy("underlying_asset", "shock_pct")
-        .agg(F.count("*").alias("accounts"), F.sum("debt_usd").alias("debt_usd"))
     )
-    scenarios = reserves.select("underlying_asset", each_shock)
-    return scenarios.join(toppled, scenarios.columns, "left").fillna(0)
+    return _losses(reserves.select("underlying_asset", each_shock), toppled)
+
+
+def replay_price_moves(holdings: DataFrame, past_reserves: DataFrame) -> DataFrame:
+    """Per past night, the healthy depositors that all its price moves at once would liquidate.
+
+    An asset without a price on both sides of a night stays where it is.
+    """
+    prices = reserve_terms(past_reserves)
+    nights = with_previous_day(prices, "underlying_asset", "day", {"opening": "price_usd"})
+    change = (F.try_divide("price_usd", "opening") - 1).alias("change")
+    moves = nights.select(F.col("day").alias("scenario_day"), "underlying_asset", change).dropna()
+    shocked_factor = health_factor(
+        F.col("weighted_usd") + F.sum(F.col("change") * F.col("asset_weighted_usd")),
+        F.col("debt_usd") + F.sum(F.col("change") * F.col("asset_debt_usd")),
+    )
+    toppled = (
+        _exposures(holdings)
+        .where(F.col("health_factor") >= 1)
+        .join(broadcast_if_small(moves), "underlying_asset")
+        .groupBy(*ACCOUNT_KEY, "scenario_day", "weighted_usd", "debt_usd")
+        .agg(shocked_factor.alias("shocked_factor"))
+        .where(F.col("shocked_factor") < 1)
+    )
+    return _losses(moves.select("scenario_day").distinct(), toppled)
 
 
 def liquidation_prices(holdings: DataFrame, reserves: DataFrame) -> DataFrame:
@@ -59,12 +81,20 @@ def liquidation_prices(holdings: DataFrame, reserves: DataFrame) -> DataFrame:
     )
 
 
+def _losses(scenarios: DataFrame, toppled: DataFrame) -> DataFrame:
+    """Each scenario's number of toppled accounts and their debt before the move; 0 if none."""
+    totals = toppled.groupBy(*scenarios.columns).agg(
+        F.count("*").alias("accounts"), F.sum("debt_usd").alias("debt_usd")
+    )
+    return scenarios.join(totals, scenarios.columns, "left").fillna(0)
+
+
 def _exposures(holdings: DataFrame) -> DataFrame:
     """The holdings of indebted depositors, each beside the totals of its account."""
     account = Window.partitionBy(*ACCOUNT_KEY)
     return (
         holdings.select(
-            "user_address",
+            *ACCOUNT_KEY,
             "underlying_asset",
             weighted_collateral().alias("asset_weighted_usd"),
             F.col("debt_usd").alias("asset_debt_usd"),

@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendscope.reference_sql import with_shared_views
+from lendscope.expected_sql import with_shared_views
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -21,7 +21,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def query(statement: str, data_dir: str) -> pd.DataFrame:
-    """Run a statement that may use the views of the reference statements."""
+    """Run a statement that may use the views that the jobs' statements share."""
     return run_sql(with_shared_views(statement), data_dir).to_pandas()
 
 

@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lendscope.cli import all_jobs
-from lendscope.reference_sql import jobs_with_reference_sql, reference_sql
+from lendscope.expected_sql import jobs_with_expected_sql, expected_sql
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = all_jobs()
-EXACT_JOBS = [name for name in JOBS if name in jobs_with_reference_sql()]
+EXACT_JOBS = [name for name in JOBS if name in jobs_with_expected_sql()]
 OTHER_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
 
 
@@ -32,12 +32,12 @@ def results(request, spark, data_dir):
 
 
 def test_every_statement_belongs_to_a_job():
-    assert sorted(EXACT_JOBS) == sorted(jobs_with_reference_sql())
+    assert sorted(EXACT_JOBS) == sorted(jobs_with_expected_sql())
 
 
 @pytest.mark.parametrize("job", EXACT_JOBS)
 def test_job_matches_its_statement(results, data_dir, job):
-    assert_same_rows(results[job].result(), run_sql(reference_sql(job), data_dir))
+    assert_same_rows(results[job].result(), run_sql(expected_sql(job), data_dir))
 
 
 @pytest.mark.parametrize("job", OTHER_JOBS)

@@ -6,8 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lendscope.expected_sql import expected_sql
 from lendscope.jobs import ingestion
-from lendscope.reference_sql import reference_sql
 from tests.builders import utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_market import odd_tables
@@ -104,24 +104,24 @@ def test_reports_from_raw_feeds_equal_reports_from_loaded_tables(spark, request,
     data_dir = request.getfixturevalue(source)
     loads = {
         "balances": f"""
-            FROM ({reference_sql("ingest_balance_responses")})
+            FROM ({expected_sql("ingest_balance_responses")})
             JOIN balance_responses USING (response_id)
             WHERE user_address IS NOT NULL AND underlying_asset IS NOT NULL
             QUALIFY row_number() OVER (PARTITION BY snapshot_day, user_address, underlying_asset
                 ORDER BY fetched_at DESC, response_id DESC, record_no DESC) = 1""",
         "reserves": f"""
             SELECT * REPLACE (coalesce(liquidation_threshold, 0) AS liquidation_threshold)
-            FROM ({reference_sql("ingest_reserve_responses")})""",
+            FROM ({expected_sql("ingest_reserve_responses")})""",
         "symbols": f"""
             WITH symbols AS (FROM main.symbols LIMIT 0)
-            FROM ({reference_sql("refresh_symbols")})""",
-        "emodes": reference_sql("ingest_emode_files"),
-        "actions": reference_sql("ingest_event_responses"),
+            FROM ({expected_sql("refresh_symbols")})""",
+        "emodes": expected_sql("ingest_emode_files"),
+        "actions": expected_sql("ingest_event_responses"),
     }
     for name, statement in loads.items():
         pq.write_table(run_sql(statement, data_dir), tmp_path / f"{name}.parquet")
     for_raw_days = (
-        reference_sql("run_reports")
+        expected_sql("run_reports")
         .replace("2023-01-27", "2025-03-02")
         .replace("2025-03-01", "2025-03-05")
     )

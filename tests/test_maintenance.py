@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
+from lendscope.expected_sql import expected_sql
 from lendscope.jobs import maintenance
-from lendscope.reference_sql import reference_sql
 from lendscope.storage.stored_tables import DailyTable
 from tests.builders import balance, deliver, utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -29,7 +29,7 @@ def test_a_stopped_job_is_finished_by_the_next_and_repeats_change_nothing(
 ):
     with stop_before_commit(table, commit):
         job(spark, odd_data, str(tmp_path))
-    expected = run_sql(reference_sql(job.__name__), odd_data)
+    expected = run_sql(expected_sql(job.__name__), odd_data)
     for _ in range(2):
         assert_same_rows(job(spark, odd_data, str(tmp_path)), expected)
 
@@ -85,4 +85,4 @@ def test_the_health_report_needs_no_input_of_days_already_reported(spark, tmp_pa
         data_dir = write_market(tmp_path / str(day), **delivery)
         report = maintenance.refresh_daily_health_report(spark, data_dir, str(tmp_path))
     whole = write_market(tmp_path / "whole", **dated)
-    assert_same_rows(report, run_sql(reference_sql("refresh_daily_health_report"), whole))
+    assert_same_rows(report, run_sql(expected_sql("refresh_daily_health_report"), whole))

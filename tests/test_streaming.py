@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.reference_sql import reference_sql
+from lendscope.expected_sql import expected_sql
 from lendscope.streaming import account_state, balances, events
 from tests.builders import action, balance, deliver, utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
@@ -36,7 +36,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, tmp_path, job, sour
         job(spark, data_dir, str(tmp_path), files_per_batch=1)
 
     deliver(tmp_path / "in", source, third)
-    expected = run_sql(reference_sql(job.__name__), data_dir)
+    expected = run_sql(expected_sql(job.__name__), data_dir)
     assert expected.num_rows > 0
     for _ in range(2):
         assert_same_rows(job(spark, data_dir, str(tmp_path), files_per_batch=1), expected)
