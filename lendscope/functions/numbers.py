@@ -36,3 +36,13 @@ def to_finite_double(column: str) -> Column:
     """A number in decimal or exponent notation; null for any other text and on overflow."""
     number = F.col(column).try_cast("double")
     return F.when(F.col(column).rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def without_rounding_noise(column: str) -> Column:
+    """A double rounded to 41 bits, about 12 digits, by Veltkamp's splitting.
+
+    The last bits of a sum depend on the order of its terms. Rank sums by this, so that accounts
+    with the same holdings tie however their rows happen to be laid out.
+    """
+    magnified = F.col(column) * float(2**12 + 1)
+    return magnified - (magnified - F.col(column))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendscope import schemas
 from lendscope.functions.lending import credited_account
 from lendscope.jobs import report_tables as tables
+from lendscope.jobs.concurrency import side_by_side
 from lendscope.jobs.report_run import ReportRun
 from lendscope.market import Market
 from lendscope.period import Period
@@ -86,16 +87,7 @@ def run_reports_from_raw_feeds(
     threshold backs no debt.
     """
     period, folder = Period(start, stop), output_folder(spark, output_dir)
-    records = _balance_records(spark, data_dir, folder).where(period.covers("snapshot_day"))
-    reserves = ingest_reserve_responses(spark, data_dir, folder)
-    symbols = csv_objects.parse_symbol_files(read_objects(spark, data_dir, schemas.SYMBOL_FILES))
-    market = Market.from_frames(
-        balances=materialize(schemas.BALANCES.conform(corrections.latest_balances(records))),
-        reserves=reserves.fillna(0, "liquidation_threshold"),
-        symbols=corrections.latest_symbols(accept(symbols, folder, "symbol_files")),
-        emodes=ingest_emode_files(spark, data_dir, folder),
-        actions=ingest_event_responses(spark, data_dir, folder),
-    )
+    market = _load_market(spark, data_dir, folder, period)
     run = ReportRun(spark, market, period, folder, source=f"raw feeds in {data_dir}")
     run.check_and_write(tables.REPORT_TABLES, strict)
     return tables.read_all_reports(spark, folder)
@@ -117,6 +109,31 @@ def size_reports_from_raw_feeds(
     return both
 
 
+def _load_market(spark: SparkSession, data_dir: str, folder: str, period: Period) -> Market:
+    """Load all five raw feeds, each of them once."""
+
+    def load_balances() -> DataFrame:
+        records = _balance_records(spark, data_dir, folder).where(period.covers("snapshot_day"))
+        return materialize(schemas.BALANCES.conform(corrections.latest_balances(records)))
+
+    def load_symbols() -> DataFrame:
+        parsed = csv_objects.parse_symbol_files(read_objects(spark, data_dir, schemas.SYMBOL_FILES))
+        return materialize(corrections.latest_symbols(accept(parsed, folder, "symbol_files")))
+
+    with side_by_side(spark) as start:
+        balances, symbols = start(load_balances), start(load_symbols)
+        reserves = start(ingest_reserve_responses, spark, data_dir, folder)
+        emodes = start(ingest_emode_files, spark, data_dir, folder)
+        actions = start(ingest_event_responses, spark, data_dir, folder)
+    return Market.from_frames(
+        balances=balances.result(),
+        reserves=reserves.result().fillna(0, "liquidation_threshold"),
+        symbols=symbols.result(),
+        emodes=emodes.result(),
+        actions=actions.result(),
+    )
+
+
 def _balance_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     pages = read_responses(spark, data_dir, schemas.BALANCE_RESPONSES)
     return accept(responses.parse_balance_responses(pages), folder, "balance_responses")

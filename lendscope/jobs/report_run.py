@@ -14,6 +14,7 @@ from lendscope.market import Market
 from lendscope.period import Period
 from lendscope.plans import activity, attribution, deciles, health, quality, sizes
 from lendscope.rules import HISTORY_START
+from lendscope.storage import files
 from lendscope.storage.workspace import materialize
 
 _log = logging.getLogger(__name__)
@@ -39,12 +40,15 @@ class ReportRun:
         self._last_day = market.on(period.stop).with_modes_since(HISTORY_START)
 
     def unfinished(self) -> list[ReportTable]:
-        """The tables that no run has finished with this run's parameters."""
-        return [
-            table
-            for table in REPORT_TABLES
-            if table.receipt(self._spark, self._folder).get("parameters") != self._parameters
-        ]
+        """The tables without a receipt for these parameters, or that the last run left undone."""
+        last_run = self._last_run()
+
+        def is_finished(table: ReportTable) -> bool:
+            receipt = table.receipt(self._spark, self._folder)
+            left_undone = table.name in last_run["tables"] and receipt.get("run") != last_run["run"]
+            return receipt.get("parameters") == self._parameters and not left_undone
+
+        return [table for table in REPORT_TABLES if not is_finished(table)]
 
     def check_and_write(self, wanted: Sequence[ReportTable], strict: bool) -> None:
         """Fail on missing columns or doubled reserves, report lesser faults, and write tables."""
@@ -57,10 +61,10 @@ class ReportRun:
             self.write(wanted)
 
     def write(self, wanted: Sequence[ReportTable]) -> None:
-        """Build, write and sign off tables."""
-        receipts = [table.receipt(self._spark, self._folder) for table in REPORT_TABLES]
-        number = 1 + max(receipt.get("run", 0) for receipt in receipts)
-        details = {"run": number, "parameters": self._parameters}
+        """Log the run, then build, write and sign off tables."""
+        details = {"run": self._last_run()["run"] + 1, "parameters": self._parameters}
+        entry = {**details, "tables": [table.name for table in wanted]}
+        files.append_to_log(self._spark, f"{self._folder}/_runs", details["run"], entry)
         makers = {"day": self._daily_portfolios, "decile": self._ranked_portfolios}
         with side_by_side(self._spark) as start:
             shared = {kind: start(makers[kind]) for kind in {table.slice_by for table in wanted}}
@@ -73,6 +77,9 @@ class ReportRun:
                 table.sign_off(self._spark, self._folder, details)
                 _log.info("finished %s/%s", self._folder, table.name)
 
+    def _last_run(self) -> dict:
+        return files.last_in_log(self._spark, f"{self._folder}/_runs") or {"run": 0, "tables": []}
+
     def _daily_portfolios(self) -> DataFrame:
         portfolios = self._all_days.with_health(self._all_days.portfolios())
         needed = ("day", "deposit_usd", "debt_usd", "health_factor", "collateral", "debts")

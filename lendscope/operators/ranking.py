@@ -35,7 +35,7 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], value: str, max_range_rows: int = MAX_RANGE_ROWS
+    rows: DataFrame, by: Sequence[str], value: Column, max_range_rows: int = MAX_RANGE_ROWS
 ) -> DataFrame:
     """One row per group and distinct ``value`` with its ``weight``, the number of its rows.
 
@@ -49,7 +49,7 @@ def running_totals(
 def quantiles(
     rows: DataFrame,
     by: Sequence[str],
-    value: str,
+    value: Column,
     steps: int,
     max_range_rows: int = MAX_RANGE_ROWS,
 ) -> DataFrame:
@@ -75,7 +75,7 @@ def quantiles(
 def tile_cuts(
     rows: DataFrame,
     by: Sequence[str],
-    value: str,
+    value: Column,
     tiles: int,
     weight: str | None = None,
     max_range_rows: int = MAX_RANGE_ROWS,
@@ -95,10 +95,10 @@ def tile_cuts(
 
 
 def assign_tiles(
-    rows: DataFrame, cuts: DataFrame, by: Sequence[str], value: str, tiles: int, name: str
+    rows: DataFrame, cuts: DataFrame, by: Sequence[str], value: Column, tiles: int, name: str
 ) -> DataFrame:
     """Add each row's tile, from 1, given the ``cuts`` of its group; null if the group has none."""
-    reached = [(F.col(value) >= F.col("cuts")[index]).cast("int") for index in range(tiles - 1)]
+    reached = [(value >= F.col("cuts")[index]).cast("int") for index in range(tiles - 1)]
     with_cuts = rows.join(broadcast_if_small(cuts), list(by), "left")
     return with_cuts.withColumn(name, sum(reached, F.lit(1))).drop("cuts")
 
@@ -106,7 +106,7 @@ def assign_tiles(
 def _values_at_ranks(
     rows: DataFrame,
     by: Sequence[str],
-    value: str,
+    value: Column,
     weight: str | None,
     ranks: Column,
     max_range_rows: int,
@@ -126,10 +126,10 @@ def _values_at_ranks(
 
 
 def _split_into_ranges(
-    rows: DataFrame, by: Sequence[str], value: str, weight: str | None, max_range_rows: int
+    rows: DataFrame, by: Sequence[str], value: Column, weight: str | None, max_range_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """Label each value with a ``range`` that rises with it, and describe each range's place."""
-    number = F.col(value).cast("double")
+    number = value.cast("double")
     values = rows.select(
         *by,
         number.alias("value"),

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 def share_of_group(column: str, by: Sequence[str], scale: int = 1) -> Column:
     """A value over its group's total, times ``scale``; null if that total is 0.
 
-    A group passes through one task, so this is for aggregated rows and other bounded groups.
+    A group passes through one task, so this is for aggregated rows and other bounded groups. Its
+    values are added in rising order, so the total does not depend on the order they arrive in.
     """
-    return F.try_divide(scale * F.col(column), F.sum(column).over(Window.partitionBy(*by)))
+    rising = Window.partitionBy(*by).orderBy(column)
+    whole_group = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.try_divide(scale * F.col(column), F.sum(column).over(whole_group))
 
 
 def split_pro_rata(rows: DataFrame, amounts: str, weights: str, total_weight: str) -> DataFrame:

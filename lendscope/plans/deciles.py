@@ -7,17 +7,23 @@ equal deposits share a decile, so deciles can be uneven or empty and a lone acco
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.aggregates import max_if, sum_if
 from lendscope.functions.lending import is_depositor
+from lendscope.functions.numbers import without_rounding_noise
 from lendscope.operators.ranking import assign_tiles, quantiles, tile_cuts, top_rows
 from lendscope.storage.workspace import materialize
 
 DECILES = 10
 
 
+def deposit_size() -> Column:
+    """What an account is ranked by."""
+    return without_rounding_noise("deposit_usd")
+
+
 def rank_depositors(accounts: DataFrame, carry: Sequence[str], by_rows: bool = False) -> DataFrame:
     """The depositors' ``day``, ``deposit_usd`` and ``carry`` columns, with their ``decile``.
 
@@ -25,13 +31,13 @@ def rank_depositors(accounts: DataFrame, carry: Sequence[str], by_rows: bool = F
     """
     weight = "position_rows" if by_rows else None
     depositors = _settled_depositors(accounts, [*carry, weight] if by_rows else carry)
-    cuts = tile_cuts(depositors, ["day"], "deposit_usd", DECILES, weight)
+    cuts = tile_cuts(depositors, ["day"], deposit_size(), DECILES, weight)
     return with_decile(depositors, cuts)
 
 
 def with_decile(accounts: DataFrame, cuts: DataFrame, name: str = "decile") -> DataFrame:
     """Add each account's decile, given the nine ``cuts`` of each day."""
-    return assign_tiles(accounts, cuts, ["day"], "deposit_usd", DECILES, name)
+    return assign_tiles(accounts, cuts, ["day"], deposit_size(), DECILES, name)
 
 
 def both_deciles(accounts: DataFrame, carry: Sequence[str]) -> DataFrame:
@@ -39,7 +45,7 @@ def both_deciles(accounts: DataFrame, carry: Sequence[str]) -> DataFrame:
     depositors = _settled_depositors(accounts, [*carry, "position_rows"])
     weights = F.create_map(F.lit("decile"), F.lit(1), F.lit("row_decile"), F.col("position_rows"))
     weighed = depositors.select("day", "deposit_usd", F.explode(weights).alias("sense", "weight"))
-    cuts = tile_cuts(weighed, ["day", "sense"], "deposit_usd", DECILES, "weight")
+    cuts = tile_cuts(weighed, ["day", "sense"], deposit_size(), DECILES, "weight")
     for sense in ("decile", "row_decile"):
         depositors = with_decile(depositors, cuts.where(cuts.sense == sense).drop("sense"), sense)
     return depositors
@@ -47,7 +53,7 @@ def both_deciles(accounts: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 def decile_bounds(accounts: DataFrame) -> DataFrame:
     """Each day's eleven interpolated deposit quantiles, from the minimum to the maximum."""
-    found = quantiles(_settled_depositors(accounts, []), ["day"], "deposit_usd", DECILES)
+    found = quantiles(_settled_depositors(accounts, []), ["day"], F.col("deposit_usd"), DECILES)
     return found.toDF("day", "tenth", "cut_usd", "accounts")
 
 
@@ -56,7 +62,7 @@ def decile_migration(accounts: DataFrame, from_day: date, to_day: date) -> DataF
     before, after = F.col("day") == from_day, F.col("day") == to_day
     both_days = accounts.where(before | after)
     totals = materialize(both_days.select("day", "user_address", "deposit_usd"))
-    cuts = tile_cuts(totals.where(is_depositor()), ["day"], "deposit_usd", DECILES)
+    cuts = tile_cuts(totals.where(is_depositor()), ["day"], deposit_size(), DECILES)
     moves = (
         with_decile(totals, cuts)
         .groupBy("user_address")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.lending import health_factor, is_depositor, weighted_collateral
+from lendscope.functions.numbers import without_rounding_noise
 from lendscope.operators.ranking import top_rows
 from lendscope.operators.shares import share_of_group
 from lendscope.operators.snapshots import Calendar, with_previous_day
@@ -96,7 +97,8 @@ def watchlist(portfolios: DataFrame, size: int) -> DataFrame:
         "collateral", lambda leg: F.struct(-leg["usd"], leg["asset"].alias("asset"))
     )
     at_risk = portfolios.where(is_depositor() & (F.col("health_factor") < AT_RISK_FACTOR))
-    return top_rows(at_risk, ["day"], [F.desc("debt_usd"), F.asc("user_address")], size).select(
+    order = [without_rounding_noise("debt_usd").desc(), F.asc("user_address")]
+    return top_rows(at_risk, ["day"], order, size).select(
         "day",
         "place",
         "user_address",

@@ -52,7 +52,7 @@ def deposit_concentration(accounts: DataFrame) -> DataFrame:
     held_above = total - F.col("sum_below") - value * tied
     half_holders = F.sum(taken(F.floor((total * _OVER_HALF - held_above) / value) + 1))
     return (
-        running_totals(deposits, ["day"], "deposit_usd")
+        running_totals(deposits, ["day"], F.col("deposit_usd"))
         .groupBy("day", "group_weight", "group_sum")
         .agg(
             gini.alias("gini"),

@@ -9,7 +9,7 @@ from lendscope.functions.dates import month_start
 from lendscope.functions.lending import is_depositor
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.period import Period
-from lendscope.plans.deciles import DECILES, with_decile
+from lendscope.plans.deciles import DECILES, deposit_size, with_decile
 from lendscope.storage.workspace import materialize
 
 # A quantile's rank is off by at most 1/2000 of the observations.
@@ -48,7 +48,7 @@ def deposit_deciles(accounts: DataFrame) -> DataFrame:
         accounts.where(is_depositor()).select("day", "user_address", "deposit_usd")
     )
     tenths = [tenth / DECILES for tenth in range(1, DECILES)]
-    cuts = F.percentile_approx("deposit_usd", tenths, _QUANTILE_ACCURACY).alias("cuts")
+    cuts = F.percentile_approx(deposit_size(), tenths, _QUANTILE_ACCURACY).alias("cuts")
     return with_decile(depositors, materialize(depositors.groupBy("day").agg(cuts)))
 
 

@@ -37,8 +37,8 @@ class Table:
         return self.conform(rows.withColumns(dict.fromkeys(absent, F.lit(None))))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        """The table without rows."""
-        return self.pad(spark.range(0)).limit(0)
+        """The table without rows, in a form that Spark drops from any join or union."""
+        return self.pad(spark.range(0)).where(F.lit(False))
 
 
 # Token amounts and interest indices are digit strings, since they outgrow decimal(38, 0).

@@ -54,15 +54,18 @@ def _read_by_header(objects: DataFrame, names: Sequence[str]) -> Parsed:
         )
     )
     values = [
-        csv_value(F.get("fields", F.col("places")[index].cast("int") - 1)).alias(name)
+        csv_value(F.get("line.fields", F.col("places")[index].cast("int") - 1)).alias(name)
         for index, name in enumerate(names)
     ]
+    # Lines are split before they become rows, or each later filter would split them all over again.
+    split_lines = F.transform(
+        csv_lines(body), lambda line: F.struct(line.alias("text"), csv_fields(line).alias("fields"))
+    )
     lines = (
         checked.where(F.col("reason").isNull())
-        .select("*", F.posexplode(csv_lines(body)).alias("line_no", "text"))
+        .select("*", F.posexplode(split_lines).alias("line_no", "line"))
         .where(F.col("line_no") > 0)
-        .withColumn("fields", csv_fields(F.col("text")))
-        .select("object_key", "file_day", "line_no", "text", *values)
+        .select("object_key", "file_day", "line_no", "line.text", *values)
     )
     refused = checked.where(F.col("reason").isNotNull())
     return Parsed(lines, refused.select("object_key", body.alias("text"), "reason"))

@@ -62,6 +62,17 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def append_to_log(spark: SparkSession, folder: str, number: int, entry: Any) -> None:
+    """Add a numbered JSON entry to a log folder. Fails if another writer took the number."""
+    create_json(spark, f"{folder}/{number:012d}.json", entry)
+
+
+def last_in_log(spark: SparkSession, folder: str) -> Any:
+    """The entry with the highest number in a log folder; ``None`` if there is none."""
+    names = list_sizes(spark, folder)
+    return read_json(spark, f"{folder}/{max(names)}") if names else None
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that is removed when Spark shuts down."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

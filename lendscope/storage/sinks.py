@@ -29,7 +29,8 @@ def write_parquet(
     lie as they arrived, day by day. Rebalance rows that a shuffle has scattered over many values.
     """
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=split_by)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

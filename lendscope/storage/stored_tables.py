@@ -27,10 +27,8 @@ class StoredTable:
         self._spark = spark
         self._table = table
         self.path = f"{folder}/{table.name}"
-        self._head = {"number": 0, "folders": {}, "progress": {}}
-        commits = files.list_sizes(spark, f"{self.path}/_commits")
-        if commits:
-            self._head = files.read_json(spark, f"{self.path}/_commits/{max(commits)}")
+        last_commit = files.last_in_log(spark, f"{self.path}/_commits")
+        self._head = last_commit or {"number": 0, "folders": {}, "progress": {}}
 
     @property
     def exists(self) -> bool:
@@ -61,7 +59,7 @@ class StoredTable:
     def _commit(self, update: str, folders: Mapping[str, list[str]], progress: Progress) -> None:
         number = self._head["number"] + 1
         head = {"number": number, "update": update, "folders": folders, "progress": progress}
-        files.create_json(self._spark, f"{self.path}/_commits/{number:012d}.json", head)
+        files.append_to_log(self._spark, f"{self.path}/_commits", number, head)
         self._head = head
 
 

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.operators.versions import latest
 from lendscope.storage.stored_tables import DailyTable, StateTable, StoredTable
 
 # A backlog is worked off in batches of at most this many files, each of which saves its progress.
@@ -50,14 +51,9 @@ class Upsert:
     key: str
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        # One outer join reads the batch once; reading it twice would update Spark's state twice.
-        stored, fresh = (
-            rows.select(self.key, F.struct("*").alias(name))
-            for name, rows in (("stored", self.table.read()), ("fresh", changed))
-        )
-        both = stored.join(fresh, self.key, "full")
-        merged = both.select(F.coalesce("fresh", "stored").alias("row"))
-        self.table.replace(merged.select("row.*"), batch_id=batch_id)
+        stored = self.table.read().withColumn("is_new", F.lit(False))
+        both = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
+        self.table.replace(latest(both, [self.key], ["is_new"]), batch_id=batch_id)
 
 
 @dataclass(frozen=True)

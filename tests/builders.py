@@ -42,11 +42,13 @@ def market_of(spark: SparkSession, **tables: Iterable[Sequence]) -> Market:
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table. A running stream sees it only when it is whole."""
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
     path = table_folder / f"part-{len(list(table_folder.iterdir()))}.parquet"
-    pq.write_table(arrow_table(rows, **INPUT_TABLES[name].columns), path)
+    draft = table_folder / "_draft"
+    pq.write_table(arrow_table(rows, **INPUT_TABLES[name].columns), draft)
+    draft.rename(path)
 
 
 def write_market(folder: Path, **tables: Iterable[Sequence]) -> str:

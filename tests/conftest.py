@@ -21,10 +21,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
-            # Thousands of tiny plans finish sooner without the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },

@@ -1,6 +1,8 @@
 """Stopping a job at its most delicate moment: rows are written, but not yet committed."""
 
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
@@ -8,16 +10,21 @@ from lendscope.storage import files
 
 
 @contextmanager
-def stop_before_commit(table: str, number: int):
-    """Expect the enclosed job to die when it is about to make that commit to that table."""
-    create_json = files.create_json
+def commit_faults() -> Iterator[Callable]:
+    """Give a function that dooms one numbered commit of a table, once, and expects that error."""
+    doomed = set()
+    append_to_log = files.append_to_log
 
-    def create_or_die(spark, path, content):
-        if f"/{table}/_commits/" in path and content["number"] == number:
+    def append_or_die(spark, folder, number, entry):
+        if (folder, number) in doomed:
+            doomed.remove((folder, number))
             raise OSError("stopped on purpose")
-        create_json(spark, path, content)
+        append_to_log(spark, folder, number, entry)
 
-    stop_expected = pytest.raises(Exception, match="stopped on purpose")
-    with pytest.MonkeyPatch.context() as patch, stop_expected:
-        patch.setattr(files, "create_json", create_or_die)
-        yield
+    def stop_before_commit(table: Path, number: int):
+        doomed.add((str(table / "_commits"), number))
+        return pytest.raises(Exception, match="stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(files, "append_to_log", append_or_die)
+        yield stop_before_commit

@@ -1,11 +1,10 @@
 """Every job against its DuckDB statement: on realistic tables, on odd ones and on empty ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from lendscope.cli import all_jobs
 from lendscope.expected_sql import jobs_with_expected_sql, expected_sql
+from tests.ahead import run_ahead
 from tests.comparison import assert_same_rows, run_sql
 
 JOBS = all_jobs()
@@ -20,15 +19,7 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs, run side by side. On tables this small a single job leaves Spark idle."""
-    own_tests = [item for item in request.session.items if item.module is request.module]
-    names = [item.callspec.params["job"] for item in own_tests if hasattr(item, "callspec")]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name])
-        for name in dict.fromkeys(names)
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, "job", lambda name: JOBS[name](spark, data_dir).toArrow())
 
 
 def test_every_statement_belongs_to_a_job():

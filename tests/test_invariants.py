@@ -1,15 +1,16 @@
 """Relations that must hold between the results of different jobs."""
 
 from datetime import date
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendscope import Market
 from lendscope.jobs import audits, positions, reports
-from lendscope.plans import history, sizes
+from lendscope.plans import deciles, history, sizes
 from tests.builders import balance, market_of, reserve
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_of
 
 
 def test_the_history_restores_snapshots(spark, odd_data):
@@ -29,6 +30,22 @@ def test_the_matrix_holds_exactly_the_attributed_debt(spark, odd_data):
     assert_same_rows(daily_total(matrix, "debt"), daily_total(coverage, "attributed"))
 
 
+def test_equal_holdings_share_a_decile_in_whatever_order_their_rows_come(spark):
+    day, prices = date(2025, 1, 1), {"A": 100.1, "B": 200.2, "C": 300.3, "D": 0.7}
+    market = market_of(
+        spark,
+        balances=[
+            balance(day, "".join(order), asset, 1)
+            for order in permutations(prices)
+            for asset in order
+        ],
+        reserves=[reserve(day, asset, price) for asset, price in prices.items()],
+    )
+    ranked = rows_of(deciles.rank_depositors(market.accounts(), []), "deposit_usd", "decile")
+    assert len({usd for usd, _ in ranked}) > 1
+    assert {decile for _, decile in ranked} == {10}
+
+
 def test_equal_depositors_have_no_inequality_and_half_of_them_is_not_enough(spark):
     days = [date(2025, 1, count) for count in range(1, 29)]
     market = market_of(

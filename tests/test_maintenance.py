@@ -8,30 +8,43 @@ import pytest
 from lendscope.expected_sql import expected_sql
 from lendscope.jobs import maintenance
 from lendscope.storage.stored_tables import DailyTable
+from tests.ahead import run_ahead
 from tests.builders import balance, deliver, utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.faults import stop_before_commit
+from tests.faults import commit_faults
 from tests.worked_example import DAY_1, DAY_2, worked_tables
 
+# Each job with the table, and the number of the commit, before which it is stopped.
+STOPS = {
+    maintenance.refresh_symbols: ("stored_symbols", 1),
+    maintenance.merge_balance_snapshots: ("stored_balances", 2),
+    maintenance.append_new_events: ("stored_events", 2),
+    maintenance.upsert_emode_state: ("stored_modes", 3),
+    maintenance.refresh_daily_health_report: ("stored_health_modes", 2),
+}
 
-@pytest.mark.parametrize(
-    "job, table, commit",
-    [
-        (maintenance.refresh_symbols, "stored_symbols", 1),
-        (maintenance.merge_balance_snapshots, "stored_balances", 2),
-        (maintenance.append_new_events, "stored_events", 2),
-        (maintenance.upsert_emode_state, "stored_modes", 3),
-        (maintenance.refresh_daily_health_report, "stored_health_modes", 2),
-    ],
-)
+
+@pytest.fixture(scope="module")
+def two_runs_after_a_stop(request, spark, odd_data, tmp_path_factory):
+    root = tmp_path_factory.mktemp("stopped")
+
+    def scenario(job):
+        folder = root / job.__name__
+        table, commit = STOPS[job]
+        with stop_before_commit(folder / table, commit):
+            job(spark, odd_data, str(folder))
+        return [job(spark, odd_data, str(folder)).toArrow() for _ in range(2)]
+
+    with commit_faults() as stop_before_commit:
+        yield from run_ahead(request, "job", scenario)
+
+
+@pytest.mark.parametrize("job", STOPS)
 def test_a_stopped_job_is_finished_by_the_next_and_repeats_change_nothing(
-    spark, odd_data, tmp_path, job, table, commit
+    two_runs_after_a_stop, odd_data, job
 ):
-    with stop_before_commit(table, commit):
-        job(spark, odd_data, str(tmp_path))
-    expected = run_sql(expected_sql(job.__name__), odd_data)
-    for _ in range(2):
-        assert_same_rows(job(spark, odd_data, str(tmp_path)), expected)
+    for result in two_runs_after_a_stop[job].result():
+        assert_same_rows(result, run_sql(expected_sql(job.__name__), odd_data))
 
 
 def test_a_merge_keeps_the_last_fetch_across_runs_and_leaves_other_days_alone(spark, tmp_path):

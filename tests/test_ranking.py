@@ -40,8 +40,8 @@ def limit(request):
 
 @pytest.mark.parametrize("weight", [None, "copies"])
 def test_tiles_equal_cutting_at_interpolated_quantiles(rows, limit, weight):
-    cuts = ranking.tile_cuts(rows, ["group"], "x", 10, weight, limit)
-    tiled = ranking.assign_tiles(rows, cuts, ["group"], "x", 10, "tile")
+    cuts = ranking.tile_cuts(rows, ["group"], rows.x, 10, weight, limit)
+    tiled = ranking.assign_tiles(rows, cuts, ["group"], rows.x, 10, "tile")
     expected = []
     for name, group in GROUPS.items():
         population = sorted(x for x, copies in group for _ in range(copies if weight else 1))
@@ -52,14 +52,14 @@ def test_tiles_equal_cutting_at_interpolated_quantiles(rows, limit, weight):
 
 
 def test_quantiles_are_interpolated(rows, limit):
-    found = rows_of(ranking.quantiles(rows, ["group"], "x", 10, limit))
+    found = rows_of(ranking.quantiles(rows, ["group"], rows.x, 10, limit))
     for name, group in GROUPS.items():
         expected = np.quantile([x for x, _ in group], np.arange(11) / 10)
         assert [row[2] for row in found if row[0] == name] == pytest.approx(expected, rel=1e-12)
 
 
 def test_running_totals_cover_the_smaller_values(rows, limit):
-    totals = ranking.running_totals(rows.where("x >= 0"), ["group"], "x", limit).collect()
+    totals = ranking.running_totals(rows.where("x >= 0"), ["group"], rows.x, limit).collect()
     assert len(totals) == sum(len({x for x, _ in group if x >= 0}) for group in GROUPS.values())
     for row in totals:
         values = [x for x, _ in GROUPS[row.group] if x >= 0]

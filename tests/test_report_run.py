@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope import DataQualityError, MissingColumnsError
+from lendscope import DataQualityError, Market, MissingColumnsError, Period
 from lendscope.jobs import audits, reports
+from lendscope.jobs.report_run import ReportRun
 from lendscope.jobs.report_tables import REPORT_TABLES
-from lendscope.plans import attribution
 from tests.builders import balance, frame, reserve, write_market
 from tests.comparison import rows_of
 from tests.worked_example import DAY_1, DAY_2, worked_tables
@@ -134,18 +134,21 @@ def test_daily_mode_history_begins_with_the_period(spark, data_dir):
     assert ("[1, 1.25[", 2) in rows_of(report, "category", "quantity")
 
 
-def test_a_failed_run_keeps_finished_tables_and_is_resumed(
-    spark, data_dir, finished, tmp_path, monkeypatch
-):
-    arguments = (spark, data_dir, str(tmp_path), DAY_1, DAY_2)
-    sound_matrix = attribution.daily_matrix
+def run_until_the_fourth_table(spark, data_dir: str, folder: Path) -> None:
+    """The fourth table is the first to need the symbols, which fail when they are read."""
+    sound = Market.from_folder(spark, data_dir)
+
+    def open_table(table):
+        return sound.open_table(table).withColumn("symbol", F.raise_error("lost").cast("string"))
 
-    def failing_matrix(*inputs):
-        return sound_matrix(*inputs).withColumn("debt", F.raise_error("lost").cast("double"))
+    market = Market(lambda table: table.conform(open_table(table)))
+    with pytest.raises(Exception, match="lost"):
+        ReportRun(spark, market, Period(DAY_1, DAY_2), str(folder), data_dir).write(REPORT_TABLES)
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setattr(attribution, "daily_matrix", failing_matrix)
-        reports.run_reports(*arguments)
+
+def test_a_failed_run_keeps_finished_tables_and_is_resumed(spark, data_dir, finished, tmp_path):
+    arguments = (spark, data_dir, str(tmp_path), DAY_1, DAY_2)
+    run_until_the_fourth_table(spark, data_dir, tmp_path)
     after_stop = data_files(tmp_path)
 
     summary = {row.report: row for row in reports.resume_reports(*arguments).collect()}
@@ -159,6 +162,16 @@ def test_a_failed_run_keeps_finished_tables_and_is_resumed(
     assert data_files(tmp_path) == after_resume
 
 
+def test_tables_that_a_stopped_rerun_did_not_reach_are_not_kept(
+    spark, data_dir, finished, tmp_path
+):
+    folder = shutil.copytree(finished[0], tmp_path / "copy")
+    run_until_the_fourth_table(spark, data_dir, folder)
+    market = Market.from_folder(spark, data_dir)
+    next_run = ReportRun(spark, market, Period(DAY_1, DAY_2), str(folder), data_dir)
+    assert [table.name for table in next_run.unfinished()] == NAMES[3:]
+
+
 def test_a_damaged_table_is_not_taken_for_finished(spark, data_dir, finished, tmp_path):
     folder = shutil.copytree(finished[0], tmp_path / "copy")
     next((folder / "hf_over_time").glob("*.csv")).write_text("category\n")

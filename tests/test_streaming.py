@@ -1,45 +1,83 @@
 """Streams end in the batch result, whatever the order of arrival, the batches and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendscope.expected_sql import expected_sql
 from lendscope.streaming import account_state, balances, events
+from tests.ahead import run_ahead
 from tests.builders import action, balance, deliver, utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
-from tests.faults import stop_before_commit
+from tests.faults import commit_faults
 from tests.odd_market import odd_tables
 from tests.worked_example import DAY_1, DAY_2, worked_tables
 
+# Each stream with its input, and the table whose second commit fails.
+STREAMS = {
+    account_state.stream_emode_state: ("emodes", "live_modes"),
+    account_state.stream_interaction_counts: ("actions", "live_counts"),
+    balances.stream_size_distributions: ("balances", "live_sizes"),
+    balances.stream_debt_attribution: ("balances", "live_pairs_archive"),
+    balances.stream_health_alerts: ("balances", "live_alerts"),
+    events.stream_daily_flows: ("actions", "live_flows_archive"),
+    events.stream_activity_sessions: ("actions", "live_sessions"),
+    events.stream_leverage_loops: ("actions", "live_loops"),
+}
 
-@pytest.mark.parametrize(
-    "job, source, failing_table",
-    [
-        (account_state.stream_emode_state, "emodes", "live_modes"),
-        (account_state.stream_interaction_counts, "actions", "live_counts"),
-        (balances.stream_size_distributions, "balances", "live_sizes"),
-        (balances.stream_debt_attribution, "balances", "live_pairs_archive"),
-        (balances.stream_health_alerts, "balances", "live_alerts"),
-        (events.stream_daily_flows, "actions", "live_flows_archive"),
-        (events.stream_activity_sessions, "actions", "live_sessions"),
-        (events.stream_leverage_loops, "actions", "live_loops"),
-    ],
-)
-def test_shuffled_arrivals_and_a_crash_change_nothing(spark, tmp_path, job, source, failing_table):
-    tables = odd_tables()
-    first, second, third = (tables[source][part::3] for part in range(3))
-    data_dir = write_market(tmp_path / "in", **{**tables, source: first})
-    deliver(tmp_path / "in", source, second)
-    with stop_before_commit(failing_table, 2):
-        job(spark, data_dir, str(tmp_path), files_per_batch=1)
-
-    deliver(tmp_path / "in", source, third)
-    expected = run_sql(expected_sql(job.__name__), data_dir)
+
+@pytest.fixture(scope="module")
+def two_runs_after_a_crash(request, spark, tmp_path_factory):
+    """The odd market's rows arrive in three files, one per batch; the second batch crashes."""
+    root = tmp_path_factory.mktemp("crashed")
+
+    def scenario(job):
+        folder, tables = root / job.__name__, odd_tables()
+        source, failing_table = STREAMS[job]
+        first, second, third = (tables[source][part::3] for part in range(3))
+        data_dir = write_market(folder / "in", **{**tables, source: first})
+        run = partial(job, spark, data_dir, str(folder), files_per_batch=1)
+        deliver(folder / "in", source, second)
+        with stop_before_commit(folder / failing_table, 2):
+            run()
+        deliver(folder / "in", source, third)
+        return [run().toArrow() for _ in range(2)]
+
+    with commit_faults() as stop_before_commit:
+        yield from run_ahead(request, "job", scenario)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_shuffled_arrivals_and_a_crash_change_nothing(two_runs_after_a_crash, odd_data, job):
+    expected = run_sql(expected_sql(job.__name__), odd_data)
     assert expected.num_rows > 0
-    for _ in range(2):
-        assert_same_rows(job(spark, data_dir, str(tmp_path), files_per_batch=1), expected)
+    for result in two_runs_after_a_crash[job].result():
+        assert_same_rows(result, expected)
+
+
+def test_a_polling_stream_takes_up_files_until_it_is_stopped(spark, tmp_path):
+    def await_commits(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("live_modes/_commits/*.json"))) < count:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    data_dir = write_market(tmp_path / "in", emodes=[(DAY_1, "u1", 1, 0)])
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = account_state.stream_emode_state
+        running = pool.submit(job, spark, data_dir, str(tmp_path), poll_seconds=1)
+        try:
+            await_commits(1)
+            deliver(tmp_path / "in", "emodes", [(DAY_2, "u1", 2, 1)])
+            await_commits(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [("u1", 2, DAY_2, 1)]
 
 
 def test_a_late_row_of_the_day_before_withdraws_the_only_alert(spark, tmp_path):
