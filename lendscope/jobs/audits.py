@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from lendscope.jobs.findings import Findings
 from lendscope.market import Market
-from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
-from lendscope.plans import activity, attribution, deciles, history, quality, totals
+from lendscope.plans import attribution, deciles, history, quality, totals
 from lendscope.rules import HISTORY_START, POSITION_EVENTS, SNAPSHOT_DAY
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
@@ -72,9 +71,7 @@ def feed_calendar_gaps(
 def reconcile_balances_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per day and asset the overnight balance changes and events that explain each other."""
     market = Market.from_folder(spark, data_dir)
-    calendar = Calendar.of(market.balances(), "snapshot_day")
-    events = activity.credited_events(market.actions())
-    return history.reconcile_with_events(market.balances(), events, calendar)
+    return history.reconcile_with_events(market.balances(), market.events(), market.calendar())
 
 
 def reconcile_attributed_debt(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.market import Market
-from lendscope.operators.snapshots import Calendar
 from lendscope.plans import deciles, history, sizes, sketches, totals
 from lendscope.plans.valuation import ACCOUNT_KEY
 from lendscope.rules import SNAPSHOT_DAY
@@ -28,8 +27,7 @@ def asset_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def deposit_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each asset's overnight change in deposits by inflow, outflow, interest and price."""
     market = Market.from_folder(spark, data_dir)
-    calendar = Calendar.of(market.balances(), "snapshot_day")
-    return history.deposit_change_breakdown(market.balances(), market.reserves(), calendar)
+    return history.deposit_change_breakdown(market.balances(), market.reserves(), market.calendar())
 
 
 def interest_margin_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,21 +16,19 @@ from lendscope.storage.workspace import output_folder
 def rolling_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's depositors by how often they transacted in the look-back before that day."""
     market = Market.from_folder(spark, data_dir)
-    return activity.rolling_activity(market.accounts(), activity.credited_events(market.actions()))
+    return activity.rolling_activity(market.accounts(), market.events())
 
 
 def event_mix_by_decile(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Count each deposit decile's events by type, over the look-back before ``day``."""
     market = Market.from_folder(spark, data_dir).on(day)
     ranked = deciles.rank_depositors(market.accounts(), ["user_address"])
-    events = activity.credited_events(market.actions(), Period.lookback(day))
-    return activity.event_mix(ranked, events)
+    return activity.event_mix(ranked, market.events(Period.lookback(day)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's newly active accounts through the months after."""
-    actions = Market.from_folder(spark, data_dir).actions()
-    return activity.cohort_retention(activity.credited_events(actions))
+    return activity.cohort_retention(Market.from_folder(spark, data_dir).events())
 
 
 def approx_active_accounts(
@@ -43,7 +41,7 @@ def approx_active_accounts(
 
     The sketches stay in ``daily_activity``, where ``sketches.active_in_period`` can use them.
     """
-    events = activity.credited_events(Market.from_folder(spark, data_dir).actions())
+    events = Market.from_folder(spark, data_dir).events()
     folder = output_folder(spark, output_dir)
     summaries = write_parquet(sketches.daily_summaries(events), folder, "daily_activity")
     return sketches.active_in_trailing_windows(summaries, window_days)
@@ -51,8 +49,7 @@ def approx_active_accounts(
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the accounts behind 1% or more of a month's events, without counting every account."""
-    actions = Market.from_folder(spark, data_dir).actions()
-    return sketches.heavy_accounts(activity.credited_events(actions))
+    return sketches.heavy_accounts(Market.from_folder(spark, data_dir).events())
 
 
 def top_delegates(spark: SparkSession, data_dir: str, size: int = 20) -> DataFrame:

@@ -12,13 +12,14 @@ from lendscope import schemas
 from lendscope.functions.lending import credited_account
 from lendscope.jobs import report_tables as tables
 from lendscope.jobs.concurrency import side_by_side
+from lendscope.jobs.feeds import Feeds
 from lendscope.jobs.report_run import ReportRun
 from lendscope.market import Market
 from lendscope.period import Period
 from lendscope.plans import corrections, sizes
 from lendscope.rules import POSITION_EVENTS
-from lendscope.sources import csv_objects, responses
-from lendscope.sources.raw import Parsed, read_objects, read_responses
+from lendscope.schemas import Table
+from lendscope.sources.responses import FETCH_ORDER
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import materialize, output_folder
 
@@ -26,18 +27,12 @@ from lendscope.storage.workspace import materialize, output_folder
 _RAW_START, _RAW_STOP = date(2025, 3, 2), date(2025, 3, 5)
 
 
-def accept(parsed: Parsed, folder: str, name: str) -> DataFrame:
-    """Write a feed's rejected input to the quarantine table ``name``, and return its records."""
-    write_parquet(parsed.rejected, f"{folder}/quarantine", name)
-    return parsed.records
-
-
 def ingest_balance_responses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every record of the saved balance pages, split by day, with each digit intact."""
     folder = output_folder(spark, output_dir)
-    records = _balance_records(spark, data_dir, folder)
+    records = Feeds(spark, data_dir, folder).balance_records()
     return write_parquet(records, folder, "balance_records", "snapshot_day").drop("fetched_at")
 
 
@@ -46,10 +41,8 @@ def ingest_reserve_responses(
 ) -> DataFrame:
     """Store the last fetched reserve of each day and asset as one flat row."""
     folder = output_folder(spark, output_dir)
-    pages = read_responses(spark, data_dir, schemas.RESERVE_RESPONSES)
-    records = accept(responses.parse_reserve_responses(pages), folder, "reserve_responses")
-    reserves = corrections.latest_reserves(records).drop(*responses.FETCH_ORDER)
-    return write_parquet(reserves, folder, "reserves")
+    reserves = corrections.latest_reserves(Feeds(spark, data_dir, folder).reserve_records())
+    return write_parquet(reserves.drop(*FETCH_ORDER), folder, "reserves")
 
 
 def ingest_event_responses(
@@ -57,9 +50,7 @@ def ingest_event_responses(
 ) -> DataFrame:
     """Store the four event feeds as one table, split by day, with each credited account."""
     folder = output_folder(spark, output_dir)
-    pages = read_responses(spark, data_dir, schemas.EVENT_RESPONSES)
-    parsed = responses.parse_event_responses(pages.where(pages.event_type.isin(*POSITION_EVENTS)))
-    records = accept(parsed, folder, "event_responses")
+    records = Feeds(spark, data_dir, folder).event_records(POSITION_EVENTS)
     events = records.withColumn("credited_address", credited_account())
     return write_parquet(events, folder, "event_records", "feed_day").drop("fetched_at")
 
@@ -69,8 +60,8 @@ def ingest_emode_files(
 ) -> DataFrame:
     """Store every line of the daily e-mode files, split by the day of their folder."""
     folder = output_folder(spark, output_dir)
-    parsed = csv_objects.parse_emode_files(read_objects(spark, data_dir, schemas.EMODE_FILES))
-    return write_parquet(accept(parsed, folder, "emode_files"), folder, "emode_records", "file_day")
+    records = Feeds(spark, data_dir, folder).emode_records()
+    return write_parquet(records, folder, "emode_records", "file_day")
 
 
 def run_reports_from_raw_feeds(
@@ -87,7 +78,7 @@ def run_reports_from_raw_feeds(
     threshold backs no debt.
     """
     period, folder = Period(start, stop), output_folder(spark, output_dir)
-    market = _load_market(spark, data_dir, folder, period)
+    market = _load_market(Feeds(spark, data_dir, folder), period)
     run = ReportRun(spark, market, period, folder, source=f"raw feeds in {data_dir}")
     run.check_and_write(tables.REPORT_TABLES, strict)
     return tables.read_all_reports(spark, folder)
@@ -99,41 +90,34 @@ def size_reports_from_raw_feeds(
     """Write the deposit and debt size reports of all days in the raw feeds, and return both."""
     folder = output_folder(spark, output_dir)
     market = Market.from_frames(
-        balances=corrections.latest_balances(_balance_records(spark, data_dir, folder)),
+        balances=corrections.latest_balances(Feeds(spark, data_dir, folder).balance_records()),
         reserves=ingest_reserve_responses(spark, data_dir, folder),
     )
     both = materialize(sizes.size_distributions(market.accounts()))
     for side, table in (("deposit", tables.DEPOSIT_SIZES), ("debt", tables.DEBT_SIZES)):
-        report = both.where(both.side == side).withColumn(f"{side}_category", F.col("category"))
+        report = both.where(F.col("side") == side).withColumnRenamed("category", f"{side}_category")
         table.write(report, folder)
     return both
 
 
-def _load_market(spark: SparkSession, data_dir: str, folder: str, period: Period) -> Market:
-    """Load all five raw feeds, each of them once."""
-
-    def load_balances() -> DataFrame:
-        records = _balance_records(spark, data_dir, folder).where(period.covers("snapshot_day"))
-        return materialize(schemas.BALANCES.conform(corrections.latest_balances(records)))
-
-    def load_symbols() -> DataFrame:
-        parsed = csv_objects.parse_symbol_files(read_objects(spark, data_dir, schemas.SYMBOL_FILES))
-        return materialize(corrections.latest_symbols(accept(parsed, folder, "symbol_files")))
-
-    with side_by_side(spark) as start:
-        balances, symbols = start(load_balances), start(load_symbols)
-        reserves = start(ingest_reserve_responses, spark, data_dir, folder)
-        emodes = start(ingest_emode_files, spark, data_dir, folder)
-        actions = start(ingest_event_responses, spark, data_dir, folder)
-    return Market.from_frames(
-        balances=balances.result(),
-        reserves=reserves.result().fillna(0, "liquidation_threshold"),
-        symbols=symbols.result(),
-        emodes=emodes.result(),
-        actions=actions.result(),
-    )
-
-
-def _balance_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    pages = read_responses(spark, data_dir, schemas.BALANCE_RESPONSES)
-    return accept(responses.parse_balance_responses(pages), folder, "balance_responses")
+def _load_market(feeds: Feeds, period: Period) -> Market:
+    """Parse each of the five feeds once, however many reports read it."""
+    in_period = period.covers("snapshot_day")
+    loaders = {
+        schemas.BALANCES: lambda: corrections.latest_balances(
+            feeds.balance_records().where(in_period)
+        ),
+        schemas.RESERVES: lambda: corrections.latest_reserves(
+            feeds.reserve_records().fillna(0, "liquidation_threshold")
+        ),
+        schemas.SYMBOLS: lambda: corrections.latest_symbols(feeds.symbol_records()),
+        schemas.EMODES: feeds.emode_records,
+        schemas.ACTIONS: lambda: feeds.event_records(POSITION_EVENTS),
+    }
+
+    def load(table: Table) -> DataFrame:
+        return materialize(table.conform(loaders[table]()))
+
+    with side_by_side(feeds.spark) as start:
+        loading = {table.name: start(load, table) for table in loaders}
+    return Market.from_frames(**{name: rows.result() for name, rows in loading.items()})

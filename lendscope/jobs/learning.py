@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendscope.market import Market
 from lendscope.models import anomalies, classifier, debt_forecast, inactivity, liquidation
 from lendscope.period import Period
-from lendscope.plans import activity, strategies
+from lendscope.plans import strategies
 from lendscope.rules import SNAPSHOT_DAY
 from lendscope.storage.sinks import write_csv
 from lendscope.storage.workspace import materialize, output_folder
@@ -79,8 +79,8 @@ def inactivity_model(
     training_steps: int = 3,
 ) -> DataFrame:
     """Give each recently active account the chance of having no event in the next 30 days."""
-    actions = Market.from_folder(spark, data_dir).actions()
-    events = activity.credited_events(actions, inactivity.days_needed(cutoff, training_steps))
+    market = Market.from_folder(spark, data_dir)
+    events = market.events(inactivity.days_needed(cutoff, training_steps))
     examples = inactivity.examples(events, cutoff, training_steps)
     folder = f"{output_folder(spark, output_dir)}/inactivity"
     scored = _learn_and_score(examples, inactivity.FEATURES, cutoff, F.col("idleness"), folder)
@@ -113,7 +113,7 @@ def unusual_accounts(spark: SparkSession, data_dir: str, review_score: float = 8
     day are marked for review.
     """
     market = Market.from_folder(spark, data_dir)
-    accounts = anomalies.with_events(market.accounts(), activity.credited_events(market.actions()))
+    accounts = anomalies.with_events(market.accounts(), market.events())
     signals = anomalies.daily_signals(market.with_mode(accounts))
     return anomalies.most_unusual_days(anomalies.daily_scores(signals), review_score)
 

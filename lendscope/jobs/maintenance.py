@@ -11,19 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
-from lendscope.functions.dates import folder_date
-from lendscope.jobs.ingestion import accept
+from lendscope.jobs.feeds import Feeds
 from lendscope.jobs.report_tables import DAILY_HEALTH
 from lendscope.market import Market
 from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
 from lendscope.plans import corrections, emodes, health
 from lendscope.schemas import Table
-from lendscope.sources import csv_objects, responses
-from lendscope.sources.raw import Parsed, read_objects, read_responses
 from lendscope.sources.tables import read_table
 from lendscope.storage.sinks import write_parquet
-from lendscope.storage.stored_tables import DailyTable, StateTable
+from lendscope.storage.stored_tables import DailyTable, KeyedTable
 from lendscope.storage.workspace import materialize, output_folder
 
 STORED_SYMBOLS = Table("stored_symbols", {**schemas.SYMBOLS.columns, "file_day": "date"})
@@ -49,11 +46,10 @@ _HEALTH_MILESTONES = (date(2025, 1, 31), date(2025, 2, 28))
 def refresh_symbols(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give new and renamed assets their latest symbol from the reserve CSV files."""
     folder = output_folder(spark, output_dir)
-    table = StateTable(spark, folder, STORED_SYMBOLS)
-    known = table.read() if table.exists else read_table(spark, data_dir, schemas.SYMBOLS)
-    parsed = csv_objects.parse_symbol_files(read_objects(spark, data_dir, schemas.SYMBOL_FILES))
-    records = known.unionByName(accept(parsed, folder, "symbol_files"), allowMissingColumns=True)
-    table.replace(corrections.latest_symbols(records))
+    table = KeyedTable(spark, folder, STORED_SYMBOLS, corrections.latest_symbols)
+    if not table.exists:
+        table.upsert(STORED_SYMBOLS.pad(read_table(spark, data_dir, schemas.SYMBOLS)))
+    table.upsert(Feeds(spark, data_dir, folder).symbol_records())
     return table.read()
 
 
@@ -70,9 +66,7 @@ def merge_balance_snapshots(
         loaded = read_table(spark, data_dir, schemas.BALANCES).distinct()
         table.append(STORED_BALANCES.pad(loaded.hint("rebalance", "snapshot_day")))
 
-    pages = read_responses(spark, data_dir, schemas.BALANCE_RESPONSES)
-    fetched = accept(responses.parse_balance_responses(pages), folder, "balance_responses")
-    records = accept(_split_incomplete(materialize(fetched)), folder, "balance_records")
+    records = Feeds(spark, data_dir, folder).complete_balance_records()
     days = Calendar.of(records, "snapshot_day").days
     table.replace_days(days, corrections.merge_balances(table.read(days), records))
     return corrections.with_outcome(table.read())
@@ -91,8 +85,7 @@ def append_new_events(
         loaded = read_table(spark, data_dir, schemas.ACTIONS).distinct()
         table.append(STORED_EVENTS.pad(loaded.hint("rebalance", "feed_day")))
 
-    pages = read_responses(spark, data_dir, schemas.EVENT_RESPONSES)
-    records = accept(responses.parse_event_responses(pages), folder, "event_responses")
+    records = Feeds(spark, data_dir, folder).event_records()
     candidates = materialize(corrections.latest_events(records))
     table.append(corrections.unseen_events(candidates, table.read()))
     return (
@@ -111,23 +104,18 @@ def upsert_emode_state(
     a merged day is taken up again if more files have arrived for it.
     """
     folder = output_folder(spark, output_dir)
-    table = StateTable(spark, folder, STORED_MODES)
+    table = KeyedTable(spark, folder, STORED_MODES, emodes.latest_modes)
     if not table.exists:
         log = read_table(spark, data_dir, schemas.EMODES)
-        table.replace(emodes.latest_modes(log.where(log.active_user_address != "")), merged={})
-
-    objects = read_objects(spark, data_dir, schemas.EMODE_FILES)
-    file_day = folder_date("object_key").cast("string")
-    deliveries = objects.groupBy(file_day).agg(F.bit_xor(F.xxhash64("object_key"))).dropna()
-    merged = table.progress["merged"]
-    pending = {day: keys for day, keys in deliveries.collect() if merged.get(day) != keys}
-    unread = objects.where(file_day.isin(*pending) | file_day.isNull())
-    parsed = csv_objects.parse_emode_files(unread)
-    records = write_parquet(accept(parsed, folder, "emode_files"), folder, "new_modes", "file_day")
-    for day in sorted(pending):
-        merged = {**merged, day: pending[day]}
-        of_day = STORED_MODES.conform(records.where(records.file_day == date.fromisoformat(day)))
-        table.replace(emodes.latest_modes(table.read().unionByName(of_day)), merged=merged)
+        table.upsert(log.where(F.col("active_user_address") != ""), merged={})
+
+    feeds = Feeds(spark, data_dir, folder)
+    deliveries, merged = feeds.emode_deliveries(), table.progress["merged"]
+    pending = sorted(day for day in deliveries if merged.get(str(day)) != deliveries[day])
+    records = write_parquet(feeds.emode_records(pending), folder, "new_modes", "file_day")
+    for day in pending:
+        merged = {**merged, str(day): deliveries[day]}
+        table.upsert(records.where(F.col("file_day") == day), merged=merged)
     return table.read()
 
 
@@ -153,7 +141,7 @@ def refresh_daily_health_report(
 
 def _extend_health_report(spark: SparkSession, market: Market, folder: str, through: date) -> None:
     """Report first, then record the progress: a stop in between only makes the days be replaced."""
-    state = StateTable(spark, folder, STORED_HEALTH_MODES)
+    state = KeyedTable(spark, folder, STORED_HEALTH_MODES, emodes.latest_modes)
     pending = market.balances().where(F.col("snapshot_day") <= through)
     if state.exists:
         first_new_day = date.fromisoformat(state.progress["finished_day"]) + timedelta(1)
@@ -164,17 +152,11 @@ def _extend_health_report(spark: SparkSession, market: Market, folder: str, thro
         return
 
     market = market.during(Period(days[0], days[-1]))
-    log = state.read().unionByName(market.emodes())
-    accounts = health.with_factor(emodes.with_mode(market.accounts(), emodes.mode_intervals(log)))
+    intervals = emodes.mode_intervals(state.read().unionByName(market.emodes()))
+    accounts = health.with_factor(emodes.with_mode(market.accounts(), intervals))
     _stored_health_report(spark, folder).replace_days(days, health.health_distribution(accounts))
-    state.replace(emodes.latest_modes(log), finished_day=days[-1].isoformat())
+    state.upsert(market.emodes(), finished_day=str(days[-1]))
 
 
 def _stored_health_report(spark: SparkSession, folder: str) -> DailyTable:
     return DailyTable(spark, folder, STORED_HEALTH, days_per_folder=91)
-
-
-def _split_incomplete(records: DataFrame) -> Parsed:
-    lacks_a_field = F.greatest(*(F.isnull(name) for name in schemas.BALANCES.columns))
-    incomplete = records.where(lacks_a_field).withColumn("reason", F.lit("missing_field"))
-    return Parsed(records.where(~lacks_a_field), incomplete)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.market import Market
-from lendscope.operators.snapshots import Calendar
 from lendscope.plans import activity, attribution, emodes, history
 from lendscope.plans.valuation import ACCOUNT_KEY, HOLDING_KEY, with_symbol
 from lendscope.storage.sinks import write_parquet
@@ -45,7 +44,7 @@ def borrower_debt_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_statement(spark: SparkSession, data_dir: str, account: str | None = None) -> DataFrame:
     """List one account's daily holdings and events; by default those of the busiest account."""
     market = Market.from_folder(spark, data_dir)
-    events = activity.credited_events(market.actions())
+    events = market.events()
     if account is None:
         account = activity.busiest_account(market.balances(), events)
     return activity.account_statement(market.holdings(), events, account)
@@ -53,16 +52,16 @@ def account_statement(spark: SparkSession, data_dir: str, account: str | None =
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the full daily snapshots into a feed of inserted, updated and deleted positions."""
-    balances = Market.from_folder(spark, data_dir).balances()
-    return history.position_changes(balances, Calendar.of(balances, "snapshot_day"))
+    market = Market.from_folder(spark, data_dir)
+    return history.position_changes(market.balances(), market.calendar())
 
 
 def position_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the snapshots compactly, as the intervals during which each position stood still."""
-    balances = Market.from_folder(spark, data_dir).balances()
-    intervals = history.position_history(balances, Calendar.of(balances, "snapshot_day"))
+    market = Market.from_folder(spark, data_dir)
+    intervals = history.position_history(market.balances(), market.calendar())
     return write_parquet(intervals, output_folder(spark, output_dir), "position_history")
 
 

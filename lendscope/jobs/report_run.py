@@ -107,6 +107,6 @@ class ReportRun:
                 by_rows = portfolios.drop("decile").withColumnRenamed("row_decile", "decile")
                 return attribution.decile_matrix(by_rows, last.reserves(), last.symbols())
             case tables.DECILE_ACTIVITY:
-                events = activity.credited_events(last.actions(), self._lookback)
-                return activity.activity_by_decile(portfolios, activity.interaction_counts(events))
+                counts = activity.interaction_counts(last.events(self._lookback))
+                return activity.activity_by_decile(portfolios, counts)
         raise ValueError(f"{table.name} is not a table of the report run")

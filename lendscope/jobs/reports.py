@@ -156,8 +156,7 @@ def interaction_counts(
     Without ``start`` the period is the standard look-back before ``stop``.
     """
     period = Period(start, stop) if start else Period.lookback(stop)
-    actions = Market.from_folder(spark, data_dir).actions()
-    return activity.interaction_counts(activity.credited_events(actions, period))
+    return activity.interaction_counts(Market.from_folder(spark, data_dir).events(period))
 
 
 def activity_by_decile(

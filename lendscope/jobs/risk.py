@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.market import Market
-from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
-from lendscope.plans import activity, attribution, deciles, emodes, health, history, stress
+from lendscope.plans import attribution, deciles, emodes, health, history, stress
 from lendscope.rules import AT_RISK_FACTOR, SNAPSHOT_DAY
 
 
@@ -35,9 +34,8 @@ def liquidation_watchlist(spark: SparkSession, data_dir: str, size: int = 100) -
 def unhealthy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run of snapshots on which a depositor was liquidatable, with its worst figures."""
     market = Market.from_folder(spark, data_dir)
-    calendar = Calendar.of(market.balances(), "snapshot_day")
     suspects = health.possibly_below(market.accounts(), factor=1)
-    return health.unhealthy_spells(market.with_health(suspects), calendar)
+    return health.unhealthy_spells(market.with_health(suspects), market.calendar())
 
 
 def emode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +52,9 @@ def emode_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspected_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer liquidations, which have no event, from debt and collateral that vanish together."""
     market = Market.from_folder(spark, data_dir)
-    calendar = Calendar.of(market.balances(), "snapshot_day")
-    events = activity.credited_events(market.actions())
-    return history.suspected_liquidations(market.balances(), market.reserves(), events, calendar)
+    return history.suspected_liquidations(
+        market.balances(), market.reserves(), market.events(), market.calendar()
+    )
 
 
 def price_shock_exposure(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
+from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
-from lendscope.plans import emodes, health, valuation
+from lendscope.plans import activity, emodes, health, valuation
 from lendscope.schemas import Table
 from lendscope.sources.tables import read_table
 
@@ -72,6 +73,14 @@ class Market:
             log = log.where(F.col("file_day") <= self.period.stop)
         return log
 
+    def calendar(self) -> Calendar:
+        """The days that have balances. Finding them scans that one column."""
+        return Calendar.of(self.balances(), "snapshot_day")
+
+    def events(self, period: Period | None = None) -> DataFrame:
+        """The actions that change a position, under its account; of some feed days or of all."""
+        return activity.credited_events(self.actions(), period)
+
     def positions(self) -> DataFrame:
         """Every balance row valued in USD."""
         return valuation.value_positions(self.balances(), self.reserves())

@@ -58,8 +58,11 @@ def nearest_sources(
     in the last step of the pass before.
     """
     links = materialize(_both_ways(edges))
-    hubs = hot_keys(links.groupBy("node").count(), "node", "count", hub_degree)
-    routes = links.withColumn("length", F.lit(1).cast("bigint"))
+    degrees = materialize(links.groupBy("node").count())
+    hubs = hot_keys(degrees, "node", "count", hub_degree)
+    # A route of length 0 lets a path wait at its node, so that each step reads the last only once.
+    waits = degrees.select("node", "node", F.lit(0))
+    routes = links.withColumn("length", F.lit(1).cast("bigint")).union(waits)
     best = frontier = materialize(
         sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
     )
@@ -108,13 +111,10 @@ def _contract(links: DataFrame, leaders: DataFrame, hubs: Sequence[Any]) -> Data
 
 def _spread(frontier: DataFrame, routes: DataFrame, hubs: Sequence[Any]) -> DataFrame:
     """The best paths that extend the frontier by up to ``_STEPS_PER_PASS`` routes."""
-    # A route of length 0 lets a path wait at its node, so that each step reads the last only once.
-    waits = routes.selectExpr("node", "node AS neighbour", "0 AS length").distinct()
-    moves = routes.unionByName(waits)
     paths = frontier.withColumn("steps", F.lit(0))
     for _ in range(_STEPS_PER_PASS):
         paths = _shortest(
-            salted_join(moves, paths, "node", hubs).select(
+            salted_join(routes, paths, "node", hubs).select(
                 F.col("neighbour").alias("node"),
                 (F.col("hops") + F.col("length")).alias("hops"),
                 "source",

@@ -7,7 +7,7 @@ deleted here; ``superseded_folders`` lists what housekeeping may remove. Use one
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from typing import Any
 
@@ -63,18 +63,39 @@ class StoredTable:
         self._head = head
 
 
-class StateTable(StoredTable):
-    """A table of current values, which every update replaces as a whole."""
+class KeyedTable(StoredTable):
+    """A table with one row per key, whose upserts write only the rows they bring.
+
+    ``settle`` reduces rows to the winner of each key, in whatever order or pieces they come. It is
+    applied across recent upserts on reading, and now and then to fold them all into one folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        table: Table,
+        settle: Callable[[DataFrame], DataFrame],
+        max_folders: int = 16,
+    ) -> None:
+        super().__init__(spark, folder, table)
+        self._settle = settle
+        self._max_folders = max_folders
 
     def read(self) -> DataFrame:
-        """The rows of the latest commit."""
-        return self._scan(self._head["folders"])
+        """The winning row of each key."""
+        folders = self._head["folders"]
+        rows = self._scan(folders)
+        return self._settle(rows) if len(folders) > 1 else rows
 
-    def replace(self, rows: DataFrame, **progress: Any) -> None:
-        """Make ``rows``, which may be derived from this table, its new content."""
+    def upsert(self, rows: DataFrame, **progress: Any) -> None:
+        """Let rows compete with the stored ones of their keys."""
+        rows, kept = self._table.conform(rows), self._head["folders"]
+        if len(kept) >= self._max_folders:
+            rows, kept = self._scan(kept).unionByName(rows), {}
         update = self._new_update()
-        self._table.conform(rows).write.parquet(f"{self.path}/{update}")
-        self._commit(update, {update: []}, progress)
+        self._settle(rows).write.parquet(f"{self.path}/{update}")
+        self._commit(update, {**kept, update: []}, progress)
 
 
 class DailyTable(StoredTable):

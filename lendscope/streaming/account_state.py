@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
+from lendscope.operators.versions import latest
 from lendscope.plans.activity import credited_events
 from lendscope.plans.emodes import latest_modes
 from lendscope.schemas import Table
 from lendscope.sources.tables import stream_table
-from lendscope.storage.stored_tables import StateTable
+from lendscope.storage.stored_tables import KeyedTable
 from lendscope.storage.workspace import output_folder
-from lendscope.streaming.runner import FILES_PER_BATCH, Upsert, run_stream
+from lendscope.streaming.runner import FILES_PER_BATCH, run_stream
 
 LIVE_MODES = Table("live_modes", schemas.MODE_STATE_COLUMNS)
 LIVE_COUNTS = Table(
@@ -29,10 +30,9 @@ def stream_emode_state(
 
     State never expires: forgetting a quiet account would silently give it the e-mode threshold.
     """
-    table = StateTable(spark, output_folder(spark, output_dir), LIVE_MODES)
+    table = KeyedTable(spark, output_folder(spark, output_dir), LIVE_MODES, latest_modes)
     modes = latest_modes(stream_table(spark, data_dir, schemas.EMODES, files_per_batch))
-    run_stream(modes, Upsert(table, "active_user_address"), table, poll_seconds)
-    return table.read()
+    return _keep_in(table, modes, poll_seconds)
 
 
 def stream_interaction_counts(
@@ -43,10 +43,28 @@ def stream_interaction_counts(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each account's number of credited events, and the day of its last, as files arrive."""
-    table = StateTable(spark, output_folder(spark, output_dir), LIVE_COUNTS)
+    table = KeyedTable(spark, output_folder(spark, output_dir), LIVE_COUNTS, highest_counts)
     events = credited_events(stream_table(spark, data_dir, schemas.ACTIONS, files_per_batch))
     counts = events.groupBy("user_address").agg(
         F.count("*").alias("count"), F.max("feed_day").alias("last_day")
     )
-    run_stream(counts, Upsert(table, "user_address"), table, poll_seconds)
+    return _keep_in(table, counts, poll_seconds)
+
+
+def highest_counts(counts: DataFrame) -> DataFrame:
+    """Each account's current row among its stored ones. Running counts only ever rise."""
+    return latest(counts, ["user_address"], ["count"])
+
+
+def _keep_in(table: KeyedTable, aggregated: DataFrame, poll_seconds: int | None) -> DataFrame:
+    """Upsert the rows that each batch changed.
+
+    A batch that Spark offers again is upserted again. That changes nothing in the table, and Spark
+    saves a batch's state only if its rows are read.
+    """
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, batch_id=batch_id)
+
+    run_stream(aggregated, upsert, table, poll_seconds)
     return table.read()

@@ -7,8 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.versions import latest
-from lendscope.storage.stored_tables import DailyTable, StateTable, StoredTable
+from lendscope.storage.stored_tables import DailyTable, StoredTable
 
 # A backlog is worked off in batches of at most this many files, each of which saves its progress.
 FILES_PER_BATCH = 10_000
@@ -43,19 +42,6 @@ def is_pending(table: StoredTable, batch_id: int) -> bool:
     return applied < batch_id
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """Writes the changed rows of a streaming aggregation over the stored ones. Safe to repeat."""
-
-    table: StateTable
-    key: str
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        stored = self.table.read().withColumn("is_new", F.lit(False))
-        both = stored.unionByName(changed.withColumn("is_new", F.lit(True)))
-        self.table.replace(latest(both, [self.key], ["is_new"]), batch_id=batch_id)
-
-
 @dataclass(frozen=True)
 class ReviseDays:
     """Files each batch in an archive by day, and recomputes the report for the days it touched.

@@ -1,15 +1,17 @@
 """Sinks, stored tables and the shared working space."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from lendscope.operators.versions import latest
 from lendscope.schemas import Table
 from lendscope.storage import sinks, workspace
-from lendscope.storage.stored_tables import DailyTable, StateTable
+from lendscope.storage.stored_tables import DailyTable, KeyedTable
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -44,25 +46,36 @@ def test_a_rewritten_table_replaces_only_itself(spark, tmp_path):
     assert (tmp_path / "keep.txt").exists()
 
 
-def test_a_failed_update_leaves_rows_and_progress_as_they_were(spark, tmp_path):
-    table = StateTable(spark, str(tmp_path), NOTES)
+def open_keyed(spark, folder: Path) -> KeyedTable:
+    """A table that keeps each day's greatest text."""
+    settle = partial(latest, keys=["day"], order=["text"])
+    return KeyedTable(spark, str(folder), NOTES, settle, max_folders=2)
+
+
+def test_upserts_are_settled_on_reading_and_folded_now_and_then(spark, tmp_path):
+    table = open_keyed(spark, tmp_path)
     assert not table.exists and table.read().isEmpty()
-    table.replace(notes(spark, (1, "a")), step=1)
-    with pytest.raises(Exception, match="lost"):
-        table.replace(table.read().withColumn("text", F.raise_error("lost")), step=2)
+    table.upsert(notes(spark, (1, "a"), (1, "b"), (2, "x")))
+    table.upsert(notes(spark, (1, "c"), (2, "w")))
+    assert (texts(table.read()), table.superseded_folders()) == ("cx", [])
+    table.upsert(notes(spark, (3, "z")))
+    assert (texts(table.read()), len(table.superseded_folders())) == ("cxz", 2)
 
-    reopened = StateTable(spark, str(tmp_path), NOTES)
+
+def test_a_failed_update_leaves_rows_and_progress_as_they_were(spark, tmp_path):
+    open_keyed(spark, tmp_path).upsert(notes(spark, (1, "a")), step=1)
+    doomed = notes(spark, (2, "b")).withColumn("text", F.raise_error("lost"))
+    with pytest.raises(Exception, match="lost"):
+        open_keyed(spark, tmp_path).upsert(doomed, step=2)
+    reopened = open_keyed(spark, tmp_path)
     assert (texts(reopened.read()), reopened.progress) == ("a", {"step": 1})
-    reopened.replace(reopened.read().union(notes(spark, (2, "b"))), step=2)
-    assert texts(reopened.read()) == "ab"
-    assert len(reopened.superseded_folders()) == 2
 
 
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
-    first, second = (StateTable(spark, str(tmp_path), NOTES) for _ in range(2))
-    first.replace(notes(spark, (1, "a")))
+    first, second = open_keyed(spark, tmp_path), open_keyed(spark, tmp_path)
+    first.upsert(notes(spark, (1, "a")))
     with pytest.raises(FileExistsError):
-        second.replace(notes(spark, (1, "b")))
+        second.upsert(notes(spark, (1, "b")))
 
 
 @pytest.mark.parametrize("days_per_folder", [1, 7])
