@@ -95,6 +95,9 @@ def _pick_leaders(links: DataFrame, seed: int, hub_degree: int) -> tuple[DataFra
     least = F.min(ranked("neighbour"))["name"].alias("first")
     choices = materialize(links.groupBy("node").agg(least, F.count("*").alias("degree")))
     hubs = hot_keys(choices, "node", "degree", hub_degree)
+    if hubs:
+        # A hub's least neighbour may come to lead all the others, and so be as hot as the hub.
+        hubs += hot_keys(choices, "first", "degree", hub_degree)
     onward = choices.select(F.col("node").alias("first"), F.col("first").alias("second"))
     leader = F.least(ranked("first"), ranked("second"))["name"].alias("leader")
     return materialize(salted_join(choices, onward, "first", hubs).select("node", leader)), hubs

@@ -6,6 +6,7 @@ is one aggregation whose result, the centres, has clusters times coordinates ent
 """
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -108,14 +109,22 @@ def _nearest(means: dict[int, np.ndarray]) -> Column:
 
 
 def _distance_to_mean(means: dict[int, np.ndarray]) -> Column:
-    """Taken coordinate by coordinate, which stays accurate for points very close to their mean."""
-    table = [means[number].tolist() if number in means else [] for number in range(max(means) + 1)]
-    mean = _constant(table, "array<array<double>>")[F.col("cluster")]
-    held = F.transform("point", lambda entry: entry["value"] - mean[entry["axis"]])
-    others = F.filter(mean, lambda _, axis: ~F.array_contains("point.axis", axis))
-    return F.sqrt(F.aggregate(F.concat(held, others), F.lit(0.0), lambda total, x: total + x * x))
+    """Looks only at a point's own coordinates; all others add the rest of the mean's length."""
+    cluster = F.col("cluster").cast("string")
+    listed = {number: values.tolist() for number, values in means.items()}
+    squared = {number: float(values @ values) for number, values in means.items()}
+    mean = _constant(listed, "map<string, array<double>>")[cluster]
+    square = _constant(squared, "map<string, double>")[cluster]
 
+    def sum_of_squares(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("point", F.lit(0.0), lambda total, entry: total + term(entry) ** 2)
 
-def _constant(value: list, kind: str) -> Column:
+    own = sum_of_squares(lambda entry: entry["value"] - mean[entry["axis"]])
+    rest = square - sum_of_squares(lambda entry: mean[entry["axis"]])
+    # If the point has all of the mean's coordinates, the rest is nothing but rounding.
+    return F.sqrt(own + F.when(rest > square * 1e-14, rest).otherwise(0.0))
+
+
+def _constant(value: list | dict, kind: str) -> Column:
     """A nested literal. Spark folds it once, which is far quicker than building it item by item."""
     return F.from_json(F.lit(json.dumps(value)), kind)

@@ -17,32 +17,34 @@ from lendscope.functions.aggregates import max_if
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.storage.workspace import materialize
 
-# A range with more rows than this is split again, unless all its values are equal.
-MAX_RANGE_ROWS = 2_000_000
+# One task sorts the distinct values of a range, so a range with more than this is split again.
+MAX_RANGE_VALUES = 2_000_000
 
 # The first ranges are about 3% wide, which suits amounts that span many orders of magnitude.
 _RANGES_PER_E_FOLD = 32
-_SLICES_PER_SPLIT = 512
+
+# A crowded range gets this many times the slices that evenly spread values would need.
+_SLICING_MARGIN = 8
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies such a limit within every task before the shuffle, so large groups are safe.
+    Spark applies a limit of up to 1000 in every task before the shuffle, so large groups are safe.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], value: Column, max_range_rows: int = MAX_RANGE_ROWS
+    rows: DataFrame, by: Sequence[str], value: Column, max_range_values: int = MAX_RANGE_VALUES
 ) -> DataFrame:
     """One row per group and distinct ``value`` with its ``weight``, the number of its rows.
 
     ``weight_below`` and ``sum_below`` count and add up the group's smaller values;
     ``group_weight`` and ``group_sum`` do so for all of its values.
     """
-    values, ranges = _split_into_ranges(rows, by, value, None, max_range_rows)
+    values, ranges = _split_into_ranges(rows, by, value, None, max_range_values)
     return _rank_within(values, ranges, by)
 
 
@@ -51,7 +53,7 @@ def quantiles(
     by: Sequence[str],
     value: Column,
     steps: int,
-    max_range_rows: int = MAX_RANGE_ROWS,
+    max_range_values: int = MAX_RANGE_VALUES,
 ) -> DataFrame:
     """Each group's linearly interpolated ``quantile`` at every ``step`` from 0 to ``steps``."""
     total = F.col("group_weight")
@@ -61,7 +63,7 @@ def quantiles(
         return F.array(below, F.least(below + 1, total))
 
     ranks = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(steps)), neighbours))
-    found = _values_at_ranks(rows, by, value, None, ranks, max_range_rows)
+    found = _values_at_ranks(rows, by, value, None, ranks, max_range_values)
     is_upper = F.col("rank_no") % 2 == 1
     pairs = found.groupBy(*by, total, (F.col("rank_no") / 2).cast("int").alias("step")).agg(
         max_if(~is_upper, "value").alias("lower"), max_if(is_upper, "value").alias("upper")
@@ -78,9 +80,9 @@ def tile_cuts(
     value: Column,
     tiles: int,
     weight: str | None = None,
-    max_range_rows: int = MAX_RANGE_ROWS,
+    max_range_values: int = MAX_RANGE_VALUES,
 ) -> DataFrame:
-    """For each group, the ``cuts`` at which its second to last tile begin.
+    """For each group, the ``cuts`` at which each tile but the first begins.
 
     A cut is the smallest value that reaches the interpolated quantile, so equal values always share
     a tile and a value on a quantile goes up. A row with a ``weight`` counts that many times.
@@ -90,7 +92,7 @@ def tile_cuts(
         return _floor_div((F.col("group_weight") - 1) * tile + (tiles - 1), tiles) + 1
 
     ranks = F.transform(F.sequence(F.lit(1), F.lit(tiles - 1)), first_rank_after)
-    found = _values_at_ranks(rows, by, value, weight, ranks, max_range_rows)
+    found = _values_at_ranks(rows, by, value, weight, ranks, max_range_values)
     return materialize(found.groupBy(*by).agg(F.sort_array(F.collect_list("value")).alias("cuts")))
 
 
@@ -109,10 +111,10 @@ def _values_at_ranks(
     value: Column,
     weight: str | None,
     ranks: Column,
-    max_range_rows: int,
+    max_range_values: int,
 ) -> DataFrame:
     """The ``value`` at each of ``ranks``, an array counted from 1 that may use ``group_weight``."""
-    values, ranges = _split_into_ranges(rows, by, value, weight, max_range_rows)
+    values, ranges = _split_into_ranges(rows, by, value, weight, max_range_values)
 
     def holds(rank: Column) -> Column:
         return (rank - F.col("weight_below")).between(1, F.col("weight"))
@@ -126,7 +128,7 @@ def _values_at_ranks(
 
 
 def _split_into_ranges(
-    rows: DataFrame, by: Sequence[str], value: Column, weight: str | None, max_range_rows: int
+    rows: DataFrame, by: Sequence[str], value: Column, weight: str | None, max_range_values: int
 ) -> tuple[DataFrame, DataFrame]:
     """Label each value with a ``range`` that rises with it, and describe each range's place."""
     number = value.cast("double")
@@ -136,10 +138,11 @@ def _split_into_ranges(
         (F.col(weight) if weight else F.lit(1)).alias("weight"),
         F.rint(F.signum(number) * F.log1p(F.abs(number)) * _RANGES_PER_E_FOLD).alias("range"),
     )
-    crowded = (F.col("rows") > max_range_rows) & (F.col("low") < F.col("high"))
+    load = F.ceil(F.col("distinct_values") / max_range_values)
+    slices = F.when(load > 1, load * _SLICING_MARGIN)
     histogram = _histogram(values, by)
-    while not histogram.where(crowded).isEmpty():
-        values = _slice_ranges(values, histogram.withColumn("crowded", crowded), by)
+    while not histogram.where(load > 1).isEmpty():
+        values = _slice_ranges(values, histogram.withColumn("slices", slices), by)
         histogram = _histogram(values, by)
 
     group = Window.partitionBy(*by)
@@ -158,7 +161,7 @@ def _split_into_ranges(
 def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(
         values.groupBy(*by, "range").agg(
-            F.count("*").alias("rows"),
+            F.approx_count_distinct("value", rsd=0.2).alias("distinct_values"),
             F.min("value").alias("low"),
             F.max("value").alias("high"),
             F.sum(F.col("value") * F.col("weight")).alias("sum"),
@@ -168,13 +171,13 @@ def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _slice_ranges(values: DataFrame, histogram: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cut the crowded ranges into equal slices. Every range is then named by its lower bound."""
-    low, high = F.col("low"), F.col("high")
-    slice_no = F.floor(F.try_divide(F.col("value") - low, high - low) * _SLICES_PER_SPLIT)
-    slice_start = F.least(low + (high - low) * (slice_no / _SLICES_PER_SPLIT), high)
-    bounds = histogram.select(*by, "range", "low", "high", "crowded")
+    """Cut the ranges that have ``slices`` evenly. Every range is then named by its lower bound."""
+    low, high, slices = F.col("low"), F.col("high"), F.col("slices")
+    slice_no = F.floor(F.try_divide(F.col("value") - low, high - low) * slices)
+    lower_bound = F.least(low + (high - low) * F.zeroifnull(slice_no / slices), high)
+    bounds = histogram.select(*by, "range", low, high, slices)
     return values.join(broadcast_if_small(bounds), [*by, "range"]).select(
-        *by, "value", "weight", F.when(F.col("crowded"), slice_start).otherwise(low).alias("range")
+        *by, "value", "weight", lower_bound.alias("range")
     )
 
 

@@ -1,15 +1,14 @@
 """Flows, bursts and loops in the event feeds. Here repeated rows count once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.dates import MICROS_PER_SECOND, time_slot, utc_day
+from lendscope.functions.dates import MICROS_PER_SECOND, utc_day
 from lendscope.functions.numbers import digits_to_double
+from lendscope.operators.precursors import last_precursors
 from lendscope.operators.sessions import merge_spans
-from lendscope.operators.versions import latest
 from lendscope.plans.activity import credited_events
-from lendscope.rules import DELEGABLE_EVENTS, POSITION_EVENTS
-from lendscope.storage.workspace import materialize
+from lendscope.rules import POSITION_EVENTS
 
 # These columns identify an event and give the order of events.
 EVENT_KEY = ("block_number", "log_index")
@@ -67,59 +66,17 @@ def extend_sessions(
 
 
 def leverage_loops(events: DataFrame, gap_seconds: int = LOOP_GAP_SECONDS) -> DataFrame:
-    """Pair each supply in ``account_events`` with its account's last borrow shortly before it.
-
-    Time is cut into slots of the gap's length, and a borrow is shown to its own slot and the next.
-    One ordered pass per account and slot then finds the last borrow before each supply, so even
-    the busiest account is spread over many tasks and no candidate pairs are formed.
-    """
-    slot = time_slot("block_time", gap_seconds)
+    """Pair each supply in ``account_events`` with its account's last borrow shortly before it."""
+    moves = events.where(F.col("event_type").isin("supply", "borrow")).distinct()
     is_borrow = F.col("event_type") == "borrow"
-    event = F.struct(
-        *EVENT_KEY,
-        F.unix_micros("block_time").alias("micros"),
-        F.col("underlying_asset").alias("asset"),
-    )
-    slotted = (
-        events.where(F.col("event_type").isin(*DELEGABLE_EVENTS))
-        .distinct()
-        .select(
-            "user_address",
-            *EVENT_KEY,
-            F.when(is_borrow, event).alias("borrow"),
-            F.when(~is_borrow, event).alias("supply"),
-            F.explode(F.sequence(slot, slot + is_borrow.cast("int"))).alias("slot"),
-        )
-    )
-
-    def not_too_old(borrowed_at: Column) -> Column:
-        return F.col("supply.micros") - borrowed_at <= gap_seconds * MICROS_PER_SECOND
-
-    gap = F.col("supply.micros") - F.col("borrow.micros")
-    in_time = (gap >= 0) & not_too_old(F.col("borrow.micros"))
-    so_far = Window.partitionBy("user_address", "slot").orderBy(*EVENT_KEY)
-    supplies = slotted.select(
-        "user_address",
-        "slot",
-        "supply",
-        F.max("borrow").over(so_far).alias("borrow"),
-        not_too_old(F.max("borrow.micros").over(so_far)).alias("may_match"),
-    )
-    supplies = materialize(supplies.where("may_match").drop("may_match"))
-    matches, doubtful = supplies.where(in_time), supplies.where(~in_time).drop("borrow")
-
-    # Only if block times run backwards can an earlier borrow be in time when the last one is not.
-    # Such supplies are compared with each borrow that their slot can see.
-    if not doubtful.isEmpty():
-        candidates = doubtful.join(slotted.drop("supply", *EVENT_KEY), ["user_address", "slot"])
-        earlier = candidates.where(in_time & (F.col("borrow") < F.col("supply")))
-        matches = matches.unionByName(latest(earlier, ["supply"], ["borrow"]))
-    return matches.select(
-        "supply.block_number",
-        "supply.log_index",
-        "user_address",
-        F.col("supply.asset").alias("supply_asset"),
-        F.col("borrow.asset").alias("borrow_asset"),
+    loops = last_precursors(moves, "user_address", EVENT_KEY, "block_time", is_borrow, gap_seconds)
+    gap = F.unix_micros("event.block_time") - F.unix_micros("precursor.block_time")
+    return loops.select(
+        "event.day",
+        "event.block_number",
+        "event.log_index",
+        "event.user_address",
+        F.col("event.underlying_asset").alias("supply_asset"),
+        F.col("precursor.underlying_asset").alias("borrow_asset"),
         F.floor(gap / MICROS_PER_SECOND).alias("gap_seconds"),
-        F.timestamp_micros("supply.micros").alias("block_time"),
     )

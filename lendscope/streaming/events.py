@@ -10,7 +10,6 @@ from lendscope import schemas
 from lendscope.functions.dates import utc_day
 from lendscope.plans import event_patterns
 from lendscope.plans.event_patterns import EVENT_KEY
-from lendscope.rules import DELEGABLE_EVENTS
 from lendscope.schemas import Table
 from lendscope.sources.tables import stream_table
 from lendscope.storage.stored_tables import DailyTable
@@ -101,19 +100,15 @@ def stream_leverage_loops(
 ) -> DataFrame:
     """Keep a table of the supplies that follow a borrow of the same account within ten minutes."""
     folder = output_folder(spark, output_dir)
-
-    def loops(events: DataFrame) -> DataFrame:
-        return event_patterns.leverage_loops(events).withColumn("day", utc_day("block_time"))
-
     revise = ReviseDays(
         archive=DailyTable(spark, folder, LOOP_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_LOOPS, days_per_folder=28),
         prepare=event_patterns.account_events,
-        report_on=loops,
+        report_on=event_patterns.leverage_loops,
         days_back=1,
     )
     actions = stream_table(spark, data_dir, schemas.ACTIONS, files_per_batch)
-    both_feeds = actions.where(F.col("event_type").isin(*DELEGABLE_EVENTS))
+    both_feeds = actions.where(F.col("event_type").isin("supply", "borrow"))
     run_stream(both_feeds, revise, revise.report, poll_seconds)
     return revise.report.read().drop("day")
 

@@ -33,7 +33,7 @@ def rows(spark):
     return frame(spark, flat, group="string", x="double", copies="int")
 
 
-@pytest.fixture(params=[ranking.MAX_RANGE_ROWS, 20], ids=["roomy", "crowded"])
+@pytest.fixture(params=[ranking.MAX_RANGE_VALUES, 20], ids=["roomy", "crowded"])
 def limit(request):
     return request.param
 
