@@ -6,7 +6,7 @@ happened afterwards, and writes that verdict beside the model.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.market import Market
@@ -65,9 +65,8 @@ def liquidation_risk_model(
     period = liquidation.days_needed(cutoff, training_weeks)
     market = Market.from_folder(spark, data_dir).during(period)
     examples = liquidation.weekly_examples(market.with_health(market.accounts()), cutoff)
-    folder = f"{output_folder(spark, output_dir)}/liquidation_risk"
-    baseline = 1 / F.col("health_factor")
-    scored = _learn_and_score(examples, liquidation.FEATURES, cutoff, baseline, folder)
+    folder = output_folder(spark, output_dir)
+    scored = _learn_and_score(examples, liquidation.PROBLEM, cutoff, folder)
     return scored.select("user_address", "health_factor", "label", "probability")
 
 
@@ -82,8 +81,8 @@ def inactivity_model(
     market = Market.from_folder(spark, data_dir)
     events = market.events(inactivity.days_needed(cutoff, training_steps))
     examples = inactivity.examples(events, cutoff, training_steps)
-    folder = f"{output_folder(spark, output_dir)}/inactivity"
-    scored = _learn_and_score(examples, inactivity.FEATURES, cutoff, F.col("idleness"), folder)
+    folder = output_folder(spark, output_dir)
+    scored = _learn_and_score(examples, inactivity.PROBLEM, cutoff, folder)
     return scored.select("user_address", "event_count", "idle_days", "label", "probability")
 
 
@@ -119,11 +118,17 @@ def unusual_accounts(spark: SparkSession, data_dir: str, review_score: float = 8
 
 
 def _learn_and_score(
-    examples: DataFrame, features: tuple[str, ...], cutoff: date, baseline: Column, folder: str
+    examples: DataFrame, problem: classifier.Problem, cutoff: date, folder: str
 ) -> DataFrame:
-    """Train on the examples before the cutoff, then score and judge the held-out ones on it."""
-    examples = materialize(examples)
-    classifier.train(examples.where(F.col("day") < cutoff), features, f"{folder}/model")
-    scored = classifier.score(examples.where(F.col("day") == cutoff), f"{folder}/model")
-    write_csv(classifier.quality(scored, baseline), folder, "quality")
-    return scored
+    """Train on the early examples, validate on the last with a known outcome, score the cutoff's.
+
+    Quality is reported for both held-out days, so there is a verdict even if the cutoff is today.
+    """
+    examples, day = materialize(examples), F.col("day")
+    validation_day = cutoff - timedelta(problem.horizon_days)
+    early, validation = examples.where(day < validation_day), examples.where(day == validation_day)
+    folder = f"{folder}/{problem.name}"
+    classifier.train(early, validation, problem, f"{folder}/model")
+    scored = classifier.score(examples.where(day >= validation_day), f"{folder}/model")
+    write_csv(classifier.quality(scored, problem), folder, "quality")
+    return scored.where(day == cutoff)

@@ -33,7 +33,11 @@ class ReportRun:
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._parameters = {"source": source, "start": str(period.start), "stop": str(period.stop)}
+        self._parameters = {
+            "source": str(source).rstrip("/"),
+            "start": str(period.start),
+            "stop": str(period.stop),
+        }
         self._lookback = Period.lookback(period.stop)
         # Daily reports know the modes filed within the period; decile reports know all of them.
         self._all_days = market.during(period).with_modes_since(period.start)

@@ -28,12 +28,12 @@ class Market:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Market:
-        """The market whose tables lie in ``data_dir`` as ``<name>.parquet``."""
+        """The market whose tables lie in a folder, or in a database named ``catalog:<name>``."""
         return cls(cache(partial(read_table, spark, data_dir)))
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Market:
-        """The market whose tables are given by name, from a catalog for instance."""
+        """The market whose tables are given as DataFrames, by name."""
         return cls(cache(lambda table: table.conform(frames[table.name])))
 
     def during(self, period: Period) -> Market:

@@ -1,12 +1,14 @@
 """Fitting, saving and judging a logistic model of a boolean ``label``."""
 
 import logging
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _log = logging.getLogger(__name__)
@@ -14,33 +16,37 @@ _log = logging.getLogger(__name__)
 # A little shrinkage keeps the fit defined when a feature is constant or separates the labels.
 _REGULARIZATION = 1e-3
 
+# An AUC's standard error is about this over the root of the number of the rarer label.
+_AUC_NOISE = 0.25
+
 # Scores between 0 and 1 are compared to this many decimals, which bounds the points of a ROC curve.
 _SCORE_DECIMALS = 5
 
 
-def train(examples: DataFrame, features: Sequence[str], model_path: str) -> None:
+@dataclass(frozen=True)
+class Problem:
+    """What is predicted for the days after an example's ``day``, and from which of its columns.
+
+    ``baseline`` is a column between 0 and 1 that ranks examples by the obvious rule of thumb.
+    """
+
+    name: str
+    horizon_days: int
+    features: tuple[str, ...]
+    baseline: str
+
+
+def train(examples: DataFrame, validation: DataFrame, problem: Problem, model_path: str) -> None:
     """Fit a model that adds ``probability``, and save it in place of any earlier one.
 
-    Reweighted least squares needs only a handful of passes over the examples. Without examples of
-    both labels there is nothing to tell apart, and the model gives everyone the smoothed base rate.
+    The features must earn their place: unless they clearly beat the baseline on the held-out
+    ``validation`` day, the saved model only turns the baseline into probabilities.
     """
-    total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
-    if 0 < positives < total:
-        stages = [
-            VectorAssembler(inputCols=list(features), outputCol="features"),
-            GeneralizedLinearRegression(
-                family="binomial",
-                predictionCol="probability",
-                regParam=_REGULARIZATION,
-                tol=1e-3,
-            ),
-        ]
-    else:
-        _log.warning("%d of %d examples are positive; using the base rate", positives, total)
-        rate = (positives + 1) / (total + 2)
-        stages = [SQLTransformer(statement=f"SELECT *, {rate:e} AS probability FROM __THIS__")]
-    numeric = examples.select(*features, F.col("label").cast("double"))
-    Pipeline(stages=stages).fit(numeric).write().overwrite().save(model_path)
+    model = _fit(examples, problem.features)
+    if not _beats_baseline(model.transform(validation), problem):
+        _log.info("%s: the features are no clear gain; calibrating the baseline", problem.name)
+        model = _fit(examples, [problem.baseline])
+    model.write().overwrite().save(model_path)
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:
@@ -48,24 +54,51 @@ def score(rows: DataFrame, model_path: str) -> DataFrame:
     return PipelineModel.load(model_path).transform(rows).drop("features")
 
 
-def quality(scored: DataFrame, baseline: Column) -> DataFrame:
-    """The ROC AUC of ``probability`` and of a ``baseline`` score between 0 and 1, a row for each.
-
-    The AUC is null unless both labels occur.
-    """
+def quality(scored: DataFrame, problem: Problem) -> DataFrame:
+    """Each day's ROC AUC of the model and of the baseline; null unless both labels occur."""
+    baseline = F.col(problem.baseline)
     rankings = F.stack(F.lit(2), F.lit("model"), F.col("probability"), F.lit("baseline"), baseline)
     curve = (
-        scored.select("label", rankings.alias("ranking", "score"))
-        .groupBy("ranking", F.round("score", _SCORE_DECIMALS).alias("score"))
+        scored.select("day", "label", rankings.alias("ranking", "score"))
+        .groupBy("day", "ranking", F.round("score", _SCORE_DECIMALS).alias("score"))
         .agg(F.count_if("label").alias("hits"), F.count_if(~F.col("label")).alias("misses"))
     )
-    up_to_score = Window.partitionBy("ranking").orderBy("score")
+    up_to_score = Window.partitionBy("day", "ranking").orderBy("score")
     outranked = F.sum("misses").over(up_to_score) - F.col("misses") / 2
     positives, negatives = F.sum("hits"), F.sum("misses")
     pairs_in_order = F.sum(F.col("hits") * F.col("outranked"))
     auc = F.try_divide(pairs_in_order, positives.cast("double") * negatives)
     return (
         curve.withColumn("outranked", outranked)
-        .groupBy("ranking")
+        .groupBy("day", "ranking")
         .agg(positives.alias("positives"), negatives.alias("negatives"), auc.alias("roc_auc"))
     )
+
+
+def _fit(examples: DataFrame, features: Sequence[str]) -> PipelineModel:
+    """Reweighted least squares needs only a handful of passes over the examples.
+
+    Without both labels there is nothing to tell apart, and everyone gets the smoothed base rate.
+    """
+    total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
+    if 0 < positives < total:
+        stages = [
+            VectorAssembler(inputCols=list(features), outputCol="features"),
+            GeneralizedLinearRegression(
+                family="binomial", predictionCol="probability", regParam=_REGULARIZATION, tol=1e-3
+            ),
+        ]
+    else:
+        _log.warning("%d of %d examples are positive; using the base rate", positives, total)
+        rate = (positives + 1) / (total + 2)
+        stages = [SQLTransformer(statement=f"SELECT *, {rate:e} AS probability FROM __THIS__")]
+    return Pipeline(stages=stages).fit(examples.select(*features, F.col("label").cast("double")))
+
+
+def _beats_baseline(scored: DataFrame, problem: Problem) -> bool:
+    verdicts = {row.ranking: row for row in quality(scored, problem).dropna().collect()}
+    if not verdicts:
+        return False
+    model, baseline = verdicts["model"], verdicts["baseline"]
+    chance = _AUC_NOISE / math.sqrt(min(model.positives, model.negatives))
+    return model.roc_auc - baseline.roc_auc > chance

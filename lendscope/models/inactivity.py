@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.aggregates import sum_if
+from lendscope.models.classifier import Problem
 from lendscope.period import Period
 from lendscope.plans.activity import daily_counts
 from lendscope.rules import LOOKBACK_DAYS
 
 HORIZON_DAYS = 30
-FEATURES = ("idleness", "log_idle_days", "log_events", "log_active_days", "log_recent_days")
+PROBLEM = Problem(
+    "inactivity",
+    HORIZON_DAYS,
+    features=("idleness", "log_idle_days", "log_events", "log_active_days", "log_recent_days"),
+    baseline="idleness",
+)
 
 
 def days_needed(cutoff: date, training_steps: int) -> Period:

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.aggregates import max_if
 from lendscope.functions.lending import is_depositor
+from lendscope.models.classifier import Problem
 from lendscope.period import Period
 
 HORIZON_DAYS = 7
-FEATURES = ("headroom", "lowest_headroom", "volatility", "mode_is_off")
+PROBLEM = Problem(
+    "liquidation_risk", HORIZON_DAYS, features=("headroom", "volatility"), baseline="closeness"
+)
 
-# Beyond these factors an account is simply lost or safe, and larger swings say nothing more.
+# Beyond these factors an account is simply lost or safe.
 _TELLING_FACTORS = (0.5, 20.0)
 
+# Prices do not usually move a factor by more than this in a day; transactions and bad rows do.
+_LARGEST_USUAL_MOVE = 0.05
+
 # Added before taking logarithms, so that no headroom or no movement at all stays finite.
 _SMOOTHING = 0.005
 
@@ -29,24 +35,25 @@ def weekly_examples(accounts: DataFrame, cutoff: date) -> DataFrame:
     """One example per healthy borrower on the cutoff and on every seventh ``day`` before it.
 
     Features describe the week up to that day and ``label`` the week after it. So the labels of all
-    examples before the cutoff were known by the cutoff, and no two overlap.
+    examples before the cutoff were known by the cutoff, and no two overlap. ``volatility`` rests on
+    the median daily move of the factor, which shows how exposed a portfolio is to prices.
     """
     days_to_week_end = F.pmod(F.datediff(F.lit(cutoff), "day"), F.lit(HORIZON_DAYS))
     lost, safe = _TELLING_FACTORS
     level = F.log(F.greatest(F.lit(lost), F.least("health_factor", F.lit(safe))))
-    closing = ("deposit_usd", "debt_usd", "health_factor", "emode", "level")
+    by_day = Window.partitionBy("user_address").orderBy(F.unix_date("day"))
+    closing = ("deposit_usd", "debt_usd", "health_factor", "level")
     weeks = (
         accounts.withColumn("level", level)
+        .withColumn("move", F.abs(F.col("level") - F.lag("level").over(by_day)))
         .groupBy("user_address", F.date_add("day", days_to_week_end).alias("week_end"))
         .agg(
             *(max_if(days_to_week_end == 0, name).alias(name) for name in closing),
             F.min("health_factor").alias("lowest_factor"),
-            F.min("level").alias("lowest_level"),
-            F.stddev_pop("level").alias("spread"),
+            F.least(F.zeroifnull(F.median("move")), F.lit(_LARGEST_USUAL_MOVE)).alias("move"),
         )
         .withColumnRenamed("week_end", "day")
     )
-    by_day = Window.partitionBy("user_address").orderBy(F.unix_date("day"))
     lowest_next_week = F.min("lowest_factor").over(by_day.rangeBetween(1, HORIZON_DAYS))
     is_healthy_borrower = is_depositor() & (F.col("debt_usd") > 0) & (F.col("health_factor") >= 1)
     return (
@@ -57,9 +64,8 @@ def weekly_examples(accounts: DataFrame, cutoff: date) -> DataFrame:
             "user_address",
             "health_factor",
             "label",
+            (1 / F.col("health_factor")).alias("closeness"),
             F.log(F.col("level") + _SMOOTHING).alias("headroom"),
-            F.log(F.greatest("lowest_level", F.lit(0.0)) + _SMOOTHING).alias("lowest_headroom"),
-            F.log(F.col("spread") + _SMOOTHING).alias("volatility"),
-            F.col("emode").eqNullSafe(0).cast("double").alias("mode_is_off"),
+            F.log(F.col("move") + _SMOOTHING).alias("volatility"),
         )
     )

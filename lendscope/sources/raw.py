@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.schemas import Table
-from lendscope.sources.tables import read_table, table_path
+from lendscope.sources.tables import has_table, read_table
 from lendscope.storage import files
 
 
@@ -34,7 +34,7 @@ def read_responses(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame
     A page saved as a file was fetched when the file was last changed. Its id is a hash of its
     ``object_key``, which is kept so that a quarantined page can be traced to its file.
     """
-    if files.exists(spark, table_path(data_dir, feed)):
+    if has_table(spark, data_dir, feed):
         return read_table(spark, data_dir, feed)
     pages = _read_whole_files(spark, f"{data_dir}/{feed.name}", "*.json").withColumns(
         {
@@ -49,7 +49,7 @@ def read_responses(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame
 
 def read_objects(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
     """The CSV objects of a feed, each with its key and its text."""
-    if files.exists(spark, table_path(data_dir, feed)):
+    if has_table(spark, data_dir, feed):
         return read_table(spark, data_dir, feed)
     return feed.conform(_read_whole_files(spark, f"{data_dir}/{feed.name}", "*.csv"))
 

@@ -1,14 +1,23 @@
-"""Parquet inputs. A table is the file or folder ``<data_dir>/<name>.parquet``."""
+"""Input tables.
+
+``data_dir`` is normally a folder that holds each table as the file or folder ``<name>.parquet``.
+Written as ``catalog:<database>`` it names a database of Spark's catalog instead. Only there does
+Spark know that a table is bucketed by account, which spares the jobs their large shuffles.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.schemas import Table
 from lendscope.storage import files
 
+_CATALOG_PREFIX = "catalog:"
 
-def table_path(data_dir: str, table: Table) -> str:
-    """Where a table lies within a data folder."""
-    return f"{data_dir}/{table.name}.parquet"
+
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether the table is there."""
+    if name := _catalog_name(data_dir, table):
+        return spark.catalog.tableExists(name)
+    return files.exists(spark, _path(data_dir, table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -17,17 +26,29 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     The stored schema is checked rather than overridden: an overridden one would turn a missing
     column into nulls, which the reports count as zero.
     """
-    return table.conform(spark.read.parquet(table_path(data_dir, table)))
+    name = _catalog_name(data_dir, table)
+    return table.conform(spark.table(name) if name else spark.read.parquet(_path(data_dir, table)))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int
 ) -> DataFrame:
     """Open a table as a stream of arriving Parquet files with the declared schema."""
-    path = table_path(data_dir, table)
+    # By default a file is skipped if it is dated a week before the newest one seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if name := _catalog_name(data_dir, table):
+        return table.conform(reader.table(name))
+    path = _path(data_dir, table)
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{table.name}}}.parquet"
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is skipped if it is dated a week before the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return reader.schema(table.ddl).parquet(path)
+
+
+def _path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
+
+
+def _catalog_name(data_dir: str, table: Table) -> str | None:
+    name = f"{data_dir}.{table.name}"
+    return name.removeprefix(_CATALOG_PREFIX) if name.startswith(_CATALOG_PREFIX) else None

@@ -38,6 +38,12 @@ def read_report(folder: Path) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))))
 
 
+def reported_auc(folder: Path, day: str) -> dict[str, float]:
+    report = read_report(folder / "quality")
+    assert report.day.nunique() == 2 and report.roc_auc.notna().all()
+    return report[report.day == day].set_index("ranking").roc_auc.to_dict()
+
+
 def by_account(rows) -> pd.DataFrame:
     table = rows if isinstance(rows, pd.DataFrame) else rows.toArrow().to_pandas()
     return table.set_index("user_address").sort_index()
@@ -138,8 +144,8 @@ def test_liquidation_model_has_true_labels_and_ranks_well(spark, medium_data, tm
     pd.testing.assert_frame_equal(found.drop(columns="probability"), by_account(expected))
     model, baseline = (roc_auc(found.label, x) for x in (found.probability, -found.health_factor))
     assert found.probability.between(0, 1).all() and model >= baseline - 0.01
-    reported = read_report(tmp_path / "liquidation_risk/quality")
-    assert reported.roc_auc.tolist() == pytest.approx([baseline, model], abs=1e-3)
+    reported = reported_auc(tmp_path / "liquidation_risk", "2025-02-22")
+    assert reported == pytest.approx({"baseline": baseline, "model": model}, abs=1e-3)
 
 
 def test_inactivity_model_has_true_labels_and_ranks_well(spark, small_data, tmp_path):
@@ -156,8 +162,8 @@ def test_inactivity_model_has_true_labels_and_ranks_well(spark, small_data, tmp_
     pd.testing.assert_frame_equal(found.drop(columns="probability"), by_account(expected))
     model, baseline = (roc_auc(found.label, x) for x in (found.probability, found.idle_days))
     assert found.probability.between(0, 1).all() and model >= baseline
-    reported = read_report(tmp_path / "inactivity/quality")
-    assert reported.roc_auc.tolist() == pytest.approx([baseline, model], abs=1e-3)
+    reported = reported_auc(tmp_path / "inactivity", "2025-01-30")
+    assert reported == pytest.approx({"baseline": baseline, "model": model}, abs=1e-3)
 
 
 def test_debt_forecast_keeps_up_with_assuming_no_change(spark, medium_data, tmp_path):

@@ -7,15 +7,17 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lendscope import Market, Period
-from lendscope.jobs import deposits, engagement, positions, reports, risk
+from lendscope.jobs import audits, deposits, engagement, positions, reports, risk
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.operators.snapshots import Calendar
 from lendscope.plans import activity, attribution, emodes, event_patterns, health, history, sizes
 from lendscope.schemas import BALANCE_RESPONSES
 from lendscope.sources.responses import parse_balance_responses
 from lendscope.sources.tables import read_table
+from lendscope.streaming.balances import stream_size_distributions
 from lendscope.streaming.events import LIVE_SESSIONS
 from tests.builders import write_market
+from tests.comparison import assert_same_rows
 from tests.odd_market import odd_tables
 
 HOT_ROWS = 100_000
@@ -82,6 +84,18 @@ def test_a_table_split_by_day_is_pruned_to_the_day_asked_for(spark, market, tmp_
     assert re.search(r"PartitionFilters: \[[^]]*2025-03-01", plan)
 
 
+def test_balances_bucketed_by_account_are_never_shuffled(spark, market, tiny_data):
+    spark.sql("CREATE DATABASE bucketed")
+    market.balances().write.bucketBy(8, "user_address").saveAsTable("bucketed.balances")
+    market.reserves().write.saveAsTable("bucketed.reserves")
+    for job in (audits.reconcile_attributed_debt, positions.position_changes):
+        from_catalog = job(spark, "catalog:bucketed")
+        assert shuffle_keys(from_catalog) == []
+        assert_same_rows(from_catalog, job(spark, tiny_data))
+    streamed = stream_size_distributions(spark, "catalog:bucketed")
+    assert_same_rows(streamed, sizes.size_distributions(market.accounts()))
+
+
 def test_one_account_is_filtered_in_the_scan(spark, tiny_data):
     plan = plan_of(positions.account_statement(spark, tiny_data, "someone"))
     assert "EqualTo(user_address,someone)" in plan
@@ -138,12 +152,8 @@ _EXPOSED_TO_HOT_KEYS = {
     "health": lambda market: health.band_transitions(market.with_health(market.accounts())),
     "pairs": lambda market: attribution.pair_totals(market.portfolios()),
     "modes": lambda market: emodes.mode_intervals(market.emodes()),
-    "history": lambda market: history.position_history(
-        market.balances(), Calendar.of(market.balances(), "snapshot_day")
-    ),
-    "activity": lambda market: activity.rolling_activity(
-        market.accounts(), activity.credited_events(market.actions())
-    ),
+    "history": lambda market: history.position_history(market.balances(), market.calendar()),
+    "activity": lambda market: activity.rolling_activity(market.accounts(), market.events()),
     "sessions": _sessions,
 }
 
