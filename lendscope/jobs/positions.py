@@ -47,7 +47,7 @@ def account_statement(spark: SparkSession, data_dir: str, account: str | None =
     events = market.events()
     if account is None:
         account = activity.busiest_account(market.balances(), events)
-    return activity.account_statement(market.holdings(), events, account)
+    return activity.account_statement(market.positions(), events, account)
 
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,8 @@ class Market:
         return valuation.value_positions(self.balances(), self.reserves())
 
     def holdings(self) -> DataFrame:
-        """USD totals per day, account and asset."""
-        return valuation.holdings(self.positions())
+        """USD totals per day, account and asset; the asset is null for what has no value."""
+        return valuation.valued_holdings(self.positions())
 
     def accounts(self) -> DataFrame:
         """USD totals per day and account."""
@@ -95,7 +95,7 @@ class Market:
 
     def portfolios(self) -> DataFrame:
         """Accounts, each with the lists of its collateral and of its debts."""
-        return valuation.portfolios(self.holdings())
+        return valuation.portfolios(self.positions())
 
     def with_mode(self, rows: DataFrame) -> DataFrame:
         """Add the ``emode`` known for each row's account on the row's day."""

@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, hub_degree: int = HOT_KEY_ROWS) -> Da
     merges = []
     while not links.isEmpty():
         merges.append(_pick_leaders(links, len(merges), hub_degree))
-        links = materialize(_contract(links, *merges[-1]))
+        links = materialize(_merge_ends(links, *merges[-1]))
 
     labels = links.select("node", F.col("node").alias("component"))
     for leaders, hubs in reversed(merges):
@@ -103,7 +103,7 @@ def _pick_leaders(links: DataFrame, seed: int, hub_degree: int) -> tuple[DataFra
     return materialize(salted_join(choices, onward, "first", hubs).select("node", leader)), hubs
 
 
-def _contract(links: DataFrame, leaders: DataFrame, hubs: Sequence[Any]) -> DataFrame:
+def _merge_ends(links: DataFrame, leaders: DataFrame, hubs: Sequence[Any]) -> DataFrame:
     """Rename both ends of each link to their leaders, by renaming one end and turning it, twice."""
     for _ in range(2):
         links = salted_join(links, leaders, "node", hubs).select(

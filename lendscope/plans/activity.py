@@ -11,6 +11,7 @@ from lendscope.functions.dates import month_start
 from lendscope.functions.lending import credited_account, is_depositor
 from lendscope.operators.shares import share_of_group
 from lendscope.period import Period
+from lendscope.plans.valuation import holdings
 from lendscope.rules import ACTIVITY_BANDS, LOOKBACK_DAYS, POSITION_EVENTS
 
 _COUNT_NAMES = {
@@ -136,14 +137,14 @@ def busiest_account(balances: DataFrame, events: DataFrame) -> str | None:
     return busiest.user_address if busiest else None
 
 
-def account_statement(holdings: DataFrame, events: DataFrame, account: str | None) -> DataFrame:
+def account_statement(positions: DataFrame, events: DataFrame, account: str | None) -> DataFrame:
     """One account's holdings by day and asset, with their collateral share and events."""
     is_own = F.col("user_address") == F.lit(account)
     counts = (
         events.where(is_own).groupBy(F.col("feed_day").alias("day"), "underlying_asset").count()
     )
     return (
-        holdings.where(is_own)
+        holdings(positions.where(is_own))
         .join(counts, ["day", "underlying_asset"], "left")
         .select(
             "user_address",

@@ -66,29 +66,39 @@ def with_symbol(rows: DataFrame, symbols: DataFrame) -> DataFrame:
 
 
 def holdings(positions: DataFrame) -> DataFrame:
-    """Sum positions, or partial holdings, per day, account and asset."""
+    """Sum positions per day, account and asset."""
     return positions.groupBy(*HOLDING_KEY).agg(*_totals(positions.columns))
 
 
+def valued_holdings(positions: DataFrame) -> DataFrame:
+    """Like ``holdings``, but all positions without value are pooled under a null asset.
+
+    Only a listed asset has a value, so this bounds an account's rows whatever its balances hold.
+    """
+    has_value = F.greatest("deposit_usd", "debt_usd") > 0
+    pooled = positions.withColumn("underlying_asset", F.when(has_value, F.col("underlying_asset")))
+    return holdings(pooled)
+
+
 def accounts(positions: DataFrame) -> DataFrame:
-    """Sum positions, holdings or partial accounts per day and account."""
+    """Sum positions per day and account."""
     return positions.groupBy(*ACCOUNT_KEY).agg(*_totals(positions.columns))
 
 
-def portfolios(held: DataFrame) -> DataFrame:
-    """Gather holdings into accounts with ``collateral`` and ``debts``, as (asset, usd) above 0.
+def portfolios(positions: DataFrame) -> DataFrame:
+    """Accounts with their ``collateral`` and ``debts``, as lists of (asset, usd) above 0.
 
-    Copies of a row were summed into holdings first, so a list is never longer than the number of
-    listed assets. They are gathered by address alone, which a join to the e-modes then reuses.
+    Copies of a row are summed into holdings first, so a list is never longer than the number of
+    listed assets. Holdings are gathered by address alone, which a join to the e-modes then reuses.
     """
 
     def legs(column: str) -> Column:
         leg = F.struct(F.col("underlying_asset").alias("asset"), F.col(column).alias("usd"))
         return F.collect_list(F.when(F.col(column) > 0, leg))
 
-    by_address = held.repartition("user_address")
+    by_address = valued_holdings(positions).repartition("user_address")
     return by_address.groupBy(*ACCOUNT_KEY).agg(
-        *_totals(held.columns),
+        *_totals(positions.columns),
         legs("deposit_usd").alias("collateral"),
         legs("debt_usd").alias("debts"),
     )

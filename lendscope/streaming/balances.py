@@ -68,15 +68,11 @@ def stream_debt_attribution(
 ) -> DataFrame:
     """Keep each day's debt by collateral and borrowed asset current, late rows included."""
     folder = output_folder(spark, output_dir)
-
-    def pair_totals(positions: DataFrame) -> DataFrame:
-        return attribution.pair_totals(valuation.portfolios(valuation.holdings(positions)))
-
     revise = ReviseDays(
         archive=DailyTable(spark, folder, PAIR_ARCHIVE, days_per_folder=7),
         report=DailyTable(spark, folder, LIVE_PAIRS, days_per_folder=91),
         prepare=partial(_value, data_dir=data_dir),
-        report_on=pair_totals,
+        report_on=lambda positions: attribution.pair_totals(valuation.portfolios(positions)),
     )
     return _follow_balances(spark, data_dir, revise, files_per_batch, poll_seconds)
 

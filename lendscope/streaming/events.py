@@ -1,13 +1,14 @@
 """Streams over arriving events. An event counts once, in however many batches it arrives."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
 from lendscope.functions.dates import utc_day
+from lendscope.operators.snapshots import Calendar
 from lendscope.plans import event_patterns
 from lendscope.plans.event_patterns import EVENT_KEY
 from lendscope.schemas import Table
@@ -117,8 +118,8 @@ def stream_leverage_loops(
 class _ExtendSessions:
     """Merges the events that no earlier batch had into the stored sessions.
 
-    Sessions are stored under the day they end. However long ago one began, an event can only touch
-    it if it ends on the day before the event or later, so older sessions are left alone.
+    Sessions are stored under the day they end, and only days with a session near a new event are
+    rewritten.
     """
 
     archive: DailyTable
@@ -138,8 +139,17 @@ class _ExtendSessions:
             .agg(F.min("batch_id").alias("first_batch"))
             .where(F.col("first_batch") == batch_id)
         )
-        horizon = min(touched) - timedelta(1)
-        open_days = {day for day in self.sessions.days if day >= horizon}
+        open_days = self._open_days(touched)
         extended = event_patterns.extend_sessions(self.sessions.read(open_days), unseen)
         dated = extended.withColumn("day", utc_day("session_end"))
         self.sessions.replace_days(open_days, dated, batch_id=batch_id)
+
+    def _open_days(self, touched: set[date]) -> set[date]:
+        """The days next to touched ones, and the days on which a session that covers one ends."""
+        near = {day + timedelta(offset) for day in touched for offset in (-1, 0, 1)}
+        later = {day for day in self.sessions.days - near if day > min(near)}
+        if not later:
+            return near
+        covered = F.sequence(utc_day("session_start"), "day")
+        long_ones = self.sessions.read(later).where(F.arrays_overlap(covered, F.lit(sorted(near))))
+        return near.union(Calendar.of(long_ones, "day").days)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from lendscope.sources.responses import parse_balance_responses
 from lendscope.sources.tables import read_table
 from lendscope.streaming.balances import stream_size_distributions
 from lendscope.streaming.events import LIVE_SESSIONS
-from tests.builders import write_market
+from tests.builders import balance, write_market
 from tests.comparison import assert_same_rows
 from tests.odd_market import odd_tables
 
@@ -158,20 +159,25 @@ _EXPOSED_TO_HOT_KEYS = {
 }
 
 
-@pytest.fixture(scope="module")
-def hot_data(tmp_path_factory):
-    """The odd market, swamped by copies of one balance and by one account's records and events."""
+def hot_market(spark, folder: Path, junk_assets: int = 0) -> Market:
+    """The odd market, swamped by copies of one balance and by one account's rows of every kind."""
     tables = odd_tables()
     day, *_, moment = tables["actions"][0]
     tables["balances"] += tables["balances"][:1] * HOT_ROWS
+    tables["balances"] += [balance(day, "bot", f"junk{n}", 1) for n in range(junk_assets)]
     tables["emodes"] += [(day, "bot", block, block % 2) for block in range(HOT_ROWS)]
     tables["actions"] += [
         (day, "repay", "bot", None, "0xAa", "1", 5000, place, moment) for place in range(HOT_ROWS)
     ]
-    return write_market(tmp_path_factory.mktemp("hot"), **tables)
+    return Market.from_folder(spark, write_market(folder, **tables))
 
 
 @pytest.mark.parametrize("name", _EXPOSED_TO_HOT_KEYS)
-def test_a_hot_key_collapses_before_any_shuffle(spark, hot_data, name):
-    rows = _EXPOSED_TO_HOT_KEYS[name](Market.from_folder(spark, hot_data))
+def test_a_hot_key_collapses_before_any_shuffle(spark, tmp_path, name):
+    rows = _EXPOSED_TO_HOT_KEYS[name](hot_market(spark, tmp_path))
     assert most_rows_shuffled(rows) < HOT_ROWS / 20
+
+
+def test_a_flood_of_unlisted_assets_does_not_swell_a_portfolio(spark, tmp_path):
+    portfolios = hot_market(spark, tmp_path, junk_assets=HOT_ROWS).portfolios()
+    assert most_rows_shuffled(portfolios) < HOT_ROWS / 20

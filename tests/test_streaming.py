@@ -96,13 +96,13 @@ def test_a_late_event_joins_sessions_that_span_days(spark, tmp_path):
 
     half_hourly = [
         action(utc(2025, 1, 1) + timedelta(minutes=30 * step), "supply", "bot", block=step)
-        for step in range(200)
+        for step in range(300)
     ]
     at_third_midnight = half_hourly.pop(3 * 48)
     data_dir = write_market(tmp_path / "in", actions=half_hourly)
-    assert sessions() == [(55, 54 * 30), (144, 143 * 30)]
-    deliver(tmp_path / "in", "actions", [at_third_midnight, half_hourly[-1]])
-    assert sessions() == [(200, 199 * 30)]
+    assert sessions() == [(144, 143 * 30), (155, 154 * 30)]
+    deliver(tmp_path / "in", "actions", [at_third_midnight, half_hourly[0]])
+    assert sessions() == [(300, 299 * 30)]
 
 
 def test_a_late_borrow_before_midnight_takes_over_a_loop(spark, tmp_path):
