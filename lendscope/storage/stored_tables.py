@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.schemas import Table
@@ -41,9 +41,13 @@ class StoredTable:
         return self._head["progress"]
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or abandoned updates, which the table no longer reads."""
-        live = {folder.partition("/")[0] for folder in self._head["folders"]}
-        present = files.list_sizes(self._spark, self.path)
+        """Replaced or abandoned folders. Ask only while no update is under way."""
+        live = self._head["folders"]
+        partly_live = {name.partition("/")[0] for name in live if "/" in name}
+        present = set(files.list_sizes(self._spark, self.path)) - partly_live
+        for update in partly_live:
+            subfolders = files.list_sizes(self._spark, f"{self.path}/{update}")
+            present |= {f"{update}/{name}" for name in subfolders}
         return [f"{self.path}/{name}" for name in sorted(present) if name not in live]
 
     def _new_update(self) -> str:
@@ -134,9 +138,8 @@ class DailyTable(StoredTable):
             return self._scan(self._head["folders"])
         wanted = set(days)
         folders = self._folders_with(wanted)
-        unwanted = sorted(self._days_in(folders) - wanted)
         rows = self._scan(folders)
-        return rows.where(~F.col(self._day_column).isin(unwanted)) if unwanted else rows
+        return rows if self._days_in(folders) <= wanted else rows.where(self._is_one_of(wanted))
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows without shuffling them, and leave the stored ones as they are."""
@@ -146,9 +149,7 @@ class DailyTable(StoredTable):
         """Drop the stored rows of ``days`` and add ``rows``, in one commit."""
         dropped = set(days)
         stale = self._folders_with(dropped)
-        neighbours = self._scan(stale).where(
-            F.col(self._day_column).isin(sorted(self._days_in(stale) - dropped))
-        )
+        neighbours = self._scan(stale).where(self._is_one_of(self._days_in(stale) - dropped))
         kept = {name: held for name, held in self._head["folders"].items() if name not in stale}
         rewritten = neighbours.unionByName(self._table.conform(rows))
         self._write(rewritten.hint("rebalance", self._day_column), kept, progress)
@@ -170,6 +171,9 @@ class DailyTable(StoredTable):
             folders.setdefault(f"{update}/days_from={start}", []).append(held.isoformat())
         self._commit(update, folders, progress)
 
+    def _is_one_of(self, days: set[date]) -> Column:
+        return F.col(self._day_column).isin(sorted(days))
+
     def _days_in(self, folders: Iterable[str]) -> set[date]:
         return {date.fromisoformat(day) for name in folders for day in self._head["folders"][name]}
 

@@ -1,5 +1,8 @@
 """Every job against its DuckDB statement: on realistic tables, on odd ones and on empty ones."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lendscope.cli import all_jobs
@@ -36,3 +39,10 @@ def test_job_without_a_statement_copes_with_the_tables(results, job):
     table = results[job].result()
     optional = {"pair_label", "ratio"}
     assert not table.to_pandas().drop(columns=optional, errors="ignore").isna().any(axis=None)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_job_returns_its_documented_columns(results, job):
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    listed = guide.partition(f"### {job}\n")[2].partition("**Columns:**")[2].partition("#")[0]
+    assert results[job].result().column_names == re.findall(r"\w+", listed)

@@ -95,6 +95,11 @@ def test_days_are_appended_replaced_and_emptied(spark, tmp_path, days_per_folder
     assert open_table().read([january(20)]).inputFiles() == distant_files
     assert len(distant_files) == 1
 
+    live = {Path(path).name for path in open_table().read().inputFiles()}
+    unused = {str(path.parent) for path in tmp_path.rglob("*.parquet") if path.name not in live}
+    superseded = tuple(open_table().superseded_folders())
+    assert len(superseded) == len(unused) and all(path.startswith(superseded) for path in unused)
+
 
 def test_intermediates_lie_in_the_configured_shared_folder(spark):
     (path,) = workspace.materialize(notes(spark, (1, "a"))).inputFiles()
