@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
-from lendscope.functions.dates import folder_date
+from lendscope.functions.dates import folder_date, parse_feed_date
+from lendscope.period import Period
+from lendscope.schemas import Table
 from lendscope.sources import csv_objects, responses
 from lendscope.sources.raw import Parsed, read_objects, read_responses
 from lendscope.storage.sinks import write_parquet
@@ -27,9 +29,9 @@ class Feeds:
     data_dir: str
     output_dir: str
 
-    def balance_records(self) -> DataFrame:
-        """Every record on the readable balance pages."""
-        pages = read_responses(self.spark, self.data_dir, schemas.BALANCE_RESPONSES)
+    def balance_records(self, period: Period | None = None) -> DataFrame:
+        """Every record on the readable balance pages of a period, or of all days."""
+        pages = self._pages(schemas.BALANCE_RESPONSES, period)
         return self._accept(responses.parse_balance_responses(pages), "balance_responses")
 
     def complete_balance_records(self) -> DataFrame:
@@ -39,14 +41,16 @@ class Feeds:
         incomplete = records.where(lacks_a_field).withColumn("reason", F.lit("missing_field"))
         return self._accept(Parsed(records.where(~lacks_a_field), incomplete), "balance_records")
 
-    def reserve_records(self) -> DataFrame:
-        """Every record on the readable reserve pages."""
-        pages = read_responses(self.spark, self.data_dir, schemas.RESERVE_RESPONSES)
+    def reserve_records(self, period: Period | None = None) -> DataFrame:
+        """Every record on the readable reserve pages of a period, or of all days."""
+        pages = self._pages(schemas.RESERVE_RESPONSES, period)
         return self._accept(responses.parse_reserve_responses(pages), "reserve_responses")
 
-    def event_records(self, event_types: Sequence[str] | None = None) -> DataFrame:
-        """Every record on the readable pages of some event feeds, or of all."""
-        pages = read_responses(self.spark, self.data_dir, schemas.EVENT_RESPONSES)
+    def event_records(
+        self, event_types: Sequence[str] | None = None, period: Period | None = None
+    ) -> DataFrame:
+        """Every record on the readable event pages; only of some feeds or days, if given."""
+        pages = self._pages(schemas.EVENT_RESPONSES, period)
         if event_types is not None:
             pages = pages.where(F.col("event_type").isin(list(event_types)))
         return self._accept(responses.parse_event_responses(pages), "event_responses")
@@ -71,6 +75,14 @@ class Feeds:
         objects = read_objects(self.spark, self.data_dir, schemas.SYMBOL_FILES)
         return self._accept(csv_objects.parse_symbol_files(objects), "symbol_files")
 
+    def _pages(self, feed: Table, period: Period | None) -> DataFrame:
+        """Pages of other days are never parsed. Those with no valid day stay, to be quarantined."""
+        pages = read_responses(self.spark, self.data_dir, feed)
+        if period is None:
+            return pages
+        day = parse_feed_date("date_param")
+        return pages.where(day.between(period.start, period.stop) | day.isNull())
+
     def _accept(self, parsed: Parsed, name: str) -> DataFrame:
         write_parquet(parsed.rejected, f"{self.output_dir}/quarantine", name)
         return parsed.records

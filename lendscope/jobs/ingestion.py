@@ -101,18 +101,15 @@ def size_reports_from_raw_feeds(
 
 
 def _load_market(feeds: Feeds, period: Period) -> Market:
-    """Parse each of the five feeds once, however many reports read it."""
-    in_period = period.covers("snapshot_day")
+    """Parse what a run over the period needs of each feed, once for all reports."""
     loaders = {
-        schemas.BALANCES: lambda: corrections.latest_balances(
-            feeds.balance_records().where(in_period)
-        ),
+        schemas.BALANCES: lambda: corrections.latest_balances(feeds.balance_records(period)),
         schemas.RESERVES: lambda: corrections.latest_reserves(
-            feeds.reserve_records().fillna(0, "liquidation_threshold")
+            feeds.reserve_records(period).fillna(0, "liquidation_threshold")
         ),
         schemas.SYMBOLS: lambda: corrections.latest_symbols(feeds.symbol_records()),
         schemas.EMODES: feeds.emode_records,
-        schemas.ACTIONS: lambda: feeds.event_records(POSITION_EVENTS),
+        schemas.ACTIONS: lambda: feeds.event_records(POSITION_EVENTS, Period.lookback(period.stop)),
     }
 
     def load(table: Table) -> DataFrame:

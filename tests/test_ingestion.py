@@ -1,13 +1,16 @@
 """Raw feeds: quarantine, bodies saved as files, and the whole way from raw input to reports."""
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from lendscope import Period
 from lendscope.expected_sql import expected_sql
 from lendscope.jobs import ingestion
+from lendscope.jobs.feeds import Feeds
 from tests.builders import utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_market import odd_tables
@@ -99,6 +102,19 @@ def test_saved_files_give_the_same_records_as_tables(spark, saved_twice, job):
     assert_same_rows(from_files, from_tables)
 
 
+def test_saved_pages_of_other_days_are_not_opened(spark, tmp_path):
+    # The second file is deliberately corrupted for the test, and its checksum is wrong as well.
+    for day, body in (("2025-Mar-02", '[{"decimals": 6}]'), ("2025-Mar-01", "[{")):
+        folder = tmp_path / f"balance_responses/date={day}"
+        folder.mkdir(parents=True)
+        (folder / "page.json").write_text(body)
+    (folder / ".page.json.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4))
+    feeds, day = Feeds(spark, str(tmp_path), str(tmp_path)), date(2025, 3, 2)
+    assert rows_of(feeds.balance_records(Period(day, day)), "decimals") == [(6,)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        feeds.balance_records()
+
+
 @pytest.mark.parametrize("source", ["tiny_data", "odd_data"])
 def test_reports_from_raw_feeds_equal_reports_from_loaded_tables(spark, request, tmp_path, source):
     data_dir = request.getfixturevalue(source)
