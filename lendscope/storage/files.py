@@ -48,14 +48,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a new JSON file under a hidden name and rename it, so nobody sees half of it."""
+    """Write a new JSON file."""
+    create_file(spark, path, json.dumps(content, sort_keys=True).encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new file under a hidden name and rename it, so nobody sees half of it."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(bytearray(json.dumps(content, sort_keys=True).encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not system.rename(draft, location):
@@ -73,13 +78,19 @@ def last_in_log(spark: SparkSession, folder: str) -> Any:
     return read_json(spark, f"{folder}/{max(names)}") if names else None
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new, uniquely named folder in ``parent`` that is removed when Spark shuts down."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It goes when Spark shuts down, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,8 @@ _log = logging.getLogger(__name__)
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of_table: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may do without the setting."""
@@ -35,6 +37,11 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
+    """A new folder in shared space that lasts no longer than the application."""
+    return files.TemporaryFolder(spark, shared_folder(spark), "lendscope-scratch")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, and return that table.
 
@@ -43,11 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     and Spark sees its true size when it chooses between a broadcast and a shuffle.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder.path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of_table[table] = folder
+    return table
 
 
-@lru_cache(maxsize=8)
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return files.create_temporary_folder(spark, parent, "lendscope-scratch")
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned; any other table is left alone."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            folder.remove()
