@@ -1,8 +1,8 @@
-"""Exact nearest neighbours of sparse vectors through a block-max inverted index (Ding and Suel, 2011).
+"""Exact nearest neighbours through a block-max inverted index (Ding and Suel, 2011).
 
 The indexed vectors are cut into blocks, and each term's postings keep their largest weight per
-block. Those maxima bound a query's score in a block. Blocks are scored in the order of their bounds,
-and the rest are skipped as soon as none can reach the k-th score.
+block. Those maxima bound a query's score in a block. Blocks are scored in the order of their
+bounds, and the rest are skipped as soon as none can reach the k-th score.
 """
 
 from dataclasses import dataclass

@@ -75,7 +75,9 @@ class Tokenizer:
         cuts = _chunk_cuts(data, offsets)
         chunks = cut_text(data, cuts).dictionary_encode()
         ids = self._recall(chunks.dictionary).take(chunks.indices)
-        return as_lists(offsets_of(list_lengths(ids))[np.searchsorted(cuts, offsets)], ids.flatten())
+        return as_lists(
+            offsets_of(list_lengths(ids))[np.searchsorted(cuts, offsets)], ids.flatten()
+        )
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

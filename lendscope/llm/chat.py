@@ -1,7 +1,7 @@
 """Conversations as token sequences with a loss mask, assembled token by token.
 
-A turn is laid out as ``<start> role \\n text <end> \\n``. Roles and texts are encoded separately and
-the markers are spliced in as reserved ids, so no token straddles a border of the mask.
+A turn is laid out as ``<start> role \\n text <end> \\n``. Roles and texts are encoded separately
+and the markers are spliced in as reserved ids, so no token straddles a border of the mask.
 """
 
 import hashlib
@@ -162,7 +162,9 @@ def audit_chats(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
     ``loss_chars`` and ``loss_sha256`` cover the text under the mask. Comparing them with the source
     shows that formatting lost nothing. Pieces stream through the digests and are never gathered.
     """
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     pieces = read_chats(sequences, template).select(
         "conv_id",
         "section",

@@ -1,8 +1,8 @@
 """A small character convolutional network that classifies a string in its context.
 
 Characters are embedded, convolved and pooled separately over the text before the string, the string
-and the text after it; one hidden layer then gives a logit. A long string is read in several windows,
-whose logits are averaged.
+and the text after it; one hidden layer then gives a logit. A long string is read in several
+windows, whose logits are averaged.
 """
 
 from collections.abc import Sequence
@@ -82,8 +82,11 @@ class CharConvNet:
         seen = _patch_codes(codes).ravel()
         d_embedding = [np.bincount(seen, column, _ALPHABET) for column in d_patches.T]
         gradients = {"embedding": np.array(d_embedding, d_patches.dtype).T}
-        layers = (("filters", patches, d_maps), ("hidden", pooled, d_hidden), ("output", hidden, d_logits))
-        for name, inputs, d_outputs in layers:
+        for name, inputs, d_outputs in (
+            ("filters", patches, d_maps),
+            ("hidden", pooled, d_hidden),
+            ("output", hidden, d_logits),
+        ):
             gradients[name], gradients[f"{name}_bias"] = inputs.T @ d_outputs, d_outputs.sum(axis=0)
         return gradients
 

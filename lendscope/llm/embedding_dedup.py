@@ -62,12 +62,13 @@ def embedding_groups(
     """Link rows of ``vec_id``, ``embedding`` and ``label`` whose cosine reaches the threshold.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
-    smallest id reachable) and ``kept``. No link is below the threshold. A pair right at it is missed
-    with ``miss_chance`` at any table size, and closer pairs more rarely.
+    smallest id reachable) and ``kept``. No link is below the threshold. A pair right at it is
+    missed with ``miss_chance`` at any table size, and closer pairs more rarely.
 
     Only vectors of one length and one non-null label are compared. A vector that is null, empty or
-    zero, or has a null or non-finite component, links with nothing. Repeated rows are copies of each
-    other, and a null id is never the smallest. Other columns are ignored; no rows give no rows.
+    zero, or has a null or non-finite component, links with nothing. Repeated rows are copies of
+    each other, and a null id is never the smallest. Other columns are ignored; no rows give no
+    rows.
     """
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     is_usable = F.col("label").isNotNull() & squares.between(math.ulp(0), np.finfo(float).max)

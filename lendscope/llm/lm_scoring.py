@@ -50,9 +50,9 @@ def cross_entropy_difference(
 
     Tokens are lower-cased words, runs of symbols, and one end mark. The vocabulary has the tokens
     that occur ``min_count`` times in the target; all others are one unknown token. ``weights`` has
-    one entry per order: the share of that order's relative frequency against the orders below. Below
-    them all lie the corpus's token frequencies. A document's own n-grams are left out of the counts
-    that score it, so neither model is rewarded for having seen it.
+    one entry per order: the share of that order's relative frequency against the orders below.
+    Below them all lie the corpus's token frequencies. A document's own n-grams are left out of the
+    counts that score it, so neither model is rewarded for having seen it.
 
     A null or empty text is just the end mark, and a null flag is false. Without target documents
     every token is unknown. Null ids are scored like others. Rows that repeat id, text and flag
@@ -191,7 +191,9 @@ class _BlockSteps:
     ) -> pa.Table:
         """One packet per shard, of keys with their counts in the target and in the whole block."""
         counted = (places[:, block.in_target], places)
-        counts = [np.bincount(part.ravel(), minlength=len(keys)).astype(np.uint64) for part in counted]
+        counts = [
+            np.bincount(part.ravel(), minlength=len(keys)).astype(np.uint64) for part in counted
+        ]
         table = np.array([keys, *counts])
         shards = ((keys >> 32) * self.n_shards >> 32).astype(np.int64)
         offsets = run_offsets(shards)

@@ -2,7 +2,8 @@
 
 A sequence of tokens is the BPE encoding of its text exactly if each token encodes to itself and no
 merge would cross the border between two neighbours. So greedy longest matches are proposed for all
-words, all borders are tested together, and only words with a failing border are merged step by step.
+words, all borders are tested together, and only words with a failing border are merged step by
+step.
 """
 
 import heapq
@@ -106,7 +107,8 @@ class Merges:
             tokens[place], tokens[partner] = self._made[rank], -1
             after[place], before[after[partner]] = after[partner], place
             for a, b in ((before[place], place), (place, after[place])):
-                if a >= 0 and b < end and (rank := rank_of(tokens[a] * size + tokens[b])) is not None:
+                rank = rank_of(tokens[a] * size + tokens[b]) if a >= 0 and b < end else None
+                if rank is not None:
                     heapq.heappush(queue, (rank, a))
         return [token for token in tokens if token >= 0]
 

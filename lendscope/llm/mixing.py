@@ -84,7 +84,9 @@ def plan_mix(
     supplied = F.least(F.col("n_blocks") * block_words, "cap").alias("supplied")
     limits = quotas.groupBy("stream").agg(F.max("n_blocks").alias("n_blocks"))
     limits = sources.join(limits, "stream", "left").fillna(0, "n_blocks")
-    layout = materialize(_lay_out(sizes, limits.select("stream", "source_size", "target", supplied)))
+    layout = materialize(
+        _lay_out(sizes, limits.select("stream", "source_size", "target", supplied))
+    )
     spans = _cut_into_blocks(layout, block_words).join(_select(quotas, seed), ["stream", "block"])
     taken = spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
     documents = layout.join(taken, "row", "left").fillna(0, "taken")
@@ -189,10 +191,11 @@ def _select(quotas: DataFrame, seed: int) -> DataFrame:
     """The ``block`` of its source's stream that fills each ``seat``."""
     seats = F.sequence(F.col("seats") - F.col("quota"), F.col("seats") - 1)
     shuffled = F.col("seat").cast("decimal(18)") * _STRIDE + F.xxhash64(F.lit(seed), "stream")
+    block = F.pmod(shuffled, "n_blocks").cast("bigint")
     return (
         quotas.repartition("shard", "stream")
         .withColumn("seat", F.explode(seats))
-        .select("shard", "stream", "seat", F.pmod(shuffled, "n_blocks").cast("bigint").alias("block"))
+        .select("shard", "stream", "seat", block.alias("block"))
     )
 
 

@@ -45,7 +45,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode and decode every document: its number of tokens, and digests of ids and decoded text."""
+    """Encode and decode every document: its token count, and digests of ids and decoded text."""
     tokenizer = bpe.Tokenizer(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     texts = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
     return bpe.decode_ids(bpe.encode_texts(texts, tokenizer), tokenizer).select(
@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules' ones."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the rules'."""
     texts = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
 
     def of_kinds(*kinds: str) -> Column:

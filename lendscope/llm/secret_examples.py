@@ -1,8 +1,8 @@
 """Labelled findings for a corpus that nobody has reviewed yet.
 
-Candidates that a rule confirms are secrets, and the corpus's other candidates are taken as harmless.
-That alone would teach only the rules. So made-up credentials in common public formats, and harmless
-strings that resemble them, are also set into excerpts of the corpus.
+Candidates that a rule confirms are secrets, and the corpus's other candidates are taken as
+harmless. That alone would teach only the rules. So made-up credentials in common public formats,
+and harmless strings that resemble them, are also set into excerpts of the corpus.
 """
 
 import math
@@ -123,7 +123,9 @@ def _fill(form: str, words: list[str], random: Random) -> str:
     def field(match: re.Match) -> str:
         name, least, most = match.groups()
         if least:
-            return "".join(random.choices(_ALPHABETS[name], k=random.randint(int(least), int(most))))
+            return "".join(
+                random.choices(_ALPHABETS[name], k=random.randint(int(least), int(most)))
+            )
         return random.choice(words) if name == "word" else random.choice(words).capitalize()
 
     return _FIELD.sub(field, form)

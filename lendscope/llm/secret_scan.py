@@ -67,7 +67,8 @@ def fit_secret_model(
     The network is fitted on at most ``max_examples`` findings, half per label and chosen by hash. A
     quarter of the values is held out, and all of those set the calibration. Each kind's threshold
     is 0.5, or as much lower as it takes to find ``min_recall`` of its held-out secrets. Without any
-    such secret the network reports nothing. Unlabelled findings are skipped; null strings are empty.
+    such secret the network reports nothing. Unlabelled findings are skipped; null strings are
+    empty.
     """
     strings = ("before", "value", "after")
     labelled = findings.where(F.col("is_secret").isNotNull() & F.col("kind").isin(*CANDIDATE_KINDS))

@@ -90,8 +90,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a ``toxic`` label.
 
-    At most ``max_examples`` labelled documents are used, half per label and chosen by hash. That and
-    ``max_stems`` bound the model. Document frequencies come from all of ``docs``. Scores are
+    At most ``max_examples`` labelled documents are used, half per label and chosen by hash. That
+    and ``max_stems`` bound the model. Document frequencies come from all of ``docs``. Scores are
     calibrated on the votes that the examples get from each other, at the labels' true shares.
 
     Null labels and ids teach nothing, and toxic wins where an id has both labels. Copies and near
@@ -180,7 +180,7 @@ def _inverse_document_frequencies(texts: DataFrame, stems: list[str]) -> np.ndar
 def _distinct_examples(
     examples: DataFrame, stems: list[str]
 ) -> tuple[SparseVectors, np.ndarray, np.ndarray]:
-    """The distinct term counts, sorted so that like ones share a block; an id and labels of each."""
+    """The distinct term counts, sorted so like ones share a block; an id and labels of each."""
 
     def count(part: pa.Array) -> Columns:
         found = count_terms(part, stems)
@@ -220,4 +220,6 @@ def _calibrate(model: ToxicityModel, vectors: SparseVectors, stands_for: np.ndar
         for left_out in np.eye(2, dtype=int)
     ]
     clean, toxic = (model.counts[:-1] * stands_for).T
-    return Calibration.fit(np.hstack(votes), np.append(0 * clean, toxic), np.append(clean, 0 * toxic))
+    return Calibration.fit(
+        np.hstack(votes), np.append(0 * clean, toxic), np.append(clean, 0 * toxic)
+    )

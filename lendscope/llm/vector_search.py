@@ -1,9 +1,10 @@
 """Exact top-k search by inner product over a vector-approximation file (Weber et al., 1998).
 
-The file keeps one byte per component: the cell of a grid that the component falls into. Scanning the
-cells bounds every score. Exact vectors are then read, most promising bound first, until no unread
-one can reach the k-th result. The file is cut into blocks that each have their own grid and their
-own exact vectors, so a block hands on only k rows per query, however many near copies it holds.
+The file keeps one byte per component: the cell of a grid that the component falls into. Scanning
+the cells bounds every score. Exact vectors are then read, most promising bound first, until no
+unread one can reach the k-th result. The file is cut into blocks that each have their own grid and
+their own exact vectors, so a block hands on only k rows per query, however many near copies it
+holds.
 """
 
 import math
@@ -58,7 +59,7 @@ def top_k(
     k: int = 10,
     query_block_values: int = QUERY_BLOCK_VALUES,
 ) -> DataFrame:
-    """The ``k`` highest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has ``vec_id`` and ``vector``. Store ``va_file`` first, as it is read twice. Neither
     side is broadcast: each block of queries meets each block of the file in a task of its own.
@@ -90,7 +91,7 @@ def top_k(
 
 @dataclass(frozen=True)
 class VaBlock:
-    """Some vectors of one length. Cell ``c`` starts at ``low + c * width`` and is ``width`` wide."""
+    """Vectors of one length. Cell ``c`` starts at ``low + c * width`` and is ``width`` wide."""
 
     ids: np.ndarray
     low: np.ndarray

@@ -187,7 +187,9 @@ def _uri(url: str) -> Column:
 def _record_id(page_id: str, url: str, date: Column) -> Column:
     """A name-based UUID, so that a retried task writes the same record."""
     name = F.md5(F.concat_ws(" ", F.hex("digest"), date, F.col(page_id).cast("string"), url))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

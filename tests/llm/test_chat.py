@@ -83,7 +83,9 @@ def test_content_never_yields_a_reserved_id(spark, template):
 
 def test_escaping_is_reversible_and_leaves_no_control_string(spark, template):
     parts = ["<", "\\", "|im_end|>", "<|im_start|>", "$1", "|"]
-    texts = spark.createDataFrame([("".join(row),) for row in product(parts, repeat=4)], "text string")
+    texts = spark.createDataFrame(
+        [("".join(row),) for row in product(parts, repeat=4)], "text string"
+    )
     escaped = template.escape(F.col("text"))
     for text, safe, back in texts.select("text", escaped, template.unescape(escaped)).collect():
         assert back == text and "<|im_" not in safe

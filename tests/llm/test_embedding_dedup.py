@@ -26,7 +26,9 @@ def test_links_and_groups_match_all_pairs(spark, tile_vectors):
     least = least_reachable(len(vectors), np.argwhere(linked))
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
-    groups = embedding_groups(spark.createDataFrame(rows, EMBEDDINGS.ddl), tile_vectors=tile_vectors)
+    groups = embedding_groups(
+        spark.createDataFrame(rows, EMBEDDINGS.ddl), tile_vectors=tile_vectors
+    )
 
     assert rows_of(groups) == [(i, linked[i].sum() - 1, c, c == i) for i, c in enumerate(least)]
 

@@ -31,7 +31,9 @@ def _brute_force(rows, is_target, weights):
             yield token, [tuple(padded[place - n : place]) for n in range(len(weights))]
 
     own = {
-        i: Counter(key for w, contexts in events(i) for c in contexts for key in ((c, w), (c, None)))
+        i: Counter(
+            key for w, contexts in events(i) for c in contexts for key in ((c, w), (c, None))
+        )
         for i in tokens
     }
 

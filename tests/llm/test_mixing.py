@@ -58,7 +58,9 @@ def mix(docs):
 
 def test_sources_come_near_their_capped_targets(mix):
     rows, targets = mix.documents.collect(), _reshared_targets()
-    assert Counter((r.key.doc_id, r.size) for r in rows) == Counter((i, _size(t)) for i, t, _ in ROWS)
+    assert Counter((r.key.doc_id, r.size) for r in rows) == Counter(
+        (i, _size(t)) for i, t, _ in ROWS
+    )
     for row in rows:
         assert 0 <= row.taken <= 3 * row.size and row.source_size == _SIZES[row.source]
         assert row.target == pytest.approx(targets[row.source])

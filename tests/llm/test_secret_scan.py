@@ -15,8 +15,12 @@ from lendscope.llm.secret_examples import FINDINGS, bootstrap_findings
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-_ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-_RULES = (("assign", _ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
+_ASSIGN = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
+_RULES = (
+    ("assign", _ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+)
 
 
 def _by_the_rules(text):
@@ -53,9 +57,13 @@ def test_the_rules_spans_always_stay(spark, model):
 
 
 def test_the_network_adds_credentials_of_unseen_formats(model):
-    forms = ("deploy with hf_{} today", "X-Auth: {}", "export DB_PW='{}'", "ftp://joe:{}@files.test")
+    forms = (
+        "deploy with hf_{} today", "X-Auth: {}", "export DB_PW='{}'", "ftp://joe:{}@files.test"
+    )
     keys = [_random_key(seed, 20 + seed % 20) for seed in range(400)]
-    texts = [f"{prose(i, 9)} {forms[i % 4].format(key)} {prose(i, 3)}" for i, key in enumerate(keys)]
+    texts = [
+        f"{prose(i, 9)} {forms[i % 4].format(key)} {prose(i, 3)}" for i, key in enumerate(keys)
+    ]
     found = [
         any(key in text[start:end] for _, start, end, _ in spans)
         for key, text, spans in zip(keys, texts, model.scan(texts))
@@ -108,11 +116,14 @@ def test_gradients_match_finite_differences():
 
 
 def test_redaction_replaces_secrets_and_nothing_else(spark, model):
-    rows = [(1, "é token = '" + "ab" * 20 + "' and AKIA" + "Z" * 16), (2, None), (3, ""), (4, prose(4))]
+    rows = [
+        (1, "é token = '" + "ab" * 20 + "' and AKIA" + "Z" * 16), (2, None), (3, ""), (4, prose(4))
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     redacted = secret_scan.redact_secrets(docs, model)
     assert redacted.columns == docs.columns
-    assert rows_of(redacted, "doc_id", "text") == [(1, "é token = '[SECRET]' and [SECRET]"), *rows[1:]]
+    expected = [(1, "é token = '[SECRET]' and [SECRET]"), *rows[1:]]
+    assert rows_of(redacted, "doc_id", "text") == expected
 
 
 def test_a_model_of_no_documents_applies_the_rules_only(spark):
@@ -126,5 +137,7 @@ def test_sample_documents_have_just_the_rules_spans(spark, small_data):
         spans = _by_the_rules(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in _RULES)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     assert rows_of(queries.secret_findings(spark, small_data)) == sorted(expected)

@@ -53,7 +53,9 @@ def test_crowded_buckets_lose_no_link(spark, max_distance, bucket_size):
     heap = loose[0] ^ np.bitwise_or.reduce(flips, axis=1)
     chain = loose[1] ^ np.bitwise_xor.accumulate(np.bitwise_or.reduce(flips[:100, :3], axis=1))
     prints = np.unique(np.concatenate([loose, heap, chain]))
-    rows = spark.createDataFrame(enumerate(prints.view(np.int64).tolist()), "id long, fingerprint long")
+    rows = spark.createDataFrame(
+        enumerate(prints.view(np.int64).tolist()), "id long, fingerprint long"
+    )
     groups = simhash.group_fingerprints(rows, F.col("id"), max_distance, bucket_size)
     assert rows_of(groups, "member", "least") == list(enumerate(_groups(prints, max_distance)))
 

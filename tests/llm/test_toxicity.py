@@ -31,7 +31,9 @@ def model(spark):
     labels = [(i, int(i % 6 == 0)) for i, _ in rows + copies]
     labels += [(0, 0), (1, 0), (2, None), (None, 1), (9999, 1), (360, 0)]
     docs = with_clashing_columns(documents(spark, [*rows, *copies, rows[1], (360, None)]))
-    return toxicity.fit_toxicity(docs, with_clashing_columns(spark.createDataFrame(labels, _LABELS)))
+    return toxicity.fit_toxicity(
+        docs, with_clashing_columns(spark.createDataFrame(labels, _LABELS))
+    )
 
 
 def test_the_index_finds_the_exact_neighbours_and_skips_blocks():
@@ -70,7 +72,8 @@ def test_odd_texts_are_scored_with_evidence(spark, model):
         assert row.stems and cosines == sorted(cosines, reverse=True)
         assert row.neighbours[0].doc_id % 6 == 0
     kept = toxicity.drop_toxic(docs, model)
-    assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == list(enumerate(clean))
+    assert kept.columns == docs.columns
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(clean))
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]], ids=["no labels", "no toxic label"])

@@ -45,7 +45,9 @@ def test_records_match_their_statement(spark, tmp_path, pages):
 
 
 def test_sample_pages_match_their_statement(spark, tiny_data):
-    assert_same_rows(queries.archived_pages(spark, tiny_data), run_sql(ARCHIVED_PAGES_SQL, tiny_data))
+    assert_same_rows(
+        queries.archived_pages(spark, tiny_data), run_sql(ARCHIVED_PAGES_SQL, tiny_data)
+    )
 
 
 def test_each_payload_is_stored_once_under_its_digest(archive):
@@ -64,7 +66,9 @@ def test_records_are_well_formed_and_revisits_name_their_response(spark, archive
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n"
         assert fields["WARC-Payload-Digest"] == f"sha1:{hashlib.sha1(row.payload).hexdigest()}"
         headers.append(fields)
-    (original,) = {fields["WARC-Record-ID"] for fields in headers if fields.get("WARC-Page-ID") == "9"}
+    (original,) = {
+        fields["WARC-Record-ID"] for fields in headers if fields.get("WARC-Page-ID") == "9"
+    }
     revisits = [fields for fields in headers if fields["WARC-Type"] == "revisit"]
     assert [fields["WARC-Refers-To"] for fields in revisits] == [original, original]
 
@@ -73,7 +77,8 @@ def test_files_are_archived_and_rebuilt_byte_for_byte(spark, archive, tmp_path):
     records = warc.read_archive(spark, archive)
     warc.write_warc_files(records, f"{tmp_path}/files")
     binary = bytes(range(256)) + b"\r\n"
-    foreign = b"WARC/1.0\r\nwarc-type:resource\r\ncontent-length:  258\r\n\r\n" + binary + b"\r\n\r\n"
+    header = b"WARC/1.0\r\nwarc-type:resource\r\ncontent-length:  258\r\n\r\n"
+    foreign = header + binary + b"\r\n\r\n"
     (tmp_path / "files/foreign.warc.gz").write_bytes(gzip.compress(foreign) * 2)
 
     warc.archive_records(warc.read_warc_files(spark, f"{tmp_path}/files"), f"{tmp_path}/again")
@@ -85,7 +90,9 @@ def test_files_are_archived_and_rebuilt_byte_for_byte(spark, archive, tmp_path):
 
 
 def test_a_cut_off_file_is_refused(spark, tmp_path):
-    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nab"))
+    (tmp_path / "cut.warc.gz").write_bytes(
+        gzip.compress(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nab")
+    )
     with pytest.raises(Exception, match="declared length"):
         warc.read_warc_files(spark, str(tmp_path)).collect()
 
