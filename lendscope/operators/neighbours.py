@@ -1,63 +1,68 @@
-"""Approximate nearest neighbours by cosine, for sparse vectors with a few dominant coordinates.
+"""Nearest neighbours of sparse vectors by cosine, searched until a measured accuracy is reached.
 
-Similar vectors share their largest coordinates, in similar proportions. Each vector is filed under
-those coordinates, alone and in pairs, and the entries are sorted so that similar ones lie close
-together. A vector is compared only with the entries around its own. The work is linear in the
-number of vectors, and a crowd of equal vectors is divided among tasks like any other range.
+Sorted by weighted min-hashes, similar vectors tend to lie close together. Each such order is cut
+into equal blocks by rank, and a vector is compared with its own block only, so an order costs the
+same whatever crowds of equal vectors it holds. Some probe vectors are compared with all others, and
+fresh orders are added until nearly all their matches are as good as the true ones. Orders, blocks
+and probes follow from the data alone.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.operators.ranking import top_rows
-from lendscope.storage.workspace import materialize
+from lendscope.storage.workspace import materialize, release
 
 # Executors receive this module's task functions by value, so they need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A vector is filed under these pairs of its coordinates, counted from the largest; a coordinate
-# paired with itself stands alone. The third number is the largest coordinate left over.
-_FILINGS = ((0, 0, 1), (1, 1, 0), (0, 1, 2), (0, 2, 1), (1, 2, 0))
+_BLOCK_VECTORS = 1024
+_PROBES = 1000
+_MIN_HASHES = 6
+_ORDERS_PER_PASS = 4
 
-# Within a filing, entries are ordered by ever finer grids over the two filed weights.
-_GRID_STEPS = (3, 9)
+_MATCHES = "id string, neighbour string, similarity double"
 
-_MIN_ENTRIES_PER_TASK = 5_000
-_MAX_ENTRIES_PER_TASK = 2_000_000
 
-
-def nearest_neighbours(vectors: DataFrame, count: int, reach: int = 128) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, count: int, tolerance: float = 0.02, min_share: float = 0.97
+) -> DataFrame:
     """For each ``id``, ``count`` other vectors, or all if there are fewer, with their true cosine.
 
     ``vectors`` has a unique string ``id`` and a non-empty ``vector`` that maps coordinate names to
-    positive numbers. Each entry is compared with at least ``reach`` entries on either side.
+    positive numbers. The search ends when ``min_share`` of the probes' matches are within
+    ``tolerance`` of the true best at their ``place``. Over all ids that share differs a little.
     """
-    entries = _filed(materialize(_unit_vectors(vectors)))
-    order = entries.drop("axes", "weights").columns
-    candidates = (
-        entries.repartitionByRange(_task_count(entries), *order)
-        .sortWithinPartitions(*order)
-        .select("id", "axes", "weights")
-        .mapInArrow(
-            partial(_search_partition, count=count, reach=reach),
-            "id string, neighbour string, similarity double",
+    units = materialize(_unit_vectors(vectors))
+    n_vectors = units.count()
+    n_blocks = math.ceil(n_vectors / max(_BLOCK_VECTORS, 2 * (count + 1)))
+    truth = materialize(_true_matches(units, count))
+    is_close = F.coalesce(F.col("similarity") >= F.col("true_best") - tolerance, F.lit(False))
+
+    best, share, n_orders = units.sparkSession.createDataFrame([], _MATCHES), 0, 0
+    while n_vectors > 1 and share < min_share:
+        entries = materialize(_in_orders(units, range(n_orders, n_orders + _ORDERS_PER_PASS)))
+        found = (
+            _with_rank(entries)
+            .withColumn("block", F.floor((F.col("rank") + 0.5) * n_blocks / n_vectors))
+            .groupBy("block")
+            .applyInArrow(lambda block: _search_block(block, count), _MATCHES)
         )
-    )
-    # An id has at most ``count`` candidates per filing, so one shuffle serves both steps.
-    distinct = (
-        candidates.repartition("id")
-        .groupBy("id", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return top_rows(distinct, ["id"], [F.desc("similarity"), F.asc("neighbour")], count)
+        spent, best = best, materialize(_best(best.select(found.columns).union(found), count))
+        release(spent, entries)
+        probed = truth.join(best, ["id", "place"], "left")
+        (share,) = probed.agg(F.avg(is_close.cast("int"))).first()
+        n_orders += _ORDERS_PER_PASS
+    return best if n_orders else best.withColumn("place", F.lit(1))
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -66,85 +71,109 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
         F.map_entries("vector"),
         lambda pair: F.struct(pair["value"].alias("size"), F.xxhash64(pair["key"]).alias("axis")),
     )
-    squares = F.aggregate(F.map_values("vector"), F.lit(0.0), lambda total, x: total + x * x)
-    ranked = vectors.select(
-        "id", F.sort_array(entries, asc=False).alias("entries"), F.sqrt(squares).alias("length")
+    squares = F.aggregate("entries.size", F.lit(0.0), lambda total, x: total + x * x)
+    ranked = (
+        vectors.dropna(subset="id")
+        .select("id", F.sort_array(entries, asc=False).alias("entries"))
+        .withColumn("length", F.sqrt(squares))
     )
     weights = F.transform("entries.size", lambda size: size / F.col("length"))
     return ranked.select("id", F.col("entries.axis").alias("axes"), weights.alias("weights"))
 
 
-def _filed(units: DataFrame) -> DataFrame:
-    """One entry per vector and filing that it has the coordinates for, led by its sort key."""
-    each_filing = F.explode(F.lit([list(places) for places in _FILINGS]))
-    axis = [F.get("axes", F.col("places")[index]) for index in range(3)]
-    weight = [F.get("weights", F.col("places")[index]) for index in range(2)]
-    x = F.when(axis[0] < axis[1], weight[0]).otherwise(weight[1])
-    y = F.when(axis[0] < axis[1], weight[1]).otherwise(weight[0])
-    cell = F.lit(0)
-    for steps, position in product(_GRID_STEPS, (x, y)):
-        cell = cell * (steps + 1) + F.floor(position * steps)
+def _true_matches(units: DataFrame, count: int) -> DataFrame:
+    """The ``true_best`` cosine at each ``place`` of each probe, from one scan of all vectors."""
+    probes = units.orderBy(F.xxhash64("id")).limit(_PROBES).toArrow()
+    found = units.mapInArrow(partial(_search_all, probes=probes, count=count), _MATCHES)
+    ranked = top_rows(found, ["id"], [F.desc("similarity")], count)
+    return ranked.select("id", "place", F.col("similarity").alias("true_best"))
+
+
+def _in_orders(units: DataFrame, seeds: range) -> DataFrame:
+    """All vectors once per seed, sorted, with a ``position`` of partition and place in it.
+
+    Among vectors with the same min-hashes, a random projection brings like proportions together.
+    """
+
+    def chance(axis: Column, draw: int) -> Column:
+        return F.xxhash64("seed", F.lit(draw), axis) / 2.0**64 + 0.5
+
+    def min_hash(draw: int) -> Column:
+        def wait(axis: Column, weight: Column) -> Column:
+            return F.struct(F.try_divide(weight**2, -F.log(chance(axis, draw))), axis.alias("axis"))
+
+        return F.array_max(F.zip_with("axes", "weights", wait))["axis"]
+
+    terms = F.zip_with("axes", "weights", lambda axis, weight: weight * (chance(axis, -1) - 0.5))
+    key = F.struct(
+        *map(min_hash, range(_MIN_HASHES)),
+        F.aggregate(terms, F.lit(0.0), lambda total, term: total + term),
+        F.xxhash64("seed", "id"),
+    )
     return (
-        units.withColumn("places", each_filing)
-        .where(axis[1].isNotNull())
-        .select(
-            F.xxhash64(F.least(*axis[:2]), F.greatest(*axis[:2])).alias("filing"),
-            cell.alias("cell"),
-            axis[2].alias("next_axis"),
-            x.alias("position"),
-            "id",
-            "axes",
-            "weights",
-        )
+        units.withColumn("seed", F.explode(F.lit(list(seeds))))
+        .withColumn("key", key)
+        .orderBy("seed", "key")
+        .select(*units.columns, F.monotonically_increasing_id().alias("position"))
     )
 
 
-def _task_count(entries: DataFrame) -> int:
-    """Use every core, but leave each task enough entries to find neighbours among."""
-    total = entries.count()
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, total // _MIN_ENTRIES_PER_TASK), total // _MAX_ENTRIES_PER_TASK)
+def _with_rank(entries: DataFrame) -> DataFrame:
+    """Turn positions into ranks from 0, which do not depend on where the partitions were cut."""
+    entries = entries.withColumn("part", F.shiftright("position", 33))
+    sizes = entries.groupBy("part").agg(
+        F.count("*").alias("size"), F.min("position").alias("first")
+    )
+    shift = F.sum("size").over(Window.orderBy("part")) - F.col("size") - F.col("first")
+    shifts = broadcast_if_small(materialize(sizes.select("part", shift.alias("shift"))))
+    return entries.join(shifts, "part").withColumn("rank", F.col("position") + F.col("shift"))
 
 
-def _search_partition(
-    batches: Iterator[pa.RecordBatch], count: int, reach: int
-) -> Iterator[pa.RecordBatch]:
-    for window, first, size in _sliding_windows(batches, reach):
-        yield _best_matches(window, first, size, count)
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    # An id has at most ``count`` matches per order, so one shuffle serves both steps.
+    distinct = (
+        matches.repartition("id")
+        .groupBy("id", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return top_rows(distinct, ["id"], [F.desc("similarity"), F.asc("neighbour")], count)
+
 
+def _search_block(block: pa.Table, count: int) -> pa.Table:
+    block = block.sort_by("id")
+    return _closest(block, block, count)
 
-def _sliding_windows(
-    batches: Iterator[pa.RecordBatch], reach: int
-) -> Iterator[tuple[pa.RecordBatch, int, int]]:
-    """Each block of entries with the blocks around it, and the block's offset and size therein."""
-    pending, first = None, 0
+
+def _search_all(
+    batches: Iterator[pa.RecordBatch], probes: pa.Table, count: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pending = batch if pending is None else pa.concat_batches([pending, batch])
-        while len(pending) >= first + 2 * reach:
-            yield pending.slice(0, first + 2 * reach), first, reach
-            pending, first = pending.slice(first), reach
-    if pending is not None:
-        yield pending, first, len(pending) - first
-
-
-def _best_matches(window: pa.RecordBatch, first: int, size: int, count: int) -> pa.RecordBatch:
-    """The closest other vectors in the window for each entry of its central block."""
-    ids = window["id"].dictionary_encode()
-    owners = ids.indices.to_numpy()
-    axes, columns = np.unique(window["axes"].flatten().to_numpy(), return_inverse=True)
-    rows = np.repeat(owners, window["axes"].value_lengths().to_numpy())
-    dense = np.zeros((len(ids.dictionary), len(axes)))
-    dense[rows, columns] = window["weights"].flatten().to_numpy()
-
-    asking = np.unique(owners[first : first + size])
-    cosines = dense[asking] @ dense.T
-    cosines[np.arange(len(asking)), asking] = -np.inf
-    found = min(count, len(dense) - 1)
-    best = np.argpartition(-cosines, found, axis=1)[:, :found]
-    return pa.record_batch(
-        {
-            "id": ids.dictionary.take(np.repeat(asking, found)),
-            "neighbour": ids.dictionary.take(best.ravel()),
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel().clip(max=1.0),
-        }
-    )
+        for part in pa.table(batch).to_batches(4 * _BLOCK_VECTORS):
+            yield from _closest(probes, pa.table(part), count).to_batches()
+
+
+def _closest(asking: pa.Table, others: pa.Table, count: int) -> pa.Table:
+    """For each asking vector the closest of the others, except for itself."""
+    axes = np.unique(np.concatenate([_flat(rows, "axes") for rows in (asking, others)]))
+    cosines = _dense(asking, axes) @ _dense(others, axes).T
+    ids = pa.chunked_array([*asking["id"].chunks, *others["id"].chunks]).combine_chunks()
+    codes = ids.dictionary_encode().indices.to_numpy()
+    cosines[codes[: len(asking), None] == codes[len(asking) :]] = -np.inf
+
+    count = min(count, len(others))
+    rows = np.repeat(np.arange(len(asking)), count)
+    columns = np.argpartition(-cosines, count - 1, axis=1)[:, :count].ravel()
+    similarity = cosines[rows, columns].clip(max=1.0)
+    found = {"id": asking["id"].take(rows), "neighbour": others["id"].take(columns)}
+    return pa.table({**found, "similarity": similarity}).filter(similarity > -np.inf)
+
+
+def _dense(rows: pa.Table, axes: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((len(rows), len(axes)))
+    owners = rows["axes"].combine_chunks().value_parent_indices().to_numpy()
+    matrix[owners, np.searchsorted(axes, _flat(rows, "axes"))] = _flat(rows, "weights")
+    return matrix
+
+
+def _flat(rows: pa.Table, column: str) -> np.ndarray:
+    return rows[column].combine_chunks().flatten().to_numpy()
