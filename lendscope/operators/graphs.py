@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.joins import HOT_KEY_ROWS, hot_keys, salted_join
 from lendscope.operators.versions import latest
-from lendscope.storage.workspace import materialize
+from lendscope.storage.workspace import materialize, release
 
 # A search takes this many steps between two materializations.
 _STEPS_PER_PASS = 4
@@ -38,7 +38,8 @@ def connected_components(edges: DataFrame, hub_degree: int = HOT_KEY_ROWS) -> Da
     merges = []
     while not links.isEmpty():
         merges.append(_pick_leaders(links, len(merges), hub_degree))
-        links = materialize(_merge_ends(links, *merges[-1]))
+        spent, links = links, materialize(_merge_ends(links, *merges[-1]))
+        release(spent)
 
     labels = links.select("node", F.col("node").alias("component"))
     for leaders, hubs in reversed(merges):
@@ -66,7 +67,7 @@ def nearest_sources(
     best = frontier = materialize(
         sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
     )
-    shortcuts = None
+    ranked, shortcuts = best, None
     for finished_passes in count():
         if frontier.isEmpty():
             break
@@ -75,7 +76,9 @@ def nearest_sources(
             shortcuts = materialize(_double(walks))
             routes = routes.unionByName(shortcuts.select(*routes.columns))
         known = best.withColumn("steps", F.lit(0))
-        ranked = materialize(_shortest(known.unionByName(_spread(frontier, routes, hubs))))
+        paths = _shortest(known.unionByName(_spread(frontier, routes, hubs)))
+        spent, ranked = ranked, materialize(paths)
+        release(spent)
         best = ranked.drop("steps")
         frontier = ranked.where(F.col("steps") == _STEPS_PER_PASS).drop("steps")
     return best
@@ -100,7 +103,9 @@ def _pick_leaders(links: DataFrame, seed: int, hub_degree: int) -> tuple[DataFra
         hubs += hot_keys(choices, "first", "degree", hub_degree)
     onward = choices.select(F.col("node").alias("first"), F.col("first").alias("second"))
     leader = F.least(ranked("first"), ranked("second"))["name"].alias("leader")
-    return materialize(salted_join(choices, onward, "first", hubs).select("node", leader)), hubs
+    leaders = materialize(salted_join(choices, onward, "first", hubs).select("node", leader))
+    release(choices)
+    return leaders, hubs
 
 
 def _merge_ends(links: DataFrame, leaders: DataFrame, hubs: Sequence[Any]) -> DataFrame:
