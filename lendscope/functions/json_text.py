@@ -1,28 +1,41 @@
 """Reading JSON arrays held in a column, all or nothing."""
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+
 
 def json_records(text: Column, fields: Sequence[str]) -> Column:
     """The named fields of each object in a JSON array; null unless the text is just such an array.
 
-    Fields are read as text, so a bare integer keeps every digit and a value of an unexpected type
-    spoils nothing around it. On its own ``from_json`` takes a lone object for an array and ignores
-    whatever follows the closing bracket. Parsed inside an envelope, both are errors.
+    Fields are read as text, so a bare integer keeps every digit, up to the 1,000 that Spark's
+    parser allows, and a value of an unexpected type spoils nothing around it. On its own
+    ``from_json`` takes a lone object for an array and ignores whatever follows the closing bracket.
+    So the text is parsed inside an envelope, directly between two copies of a seal that it cannot
+    guess.
     """
-    record = ", ".join(f"`{name}`: string" for name in fields)
+    fields = fields or ["unused"]
+    record, seal = ", ".join(f"`{name}`: string" for name in fields), uuid.uuid4().hex
+    closing = f",{json.dumps([{fields[0]: seal}])}]}}"
     envelope = F.from_json(
-        F.concat(F.lit('{"records":'), text, F.lit(',"closed":true}')),
-        f"records array<struct<{record}>>, closed boolean, unparsed string",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unparsed"},
+        F.concat(F.lit(f'{{"{seal}":['), text, F.lit(closing)),
+        f"`{seal}` array<array<struct<{record}>>>, unparsed string",
+        _STRICT,
     )
-    # The lambda names the parsed value, so that looking at it four times parses it once.
-    return F.transform(F.array(envelope), _records_if_whole)[0]
 
+    def records_if_whole(parsed: Column) -> Column:
+        records, following = (F.get(parsed[seal], place) for place in range(2))
+        is_sealed = parsed["unparsed"].isNull() & (F.get(following, 0)[fields[0]] == seal)
+        return F.when(is_sealed & F.forall(records, F.isnotnull), records)
 
-def _records_if_whole(envelope: Column) -> Column:
-    parsed = envelope["closed"] & envelope["unparsed"].isNull()
-    return F.when(parsed & F.forall(envelope["records"], F.isnotnull), envelope["records"])
+    # The lambda names the parsed value, so that looking at it four times parses it once.
+    return F.transform(F.array(envelope), records_if_whole)[0]

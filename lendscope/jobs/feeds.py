@@ -12,9 +12,11 @@ from lendscope.functions.dates import folder_date, parse_feed_date
 from lendscope.period import Period
 from lendscope.schemas import Table
 from lendscope.sources import csv_objects, responses
-from lendscope.sources.raw import Parsed, read_objects, read_responses
+from lendscope.sources.raw import Parsed, object_versions, read_objects, read_responses
 from lendscope.storage.sinks import write_parquet
-from lendscope.storage.workspace import materialize
+
+# The folder value that Spark reads as null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,11 @@ class Feeds:
 
     def complete_balance_records(self) -> DataFrame:
         """The balance records that have all their fields. The others are quarantined as well."""
-        records = materialize(self.balance_records())
+        records = self.balance_records()
         lacks_a_field = F.greatest(*map(F.isnull, schemas.BALANCES.columns))
         incomplete = records.where(lacks_a_field).withColumn("reason", F.lit("missing_field"))
-        return self._accept(Parsed(records.where(~lacks_a_field), incomplete), "balance_records")
+        self._quarantine(incomplete, "balance_records")
+        return records.where(~lacks_a_field)
 
     def reserve_records(self, period: Period | None = None) -> DataFrame:
         """Every record on the readable reserve pages of a period, or of all days."""
@@ -56,19 +59,27 @@ class Feeds:
         return self._accept(responses.parse_event_responses(pages), "event_responses")
 
     def emode_records(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Every readable line of the e-mode files of some days, or of all."""
-        objects = read_objects(self.spark, self.data_dir, schemas.EMODE_FILES)
-        if days is not None:
-            day = folder_date("object_key")
-            objects = objects.where(day.isin(list(days)) | day.isNull())
-        return self._accept(csv_objects.parse_emode_files(objects), "emode_files")
+        """Every readable line of the e-mode files of some days, or of all.
+
+        Their quarantine is split by day, and that of other days stays as it is.
+        """
+        day = folder_date("object_key")
+        wanted = None if days is None else day.isin(list(days)) | day.isNull()
+        objects = read_objects(self.spark, self.data_dir, schemas.EMODE_FILES, wanted)
+        parsed = csv_objects.parse_emode_files(objects).stored()
+        if days is None:
+            self._quarantine(parsed.rejected, "emode_files", split_by="file_day")
+        # A day is written even without refusals, which clears those of a file since corrected.
+        for day in [*(days or ()), None]:
+            refused = parsed.rejected.where(F.col("file_day").eqNullSafe(day)).drop("file_day")
+            self._quarantine(refused, f"emode_files/file_day={day or _NULL_FOLDER}")
+        return parsed.records
 
     def emode_deliveries(self) -> dict[date, int]:
-        """For each day with e-mode files, a fingerprint of their keys."""
-        objects = read_objects(self.spark, self.data_dir, schemas.EMODE_FILES)
-        by_day = objects.groupBy(folder_date("object_key").alias("day"))
-        fingerprints = by_day.agg(F.bit_xor(F.xxhash64("object_key")).alias("fingerprint"))
-        return dict(fingerprints.dropna().collect())
+        """For each day with e-mode files, a fingerprint of their keys and versions."""
+        versions = object_versions(self.spark, self.data_dir, schemas.EMODE_FILES).distinct()
+        by_day = versions.groupBy(folder_date("object_key").alias("day"))
+        return dict(by_day.agg(F.bit_xor("version")).dropna().collect())
 
     def symbol_records(self) -> DataFrame:
         """Every line of the readable symbol files that names an asset."""
@@ -84,5 +95,9 @@ class Feeds:
         return pages.where(day.between(period.start, period.stop) | day.isNull())
 
     def _accept(self, parsed: Parsed, name: str) -> DataFrame:
-        write_parquet(parsed.rejected, f"{self.output_dir}/quarantine", name)
+        parsed = parsed.stored()
+        self._quarantine(parsed.rejected, name)
         return parsed.records
+
+    def _quarantine(self, rows: DataFrame, name: str, split_by: str | None = None) -> None:
+        write_parquet(rows, f"{self.output_dir}/quarantine", name, split_by)

@@ -14,35 +14,32 @@ from lendscope.sources.raw import Parsed
 
 def parse_emode_files(objects: DataFrame) -> Parsed:
     """One record per e-mode line. One without an integer block cannot be ordered and is refused."""
-    by_name = _read_by_header(objects, ("active_user_address", "snapshot_block", "emode"))
-    lines = by_name.records.withColumns(
-        {
-            "snapshot_block": to_integer("snapshot_block", "bigint"),
-            "emode": to_whole_number("emode"),
-        }
-    )
-    has_block = F.col("snapshot_block").isNotNull()
-    bad_lines = lines.where(~has_block).select(
-        "object_key", "line_no", "text", F.lit("bad_block").alias("reason")
+    bad_block = F.when(F.col("snapshot_block").isNull(), "bad_block")
+    rows = (
+        _read_by_header(objects, ("active_user_address", "snapshot_block", "emode"))
+        .withColumn("snapshot_block", to_integer("snapshot_block", "bigint"))
+        .withColumn("emode", to_whole_number("emode"))
+        .withColumn("reason", F.coalesce("reason", bad_block))
+        .withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     )
     return Parsed(
-        lines.where(has_block).select("object_key", *EMODES.columns),
-        bad_lines.unionByName(by_name.rejected, allowMissingColumns=True),
+        rows, ["object_key", *EMODES.columns], ["object_key", "file_day", "line_no", "text"]
     )
 
 
 def parse_symbol_files(objects: DataFrame) -> Parsed:
     """One record per line that names an asset; an empty symbol is null."""
-    by_name = _read_by_header(objects, ("underlyingAsset", "symbol"))
-    lines = by_name.records.select(
-        F.col("underlyingAsset").alias("underlying_asset"), "symbol", "file_day"
+    rows = (
+        _read_by_header(objects, ("underlyingAsset", "symbol"))
+        .withColumnRenamed("underlyingAsset", "underlying_asset")
+        .dropna("all", subset=["underlying_asset", "reason"])
     )
-    return Parsed(lines.where(F.col("underlying_asset").isNotNull()), by_name.rejected)
+    return Parsed(rows, ["underlying_asset", "symbol", "file_day"], ["object_key", "text"])
 
 
-def _read_by_header(objects: DataFrame, names: Sequence[str]) -> Parsed:
-    """The named fields of every data line as text, and the files that lack a day or a column."""
-    body = F.col("body")
+def _read_by_header(objects: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named fields of every data line as text, and a row with a ``reason`` per refused file."""
+    body, is_readable = F.col("body"), F.col("reason").isNull()
     checked = (
         objects.withColumns({"file_day": folder_date("object_key"), "header": csv_header(body)})
         .withColumn("places", F.array(*(F.array_position("header", name) for name in names)))
@@ -52,6 +49,7 @@ def _read_by_header(objects: DataFrame, names: Sequence[str]) -> Parsed:
             .when(body.isNull() | (body == ""), "empty_file")
             .when(F.array_contains("places", 0), "missing_column"),
         )
+        .withColumn("refused_text", F.when(~is_readable, body))
     )
     values = [
         csv_value(F.get("line.fields", F.col("places")[index].cast("int") - 1)).alias(name)
@@ -61,11 +59,11 @@ def _read_by_header(objects: DataFrame, names: Sequence[str]) -> Parsed:
     split_lines = F.transform(
         csv_lines(body), lambda line: F.struct(line.alias("text"), csv_fields(line).alias("fields"))
     )
-    lines = (
-        checked.where(F.col("reason").isNull())
-        .select("*", F.posexplode(split_lines).alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .select("object_key", "file_day", "line_no", "line.text", *values)
+    each_line = F.posexplode_outer(F.when(is_readable, split_lines))
+    return (
+        checked.select("*", each_line.alias("place", "line"))
+        .where(~is_readable | (F.col("place") > 0))
+        .withColumn("line_no", F.col("lines_before") + F.col("place"))
+        .withColumn("text", F.coalesce("line.text", "refused_text"))
+        .select("object_key", "file_day", "line_no", "text", "reason", *values)
     )
-    refused = checked.where(F.col("reason").isNotNull())
-    return Parsed(lines, refused.select("object_key", body.alias("text"), "reason"))

@@ -8,35 +8,75 @@ were saved. Both give the same columns, so everything downstream serves either::
     event_responses/event=supply/date=2025-Mar-02/*.json
     emode_files/<object key>.csv
     symbol_files/<object key>.csv
+
+The file ``<data_dir>/feeds.json`` may give a feed another root or file pattern, for instance where
+both kinds of CSV file share their day folders::
+
+    {"emode_files": {"root": "/store/daily", "pattern": "*modes.csv"},
+     "symbol_files": {"root": "/store/daily", "pattern": "reserves*.csv"}}
 """
 
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.schemas import Table
 from lendscope.sources.tables import has_table, read_table
 from lendscope.storage import files
+from lendscope.storage.workspace import materialize
+
+# Executors receive this module's task functions by value, so they need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A larger CSV file is streamed, and handed on in pieces of about this size.
+PIECE_BYTES = 8 * 2**20
+
+# Makes Spark's CSV reader give each whole line, and give one file to one task, in order.
+_AS_LINES = {"multiLine": True, "sep": "\uffff", "quote": "", "escape": "", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
 class Parsed:
-    """The typed records of a feed, and the input that was set aside with a ``reason``."""
+    """One pass over a feed: its typed records, and rows of input set aside with a ``reason``."""
+
+    rows: DataFrame
+    record_columns: Sequence[str]
+    rejected_columns: Sequence[str]
 
-    records: DataFrame
-    rejected: DataFrame
+    @property
+    def records(self) -> DataFrame:
+        """The records that could be read."""
+        return self.rows.where(F.col("reason").isNull()).select(*self.record_columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The input that could not."""
+        return self.rows.where(F.col("reason").isNotNull()).select(*self.rejected_columns, "reason")
+
+    def stored(self) -> Parsed:
+        """The same from a scratch table, so that using both parts parses the feed once."""
+        return replace(self, rows=materialize(self.rows))
 
 
 def read_responses(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """The saved pages of a JSON feed.
+    """The saved pages of a JSON feed. A page is judged as a whole, so it must fit in one row.
 
     A page saved as a file was fetched when the file was last changed. Its id is a hash of its
     ``object_key``, which is kept so that a quarantined page can be traced to its file.
     """
     if has_table(spark, data_dir, feed):
         return read_table(spark, data_dir, feed)
-    pages = _read_whole_files(spark, f"{data_dir}/{feed.name}", "*.json").withColumns(
+    saved = _SavedFiles.of(spark, data_dir, feed, "*.json")
+    pages = saved.whole().withColumns(
         {
             "response_id": F.xxhash64("object_key"),
             "event_type": _folder_value("event"),
@@ -47,26 +87,109 @@ def read_responses(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame
     return pages.select(*feed.columns, "object_key")
 
 
-def read_objects(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """The CSV objects of a feed, each with its key and its text."""
+def read_objects(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Table,
+    wanted: Column | None = None,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """The CSV objects of a feed, or those whose key is ``wanted``: ``object_key`` and ``body``.
+
+    A large file comes as several bodies that each repeat its header, with the number of data
+    ``lines_before`` them.
+    """
+    wanted = F.lit(True) if wanted is None else wanted
+    from_start = F.lit(0).cast("bigint").alias("lines_before")
     if has_table(spark, data_dir, feed):
-        return read_table(spark, data_dir, feed)
-    return feed.conform(_read_whole_files(spark, f"{data_dir}/{feed.name}", "*.csv"))
-
-
-def _read_whole_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """One row per matching file below ``root``, keyed by its path from there."""
-    texts = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Spark gives a URI. In a path a plus sign is itself, whereas url_decode would make it a space.
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    key_start = len(files.absolute_path(spark, root)) + len("/") + 1
-    return texts.select(
-        F.substr(path, F.lit(key_start)).alias("object_key"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("body"),
-    )
+        return read_table(spark, data_dir, feed).where(wanted).select("*", from_start)
+    saved, is_large = _SavedFiles.of(spark, data_dir, feed, "*.csv"), F.col("size") > piece_bytes
+    small = saved.whole().where(wanted & ~is_large).select("object_key", "body", from_start)
+    lines = saved.lines().where(wanted & is_large).select("object_key", "body")
+    return small.union(lines.mapInArrow(partial(_cut_files, piece_bytes=piece_bytes), small.schema))
+
+
+def object_versions(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """Each CSV object's key, and a ``version`` that changes when the object is rewritten."""
+    if has_table(spark, data_dir, feed):
+        objects, content = read_table(spark, data_dir, feed), ["body"]
+    else:
+        objects = _SavedFiles.of(spark, data_dir, feed, "*.csv").listing()
+        content = ["size", "modified_at"]
+    return objects.select("object_key", F.xxhash64("object_key", *content).alias("version"))
+
+
+@dataclass(frozen=True)
+class _SavedFiles:
+    """The matching files below ``root``, keyed by their path from there."""
+
+    spark: SparkSession
+    root: str
+    pattern: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, feed: Table, pattern: str) -> _SavedFiles:
+        path, usual = f"{data_dir}/feeds.json", cls(spark, f"{data_dir}/{feed.name}", pattern)
+        settings = files.read_json(spark, path) if files.exists(spark, path) else {}
+        return replace(usual, **settings.get(feed.name, {}))
+
+    def listing(self) -> DataFrame:
+        return self._keyed(self._reader().load(self.root, "binaryFile"))
+
+    def whole(self) -> DataFrame:
+        texts = self._reader().text(self.root, wholetext=True)
+        return self._keyed(texts, F.col("value").alias("body"))
+
+    def lines(self) -> DataFrame:
+        return self._keyed(self._reader().csv(self.root, "body string", **_AS_LINES), "body")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
+
+    def _keyed(self, rows: DataFrame, *content: Column | str) -> DataFrame:
+        # Spark gives a URI. In a path a plus sign is itself, whereas url_decode makes it a space.
+        encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        key_start = len(files.absolute_path(self.spark, self.root)) + len("/") + 1
+        return rows.select(
+            F.substr(path, F.lit(key_start)).alias("object_key"),
+            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_modification_time").alias("modified_at"),
+            *content,
+        )
 
 
 def _folder_value(name: str) -> Column:
     return F.regexp_extract("object_key", rf"(?:\A|/){name}=([^/]*)/", 1)
+
+
+def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for key, lines in groupby(rows, key=lambda row: row[0]):
+        records = _rejoin_quoted(line or "" for _, line in lines)
+        header, lines_before = next(records, ""), 0
+        while piece := list(_take_bytes(records, piece_bytes)):
+            body = "\n".join([header, *piece])
+            yield pa.record_batch(
+                {"object_key": [key], "body": [body], "lines_before": [lines_before]}
+            )
+            lines_before += len(piece)
+
+
+def _rejoin_quoted(lines: Iterator[str]) -> Iterator[str]:
+    """Join the lines that were split at a line break between quotes."""
+    parts, quotes = [], 0
+    for line in lines:
+        parts.append(line)
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            yield "\n".join(parts)
+            parts = []
+    yield from parts
+
+
+def _take_bytes(records: Iterator[str], size: int) -> Iterator[str]:
+    for record in records:
+        yield record
+        if (size := size - len(record) - 1) <= 0:
+            return

@@ -80,24 +80,31 @@ def parse_event_responses(responses: DataFrame) -> Parsed:
 
 
 def _parse(responses: DataFrame, fields: Sequence[str], columns: Mapping[str, Column]) -> Parsed:
-    pages = responses.withColumn("day", parse_feed_date("date_param"))
-    in_page = F.posexplode(json_records(F.col("body"), fields)).alias("record_no", "record")
-    records = (
-        pages.where(F.col("day").isNotNull())
-        .select("*", in_page)
+    """A row per record, and one for each refused page, which alone keeps its body."""
+    day = parse_feed_date("date_param")
+    # Exploding the one parsed value keeps the optimizer from copying the parser into each use.
+    parsed = F.explode(F.array(F.when(day.isNotNull(), json_records(F.col("body"), fields))))
+    is_refused = F.col("reason").isNotNull()
+    rows = (
+        responses.select("*", day.alias("day"), parsed.alias("records"))
+        .withColumn("reason", F.when(F.col("records").isNull(), _rejection_reason()))
+        .withColumn("body", F.when(is_refused, F.col("body")))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .where(is_refused | F.col("record_no").isNotNull())
         .select("*", "record.*")
-        .select(*FETCH_ORDER, *(value.alias(name) for name, value in columns.items()))
+        .withColumns(dict(columns))
     )
-    rejected = pages.withColumn("reason", _rejection_reason()).where(F.col("reason").isNotNull())
-    return Parsed(records, rejected.drop("day"))
+    record_columns = [*FETCH_ORDER, *columns]
+    kept = dict.fromkeys([*record_columns, *responses.columns, "reason"])
+    return Parsed(rows.select(*kept), record_columns, responses.columns)
 
 
 def _rejection_reason() -> Column:
-    """Why a page is refused; null if it is not. Its syntax is checked without reading fields."""
+    """Why a page gave no array of records."""
     body = F.col("body")
     return (
         F.when(F.col("day").isNull(), "bad_date")
         .when(body.isNull(), "no_body")
         .when(~body.rlike(r"\A\s*\["), "not_an_array")
-        .when(json_records(body, ()).isNull(), "malformed_array")
+        .otherwise("malformed_array")
     )

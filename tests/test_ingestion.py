@@ -1,5 +1,6 @@
 """Raw feeds: quarantine, bodies saved as files, and the whole way from raw input to reports."""
 
+import json
 import os
 from datetime import date
 from pathlib import Path
@@ -11,6 +12,9 @@ from lendscope import Period
 from lendscope.expected_sql import expected_sql
 from lendscope.jobs import ingestion
 from lendscope.jobs.feeds import Feeds
+from lendscope.schemas import EMODE_FILES
+from lendscope.sources.csv_objects import parse_emode_files
+from lendscope.sources.raw import read_objects
 from tests.builders import utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_market import odd_tables
@@ -38,6 +42,51 @@ def test_refused_pages_are_quarantined_with_a_reason(spark, tmp_path):
     ]
 
 
+def test_a_body_cannot_break_out_of_its_array(spark, tmp_path):
+    # Deliberately corrupted pages, made up for the test.
+    tails = [
+        ',"x":1', ',"closed":true} <html>', ',"records":[{"decimals":7}]', ",[{}]", ",[{}]]} x"
+    ]
+    bodies = [*('[{"decimals":6}]' + tail for tail in tails), '[{"decimals":NaN}]']
+    bodies += ['[{"decimals":6}]],"arrays":[[{"decimals":7}]']
+    pages = [(number, "2025-Mar-02", utc(2025, 3, 3), body) for number, body in enumerate(bodies)]
+    data_dir = write_market(tmp_path / "in", balance_responses=pages)
+    assert ingestion.ingest_balance_responses(spark, data_dir, str(tmp_path)).isEmpty()
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine/balance_responses"))
+    assert rows_of(quarantine, "reason") == [("malformed_array",)] * len(bodies)
+
+
+def test_a_large_file_is_read_in_pieces_with_the_same_result(spark, tmp_path):
+    # Deliberately awkward lines, made up for the test.
+    lines = [f'#{n},"u""{n}","two\nlines",{n if n % 7 else "soon"},1.0\r\n\r\n' for n in range(300)]
+    header = '\ufeff,"active_user_address",note,snapshot_block,emode\r\n'
+    (tmp_path / "emode_files" / FOLDER).mkdir(parents=True)
+    (tmp_path / "emode_files" / FOLDER / "a.csv").write_bytes("".join([header, *lines]).encode())
+    whole, pieces = (
+        read_objects(spark, str(tmp_path), EMODE_FILES, piece_bytes=size) for size in (10**6, 500)
+    )
+    assert whole.count() == 1 and max(len(row.body) for row in pieces.collect()) < 650
+    assert parse_emode_files(pieces).records.count() == 257
+    assert_same_rows(parse_emode_files(pieces).rows, parse_emode_files(whole).rows)
+
+
+def test_two_feeds_may_share_their_day_folders(spark, tmp_path):
+    (tmp_path / "store" / FOLDER).mkdir(parents=True)
+    contents = {
+        "emode_files": ("modes.csv", "active_user_address,snapshot_block,emode\nu1,5,1"),
+        "symbol_files": ("assets.csv", "underlyingAsset,symbol\nA,AAA"),
+    }
+    settings = {}
+    for feed, (name, body) in contents.items():
+        (tmp_path / "store" / FOLDER / name).write_text(body)
+        settings[feed] = {"root": f"{tmp_path}/store", "pattern": name}
+    (tmp_path / "feeds.json").write_text(json.dumps(settings))
+    feeds = Feeds(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(feeds.emode_records(), "active_user_address") == [("u1",)]
+    assert rows_of(feeds.symbol_records(), "symbol") == [("AAA",)]
+    assert all(spark.read.parquet(f"{tmp_path}/quarantine/{feed}").isEmpty() for feed in contents)
+
+
 def test_refused_files_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
     header = "emode,snapshot_block,active_user_address\n"
