@@ -19,6 +19,7 @@ from lendscope.period import Period
 from lendscope.plans import corrections, sizes
 from lendscope.rules import POSITION_EVENTS
 from lendscope.schemas import Table
+from lendscope.sources.maintained import INGESTED_EMODES, INGESTED_RESERVES
 from lendscope.sources.responses import FETCH_ORDER
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import materialize, output_folder
@@ -42,7 +43,7 @@ def ingest_reserve_responses(
     """Store the last fetched reserve of each day and asset as one flat row."""
     folder = output_folder(spark, output_dir)
     reserves = corrections.latest_reserves(Feeds(spark, data_dir, folder).reserve_records())
-    return write_parquet(reserves.drop(*FETCH_ORDER), folder, "reserves")
+    return write_parquet(reserves.drop(*FETCH_ORDER), folder, INGESTED_RESERVES)
 
 
 def ingest_event_responses(
@@ -61,7 +62,7 @@ def ingest_emode_files(
     """Store every line of the daily e-mode files, split by the day of their folder."""
     folder = output_folder(spark, output_dir)
     records = Feeds(spark, data_dir, folder).emode_records()
-    return write_parquet(records, folder, "emode_records", "file_day")
+    return write_parquet(records, folder, INGESTED_EMODES, "file_day")
 
 
 def run_reports_from_raw_feeds(

@@ -1,11 +1,13 @@
 """Bringing stored tables up to date.
 
 A job's first run in an output folder seeds its table there from the loaded input; later runs add
-what is new. Any run may be stopped and repeated.
+what is new. Any run may be stopped and repeated. Other jobs read these tables in place of the
+loaded ones if their data folder is given as ``<data_dir>|<output_dir>``.
 """
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,35 +20,28 @@ from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
 from lendscope.plans import corrections, emodes, health
 from lendscope.schemas import Table
+from lendscope.sources.maintained import (
+    STORED_BALANCES,
+    STORED_EVENTS,
+    STORED_SYMBOLS,
+    stored_balances,
+    stored_events,
+    stored_symbols,
+)
 from lendscope.sources.tables import read_table
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.stored_tables import DailyTable, KeyedTable
 from lendscope.storage.workspace import materialize, output_folder
 
-STORED_SYMBOLS = Table("stored_symbols", {**schemas.SYMBOLS.columns, "file_day": "date"})
-STORED_BALANCES = Table(
-    "stored_balances",
-    {
-        **schemas.BALANCES.columns,
-        "fetched_at": "timestamp",
-        "response_id": "bigint",
-        "record_no": "int",
-        "loaded": "struct<decimals:int,scaled_atoken_balance:string,scaled_variable_debt:string>",
-    },
-)
-STORED_EVENTS = Table("stored_events", {**schemas.ACTIONS.columns, "fetched_at": "timestamp"})
 STORED_MODES = Table("stored_modes", schemas.MODE_STATE_COLUMNS)
 STORED_HEALTH = Table("stored_health_report", DAILY_HEALTH.columns)
 STORED_HEALTH_MODES = Table("stored_health_modes", schemas.MODE_STATE_COLUMNS)
 
-# The health report's history is built a month at a time, so that a stop loses little work.
-_HEALTH_MILESTONES = (date(2025, 1, 31), date(2025, 2, 28))
-
 
 def refresh_symbols(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give new and renamed assets their latest symbol from the reserve CSV files."""
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(spark, folder, STORED_SYMBOLS, corrections.latest_symbols)
+    table = stored_symbols(spark, folder)
     if not table.exists:
         table.upsert(STORED_SYMBOLS.pad(read_table(spark, data_dir, schemas.SYMBOLS)))
     table.upsert(Feeds(spark, data_dir, folder).symbol_records())
@@ -61,7 +56,7 @@ def merge_balance_snapshots(
     Returns the whole table, with each row's ``outcome`` against the loaded balances.
     """
     folder = output_folder(spark, output_dir)
-    table = DailyTable(spark, folder, STORED_BALANCES, "snapshot_day")
+    table = stored_balances(spark, folder)
     if not table.exists:
         loaded = read_table(spark, data_dir, schemas.BALANCES).distinct()
         table.append(STORED_BALANCES.pad(loaded.hint("rebalance", "snapshot_day")))
@@ -80,7 +75,7 @@ def append_new_events(
     Returns the table's number of events, and of appended ones, per feed day and type.
     """
     folder = output_folder(spark, output_dir)
-    table = DailyTable(spark, folder, STORED_EVENTS, "feed_day", days_per_folder=7)
+    table = stored_events(spark, folder)
     if not table.exists:
         loaded = read_table(spark, data_dir, schemas.ACTIONS).distinct()
         table.append(STORED_EVENTS.pad(loaded.hint("rebalance", "feed_day")))
@@ -101,7 +96,7 @@ def upsert_emode_state(
     """Keep each account's latest e-mode record, merging in the CSV files one day at a time.
 
     Each commit notes which files its day had. A restart goes on with the first day not merged, and
-    a merged day is taken up again if more files have arrived for it.
+    a merged day is taken up again if a file of it has arrived or been rewritten since.
     """
     folder = output_folder(spark, output_dir)
     table = KeyedTable(spark, folder, STORED_MODES, emodes.latest_modes)
@@ -120,43 +115,43 @@ def upsert_emode_state(
 
 
 def refresh_daily_health_report(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    stop: date | None = None,
-    milestones: Sequence[date] = _HEALTH_MILESTONES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop: date | None = None
 ) -> DataFrame:
     """Add the days not yet reported, up to ``stop`` if given, to the stored daily health report.
 
-    The work is done in separate runs that end at each milestone and at ``stop``. A run reads only
-    its own days; the modes known before them come from a table that the previous run left.
+    Each calendar month is a run of its own, so that a stop loses little work. A run reads only its
+    own days; the modes known before them come from a table that the previous run left. A day that
+    is filled in behind the finished ones takes its modes from the whole e-mode log instead.
     """
     folder = output_folder(spark, output_dir)
-    market = Market.from_folder(spark, data_dir)
-    last_day = stop or date.max
-    for through in [*sorted(day for day in milestones if day < last_day), last_day]:
-        _extend_health_report(spark, market, folder, through)
-    return _stored_health_report(spark, folder).read()
-
-
-def _extend_health_report(spark: SparkSession, market: Market, folder: str, through: date) -> None:
-    """Report first, then record the progress: a stop in between only makes the days be replaced."""
+    market = Market.from_folder(spark, data_dir).between(None, stop)
+    report = DailyTable(spark, folder, STORED_HEALTH, days_per_folder=91)
     state = KeyedTable(spark, folder, STORED_HEALTH_MODES, emodes.latest_modes)
-    pending = market.balances().where(F.col("snapshot_day") <= through)
-    if state.exists:
-        first_new_day = date.fromisoformat(state.progress["finished_day"]) + timedelta(1)
-        pending = pending.where(F.col("snapshot_day") >= first_new_day)
-        market = market.with_modes_since(first_new_day)
-    days = Calendar.of(pending, "snapshot_day").days
-    if not days:
-        return
-
-    market = market.during(Period(days[0], days[-1]))
-    intervals = emodes.mode_intervals(state.read().unionByName(market.emodes()))
-    accounts = health.with_factor(emodes.with_mode(market.accounts(), intervals))
-    _stored_health_report(spark, folder).replace_days(days, health.health_distribution(accounts))
-    state.upsert(market.emodes(), finished_day=str(days[-1]))
-
-
-def _stored_health_report(spark: SparkSession, folder: str) -> DailyTable:
-    return DailyTable(spark, folder, STORED_HEALTH, days_per_folder=91)
+    finished = _finished_day(state)
+    reported = F.col("snapshot_day").isin(sorted(day for day in report.days if day <= finished))
+    unreported = market.balances().where(~reported).dropna(subset="snapshot_day")
+    pending = Calendar.of(unreported, "snapshot_day")
+
+    if filled_in := [day for day in pending.days if day <= finished]:
+        _report_health(report, market, filled_in, market.on(filled_in[-1]).emodes())
+    for _, month in groupby(pending.days[len(filled_in) :], lambda day: (day.year, day.month)):
+        days = list(month)
+        unseen = market.on(days[-1])
+        if state.exists:
+            unseen = unseen.with_modes_since(_finished_day(state) + timedelta(1))
+        # Report first, then record the progress: a stop in between only makes the days be replaced.
+        _report_health(report, market, days, state.read().unionByName(unseen.emodes()))
+        state.upsert(unseen.emodes(), finished_day=str(days[-1]))
+    return report.read()
+
+
+def _finished_day(state: KeyedTable) -> date:
+    return date.fromisoformat(state.progress["finished_day"]) if state.exists else date.min
+
+
+def _report_health(
+    report: DailyTable, market: Market, days: Sequence[date], log: DataFrame
+) -> None:
+    accounts = market.during(Period(days[0], days[-1])).accounts().where(F.col("day").isin(days))
+    accounts = health.with_factor(emodes.with_mode(accounts, emodes.mode_intervals(log)))
+    report.replace_days(days, health.health_distribution(accounts))

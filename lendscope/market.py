@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
+from lendscope.operators.joins import broadcast_if_small
 from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
 from lendscope.plans import activity, emodes, health, valuation
 from lendscope.schemas import Table
+from lendscope.sources.maintained import read_current
 from lendscope.sources.tables import read_table
 
 
@@ -25,11 +27,17 @@ class Market:
     open_table: Callable[[Table], DataFrame]
     period: Period | None = None
     history_start: date | None = None
+    mode_accounts: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Market:
-        """The market whose tables lie in a folder, or in a database named ``catalog:<name>``."""
-        return cls(cache(partial(read_table, spark, data_dir)))
+        """The market whose tables lie in a folder, or in a database named ``catalog:<name>``.
+
+        ``<data_dir>|<output_dir>`` adds what the ingestion and maintenance jobs have written there.
+        """
+        loaded, _, maintained = str(data_dir).partition("|")
+        read = partial(read_table, spark, loaded)
+        return cls(cache(partial(read_current, spark, maintained, read) if maintained else read))
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Market:
@@ -40,6 +48,10 @@ class Market:
         """Keep the snapshots of ``period``. Earlier e-modes and all actions stay visible."""
         return replace(self, period=period)
 
+    def between(self, start: date | None, stop: date | None) -> Market:
+        """Like ``during``, but either end may be left open."""
+        return self.during(Period.within(start, stop)) if start or stop else self
+
     def on(self, day: date) -> Market:
         """Keep the snapshot of one day."""
         return self.during(Period(day, day))
@@ -48,6 +60,10 @@ class Market:
         """Forget the e-mode records filed before ``day``."""
         return replace(self, history_start=day)
 
+    def with_modes_of(self, accounts: DataFrame) -> Market:
+        """Forget the e-modes of all but the accounts in a stored one-column table."""
+        return replace(self, mode_accounts=accounts.toDF("active_user_address"))
+
     def balances(self) -> DataFrame:
         """End-of-day amounts per day, account and asset."""
         return self._snapshots(schemas.BALANCES)
@@ -71,6 +87,8 @@ class Market:
             log = log.where(F.col("file_day") >= self.history_start)
         if self.period:
             log = log.where(F.col("file_day") <= self.period.stop)
+        if self.mode_accounts is not None:
+            log = log.join(broadcast_if_small(self.mode_accounts), "active_user_address", "semi")
         return log
 
     def calendar(self) -> Calendar:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lendscope.rules import LOOKBACK_DAYS
 
+_BEFORE_ANY_RECORD = date(1900, 1, 1)
+
 
 @dataclass(frozen=True)
 class Period:
@@ -27,6 +29,11 @@ class Period:
         """The period that begins ``days`` before ``stop`` and ends with it."""
         return cls(stop - timedelta(days), stop)
 
+    @classmethod
+    def within(cls, start: date | None = None, stop: date | None = None) -> Period:
+        """The period between two days, either of which may be left open."""
+        return cls(start or _BEFORE_ANY_RECORD, stop or date.max)
+
     def covers(self, day_column: str) -> Column:
         """A filter on the period that Spark pushes down to partitions and row groups."""
         return F.col(day_column).between(self.start, self.stop)

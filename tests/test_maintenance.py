@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from lendscope import Market
 from lendscope.expected_sql import expected_sql
-from lendscope.jobs import maintenance
+from lendscope.jobs import ingestion, maintenance, reports
 from lendscope.storage.stored_tables import DailyTable
 from tests.ahead import run_ahead
 from tests.builders import balance, deliver, utc, write_market
@@ -99,3 +100,67 @@ def test_the_health_report_needs_no_input_of_days_already_reported(spark, tmp_pa
         report = maintenance.refresh_daily_health_report(spark, data_dir, str(tmp_path))
     whole = write_market(tmp_path / "whole", **dated)
     assert_same_rows(report, run_sql(expected_sql("refresh_daily_health_report"), whole))
+
+
+def test_a_day_filled_in_behind_the_finished_ones_is_reported(spark, tmp_path):
+    tables = worked_tables()
+    early, late = ([row for row in tables["balances"] if row[0] == day] for day in (DAY_1, DAY_2))
+    data_dir = write_market(tmp_path / "in", **{**tables, "balances": late})
+    maintenance.refresh_daily_health_report(spark, data_dir, str(tmp_path))
+    deliver(tmp_path / "in", "balances", early)
+    report = maintenance.refresh_daily_health_report(spark, data_dir, str(tmp_path))
+    assert_same_rows(report, run_sql(expected_sql("refresh_daily_health_report"), data_dir))
+
+
+def test_a_rewritten_mode_file_is_merged_and_other_days_keep_their_quarantine(spark, tmp_path):
+    def save_and_upsert(day: date, lines: str):
+        folder = tmp_path / f"in/emode_files/users_balances_snapshot_date={day}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "a.csv").write_text(f"active_user_address,snapshot_block,emode\n{lines}")
+        state = maintenance.upsert_emode_state(spark, f"{tmp_path}/in", str(tmp_path))
+        quarantine = spark.read.parquet(f"{tmp_path}/quarantine/emode_files")
+        return rows_of(state, "active_user_address"), rows_of(quarantine, "file_day")
+
+    deliver(tmp_path / "in", "emodes", [])
+    # Deliberately corrupted lines, made up for the test.
+    assert save_and_upsert(DAY_1, "u1,soon,1") == ([], [(DAY_1,)])
+    assert save_and_upsert(DAY_2, "u2,soon,1") == ([], [(DAY_1,), (DAY_2,)])
+    assert save_and_upsert(DAY_2, "u2,7,1") == ([("u2",)], [(DAY_1,)])
+
+
+def test_the_reports_see_what_maintenance_has_added(spark, tmp_path):
+    def page(record: dict, *feed: str) -> tuple:
+        return 1, "2024-Jan-03", utc(2024, 1, 4), json.dumps([record]), *feed
+
+    held = {
+        "user_address": "u7", "decimals": 0, "scaledATokenBalance": 900, "scaledVariableDebt": 300
+    }
+    terms = {"liquidityIndex": 10**27, "variableBorrowIndex": 10**27, "underlyingTokenPriceUSD": 1}
+    event = {"user": "u7", "blockNumber": 900, "logIndex": 0, "timestamp": 1704240000}
+    data_dir = write_market(
+        tmp_path / "in",
+        **worked_tables(),
+        balance_responses=[page({"underlyingAsset": "N", **held})],
+        reserve_responses=[page({"underlyingAsset": "N", **terms})],
+        event_responses=[page(event, "repay")],
+        symbol_files=[
+            ("users_balances_snapshot_date=2024-01-03/a", "underlyingAsset,symbol\nN,NEW")
+        ],
+    )
+    for job in (
+        maintenance.merge_balance_snapshots,
+        maintenance.append_new_events,
+        maintenance.refresh_symbols,
+        ingestion.ingest_reserve_responses,
+    ):
+        job(spark, data_dir, f"{tmp_path}/kept")
+
+    current, new_day = f"{data_dir}|{tmp_path}/kept", date(2024, 1, 3)
+    reports.run_reports(spark, current, f"{tmp_path}/out", DAY_1, new_day)
+
+    lines = [
+        line for path in tmp_path.glob("out/*/*.csv") for line in path.read_text().splitlines()
+    ]
+    assert any(str(new_day) in line and "NEW=>NEW" in line for line in lines)
+    assert any(str(DAY_1) in line and "AAA=>BBB" in line for line in lines)
+    assert Market.from_folder(spark, current).events().where("user_address = 'u7'").count() == 1
