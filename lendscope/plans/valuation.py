@@ -43,13 +43,23 @@ def listed_assets(reserves: DataFrame) -> DataFrame:
 
 def value_positions(balances: DataFrame, reserves: DataFrame) -> DataFrame:
     """Value each balance row by the reserve of its own day and asset."""
-    dated = balances.withColumnRenamed("snapshot_day", "day")
+    return value_tokens(_token_amounts(balances), reserves)
+
+
+def token_holdings(balances: DataFrame) -> DataFrame:
+    """The ``deposit_tokens`` and ``debt_tokens`` before interest, per day, account and asset."""
+    sums = (F.sum(name).alias(name) for name in ("deposit_tokens", "debt_tokens"))
+    return _token_amounts(balances).groupBy(*HOLDING_KEY).agg(*sums)
+
+
+def value_tokens(amounts: DataFrame, reserves: DataFrame) -> DataFrame:
+    """Turn rows of token amounts into positions."""
     terms = broadcast_if_small(reserve_terms(reserves))
-    valued = dated.join(terms, ["day", "underlying_asset"], "left").select(
+    valued = amounts.join(terms, ["day", "underlying_asset"], "left").select(
         *HOLDING_KEY,
         "threshold",
-        usd_value(scaled_tokens("scaled_atoken_balance"), "deposit_index").alias("deposit_usd"),
-        usd_value(scaled_tokens("scaled_variable_debt"), "debt_index").alias("debt_usd"),
+        usd_value(F.col("deposit_tokens"), "deposit_index").alias("deposit_usd"),
+        usd_value(F.col("debt_tokens"), "debt_index").alias("debt_usd"),
     )
     return valued.withColumns(
         {
@@ -85,6 +95,13 @@ def accounts(positions: DataFrame) -> DataFrame:
     return positions.groupBy(*ACCOUNT_KEY).agg(*_totals(positions.columns))
 
 
+def checked_accounts(positions: DataFrame) -> DataFrame:
+    """Like ``accounts``, with ``is_valued``: whether all its rows have a known value."""
+    is_valued = F.bool_and((F.col("deposit_usd") + F.col("debt_usd")).isNotNull())
+    totals = _totals(positions.columns)
+    return positions.groupBy(*ACCOUNT_KEY).agg(*totals, is_valued.alias("is_valued"))
+
+
 def portfolios(positions: DataFrame) -> DataFrame:
     """Accounts with their ``collateral`` and ``debts``, as lists of (asset, usd) above 0.
 
@@ -104,5 +121,13 @@ def portfolios(positions: DataFrame) -> DataFrame:
     )
 
 
+def _token_amounts(balances: DataFrame) -> DataFrame:
+    return balances.withColumnRenamed("snapshot_day", "day").select(
+        *HOLDING_KEY,
+        scaled_tokens("scaled_atoken_balance").alias("deposit_tokens"),
+        scaled_tokens("scaled_variable_debt").alias("debt_tokens"),
+    )
+
+
 def _totals(columns: Sequence[str]) -> list[Column]:
     return [F.zeroifnull(F.sum(name)).alias(name) for name in MEASURES if name in columns]

@@ -1,4 +1,4 @@
-"""Streams over arriving balance rows. Reserves and e-modes are read afresh for every batch."""
+"""Streams over arriving balance rows, which may come before or after their reserves and e-modes."""
 
 from functools import partial
 
@@ -8,19 +8,24 @@ from lendscope import schemas
 from lendscope.market import Market
 from lendscope.plans import attribution, health, sizes, valuation
 from lendscope.schemas import Table
-from lendscope.sources.tables import read_table, stream_table
+from lendscope.sources.tables import stream_table
 from lendscope.storage.stored_tables import DailyTable
 from lendscope.storage.workspace import output_folder
-from lendscope.streaming.runner import FILES_PER_BATCH, ReviseDays, run_stream
+from lendscope.streaming.revisions import ReviseAccounts
+from lendscope.streaming.runner import FILES_PER_BATCH, run_stream
 
 _ACCOUNT = {"day": "date", "user_address": "string"}
-_SUMS = {"deposit_usd": "double", "debt_usd": "double"}
+_ARCHIVED = {
+    **_ACCOUNT,
+    "underlying_asset": "string",
+    "deposit_tokens": "double",
+    "debt_tokens": "double",
+    "batch_id": "bigint",
+}
 
-SIZE_ARCHIVE = Table("live_sizes_archive", {**_ACCOUNT, **_SUMS})
 LIVE_SIZES = Table(
     "live_sizes", {"day": "date", "side": "string", "category": "string", "count": "bigint"}
 )
-PAIR_ARCHIVE = Table("live_pairs_archive", {**_ACCOUNT, "underlying_asset": "string", **_SUMS})
 LIVE_PAIRS = Table(
     "live_pairs",
     {
@@ -31,10 +36,6 @@ LIVE_PAIRS = Table(
         "borrowers": "bigint",
     },
 )
-ALERT_ARCHIVE = Table(
-    "live_alerts_archive",
-    {**_ACCOUNT, **_SUMS, "weighted_off_usd": "double", "weighted_on_usd": "double"},
-)
 LIVE_ALERTS = Table(
     "live_alerts",
     {**_ACCOUNT, "previous_factor": "double", "health_factor": "double", "debt_usd": "double"},
@@ -50,11 +51,12 @@ def stream_size_distributions(
 ) -> DataFrame:
     """Keep the daily counts by deposit and debt band current; a late row moves its account."""
     folder = output_folder(spark, output_dir)
-    revise = ReviseDays(
-        archive=DailyTable(spark, folder, SIZE_ARCHIVE, days_per_folder=7),
+    revise = ReviseAccounts(
+        archive=_archive(spark, folder, LIVE_SIZES),
         report=DailyTable(spark, folder, LIVE_SIZES, days_per_folder=91),
-        prepare=partial(_value, data_dir=data_dir),
-        report_on=lambda positions: sizes.size_distributions(valuation.accounts(positions)),
+        open_market=partial(Market.from_folder, spark, data_dir),
+        report_on=lambda positions, _: sizes.size_distributions(valuation.accounts(positions)),
+        totals=["count"],
     )
     return _follow_balances(spark, data_dir, revise, files_per_batch, poll_seconds)
 
@@ -68,11 +70,12 @@ def stream_debt_attribution(
 ) -> DataFrame:
     """Keep each day's debt by collateral and borrowed asset current, late rows included."""
     folder = output_folder(spark, output_dir)
-    revise = ReviseDays(
-        archive=DailyTable(spark, folder, PAIR_ARCHIVE, days_per_folder=7),
+    revise = ReviseAccounts(
+        archive=_archive(spark, folder, LIVE_PAIRS),
         report=DailyTable(spark, folder, LIVE_PAIRS, days_per_folder=91),
-        prepare=partial(_value, data_dir=data_dir),
-        report_on=lambda positions: attribution.pair_totals(valuation.portfolios(positions)),
+        open_market=partial(Market.from_folder, spark, data_dir),
+        report_on=lambda positions, _: attribution.pair_totals(valuation.portfolios(positions)),
+        totals=["debt_usd", "borrowers"],
     )
     return _follow_balances(spark, data_dir, revise, files_per_batch, poll_seconds)
 
@@ -90,32 +93,31 @@ def stream_health_alerts(
     """
     folder = output_folder(spark, output_dir)
 
-    def alerts(positions: DataFrame) -> DataFrame:
-        market = Market.from_folder(spark, data_dir)
+    def alerts(positions: DataFrame, market: Market) -> DataFrame:
         return health.liquidation_alerts(market.with_health(valuation.accounts(positions)))
 
-    revise = ReviseDays(
-        archive=DailyTable(spark, folder, ALERT_ARCHIVE, days_per_folder=7),
+    revise = ReviseAccounts(
+        archive=_archive(spark, folder, LIVE_ALERTS),
         report=DailyTable(spark, folder, LIVE_ALERTS, days_per_folder=28),
-        prepare=partial(_value, data_dir=data_dir),
+        open_market=partial(Market.from_folder, spark, data_dir),
         report_on=alerts,
         days_back=1,
     )
     return _follow_balances(spark, data_dir, revise, files_per_batch, poll_seconds)
 
 
-def _value(batch: DataFrame, data_dir: str) -> DataFrame:
-    reserves = read_table(batch.sparkSession, data_dir, schemas.RESERVES)
-    return valuation.value_positions(batch, reserves)
+def _archive(spark: SparkSession, folder: str, report: Table) -> DailyTable:
+    return DailyTable(spark, folder, Table(f"{report.name}_archive", _ARCHIVED), days_per_folder=7)
 
 
 def _follow_balances(
     spark: SparkSession,
     data_dir: str,
-    revise: ReviseDays,
+    revise: ReviseAccounts,
     files_per_batch: int,
     poll_seconds: int | None,
 ) -> DataFrame:
     balances = stream_table(spark, data_dir, schemas.BALANCES, files_per_batch)
     run_stream(balances, revise, revise.report, poll_seconds)
+    revise.catch_up()
     return revise.report.read()

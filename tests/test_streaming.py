@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.expected_sql import expected_sql
+from lendscope.plans import valuation
 from lendscope.streaming import account_state, balances, events
 from tests.ahead import run_ahead
-from tests.builders import action, balance, deliver, utc, write_market
+from tests.builders import action, balance, deliver, reserve, utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.faults import commit_faults
 from tests.odd_market import odd_tables
@@ -88,6 +89,51 @@ def test_a_late_row_of_the_day_before_withdraws_the_only_alert(spark, tmp_path):
     assert balances.stream_health_alerts(spark, data_dir, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        balances.stream_size_distributions,
+        balances.stream_debt_attribution,
+        balances.stream_health_alerts,
+    ],
+)
+def test_balances_may_arrive_before_their_reserves_and_modes(spark, tmp_path, job):
+    tables = worked_tables()
+    data_dir = write_market(tmp_path / "in", balances=tables["balances"])
+    for late in ("reserves", "emodes"):
+        job(spark, data_dir, str(tmp_path))
+        deliver(tmp_path / "in", late, tables[late])
+    expected = run_sql(expected_sql(job.__name__), data_dir)
+    assert expected.num_rows > 0
+    assert_same_rows(job(spark, data_dir, str(tmp_path)), expected)
+
+
+def test_a_late_row_has_only_its_own_account_valued_and_shuffled(spark, tmp_path, monkeypatch):
+    def counting(amounts, reserves):
+        valued.append(amounts.count())
+        return value_tokens(amounts, reserves)
+
+    crowd = [balance(DAY_1, f"u{number}", "A", 500) for number in range(1000)]
+    data_dir = write_market(tmp_path / "in", balances=crowd, reserves=[reserve(DAY_1, "A")])
+    balances.stream_size_distributions(spark, data_dir, str(tmp_path))
+    deliver(tmp_path / "in", "balances", [balance(DAY_1, "u7", "A", 5000)])
+    valued, value_tokens = [], valuation.value_tokens
+    monkeypatch.setattr(valuation, "value_tokens", counting)
+    sizes = balances.stream_size_distributions(spark, data_dir, str(tmp_path))
+    assert rows_of(sizes.where("side = 'deposit'"), "count") == [(1,), (999,)]
+    assert valued == [2, 1]
+
+
+def test_withdrawing_a_huge_piece_leaves_the_small_ones_exact(spark, tmp_path):
+    held = [balance(DAY_1, "small", "A", 900, 300), balance(DAY_1, "whale", "A", 1, 10**30)]
+    reserves = [reserve(DAY_1, asset) for asset in "AB"]
+    data_dir = write_market(tmp_path / "in", balances=held, reserves=reserves)
+    balances.stream_debt_attribution(spark, data_dir, str(tmp_path))
+    deliver(tmp_path / "in", "balances", [balance(DAY_1, "whale", "B", 10**30)])
+    pairs = balances.stream_debt_attribution(spark, data_dir, str(tmp_path))
+    assert rows_of(pairs.where("collateral_asset = 'A'"), "debt_usd") == [(pytest.approx(301),)]
+
+
 def test_a_late_event_joins_sessions_that_span_days(spark, tmp_path):
     def sessions():
         stored = events.stream_activity_sessions(spark, data_dir, str(tmp_path))
