@@ -18,9 +18,11 @@ def market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.market_totals(market.accounts(), market.balances())
 
 
-def asset_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+def asset_utilization(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Give each listed asset's daily deposits, the borrowed part, and its largest holder's part."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     return totals.asset_utilization(market.holdings(), market.reserves(), market.symbols())
 
 
@@ -36,20 +38,29 @@ def interest_margin_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.interest_margin(history.nightly_interest(market.balances(), market.reserves()))
 
 
-def deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_concentration(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Measure each day's inequality of deposits: Gini coefficient, top shares, holders of half."""
-    return sizes.deposit_concentration(Market.from_folder(spark, data_dir).accounts())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    return sizes.deposit_concentration(market.accounts())
 
 
-def deposit_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_deciles(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Give each depositor's exact daily decile, both among accounts and among balance rows."""
-    ranked = deciles.both_deciles(Market.from_folder(spark, data_dir).accounts(), ["user_address"])
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    ranked = deciles.both_deciles(market.accounts(), ["user_address"])
     return ranked.select(*ACCOUNT_KEY, "deposit_usd", "position_rows", "decile", "row_decile")
 
 
-def daily_deposit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_deposit_quantiles(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Give the exact deposit size at every tenth of each day's depositors."""
-    return deciles.decile_bounds(Market.from_folder(spark, data_dir).accounts())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    return deciles.decile_bounds(market.accounts())
 
 
 def decile_migration(
@@ -70,6 +81,9 @@ def approx_deposit_quantiles(
     return sketches.deposit_quantiles(Market.from_folder(spark, data_dir).accounts(), percents)
 
 
-def approx_deposit_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_deposit_deciles(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Give each depositor's daily decile by estimated cuts, off by at most 0.05% of accounts."""
-    return sketches.deposit_deciles(Market.from_folder(spark, data_dir).accounts())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    return sketches.deposit_deciles(market.accounts())

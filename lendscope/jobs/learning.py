@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from lendscope.market import Market
 from lendscope.models import anomalies, classifier, debt_forecast, inactivity, liquidation
-from lendscope.period import Period
-from lendscope.plans import strategies
+from lendscope.plans import strategies, valuation
 from lendscope.rules import SNAPSHOT_DAY
 from lendscope.storage.sinks import write_csv
 from lendscope.storage.workspace import materialize, output_folder
@@ -33,7 +32,8 @@ def similar_portfolios(
 ) -> DataFrame:
     """Find borrowers whose mix of collateral and debt is so alike that they would fall together.
 
-    The search is approximate; the similarity given for a pair is exact.
+    The similarity given for a pair is exact. The search widens until, for a sample of accounts,
+    97% of the matches are within 0.02 of the true best.
     """
     portfolios = Market.from_folder(spark, data_dir).on(day).portfolios()
     return strategies.similar_portfolios(portfolios, neighbours)
@@ -61,7 +61,11 @@ def liquidation_risk_model(
     cutoff: date = _LIQUIDATION_CUTOFF,
     training_weeks: int = 12,
 ) -> DataFrame:
-    """Give each healthy borrower the chance of turning liquidatable within a week of the cutoff."""
+    """Give each healthy borrower the chance of turning liquidatable within a week of the cutoff.
+
+    The labelled examples are bounded: they are the borrowers of one day a week, over the last
+    ``training_weeks``. Every healthy borrower of the cutoff is scored.
+    """
     period = liquidation.days_needed(cutoff, training_weeks)
     market = Market.from_folder(spark, data_dir).during(period)
     examples = liquidation.weekly_examples(market.with_health(market.accounts()), cutoff)
@@ -77,7 +81,11 @@ def inactivity_model(
     cutoff: date = _INACTIVITY_CUTOFF,
     training_steps: int = 3,
 ) -> DataFrame:
-    """Give each recently active account the chance of having no event in the next 30 days."""
+    """Give each recently active account the chance of having no event in the next 30 days.
+
+    The labelled examples are bounded: they are the active accounts of ``training_steps`` earlier
+    days, 30 days apart. Every account that is active at the cutoff is scored.
+    """
     market = Market.from_folder(spark, data_dir)
     events = market.events(inactivity.days_needed(cutoff, training_steps))
     examples = inactivity.examples(events, cutoff, training_steps)
@@ -91,12 +99,14 @@ def asset_debt_forecast(
     data_dir: str,
     output_dir: str | None = None,
     cutoff: date = _FORECAST_CUTOFF,
-    history_days: int = 90,
+    start: date | None = None,
 ) -> DataFrame:
-    """Forecast each listed asset's total debt for the week after the cutoff, beside the outcome."""
+    """Forecast each listed asset's total debt for the week after the cutoff, beside the outcome.
+
+    The backtest that tunes the forecast covers all history, or the days from ``start`` on.
+    """
     horizon = timedelta(debt_forecast.HORIZON_DAYS)
-    period = Period(cutoff - timedelta(history_days), cutoff + horizon)
-    market = Market.from_folder(spark, data_dir).during(period)
+    market = Market.from_folder(spark, data_dir).between(start, cutoff + horizon)
     series = materialize(debt_forecast.daily_debt(market.balances(), market.reserves()))
     forecasts = debt_forecast.forecast(series, cutoff, debt_forecast.choose_damping(series, cutoff))
     folder = f"{output_folder(spark, output_dir)}/debt_forecast"
@@ -109,10 +119,13 @@ def unusual_accounts(spark: SparkSession, data_dir: str, review_score: float = 8
 
     ``score`` is in standard deviations, and ``main_signal`` says what stood out: a change in
     deposits or debt, a switch of e-mode, or activity. Accounts that reach ``review_score`` on any
-    day are marked for review.
+    day are marked for review. An account whose rows vanish counts as emptied, and a row that cannot
+    be valued counts as no news.
     """
     market = Market.from_folder(spark, data_dir)
-    accounts = anomalies.with_events(market.accounts(), market.events())
+    accounts = valuation.checked_accounts(market.positions())
+    accounts = anomalies.with_exits(accounts, market.calendar())
+    accounts = anomalies.with_events(accounts, market.events())
     signals = anomalies.daily_signals(market.with_mode(accounts))
     return anomalies.most_unusual_days(anomalies.daily_scores(signals), review_score)
 
@@ -128,7 +141,9 @@ def _learn_and_score(
     validation_day = cutoff - timedelta(problem.horizon_days)
     early, validation = examples.where(day < validation_day), examples.where(day == validation_day)
     folder = f"{folder}/{problem.name}"
-    classifier.train(early, validation, problem, f"{folder}/model")
+    features = classifier.train(early, validation, problem, f"{folder}/model")
     scored = classifier.score(examples.where(day >= validation_day), f"{folder}/model")
-    write_csv(classifier.quality(scored, problem), folder, "quality")
+    quality = classifier.quality(scored, problem)
+    used = F.when(F.col("ranking") == "model", " ".join(features)).otherwise(problem.baseline)
+    write_csv(quality.withColumn("features", used), folder, "quality")
     return scored.where(day == cutoff)

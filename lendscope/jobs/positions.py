@@ -1,5 +1,7 @@
 """Account-level tables for drilling down, and the history of positions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.market import Market
@@ -9,22 +11,36 @@ from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
 
 
-def position_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def position_values(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date | None = None,
+    stop: date | None = None,
+) -> DataFrame:
     """Store every balance row's deposit and debt in USD, split by day; null where unknown."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     labelled = with_symbol(market.positions(), market.symbols())
     table = labelled.select(*HOLDING_KEY, "symbol", "deposit_usd", "debt_usd")
-    return write_parquet(table, output_folder(spark, output_dir), "position_values", "day")
+    folder = output_folder(spark, output_dir)
+    return write_parquet(table, folder, "position_values", "day", market.period)
 
 
-def account_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_health(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date | None = None,
+    stop: date | None = None,
+) -> DataFrame:
     """Store every account's daily totals, e-mode and health factor, split by day."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     table = market.with_health(market.accounts()).select(
         *ACCOUNT_KEY, "emode", "deposit_usd", "debt_usd", "weighted_usd", "health_factor"
     )
     by_day = table.hint("rebalance", "day")
-    return write_parquet(by_day, output_folder(spark, output_dir), "account_health", "day")
+    folder = output_folder(spark, output_dir)
+    return write_parquet(by_day, folder, "account_health", "day", market.period)
 
 
 def emode_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,9 +49,12 @@ def emode_intervals(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_parquet(intervals, output_folder(spark, output_dir), "emode_intervals")
 
 
-def borrower_debt_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrower_debt_attribution(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Show for each borrower and day how much of each debt rests on each collateral asset."""
-    pieces = attribution.borrower_pieces(Market.from_folder(spark, data_dir).portfolios())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    pieces = attribution.borrower_pieces(market.portfolios())
     return pieces.select(
         *ACCOUNT_KEY, "collateral_asset", "debt_asset", "collateral_share", "debt_usd"
     )

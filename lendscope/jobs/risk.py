@@ -1,32 +1,41 @@
 """Who is close to liquidation, what would push them over, and what would be lost."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.market import Market
-from lendscope.period import Period
-from lendscope.plans import attribution, deciles, emodes, health, history, stress
+from lendscope.plans import attribution, deciles, emodes, health, history, stress, valuation
 from lendscope.rules import AT_RISK_FACTOR, SNAPSHOT_DAY
 
 
-def daily_health_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_health_by_decile(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Count depositors by deposit decile and health band, on every snapshot day."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     ranked = deciles.rank_depositors(market.with_health(market.accounts()), ["health_factor"])
     return health.daily_health_by_decile(ranked)
 
 
-def health_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_band_transitions(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Count depositors by their health bands on each day and on the day before."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start and start - timedelta(1), stop)
     return health.band_transitions(market.with_health(market.accounts()))
 
 
-def liquidation_watchlist(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
+def liquidation_watchlist(
+    spark: SparkSession,
+    data_dir: str,
+    size: int = 100,
+    start: date | None = None,
+    stop: date | None = None,
+) -> DataFrame:
     """Rank each day's largest debtors among the depositors near or past liquidation."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     suspects = health.possibly_below(market.portfolios(), AT_RISK_FACTOR)
     return health.watchlist(market.with_health(suspects), size)
 
@@ -38,9 +47,11 @@ def unhealthy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.unhealthy_spells(market.with_health(suspects), market.calendar())
 
 
-def emode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def emode_impact(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Show each day's use of e-mode, and how many accounts would be liquidatable without it."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     return health.emode_impact(market.with_health(market.accounts()))
 
 
@@ -49,12 +60,22 @@ def emode_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return emodes.mode_switches(emodes.mode_intervals(Market.from_folder(spark, data_dir).emodes()))
 
 
-def suspected_liquidations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer liquidations, which have no event, from debt and collateral that vanish together."""
+def suspected_liquidations(
+    spark: SparkSession, data_dir: str, max_factor: float = AT_RISK_FACTOR
+) -> DataFrame:
+    """Infer liquidations, which have no event, from debt and collateral that vanish together.
+
+    The account's health factor must have been below ``max_factor`` the day before. A row whose
+    ``feeds_complete`` is false falls on a day with missing events, and proves little.
+    """
     market = Market.from_folder(spark, data_dir)
-    return history.suspected_liquidations(
+    losses = history.unexplained_losses(
         market.balances(), market.reserves(), market.events(), market.calendar()
     )
+    weak = health.possibly_below(valuation.checked_accounts(market.positions()), max_factor)
+    return history.suspected_liquidations(
+        losses, market.with_health(weak), market.events(), max_factor
+    )
 
 
 def price_shock_exposure(
@@ -69,14 +90,15 @@ def price_shock_exposure(
 
 
 def historical_stress(
-    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY, history_days: int = 365
+    spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY, start: date | None = None
 ) -> DataFrame:
     """Give the accounts and debt that a repeat of each past night would make liquidatable.
 
-    Unlike shocks to a single asset, this keeps prices moving together as they really did.
+    Unlike shocks to a single asset, this keeps prices moving together as they really did. The
+    nights are all those on record up to ``day``, or those after ``start``.
     """
     market = Market.from_folder(spark, data_dir).on(day)
-    past_reserves = market.during(Period.lookback(day, history_days)).reserves()
+    past_reserves = market.between(start, day).reserves()
     return stress.replay_price_moves(market.with_mode(market.holdings()), past_reserves)
 
 
@@ -86,18 +108,25 @@ def liquidation_prices(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_
     return stress.liquidation_prices(market.with_mode(market.holdings()), market.reserves())
 
 
-def bad_debt_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
+def bad_debt_by_asset(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Total per day and borrowed asset what insolvent accounts owe, and its uncovered part."""
-    return attribution.bad_debt(Market.from_folder(spark, data_dir).portfolios())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    return attribution.bad_debt(market.portfolios())
 
 
-def debt_at_risk_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_at_risk_by_pair(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Show how much of each collateral and debt pair's daily debt is close to liquidation."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     return attribution.debt_at_risk(market.with_health(market.portfolios()))
 
 
-def collateral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def collateral_rank(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Score each day's assets by how much debt rests on them, directly or through other assets."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     return attribution.collateral_rank(market.portfolios(), market.reserves())

@@ -4,7 +4,7 @@ WITH moves AS (
     JOIN reserve_terms AS earlier
         ON earlier.underlying_asset = later.underlying_asset AND earlier.day = later.day - 1
     WHERE earlier.price > 0 AND later.price IS NOT NULL
-      AND earlier.day >= DATE '2025-03-01' - 365 AND later.day <= '2025-03-01'
+      AND later.day <= '2025-03-01'
 ),
 scenarios AS (SELECT DISTINCT scenario_day, DATE '2025-03-01' AS day FROM moves),
 toppled AS (

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.joins import broadcast_if_small
+from lendscope.operators.snapshots import Calendar
 from lendscope.plans.activity import daily_counts
 from lendscope.plans.deciles import rank_depositors
 from lendscope.storage.workspace import materialize
@@ -24,23 +25,43 @@ _NOISE = {"deposit_change": 0.1, "debt_change": 0.25, "mode_switch": 0.2, "activ
 _DUST_USD = 100.0
 
 
+def with_exits(accounts: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add an empty account on each snapshot day on which an account's rows have just vanished."""
+    next_seen = F.lead("day").over(Window.partitionBy("user_address").orderBy("day"))
+    due = calendar.next_day(F.col("day"))
+    seen = F.struct("day", "deposit_usd", "debt_usd", "is_valued")
+    emptied = F.struct(
+        F.when(~F.col("next_seen").eqNullSafe(due), due).alias("day"),
+        F.lit(0.0).alias("deposit_usd"),
+        F.lit(0.0).alias("debt_usd"),
+        F.lit(True).alias("is_valued"),
+    )
+    rows = accounts.withColumn("next_seen", next_seen)
+    return rows.select("user_address", F.inline(F.array(seen, emptied))).dropna(subset="day")
+
+
 def with_events(accounts: DataFrame, events: DataFrame) -> DataFrame:
     """Add each account's number of credited ``events`` on that day."""
-    return accounts.join(daily_counts(events), ["day", "user_address"], "left").fillna(0, "events")
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "events"))).alias("events")
+    counts = daily_counts(events).dropna(subset="day").groupBy("user_address").agg(by_day)
+    joined = accounts.join(counts, "user_address", "left")
+    return joined.withColumn("events", F.zeroifnull(F.try_element_at("events", "day")))
 
 
 def daily_signals(accounts: DataFrame) -> DataFrame:
-    """The signals of accounts that have ``events`` and ``emode``, from their second snapshot on.
+    """The signals of accounts that have ``events`` and ``emode``.
 
+    A change is null on an account's first day, and where either day has a row without a value.
     ``deposit_usd`` is the larger of the two snapshots, so an emptied account stays in view.
     """
     by_day = Window.partitionBy("user_address").orderBy("day")
 
     def growth(column: str) -> Column:
-        return F.log(F.col(column) + _DUST_USD) - F.log(F.lag(column).over(by_day) + _DUST_USD)
+        level = F.when(F.col("is_valued"), F.log(F.col(column) + _DUST_USD))
+        return level - F.lag(level).over(by_day)
 
     switched = F.col("emode") != F.lag("emode").over(by_day)
-    signals = accounts.select(
+    return accounts.select(
         "day",
         "user_address",
         F.greatest("deposit_usd", F.lag("deposit_usd").over(by_day)).alias("deposit_usd"),
@@ -49,18 +70,29 @@ def daily_signals(accounts: DataFrame) -> DataFrame:
         F.zeroifnull(switched.cast("double")).alias("mode_switch"),
         F.log1p("events").alias("activity"),
     )
-    return signals.where(F.col("deposit_change").isNotNull())
 
 
 def daily_scores(signals: DataFrame) -> DataFrame:
-    """The ``score`` and ``main_signal`` of each depositor's day that has a past to depart from."""
+    """The ``score`` and ``main_signal`` of each depositor's day. An unknown signal adds nothing.
+
+    A day without a past is set against the account's later days, and a lone day against peers only.
+    """
     by_day = Window.partitionBy("user_address").orderBy("day")
     own_past = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    from_past = {
-        f"own_{name}": _departure(name, F.avg(name).over(own_past), F.var_pop(name).over(own_past))
-        for name in _NOISE
-    }
-    judged = signals.withColumns(from_past).dropna(subset=list(from_past))
+    own_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def from_own_days(name: str) -> Column:
+        value, n_others = F.col(name), F.count(name).over(own_days) - 1
+        mean, square = (
+            F.try_divide(F.sum(x).over(own_days) - x, n_others) for x in (value, value**2)
+        )
+        return F.coalesce(
+            _departure(name, F.avg(name).over(own_past), F.var_pop(name).over(own_past)),
+            _departure(name, mean, square - mean**2),
+        )
+
+    from_past = {f"own_{name}": from_own_days(name) for name in _NOISE}
+    judged = signals.withColumns(from_past)
     ranked = rank_depositors(judged, ["user_address", *_NOISE, *from_past])
     peers = materialize(
         ranked.groupBy("day", "decile").agg(
@@ -68,12 +100,10 @@ def daily_scores(signals: DataFrame) -> DataFrame:
             *(F.var_pop(name).alias(f"variance_{name}") for name in _NOISE),
         )
     )
-    departures = {
-        name: F.least(
-            f"own_{name}", _departure(name, F.col(f"mean_{name}"), F.col(f"variance_{name}"))
-        )
-        for name in _NOISE
+    from_peers = {
+        name: _departure(name, F.col(f"mean_{name}"), F.col(f"variance_{name}")) for name in _NOISE
     }
+    departures = {name: F.zeroifnull(F.least(f"own_{name}", from_peers[name])) for name in _NOISE}
     named = [
         F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in departures.items()
     ]

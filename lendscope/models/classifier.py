@@ -36,17 +36,22 @@ class Problem:
     baseline: str
 
 
-def train(examples: DataFrame, validation: DataFrame, problem: Problem, model_path: str) -> None:
-    """Fit a model that adds ``probability``, and save it in place of any earlier one.
+def train(
+    examples: DataFrame, validation: DataFrame, problem: Problem, model_path: str
+) -> Sequence[str]:
+    """Fit a model that adds ``probability``, save it over any earlier one, and name its features.
 
     The features must earn their place: unless they clearly beat the baseline on the held-out
     ``validation`` day, the saved model only turns the baseline into probabilities.
     """
-    model = _fit(examples, problem.features)
+    features = problem.features
+    model = _fit(examples, features)
     if not _beats_baseline(model.transform(validation), problem):
         _log.info("%s: the features are no clear gain; calibrating the baseline", problem.name)
-        model = _fit(examples, [problem.baseline])
+        features = [problem.baseline]
+        model = _fit(examples, features)
     model.write().overwrite().save(model_path)
+    return features
 
 
 def score(rows: DataFrame, model_path: str) -> DataFrame:

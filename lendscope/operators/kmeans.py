@@ -18,9 +18,7 @@ from lendscope.storage.workspace import materialize
 _CENTRE_DECIMALS = 8
 
 
-def kmeans(
-    vectors: DataFrame, clusters: int, max_iterations: int = 20, tolerance: float = 1e-3
-) -> DataFrame:
+def kmeans(vectors: DataFrame, clusters: int, tolerance: float = 1e-3) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its Euclidean ``distance`` to the cluster's mean.
 
     ``vector`` is a non-empty map from coordinate names to numbers. Iteration ends when the summed
@@ -34,7 +32,7 @@ def kmeans(
     points = materialize(vectors.withColumn("point", _numbered(coordinates)))
     cluster = F.least(F.array_max("point")["axis"], F.lit(clusters - 1))
     means, cost = _summarize(points, cluster, len(coordinates))
-    for _ in range(max_iterations):
+    while True:
         cluster, previous_cost = _nearest(means), cost
         means, cost = _summarize(points, cluster, len(coordinates))
         if previous_cost - cost <= tolerance * abs(previous_cost):

@@ -21,6 +21,10 @@ from lendscope.schemas import BALANCES
 
 _POSITION = ("user_address", "underlying_asset")
 _DEPOSIT, _DEBT = "scaled_atoken_balance", "scaled_variable_debt"
+_DAY_SECONDS = 86_400
+
+# A liquidator takes the repaid value and a bonus; prices then move on until the snapshot.
+_SEIZED_PER_REPAID = (0.5, 2)
 
 
 def position_changes(balances: DataFrame, calendar: Calendar) -> DataFrame:
@@ -82,6 +86,41 @@ def reconcile_with_events(balances: DataFrame, events: DataFrame, calendar: Cale
 
 
 def suspected_liquidations(
+    losses: DataFrame, accounts: DataFrame, events: DataFrame, max_factor: float
+) -> DataFrame:
+    """The ``unexplained_losses`` that look like liquidations, given checked accounts with health.
+
+    The account was fully valued and below ``max_factor`` the day before, and lost about as much
+    collateral as debt. Unless ``feeds_complete``, lost events may explain the loss just as well.
+    """
+    weak = accounts.where(F.col("is_valued") & (F.col("health_factor") < max_factor)).select(
+        F.date_add("day", 1).alias("day"),
+        "user_address",
+        F.col("health_factor").alias("previous_factor"),
+    )
+    return (
+        losses.where(F.try_divide("seized_usd", "repaid_usd").between(*_SEIZED_PER_REPAID))
+        .join(weak, ["day", "user_address"])
+        .join(_feed_coverage(events), "day", "left")
+        .fillna(False, "feeds_complete")
+    )
+
+
+def _feed_coverage(events: DataFrame) -> DataFrame:
+    """Per UTC day, whether the repay and withdraw feeds are both there and run up to its end."""
+    last_second = F.max(F.pmod(F.unix_seconds("block_time"), _DAY_SECONDS))
+    usual_pause = _DAY_SECONDS / F.count("*")
+    runs_on = _DAY_SECONDS - last_second <= F.greatest(10 * usual_pause, F.lit(_DAY_SECONDS / 24))
+    return (
+        events.where(F.col("event_type").isin("repay", "withdraw"))
+        .groupBy(utc_day("block_time").alias("day"), "event_type")
+        .agg(runs_on.alias("runs_on"))
+        .groupBy("day")
+        .agg((F.count_if("runs_on") == 2).alias("feeds_complete"))
+    )
+
+
+def unexplained_losses(
     balances: DataFrame, reserves: DataFrame, events: DataFrame, calendar: Calendar
 ) -> DataFrame:
     """The accounts that lost both debt and collateral overnight, without repaying or withdrawing.

@@ -18,6 +18,9 @@ from lendscope.plans.valuation import ACCOUNT_KEY, reserve_terms
 # Price moves beyond these multiples are not worth reporting.
 _PLAUSIBLE_MULTIPLIERS = (0.01, 100)
 
+# An account that is safe by less than this share of its collateral is not taken to be safe.
+_ROUNDING = 1e-9
+
 
 def shock_exposure(
     holdings: DataFrame, reserves: DataFrame, shocks_pct: Sequence[int]
@@ -41,7 +44,8 @@ def shock_exposure(
 def replay_price_moves(holdings: DataFrame, past_reserves: DataFrame) -> DataFrame:
     """Per past night, the healthy depositors that all its price moves at once would liquidate.
 
-    An asset without a price on both sides of a night stays where it is.
+    An asset without a price on both sides of a night stays where it is. Only the accounts that
+    would not survive the worst move of each of their assets at once are tried against the nights.
     """
     prices = reserve_terms(past_reserves)
     nights = with_previous_day(prices, "underlying_asset", "day", {"opening": "price_usd"})
@@ -51,10 +55,22 @@ def replay_price_moves(holdings: DataFrame, past_reserves: DataFrame) -> DataFra
         F.col("weighted_usd") + F.sum(F.col("change") * F.col("asset_weighted_usd")),
         F.col("debt_usd") + F.sum(F.col("change") * F.col("asset_debt_usd")),
     )
+    by_asset = moves.groupBy("underlying_asset").agg(
+        F.collect_list(F.struct("scenario_day", "change")).alias("moves"),
+        F.min("change").alias("worst_fall"),
+        F.max("change").alias("worst_rise"),
+    )
+    net_exposure = F.col("asset_weighted_usd") - F.col("asset_debt_usd")
+    worst = F.least(
+        net_exposure * F.col("worst_fall"), net_exposure * F.col("worst_rise"), F.lit(0)
+    )
     toppled = (
         _exposures(holdings)
         .where(F.col("health_factor") >= 1)
-        .join(broadcast_if_small(moves), "underlying_asset")
+        .join(broadcast_if_small(by_asset), "underlying_asset")
+        .withColumn("worst_usd", F.sum(worst).over(Window.partitionBy(*ACCOUNT_KEY)))
+        .where(F.col("weighted_usd") * (1 - _ROUNDING) + F.col("worst_usd") < F.col("debt_usd"))
+        .select("*", F.inline("moves"))
         .groupBy(*ACCOUNT_KEY, "scenario_day", "weighted_usd", "debt_usd")
         .agg(shocked_factor.alias("shocked_factor"))
         .where(F.col("shocked_factor") < 1)

@@ -7,6 +7,8 @@ version, and is returned as read back, so callers never compute it a second time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lendscope.period import Period
+
 # Standard CSV: quotes are doubled, and white space belongs to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -21,17 +23,20 @@ _UNUSED_NULL_MARKER = "\uffff"
 
 
 def write_parquet(
-    rows: DataFrame, folder: str, name: str, split_by: str | None = None
+    rows: DataFrame, folder: str, name: str, split_by: str | None = None, days: Period | None = None
 ) -> DataFrame:
     """Write a Parquet table, with one subfolder per value of ``split_by`` if that is given.
 
     Nothing is shuffled: each task writes a file for every value it holds. That suits rows that
     lie as they arrived, day by day. Rebalance rows that a shuffle has scattered over many values.
+    With ``days``, only the subfolders that get rows are replaced, and only those days returned.
     """
     path = f"{folder}/{name}"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    replaced = "dynamic" if days else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replaced)
     writer.parquet(path, partitionBy=split_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return written.where(days.covers(split_by)) if days else written
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:

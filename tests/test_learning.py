@@ -88,6 +88,36 @@ def test_similar_portfolios_are_nearly_the_true_best(spark, request, source):
     assert (found.similarity >= best.ravel() - 0.02).mean() >= 0.98
 
 
+def diversified(count: int, deposits: int) -> tuple[np.ndarray, list[tuple]]:
+    """Portfolios of that many deposits and two debts in 28 assets, as unit rows and as maps."""
+    rng = np.random.default_rng(deposits)
+    sides = [rng.random((count, 28)).argsort(axis=1) < legs for legs in (deposits, 2)]
+    sizes = np.hstack(sides) * rng.uniform(500, 1500, (count, 56))
+    rows = [(str(i), {str(a): row[a] for a in np.flatnonzero(row)}) for i, row in enumerate(sizes)]
+    return sizes / np.linalg.norm(sizes, axis=1, keepdims=True), rows
+
+
+@pytest.mark.parametrize("deposits", [4, 6])
+def test_diversified_portfolios_are_matched_as_well(spark, deposits):
+    units, rows = diversified(30_000, deposits)
+    found = nearest_neighbours(frame(spark, rows, id="string", vector="vector"), 5).toPandas()
+    found = found.astype({"id": int}).query("id < 1500").sort_values(["id", "place"])
+    best = -np.sort(-units[:1500] @ units.T, axis=1)[:, 1:6]
+    assert (found.similarity >= best.ravel() - 0.02).mean() >= 0.95
+
+
+def test_neighbours_do_not_depend_on_the_number_of_tasks(spark):
+    def found(tasks: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        vectors = frame(session, rows, id="string", vector="vector").repartition(tasks)
+        return rows_of(nearest_neighbours(vectors, 5), "id", "place", "neighbour")
+
+    _, rows = diversified(3000, 4)
+    assert found(1) == found(5)
+
+
 @pytest.mark.parametrize("copies", [1, 3, 12_000])
 def test_any_number_of_equal_vectors_find_each_other(spark, copies):
     rows = [(str(number), {"a": 2.0, "b": 1.0}) for number in range(copies)]
@@ -221,3 +251,37 @@ def test_a_departure_from_both_past_and_peers_is_unusual(spark, tmp_path):
         ("burst", days[-1], "activity"),
         ("drained", days[-1], "deposit_change"),
     ]
+
+
+def test_feed_faults_flag_nobody_but_vanishing_does_and_every_depositor_has_a_row(spark, tmp_path):
+    days = [date(2025, 1, 1) + timedelta(step) for step in range(10)]
+    balances = [balance(day, f"u{number}", "A", 50_000) for day in days for number in range(200)]
+    balances += [balance(day, "unpriced", "B", 50_000) for day in days]
+    balances += [balance(day, "garbled", "A", "NaN" if day == days[4] else 50_000) for day in days]
+    balances += [balance(day, "vanished", "A", 50_000) for day in days[:8]]
+    balances += [balance(days[-1], "newcomer", "A", 50_000)]
+    data_dir = write_market(
+        tmp_path,
+        balances=balances,
+        reserves=[reserve(day, "A") for day in days]
+        + [reserve(day, "B", None if day == days[6] else 1.0) for day in days],
+        actions=[action(utc(2025, 1, day.day), "supply", "u0", 1) for day in days[:-1] * 60],
+    )
+    scored = rows_of(
+        learning.unusual_accounts(spark, data_dir), "needs_review", "user_address", "day"
+    )
+    assert len(scored) == 204
+    assert [row[1:] for row in scored if row[0]] == [("vanished", days[8])]
+
+
+def test_the_forecast_learns_from_history_older_than_a_year(spark, tmp_path):
+    """Debt grew steadily long ago, stood still, and has just begun to grow again."""
+    days = [date(2024, 1, 1) + timedelta(step) for step in range(500)]
+    debts = [100 * (min(step, 100) + max(step - 492, 0)) for step in range(500)]
+    data_dir = write_market(
+        tmp_path,
+        balances=[balance(day, "u1", "A", debt=debt) for day, debt in zip(days, debts)],
+        reserves=[reserve(day, "A") for day in days],
+    )
+    forecasts = learning.asset_debt_forecast(spark, data_dir, cutoff=days[-1])
+    assert max(rows_of(forecasts, "forecast_usd")) == pytest.approx((debts[-1] + 700,))
