@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from lendscope.llm.arrays import as_lists, cut_text, list_lengths, offsets_of, text_bytes
 from lendscope.llm.merges import Merges
-from lendscope.llm.tasks import with_computed
+from lendscope.llm.tasks import Columns, with_computed
 from lendscope.llm.texts import readable
 
 # A worker remembers the ids of this many recently used chunks, if they are short.
@@ -169,6 +169,21 @@ def decode_ids(
     )
 
 
+def encode_and_decode(rows: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """Replace the ``text`` column by its ``ids`` and their ``decoded`` text.
+
+    This is ``encode_texts`` followed by ``decode_ids``, in one Python worker instead of two.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def both(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return ids, shared.value.decode(ids)
+
+    rows = rows.withColumn(text, readable(text))
+    return with_computed(rows, text, both, "ids array<int>, decoded string")
+
+
 def _chunk_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, and before each space or line feed that starts a run of white space."""
     gaps = np.flatnonzero(((data[2:] == 0x20) | (data[2:] == 0x0A)) & (data[1:-1] > 0x20)) + 2

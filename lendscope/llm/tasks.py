@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
@@ -10,7 +11,6 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -102,26 +102,20 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+@lru_cache(maxsize=8)
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, through the shared folder."""
-    shipped = _shipped_archives(spark.sparkContext)
     package = Path(__file__).resolve().parents[1]
     # A library that was itself imported from an archive came with --py-files.
-    if shipped or not package.is_dir():
+    if not package.is_dir():
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark).path}/{package.name}-tasks.zip"
+    path = f"{scratch_folder(spark).path}/{package.name}-{uuid.uuid4().hex}.zip"
     files.create_file(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
-    shipped.append(path)
-
-
-@lru_cache(maxsize=1)
-def _shipped_archives(context: SparkContext) -> list[str]:
-    return []
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

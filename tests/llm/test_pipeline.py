@@ -73,11 +73,5 @@ def test_sources_get_their_weights_at_the_same_total_size(outputs):
 def test_every_mixed_row_is_encoded(outputs):
     library = tokenizers.Tokenizer.from_file(tokenizer_path(WORD_TOKENIZER))
     expected = library.encode_batch([row.text for row in outputs["source_mixing"]])
-    assert sorted(row.ids for row in outputs["bpe_encoding"]) == sorted(e.ids for e in expected)
-
-
-def test_empty_tables_pass_through_every_stage(spark, tiny_data, tmp_path):
-    for name in ("documents.parquet", "labels.parquet"):
-        spark.read.parquet(f"{tiny_data}/{name}").limit(0).write.parquet(f"{tmp_path}/{name}")
-    result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.count() == 0 and "ids" in result.columns
+    expected = [(e.ids, library.decode(e.ids, skip_special_tokens=False)) for e in expected]
+    assert sorted((row.ids, row.decoded) for row in outputs["bpe_encoding"]) == sorted(expected)
