@@ -40,9 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ``ids``, their ``decoded`` text and ``n_tokens``; null has none."""
     tokenizer = bpe.Tokenizer(tokenizer_path(WORD_TOKENIZER))
-    encoded = bpe.encode_texts(DOCUMENTS.conform(docs).drop("n_chars"), tokenizer)
-    decoded = bpe.decode_ids(encoded, tokenizer, into="decoded")
-    return decoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    encoded = bpe.encode_and_decode(DOCUMENTS.conform(docs).drop("n_chars"), tokenizer)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
@@ -55,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, with a Parquet table in shared space after each."""
+    """Apply all stages to the folder's documents, writing a shared Parquet table after each."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
         spent, docs = docs, materialize(stage(spark, docs, sf_dir))
