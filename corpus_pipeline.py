@@ -2,11 +2,16 @@
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
 the last return the columns of ``documents``; any others are dropped. No rows give no rows.
+
+As a script it takes the data folder and a new folder for the result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope import build_session
 from lendscope.llm import bpe, mixing, queries, secret_scan, simhash, toxicity
 from lendscope.llm.tables import DOCUMENTS, WORD_TOKENIZER, tokenizer_path
 from lendscope.sources.tables import read_table
@@ -62,6 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into token ids.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the Parquet result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output_dir)
+
+
 def _with_old_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("old_length", F.length("text"))
 
@@ -71,3 +85,7 @@ def _with_new_length(docs: DataFrame) -> DataFrame:
     is_changed = F.length("text") != F.col("old_length")
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return DOCUMENTS.conform(docs.withColumn("n_chars", n_chars))
+
+
+if __name__ == "__main__":
+    main()
