@@ -9,7 +9,7 @@ from the bytes, never taken from a header, and is verified whenever a payload is
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import zstandard
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.errors import DataQualityError
+from lendscope.llm.arrays import offsets_of, run_offsets
 from lendscope.llm.tasks import SLICE_BYTES, Columns, map_batches, with_computed
 from lendscope.llm.texts import readable
 from lendscope.storage.workspace import materialize, release
@@ -93,13 +94,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """
     heads = spark.read.schema(_HEADS).parquet(f"{folder}/heads")
     payloads = spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads")
-    joined = heads.join(payloads, "digest", "left")
+    joined = heads.join(payloads, "digest", "left").select(*heads.columns, "packed")
     damage = F.concat(F.lit("payload is missing or damaged: sha256:"), F.lower(F.hex("digest")))
     verified = F.when(_digest("payload") == F.col("digest"), F.col("payload"))
     held = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
     record = F.concat("head", held, F.lit(_BLANK_LINE_BYTES))
     return (
-        with_computed(joined, "packed", _decompress, "payload binary")
+        map_batches(joined, _decompress, f"{_HEADS}, payload binary")
         .withColumn("payload", verified.otherwise(F.raise_error(damage)))
         .select(record.alias("record"), "head", "payload")
     )
@@ -143,9 +144,15 @@ def _compress(payloads: pa.Array) -> Columns:
     return [list(map(zstandard.ZstdCompressor().compress, payloads.to_pylist()))]
 
 
-def _decompress(packed: pa.Array) -> Columns:
+def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Unpack the last column. A payload may grow a thousandfold, so slices go by unpacked size."""
     decompress = zstandard.ZstdDecompressor().decompress
-    return [[frame and decompress(frame) for frame in packed.to_pylist()]]
+    for batch in batches:
+        frames = batch["packed"].to_pylist()
+        sizes = [zstandard.frame_content_size(frame) if frame else 0 for frame in frames]
+        for start, stop in pairwise(run_offsets(offsets_of(sizes)[:-1] // SLICE_BYTES)):
+            payloads = [frame and decompress(frame) for frame in frames[start:stop]]
+            yield *batch[start:stop].columns[:-1], payloads
 
 
 def _head(is_response: Column, captured_at: datetime) -> Column:
