@@ -1,9 +1,10 @@
 """What a report job tells its operator about the input, and the strict mode that stops on it."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from pyspark.sql import functions as F
 from lendscope.errors import DataQualityError
 from lendscope.jobs.concurrency import side_by_side
 from lendscope.market import Market
+from lendscope.operators.snapshots import Calendar
 from lendscope.plans import quality
+from lendscope.plans.valuation import listed_assets
 from lendscope.storage.sinks import write_csv
 from lendscope.storage.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
+_LISTING = ["day", "underlying_asset"]
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -37,19 +42,33 @@ class Findings:
                     check.result()
             yield
 
-    def check_thresholds(self) -> DataFrame:
-        """Report the rows without a liquidation threshold, by day and asset, and return them."""
-        market = self.market
-        unlisted = quality.unlisted_holdings(market.balances(), market.reserves())
+    def check_thresholds(self, days: Sequence[date] | None = None) -> DataFrame:
+        """Report the rows without a liquidation threshold, by day and asset, and return them.
+
+        Only rows without a reserve can lack one, so only their accounts' e-modes are looked up.
+        ``days`` may say where such rows are.
+        """
+        balances = self.market.balances()
+        if days is not None:
+            balances = balances.where(F.col("snapshot_day").isin(list(days)))
+        unlisted = materialize(quality.unlisted_holdings(balances, self.market.reserves()))
+        market = self.market.with_modes_of(unlisted.select("user_address"))
         return self._report("null_thresholds", quality.null_thresholds(market.with_mode(unlisted)))
 
-    def check_snapshots(self) -> None:
+    def check_snapshots(self, with_thresholds: bool = False) -> None:
         """Report the rows that cannot be valued, and the period's days that have no snapshot."""
         market = self.market
         census = materialize(quality.balance_census(market.balances(), market.reserves()))
-        self._report("unvalued_rows", census.where(F.col("reason").isNotNull()))
-        delivered = census.select(F.lit("balances").alias("feed"), "day")
-        self._report("missing_days", quality.calendar_gaps(delivered, {"balances": market.period}))
+
+        def check_unlisted_days() -> None:
+            unlisted = census.join(listed_assets(market.reserves()), _LISTING, "anti")
+            self.check_thresholds(Calendar.of(unlisted, "day").days)
+
+        with self.guarding(*([check_unlisted_days] if with_thresholds else [])):
+            self._report("unvalued_rows", census.where(F.col("reason").isNotNull()))
+            delivered = census.select(F.lit("balances").alias("feed"), "day")
+            gaps = quality.calendar_gaps(delivered, {"balances": market.period})
+            self._report("missing_days", gaps)
 
     def _report(self, name: str, rows: DataFrame) -> DataFrame:
         folder = f"{self.folder}/findings"

@@ -61,7 +61,7 @@ class ReportRun:
                 start(self._all_days.open_table, table)
         quality.require_unique_reserves(self._all_days.reserves())
         findings = Findings(self._spark, self._all_days, self._folder, strict)
-        with findings.guarding(findings.check_thresholds, findings.check_snapshots):
+        with findings.guarding(lambda: findings.check_snapshots(with_thresholds=True)):
             self.write(wanted)
 
     def write(self, wanted: Sequence[ReportTable]) -> None:

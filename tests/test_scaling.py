@@ -20,6 +20,7 @@ from lendscope.streaming.events import LIVE_SESSIONS
 from tests.builders import balance, write_market
 from tests.comparison import assert_same_rows
 from tests.odd_market import odd_tables
+from tests.worked_example import DAY_1, DAY_2, worked_tables
 
 HOT_ROWS = 100_000
 
@@ -112,6 +113,20 @@ def test_a_page_is_parsed_once_for_all_its_fields(spark, tiny_data):
     assert plan_of(records).count("from_json") == 1
 
 
+def test_a_report_run_scans_all_days_of_the_balances_only_twice(spark, tmp_path):
+    def executed_plans() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = log.executionsList()
+        return {runs.apply(index).executionId() for index in range(runs.size())}
+
+    log = spark._jsparkSession.sharedState().statusStore()
+    earlier = executed_plans()
+    reports.run_reports(spark, write_market(tmp_path, **worked_tables()), start=DAY_1, stop=DAY_2)
+    graphs = (log.planGraph(plan).allNodes() for plan in executed_plans() - earlier)
+    nodes = "\n".join(graph.apply(i).desc() for graph in graphs for i in range(graph.size()))
+    assert len(re.findall(f"balances.parquet.*GreaterThanOrEqual.snapshot_day,{DAY_1}", nodes)) == 2
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, tiny_data):
     plan = plan_of(risk.liquidation_watchlist(spark, tiny_data))
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan)
