@@ -48,11 +48,11 @@ def token_round_trip(
     """Encode and decode every document: its token count, and digests of ids and decoded text."""
     tokenizer = bpe.Tokenizer(tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     texts = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
-    return bpe.decode_ids(bpe.encode_texts(texts, tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(texts, tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
