@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendscope.llm.texts import document_key, one_row_per_key
+from lendscope.llm.texts import document_key, with_documents
 from lendscope.storage.workspace import materialize
 
 BLOCK_WORDS = 2048
@@ -108,9 +108,9 @@ def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
         .groupBy(F.struct("key", "source").alias("key"))
         .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
     )
-    rows = one_row_per_key(docs, F.struct(document_key().alias("key"), "source"))
+    rows = with_documents(takes, docs, F.struct(document_key().alias("key"), "source"))
     remaining = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = rows.join(takes, "key").withColumn("remaining", remaining)
+    copies = rows.withColumn("remaining", remaining)
     words = F.split("doc.text", f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
     cut = F.array_join(F.slice(words, 1, F.col("remaining").cast("int")), "")
     text = F.when(F.col("remaining") < F.col("size"), cut).otherwise(F.col("doc.text"))

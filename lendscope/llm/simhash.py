@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendscope.llm.arrays import owners_of, scramble
 from lendscope.llm.components import label_components, merge_links
 from lendscope.llm.tasks import Columns, map_groups, with_computed
-from lendscope.llm.texts import document_key, one_row_per_key
+from lendscope.llm.texts import document_key, with_documents
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.storage.workspace import materialize
 
@@ -76,7 +76,7 @@ def drop_near_duplicates(
     member = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
     groups = group_fingerprints(with_fingerprints(keyed, shingle_words), member, max_distance)
     keepers = groups.where(F.col("member") == F.col("least")).select("member.key")
-    return one_row_per_key(docs, document_key()).join(keepers, "key", "semi").select("doc.*")
+    return with_documents(keepers, docs, document_key()).select("doc.*")
 
 
 def group_fingerprints(

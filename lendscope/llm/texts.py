@@ -41,11 +41,13 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
-    """Each ``key`` with one of its rows as the struct ``doc``; the same one in every run."""
+def with_documents(decisions: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
+    """Add to each decision, as ``doc``, a row of ``docs`` with its ``key``; always the same one."""
+    # Keys that differ in type, if only in nullability, would have the texts shuffled a second time.
+    key = key.cast(decisions.schema["key"].dataType)
     details = F.to_json(F.struct("*").dropFields("text"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("doc"), details.alias("details"))
-    return rows.groupBy("key").agg(F.min_by("doc", "details").alias("doc"))
+    return rows.groupBy("key").agg(F.min_by("doc", "details").alias("doc")).join(decisions, "key")
 
 
 @dataclass(frozen=True)

@@ -50,3 +50,14 @@ def least_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def text_shuffles(rows: DataFrame) -> int:
+    """How many shuffles of the plan carry the documents' texts."""
+
+    def count(node) -> int:
+        below = sum(count(node.children().apply(i)) for i in range(node.children().size()))
+        has_text = "text:string" in node.schema().catalogString()
+        return below + (node.nodeName() == "Exchange" and has_text)
+
+    return count(rows._jdf.queryExecution().executedPlan().initialPlan())

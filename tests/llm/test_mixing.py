@@ -8,7 +8,7 @@ import pytest
 
 from lendscope.llm import mixing, queries
 from tests.comparison import rows_of
-from tests.llm.corpus import plan_of, prose, with_clashing_columns
+from tests.llm.corpus import plan_of, prose, text_shuffles, with_clashing_columns
 
 _LAYOUT = "doc_id bigint, text string, source string"
 _SOURCES = ["B"] * 30 + ["a"] * 12 + ["c"] * 8 + ["é"] * 4 + [None] * 6
@@ -105,7 +105,7 @@ def test_only_the_seed_changes_the_mix(docs, mix):
 def test_the_mixed_corpus_holds_the_taken_words_and_needs_no_python(docs, mix):
     mixed = mixing.apply_mix(docs, mix)
     rows, texts = mixed.collect(), {doc_id: text for doc_id, text, _ in ROWS}
-    assert mixed.columns == docs.columns
+    assert mixed.columns == docs.columns and text_shuffles(mixed) == 1
     assert all(texts[row.doc_id].startswith(row.text) for row in rows)
     taken = _sum_by_source(rows_of(mix.documents, "source", "taken"))
     assert _sum_by_source((row.source, _size(row.text)) for row in rows) == taken

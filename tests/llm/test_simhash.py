@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import queries, simhash
 from tests.comparison import rows_of
-from tests.llm.corpus import documents, least_reachable, prose, with_clashing_columns
+from tests.llm.corpus import documents, least_reachable, prose, text_shuffles, with_clashing_columns
 
 
 def _fingerprint(text):
@@ -66,7 +66,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows += [(None, prose(3)), (None, prose(3)), (8, None), (9, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = simhash.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and text_shuffles(kept) == 1
     expected = [(None, prose(3)), *sorted([(2, prose(2)), (2, text + " more")]), (8, None)]
     assert rows_of(kept, "doc_id", "text") == expected
 
