@@ -7,8 +7,9 @@ and the markers are spliced in as reserved ids, so no token straddles a border o
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -64,17 +65,21 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string."""
-        return F.regexp_replace(text, self._inside_control_strings(""), r"\\")
+        return self._replace_after_opener(text, "", r"\\")
 
     def unescape(self, text: Column) -> Column:
         """The inverse of ``escape``."""
-        return F.regexp_replace(text, self._inside_control_strings(r"\\"), "")
+        return self._replace_after_opener(text, r"\\", "")
 
-    def _inside_control_strings(self, pattern: str) -> str:
-        return "|".join(
+    def _replace_after_opener(self, text: Column, pattern: str, replacement: str) -> Column:
+        controls = self.tokenizer.special_ids
+        places = "|".join(
             rf"(?<=\Q{control[0]}\E){pattern}(?=\\*+\Q{control[1:]}\E)"
-            for control in self.tokenizer.special_ids
+            for control in controls
         )
+        # A plain search is far cheaper than the pattern, and spares nearly every text.
+        has_a_tail = reduce(or_, (text.contains(control[1:]) for control in controls))
+        return F.when(has_a_tail, F.regexp_replace(text, places, replacement)).otherwise(text)
 
     def frame_ids(self) -> tuple[int, int, int]:
         """The ids of the start marker, the end marker and a line feed."""
