@@ -6,7 +6,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.market import Market
-from lendscope.plans import attribution, deciles, emodes, health, history, stress, valuation
+from lendscope.plans import (
+    attribution,
+    cascade,
+    deciles,
+    emodes,
+    health,
+    history,
+    stress,
+    valuation,
+)
 from lendscope.rules import AT_RISK_FACTOR, SNAPSHOT_DAY
 
 
@@ -102,6 +111,21 @@ def historical_stress(
     return stress.replay_price_moves(market.with_mode(market.holdings()), past_reserves)
 
 
+def liquidation_cascade(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = SNAPSHOT_DAY,
+    impacts_pct: Sequence[int] = (10, 30, 50),
+) -> DataFrame:
+    """List who is liquidated, and in which round, when each sale of collateral lowers its price.
+
+    Each impact is a scenario: the percentage by which an asset's price would fall if all its
+    deposits were sold. Debts in that asset fall with it, but a liquidation is never undone.
+    """
+    market = Market.from_folder(spark, data_dir).on(day)
+    return cascade.liquidation_cascade(market.with_mode(market.holdings()), impacts_pct)
+
+
 def liquidation_prices(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:
     """Give the price of each held asset at which a healthy borrower would become liquidatable."""
     market = Market.from_folder(spark, data_dir).on(day)
