@@ -5,9 +5,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.functions.dates import utc_day
 from lendscope.market import Market
 from lendscope.period import Period
-from lendscope.plans import activity, deciles, delegation, sketches
+from lendscope.plans import activity, deciles, delegation, money_flows, sketches
 from lendscope.rules import LOOKBACK_DAYS, SNAPSHOT_DAY
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
@@ -26,6 +27,26 @@ def event_mix_by_decile(spark: SparkSession, data_dir: str, day: date = SNAPSHOT
     return activity.event_mix(ranked, market.events(Period.lookback(day)))
 
 
+def daily_money_flows(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
+    """Total the USD supplied, withdrawn, borrowed and repaid per day and deposit decile.
+
+    An event counts once, on the UTC day of its block. Its account has the decile of the last
+    snapshot before that day, so that the day's own flows cannot move it; 0 stands for none.
+    """
+    market, period = Market.from_folder(spark, data_dir), Period.within(start, stop)
+    events = market.events().withColumn("day", utc_day("block_time"))
+    if start or stop:
+        events = events.where(period.covers("day"))
+    snapshots = market.calendar().days
+    first_needed = max((day for day in snapshots if day < period.start), default=None)
+    accounts = market.between(first_needed, stop).accounts()
+    ranked = deciles.rank_depositors(accounts, ["user_address"])
+    prices = money_flows.token_prices(market.balances(), market.reserves())
+    return money_flows.flows_by_decile(money_flows.value_events(events, prices), ranked, snapshots)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's newly active accounts through the months after."""
     return activity.cohort_retention(Market.from_folder(spark, data_dir).events())
