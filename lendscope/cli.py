@@ -17,6 +17,7 @@ from lendscope.jobs import (
     ingestion,
     learning,
     maintenance,
+    nightly,
     positions,
     reports,
     risk,
@@ -30,6 +31,7 @@ _JOB_MODULES = (
     reports,
     ingestion,
     maintenance,
+    nightly,
     audits,
     positions,
     risk,

@@ -1,35 +1,65 @@
 """The raw feeds as typed records, with whatever cannot be read set aside."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope import schemas
 from lendscope.functions.dates import folder_date, parse_feed_date
 from lendscope.period import Period
+from lendscope.plans import corrections
 from lendscope.schemas import Table
 from lendscope.sources import csv_objects, responses
-from lendscope.sources.raw import Parsed, object_versions, read_objects, read_responses
-from lendscope.storage.sinks import write_parquet
+from lendscope.sources.raw import (
+    Parsed,
+    object_versions,
+    page_versions,
+    read_objects,
+    read_responses,
+)
+from lendscope.storage.sinks import append_unseen, write_parquet
 
 # The folder value that Spark reads as null.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# What a fetched reserve needs to replace a stored one. It may lack a price.
+_RESERVE_TERMS = ("liquidity_index", "variable_borrow_index", "liquidation_threshold")
+
 
 @dataclass(frozen=True)
 class Feeds:
-    """Reads the feeds in ``data_dir``.
+    """Reads the feeds in ``data_dir``, or only what they deliver for some ``days``.
 
     Input that cannot be read never stops a job. Asking for a feed's records writes such input, with
-    a reason, to a table in ``<output_dir>/quarantine``.
+    a reason, to a table in ``<output_dir>/quarantine``. With ``keeps_log`` it is added to a table
+    in ``<output_dir>/quarantine_log`` instead, which has each refusal of all runs once.
     """
 
     spark: SparkSession
     data_dir: str
     output_dir: str
+    keeps_log: bool = False
+    days: Sequence[date] | None = None
+
+    def of_days(self, days: Sequence[date]) -> Feeds:
+        """Parse only these days. Input that names no valid day is still quarantined."""
+        return replace(self, days=days)
+
+    def deliveries(self, feed: Table) -> dict[date | None, int]:
+        """A fingerprint of each day's pages or files. Those without a day are under ``None``."""
+        list_versions = page_versions if "date_param" in feed.columns else object_versions
+        versions = list_versions(self.spark, self.data_dir, feed).distinct()
+        return dict(versions.groupBy(_day_of(feed)).agg(F.bit_xor("version")).collect())
+
+    def object_keys(self, feed: Table) -> DataFrame:
+        """The ``object_key`` of every file of a CSV feed, readable or not."""
+        objects = object_versions(self.spark, self.data_dir, feed)
+        return objects.where(self._is_wanted(feed)).select("object_key")
 
     def balance_records(self, period: Period | None = None) -> DataFrame:
         """Every record on the readable balance pages of a period, or of all days."""
@@ -38,17 +68,18 @@ class Feeds:
 
     def complete_balance_records(self) -> DataFrame:
         """The balance records that have all their fields. The others are quarantined as well."""
-        records = self.balance_records()
-        lacks_a_field = F.greatest(*map(F.isnull, schemas.BALANCES.columns))
-        incomplete = records.where(lacks_a_field).withColumn("reason", F.lit("missing_field"))
-        self._quarantine(incomplete, "balance_records")
-        return records.where(~lacks_a_field)
+        return self._complete(self.balance_records(), schemas.BALANCES.columns, "balance_records")
 
     def reserve_records(self, period: Period | None = None) -> DataFrame:
         """Every record on the readable reserve pages of a period, or of all days."""
         pages = self._pages(schemas.RESERVE_RESPONSES, period)
         return self._accept(responses.parse_reserve_responses(pages), "reserve_responses")
 
+    def complete_reserves(self) -> DataFrame:
+        """Each day and asset's last fetch, unless it lacks an index or the threshold."""
+        keyed = self._complete(self.reserve_records(), ["underlying_asset"], "reserve_records")
+        return self._complete(corrections.latest_reserves(keyed), _RESERVE_TERMS, "reserves")
+
     def event_records(
         self, event_types: Sequence[str] | None = None, period: Period | None = None
     ) -> DataFrame:
@@ -58,40 +89,41 @@ class Feeds:
             pages = pages.where(F.col("event_type").isin(list(event_types)))
         return self._accept(responses.parse_event_responses(pages), "event_responses")
 
-    def emode_records(self, days: Sequence[date] | None = None) -> DataFrame:
-        """Every readable line of the e-mode files of some days, or of all.
+    def emode_records(self) -> DataFrame:
+        """Every readable line of the e-mode files.
 
-        Their quarantine is split by day, and that of other days stays as it is.
+        Their quarantine is split by day, and that of days not read stays as it is.
         """
-        day = folder_date("object_key")
-        wanted = None if days is None else day.isin(list(days)) | day.isNull()
-        objects = read_objects(self.spark, self.data_dir, schemas.EMODE_FILES, wanted)
-        parsed = csv_objects.parse_emode_files(objects).stored()
-        if days is None:
+        parsed = csv_objects.parse_emode_files(self._objects(schemas.EMODE_FILES)).stored()
+        if self.keeps_log:
+            self._quarantine(parsed.rejected, "emode_files")
+            return parsed.records
+        if self.days is None:
             self._quarantine(parsed.rejected, "emode_files", split_by="file_day")
         # A day is written even without refusals, which clears those of a file since corrected.
-        for day in [*(days or ()), None]:
+        for day in [*(self.days or ()), None]:
             refused = parsed.rejected.where(F.col("file_day").eqNullSafe(day)).drop("file_day")
             self._quarantine(refused, f"emode_files/file_day={day or _NULL_FOLDER}")
         return parsed.records
 
-    def emode_deliveries(self) -> dict[date, int]:
-        """For each day with e-mode files, a fingerprint of their keys and versions."""
-        versions = object_versions(self.spark, self.data_dir, schemas.EMODE_FILES).distinct()
-        by_day = versions.groupBy(folder_date("object_key").alias("day"))
-        return dict(by_day.agg(F.bit_xor("version")).dropna().collect())
-
     def symbol_records(self) -> DataFrame:
         """Every line of the readable symbol files that names an asset."""
-        objects = read_objects(self.spark, self.data_dir, schemas.SYMBOL_FILES)
+        objects = self._objects(schemas.SYMBOL_FILES)
         return self._accept(csv_objects.parse_symbol_files(objects), "symbol_files")
 
+    def _is_wanted(self, feed: Table) -> Column:
+        day = _day_of(feed)
+        return F.lit(True) if self.days is None else day.isin(list(self.days)) | day.isNull()
+
+    def _objects(self, feed: Table) -> DataFrame:
+        return read_objects(self.spark, self.data_dir, feed, self._is_wanted(feed))
+
     def _pages(self, feed: Table, period: Period | None) -> DataFrame:
         """Pages of other days are never parsed. Those with no valid day stay, to be quarantined."""
-        pages = read_responses(self.spark, self.data_dir, feed)
+        pages = read_responses(self.spark, self.data_dir, feed).where(self._is_wanted(feed))
         if period is None:
             return pages
-        day = parse_feed_date("date_param")
+        day = _day_of(feed)
         return pages.where(day.between(period.start, period.stop) | day.isNull())
 
     def _accept(self, parsed: Parsed, name: str) -> DataFrame:
@@ -99,5 +131,20 @@ class Feeds:
         self._quarantine(parsed.rejected, name)
         return parsed.records
 
+    def _complete(self, records: DataFrame, fields: Iterable[str], name: str) -> DataFrame:
+        lacks_a_field = F.array_contains(F.array(*map(F.isnull, fields)), True)
+        incomplete = records.where(lacks_a_field).withColumn("reason", F.lit("missing_field"))
+        self._quarantine(incomplete, name)
+        return records.where(~lacks_a_field)
+
     def _quarantine(self, rows: DataFrame, name: str, split_by: str | None = None) -> None:
-        write_parquet(rows, f"{self.output_dir}/quarantine", name, split_by)
+        if self.keeps_log:
+            append_unseen(rows, f"{self.output_dir}/quarantine_log", name)
+        else:
+            write_parquet(rows, f"{self.output_dir}/quarantine", name, split_by)
+
+
+def _day_of(feed: Table) -> Column:
+    """The day that a page or file of the feed is about."""
+    is_paged = "date_param" in feed.columns
+    return parse_feed_date("date_param") if is_paged else folder_date("object_key")

@@ -17,15 +17,15 @@ from lendscope.jobs.report_run import ReportRun
 from lendscope.market import Market
 from lendscope.period import Period
 from lendscope.plans import corrections, sizes
-from lendscope.rules import POSITION_EVENTS
+from lendscope.rules import LAST_FEED_DAY, POSITION_EVENTS
 from lendscope.schemas import Table
 from lendscope.sources.maintained import INGESTED_EMODES, INGESTED_RESERVES
 from lendscope.sources.responses import FETCH_ORDER
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import materialize, output_folder
 
-# The days whose raw feeds await loading after the standard reporting run.
-_RAW_START, _RAW_STOP = date(2025, 3, 2), date(2025, 3, 5)
+# The first day whose raw feeds await loading after the standard reporting run.
+_RAW_START = date(2025, 3, 2)
 
 
 def ingest_balance_responses(
@@ -70,7 +70,7 @@ def run_reports_from_raw_feeds(
     data_dir: str,
     output_dir: str | None = None,
     start: date = _RAW_START,
-    stop: date = _RAW_STOP,
+    stop: date = LAST_FEED_DAY,
     strict: bool = False,
 ) -> DataFrame:
     """Do what ``run_reports`` does, with all five inputs taken from the raw feeds.

@@ -15,23 +15,16 @@ from pyspark.sql import functions as F
 from lendscope import schemas
 from lendscope.jobs.feeds import Feeds
 from lendscope.jobs.report_tables import DAILY_HEALTH
+from lendscope.jobs.store import MarketStore
 from lendscope.market import Market
 from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
 from lendscope.plans import corrections, emodes, health
 from lendscope.schemas import Table
-from lendscope.sources.maintained import (
-    STORED_BALANCES,
-    STORED_EVENTS,
-    STORED_SYMBOLS,
-    stored_balances,
-    stored_events,
-    stored_symbols,
-)
 from lendscope.sources.tables import read_table
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.stored_tables import DailyTable, KeyedTable
-from lendscope.storage.workspace import materialize, output_folder
+from lendscope.storage.workspace import output_folder
 
 STORED_MODES = Table("stored_modes", schemas.MODE_STATE_COLUMNS)
 STORED_HEALTH = Table("stored_health_report", DAILY_HEALTH.columns)
@@ -40,12 +33,7 @@ STORED_HEALTH_MODES = Table("stored_health_modes", schemas.MODE_STATE_COLUMNS)
 
 def refresh_symbols(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give new and renamed assets their latest symbol from the reserve CSV files."""
-    folder = output_folder(spark, output_dir)
-    table = stored_symbols(spark, folder)
-    if not table.exists:
-        table.upsert(STORED_SYMBOLS.pad(read_table(spark, data_dir, schemas.SYMBOLS)))
-    table.upsert(Feeds(spark, data_dir, folder).symbol_records())
-    return table.read()
+    return _updated(spark, data_dir, output_dir, schemas.SYMBOLS)
 
 
 def merge_balance_snapshots(
@@ -55,16 +43,7 @@ def merge_balance_snapshots(
 
     Returns the whole table, with each row's ``outcome`` against the loaded balances.
     """
-    folder = output_folder(spark, output_dir)
-    table = stored_balances(spark, folder)
-    if not table.exists:
-        loaded = read_table(spark, data_dir, schemas.BALANCES).distinct()
-        table.append(STORED_BALANCES.pad(loaded.hint("rebalance", "snapshot_day")))
-
-    records = Feeds(spark, data_dir, folder).complete_balance_records()
-    days = Calendar.of(records, "snapshot_day").days
-    table.replace_days(days, corrections.merge_balances(table.read(days), records))
-    return corrections.with_outcome(table.read())
+    return corrections.with_outcome(_updated(spark, data_dir, output_dir, schemas.BALANCES))
 
 
 def append_new_events(
@@ -74,17 +53,8 @@ def append_new_events(
 
     Returns the table's number of events, and of appended ones, per feed day and type.
     """
-    folder = output_folder(spark, output_dir)
-    table = stored_events(spark, folder)
-    if not table.exists:
-        loaded = read_table(spark, data_dir, schemas.ACTIONS).distinct()
-        table.append(STORED_EVENTS.pad(loaded.hint("rebalance", "feed_day")))
-
-    records = Feeds(spark, data_dir, folder).event_records()
-    candidates = materialize(corrections.latest_events(records))
-    table.append(corrections.unseen_events(candidates, table.read()))
     return (
-        table.read()
+        _updated(spark, data_dir, output_dir, schemas.ACTIONS)
         .groupBy("feed_day", "event_type")
         .agg(F.count("*").alias("event_count"), F.count("fetched_at").alias("appended"))
     )
@@ -105,9 +75,9 @@ def upsert_emode_state(
         table.upsert(log.where(F.col("active_user_address") != ""), merged={})
 
     feeds = Feeds(spark, data_dir, folder)
-    deliveries, merged = feeds.emode_deliveries(), table.progress["merged"]
-    pending = sorted(day for day in deliveries if merged.get(str(day)) != deliveries[day])
-    records = write_parquet(feeds.emode_records(pending), folder, "new_modes", "file_day")
+    deliveries, merged = feeds.deliveries(schemas.EMODE_FILES), table.progress["merged"]
+    pending = sorted(day for day in deliveries if day and merged.get(str(day)) != deliveries[day])
+    records = write_parquet(feeds.of_days(pending).emode_records(), folder, "new_modes", "file_day")
     for day in pending:
         merged = {**merged, str(day): deliveries[day]}
         table.upsert(records.where(F.col("file_day") == day), merged=merged)
@@ -145,6 +115,12 @@ def refresh_daily_health_report(
     return report.read()
 
 
+def _updated(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
+    store = MarketStore(spark, data_dir, output_folder(spark, output_dir))
+    store.update(Feeds(spark, data_dir, store.folder), table)
+    return store.open(table).read()
+
+
 def _finished_day(state: KeyedTable) -> date:
     return date.fromisoformat(state.progress["finished_day"]) if state.exists else date.min
 

@@ -19,6 +19,23 @@ from lendscope.storage.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
+# What the four daily reports need of each day's portfolios.
+DAILY_COLUMNS = ("day", "deposit_usd", "debt_usd", "health_factor", "collateral", "debts")
+
+
+def daily_report(table: ReportTable, portfolios: DataFrame, market: Market) -> DataFrame:
+    """The rows of one of the four daily reports."""
+    match table:
+        case tables.DEPOSIT_SIZES:
+            return sizes.size_distribution(portfolios, "deposit")
+        case tables.DEBT_SIZES:
+            return sizes.size_distribution(portfolios, "debt")
+        case tables.DAILY_HEALTH:
+            return health.health_distribution(portfolios)
+        case tables.DAILY_MATRIX:
+            return attribution.daily_matrix(portfolios, market.reserves(), market.symbols())
+    raise ValueError(f"{table.name} is not a daily report")
+
 
 class ReportRun:
     """Writes the daily reports of a period and the decile reports of its last day.
@@ -86,8 +103,7 @@ class ReportRun:
 
     def _daily_portfolios(self) -> DataFrame:
         portfolios = self._all_days.with_health(self._all_days.portfolios())
-        needed = ("day", "deposit_usd", "debt_usd", "health_factor", "collateral", "debts")
-        return materialize(portfolios.select(*needed))
+        return materialize(portfolios.select(*DAILY_COLUMNS))
 
     def _ranked_portfolios(self) -> DataFrame:
         portfolios = self._last_day.with_health(self._last_day.portfolios())
@@ -95,16 +111,8 @@ class ReportRun:
         return deciles.both_deciles(portfolios, needed)
 
     def _build(self, table: ReportTable, portfolios: DataFrame) -> DataFrame:
-        daily, last = self._all_days, self._last_day
+        last = self._last_day
         match table:
-            case tables.DEPOSIT_SIZES:
-                return sizes.size_distribution(portfolios, "deposit")
-            case tables.DEBT_SIZES:
-                return sizes.size_distribution(portfolios, "debt")
-            case tables.DAILY_HEALTH:
-                return health.health_distribution(portfolios)
-            case tables.DAILY_MATRIX:
-                return attribution.daily_matrix(portfolios, daily.reserves(), daily.symbols())
             case tables.DECILE_HEALTH:
                 return health.health_by_decile(portfolios)
             case tables.DECILE_MATRIX:
@@ -113,4 +121,4 @@ class ReportRun:
             case tables.DECILE_ACTIVITY:
                 counts = activity.interaction_counts(last.events(self._lookback))
                 return activity.activity_by_decile(portfolios, counts)
-        raise ValueError(f"{table.name} is not a table of the report run")
+        return daily_report(table, portfolios, self._all_days)

@@ -16,6 +16,9 @@ _BALANCE_KEY = ("snapshot_day", "user_address", "underlying_asset")
 _BALANCE_VALUES = ("decimals", "scaled_atoken_balance", "scaled_variable_debt")
 _RESERVE_KEY = ("snapshot_day", "underlying_asset")
 
+# As the order of fetches, but a page that was rewritten in place beats what was stored from it.
+_MERGE_ORDER = ("fetched_at", "response_id", "is_fresh", "record_no")
+
 
 def latest_balances(records: DataFrame) -> DataFrame:
     """The last fetched record of each day, account and asset."""
@@ -47,17 +50,23 @@ def merge_balances(stored: DataFrame, records: DataFrame) -> DataFrame:
     is_fetched = F.col("fetched_at").isNotNull()
     as_loaded = F.when(is_fetched, F.col("loaded")).otherwise(F.struct(*_BALANCE_VALUES))
     return (
-        stored.unionByName(records, allowMissingColumns=True)
+        _with_fresh(stored, records)
         .groupBy(*_BALANCE_KEY)
         .agg(
-            F.max(F.struct(*FETCH_ORDER, *_BALANCE_VALUES)).alias("winner"),
+            F.max(F.struct(*_MERGE_ORDER, *_BALANCE_VALUES)).alias("winner"),
             F.max(as_loaded).alias("loaded"),
         )
         .select(*_BALANCE_KEY, "winner.*", "loaded")
         .withColumn("loaded", F.when(is_fetched, F.col("loaded")))
+        .drop("is_fresh")
     )
 
 
+def merge_reserves(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert fetched reserves into stored ones. Any fetch beats the initial load."""
+    return latest(_with_fresh(stored, records), _RESERVE_KEY, _MERGE_ORDER).select(*stored.columns)
+
+
 def with_outcome(merged: DataFrame) -> DataFrame:
     """Merged balances, each ``inserted``, ``updated`` or ``kept`` against the initial load."""
     loaded = F.col("loaded")
@@ -81,6 +90,10 @@ def unseen_events(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(known, list(EVENT_KEY), "left_anti")
 
 
+def _with_fresh(stored: DataFrame, records: DataFrame) -> DataFrame:
+    return stored.unionByName(records.withColumn("is_fresh", F.lit(True)), allowMissingColumns=True)
+
+
 def _last_fetched(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """Records that lack part of their key belong nowhere and are left out."""
     return latest(records.dropna(subset=list(key)), key, FETCH_ORDER)

@@ -10,6 +10,9 @@ HISTORY_START = date(2023, 1, 27)
 SNAPSHOT_DAY = date(2025, 3, 1)
 LOOKBACK_DAYS = 186
 
+# The last day of the raw feeds that await loading after that run.
+LAST_FEED_DAY = date(2025, 3, 5)
+
 # An account is a depositor or a borrower only when that side is worth more than this.
 FLOOR_USD = 100.0
 

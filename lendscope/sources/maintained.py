@@ -1,6 +1,7 @@
 """The input tables as the ingestion and maintenance jobs have brought them up to date."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,46 +11,45 @@ from lendscope.schemas import Table
 from lendscope.storage import files
 from lendscope.storage.stored_tables import DailyTable, KeyedTable
 
+_FETCH_COLUMNS = {"fetched_at": "timestamp", "response_id": "bigint", "record_no": "int"}
+
 STORED_SYMBOLS = Table("stored_symbols", {**schemas.SYMBOLS.columns, "file_day": "date"})
 STORED_BALANCES = Table(
     "stored_balances",
     {
         **schemas.BALANCES.columns,
-        "fetched_at": "timestamp",
-        "response_id": "bigint",
-        "record_no": "int",
+        **_FETCH_COLUMNS,
         "loaded": "struct<decimals:int,scaled_atoken_balance:string,scaled_variable_debt:string>",
     },
 )
 STORED_EVENTS = Table("stored_events", {**schemas.ACTIONS.columns, "fetched_at": "timestamp"})
+STORED_RESERVES = Table("stored_reserves", {**schemas.RESERVES.columns, **_FETCH_COLUMNS})
+STORED_MODE_LOG = Table("stored_mode_log", {**schemas.EMODES.columns, "object_key": "string"})
 
 INGESTED_RESERVES = "reserves"
 INGESTED_EMODES = "emode_records"
 
-
-def stored_symbols(spark: SparkSession, folder: str) -> KeyedTable:
-    """The table that ``refresh_symbols`` keeps."""
-    return KeyedTable(spark, folder, STORED_SYMBOLS, corrections.latest_symbols)
-
-
-def stored_balances(spark: SparkSession, folder: str) -> DailyTable:
-    """The table that ``merge_balance_snapshots`` keeps."""
-    return DailyTable(spark, folder, STORED_BALANCES, "snapshot_day")
-
-
-def stored_events(spark: SparkSession, folder: str) -> DailyTable:
-    """The table that ``append_new_events`` keeps."""
-    return DailyTable(spark, folder, STORED_EVENTS, "feed_day", days_per_folder=7)
-
-
 _STORED = {
-    schemas.SYMBOLS: stored_symbols,
-    schemas.BALANCES: stored_balances,
-    schemas.ACTIONS: stored_events,
+    schemas.BALANCES: partial(DailyTable, table=STORED_BALANCES, day_column="snapshot_day"),
+    schemas.RESERVES: partial(
+        DailyTable, table=STORED_RESERVES, day_column="snapshot_day", days_per_folder=364
+    ),
+    schemas.SYMBOLS: partial(KeyedTable, table=STORED_SYMBOLS, settle=corrections.latest_symbols),
+    schemas.EMODES: partial(
+        DailyTable, table=STORED_MODE_LOG, day_column="file_day", days_per_folder=28
+    ),
+    schemas.ACTIONS: partial(
+        DailyTable, table=STORED_EVENTS, day_column="feed_day", days_per_folder=7
+    ),
 }
 _INGESTED = {schemas.RESERVES: INGESTED_RESERVES, schemas.EMODES: INGESTED_EMODES}
 
 
+def open_stored(spark: SparkSession, folder: str, table: Table) -> DailyTable | KeyedTable:
+    """The stored table that the jobs keep in ``folder`` for one of the loaded tables."""
+    return _STORED[table](spark, folder)
+
+
 def read_current(
     spark: SparkSession, folder: str, read_loaded: Callable[[Table], DataFrame], table: Table
 ) -> DataFrame:
@@ -58,9 +58,11 @@ def read_current(
     A stored table takes the place of the loaded one. Ingested e-modes add to the loaded ones, and
     so do ingested reserves, which also replace those of their day and asset.
     """
-    if table in _STORED:
-        stored = _STORED[table](spark, folder)
-        return table.conform(stored.read()) if stored.exists else read_loaded(table)
+    stored = open_stored(spark, folder, table)
+    if stored.exists:
+        return table.conform(stored.read())
+    if table not in _INGESTED:
+        return read_loaded(table)
     loaded, path = read_loaded(table), f"{folder}/{_INGESTED[table]}"
     if not files.exists(spark, path):
         return loaded

@@ -109,6 +109,16 @@ def read_objects(
     return small.union(lines.mapInArrow(partial(_cut_files, piece_bytes=piece_bytes), small.schema))
 
 
+def page_versions(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """Each JSON page's ``date_param``, and a ``version`` that changes when it is rewritten."""
+    if has_table(spark, data_dir, feed):
+        pages, content = read_table(spark, data_dir, feed), feed.columns
+    else:
+        listing = _SavedFiles.of(spark, data_dir, feed, "*.json").listing()
+        pages, content = listing.withColumn("date_param", _folder_value("date")), listing.columns
+    return pages.select("date_param", F.xxhash64(*content).alias("version"))
+
+
 def object_versions(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
     """Each CSV object's key, and a ``version`` that changes when the object is rewritten."""
     if has_table(spark, data_dir, feed):

@@ -1,13 +1,14 @@
-"""Writers for results that are rebuilt whole: Parquet for other jobs, CSV for charts and people.
+"""Writers for results: Parquet for other jobs, CSV for charts and people.
 
-Each result gets a folder of its own name inside the output folder, replaces only its own earlier
-version, and is returned as read back, so callers never compute it a second time.
+Each result gets a folder of its own name inside the output folder. One that is rebuilt replaces
+only its own earlier version, and is returned as read back, so callers never compute it twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendscope.period import Period
+from lendscope.storage import files
 
 # Standard CSV: quotes are doubled, and white space belongs to the value.
 _CSV_DIALECT = {
@@ -39,6 +40,14 @@ def write_parquet(
     return written.where(days.covers(split_by)) if days else written
 
 
+def append_unseen(rows: DataFrame, folder: str, name: str) -> None:
+    """Add to a Parquet table the rows that it lacks, so that doing so again changes nothing."""
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    is_new = not files.exists(spark, path)
+    known = rows.limit(0) if is_new else spark.read.schema(rows.schema).parquet(path)
+    rows.subtract(known).write.parquet(path, mode="append")
+
+
 def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a CSV table with a header. Its files, taken by name, keep the order of the rows."""
     path = f"{folder}/{name}"

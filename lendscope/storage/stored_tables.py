@@ -92,6 +92,10 @@ class KeyedTable(StoredTable):
         rows = self._scan(folders)
         return self._settle(rows) if len(folders) > 1 else rows
 
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table with rows that may lack some of its columns."""
+        self.upsert(self._table.pad(rows))
+
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Let rows compete with the stored ones of their keys."""
         rows, kept = self._table.conform(rows), self._head["folders"]
@@ -126,6 +130,15 @@ class DailyTable(StoredTable):
         """The days that have rows."""
         return self._days_in(self._head["folders"])
 
+    @property
+    def versions(self) -> dict[date, list[str]]:
+        """The folders that hold each day. While they stay the same, so do the day's rows."""
+        versions: dict[date, list[str]] = {}
+        for name in sorted(self._head["folders"]):
+            for day in self._days_in([name]):
+                versions.setdefault(day, []).append(name)
+        return versions
+
     @property
     def last_written_days(self) -> set[date]:
         """The days that the latest commit wrote rows for."""
@@ -141,6 +154,10 @@ class DailyTable(StoredTable):
         rows = self._scan(folders)
         return rows if self._days_in(folders) <= wanted else rows.where(self._is_one_of(wanted))
 
+    def seed(self, rows: DataFrame) -> None:
+        """Start the table with rows in any order, which may lack some of its columns."""
+        self.append(self._table.pad(rows.hint("rebalance", self._day_column)))
+
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows without shuffling them, and leave the stored ones as they are."""
         self._write(rows, self._head["folders"], progress)

@@ -37,7 +37,7 @@ def test_job_matches_its_statement(results, data_dir, job):
 @pytest.mark.parametrize("job", OTHER_JOBS)
 def test_job_without_a_statement_copes_with_the_tables(results, job):
     table = results[job].result()
-    optional = {"pair_label", "ratio"}
+    optional = {"pair_label", "ratio", "old_measure", "new_measure"}
     assert not table.to_pandas().drop(columns=optional, errors="ignore").isna().any(axis=None)
 
 

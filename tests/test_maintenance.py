@@ -8,6 +8,7 @@ import pytest
 from lendscope import Market
 from lendscope.expected_sql import expected_sql
 from lendscope.jobs import ingestion, maintenance, reports
+from lendscope.sources.maintained import STORED_BALANCES
 from lendscope.storage.stored_tables import DailyTable
 from tests.ahead import run_ahead
 from tests.builders import balance, deliver, utc, write_market
@@ -63,7 +64,7 @@ def test_a_merge_keeps_the_last_fetch_across_runs_and_leaves_other_days_alone(sp
     assert merge(hour=2, deposit=7) == ("7", "updated")
     assert merge(hour=1, deposit=6) == ("7", "updated")
     assert merge(hour=3, deposit=5) == ("5", "kept")
-    stored = DailyTable(spark, str(tmp_path), maintenance.STORED_BALANCES, "snapshot_day")
+    stored = DailyTable(spark, str(tmp_path), STORED_BALANCES, "snapshot_day")
     (first_day_file,) = stored.read([DAY_1]).inputFiles()
     assert "/update=1-" in first_day_file
 
