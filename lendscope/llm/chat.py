@@ -20,6 +20,8 @@ from lendscope.llm.arrays import as_lists, list_lengths, offsets_of, ranges
 from lendscope.llm.bpe import Tokenizer
 from lendscope.llm.tasks import Columns, map_batches, with_computed
 from lendscope.llm.texts import readable
+from lendscope.operators.joins import broadcast_if_small
+from lendscope.storage.workspace import materialize
 
 SECTION_TURNS = 4096
 PIECE_BYTES = 2**20
@@ -100,6 +102,7 @@ def format_chats(
     for exactly the texts of the learned roles. A conversation is normally one row. A huge one goes
     on in further rows, ordered by section and piece, so that no task has to hold it: a section has
     ``section_turns`` turn numbers, and a piece about ``piece_bytes``. A turn is never cut.
+    ``whole_section`` is true only where a piece is all of its section.
 
     A null text or role is empty, and rows with a null id form one conversation. Turns without a
     number come first, ties go by role and text, and repeated rows are repeated turns. Roles are
@@ -113,6 +116,7 @@ def format_chats(
         readable("text"),
     )
     in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
+    entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.octet_length("role") + F.octet_length("text") + len(template.start + template.end)
     bytes_before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     segment = F.struct(
@@ -122,9 +126,12 @@ def format_chats(
         F.col("role").isin(*template.learned_roles).alias("learned"),
     )
     pieces = (
-        rows.withColumn("place", bytes_before)
+        rows.withColumns({"place": bytes_before, "fits": F.sum(size).over(entire) <= piece_bytes})
         .groupBy("conv_id", "section", F.floor(F.col("place") / piece_bytes).alias("piece"))
-        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+        .agg(
+            F.bool_and("fits").alias("whole_section"),
+            F.sort_array(F.collect_list(segment)).alias("segments"),
+        )
     )
     shared = turns.sparkSession.sparkContext.broadcast(template)
     return with_computed(
@@ -160,12 +167,22 @@ def read_chats(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
     return decoded.withColumn("turns", F.transform("turns", unescaped))
 
 
-def audit_chats(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
+def long_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
+    """The ``conv_id`` of each conversation that goes beyond its first section. No text is read."""
+    return materialize(turns.where(F.col("turn") >= section_turns).select("conv_id").distinct())
+
+
+def audit_chats(
+    sequences: DataFrame, template: ChatTemplate, long_ones: DataFrame | None = None
+) -> DataFrame:
     """One row per conversation with counts and digests of what its sequences say.
 
     ``turns_sha256`` covers role and text of every turn, each followed by a line feed.
     ``loss_chars`` and ``loss_sha256`` cover the text under the mask. Comparing them with the source
     shows that formatting lost nothing. Pieces stream through the digests and are never gathered.
+
+    Given the ``long_conversations``, any other that is one piece is digested where it lies, so
+    that its texts are not shuffled. The result is the same.
     """
     lines = F.transform(
         "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
@@ -174,15 +191,30 @@ def audit_chats(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
         "conv_id",
         "section",
         "piece",
+        "whole_section",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("transcript"),
         F.array_join("turns.learned", "").alias("learned"),
         F.length("formatted").alias("formatted_chars"),
     )
+    pieces = _digest_in_place(pieces, long_ones)
     in_order = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
     return map_batches(in_order, _digest_conversations, _AUDIT)
 
 
+def _digest_in_place(pieces: DataFrame, long_ones: DataFrame | None) -> DataFrame:
+    """Swap the texts for their ``digests`` in the pieces known to be whole conversations."""
+    is_whole = F.lit(False)
+    if long_ones is not None:
+        listed = long_ones.select(F.col("conv_id").alias("long_id"), F.lit(True).alias("is_long"))
+        pieces = pieces.join(broadcast_if_small(listed), F.equal_null("conv_id", "long_id"), "left")
+        is_whole = F.col("whole_section") & F.col("is_long").isNull()
+    digests = F.struct(F.sha2("transcript", 256), F.length("learned"), F.sha2("learned", 256))
+    texts = {name: F.when(~is_whole, F.col(name)) for name in ("transcript", "learned")}
+    swapped = pieces.withColumns({"digests": F.when(is_whole, digests), **texts})
+    return swapped.drop("whole_section", "long_id", "is_long")
+
+
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows = (row for batch in batches for row in batch.to_pylist())
     digests = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
@@ -194,6 +226,8 @@ def _digest(conv_id: int | None, pieces: Iterator[dict]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for piece in pieces:
+        if piece["digests"]:
+            return conv_id, piece["n_turns"], *piece["digests"].values(), piece["formatted_chars"]
         turns.update(piece["transcript"].encode())
         loss.update(piece["learned"].encode())
         n_turns += piece["n_turns"]

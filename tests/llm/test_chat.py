@@ -74,6 +74,14 @@ def test_odd_conversations_read_back_exactly(spark, template, limits):
     assert (sequences.where("conv_id = 4").count() > 5) == bool(limits)
 
 
+def test_digesting_whole_conversations_in_place_changes_nothing(spark, template):
+    far_apart = [(conv_id, turn, "assistant", "hi") for conv_id in (None, 5) for turn in (1, 900)]
+    turns = spark.createDataFrame([*ODD_TURNS, *far_apart, (6, 0, "user", "😀")], CONVERSATIONS.ddl)
+    sequences = chat.format_chats(turns, template, section_turns=64, piece_bytes=400)
+    in_place = chat.audit_chats(sequences, template, chat.long_conversations(turns, 64))
+    assert rows_of(in_place) == rows_of(chat.audit_chats(sequences, template))
+
+
 def test_content_never_yields_a_reserved_id(spark, template):
     turns = spark.createDataFrame(ODD_TURNS[1:5], CONVERSATIONS.ddl)
     (row,) = chat.format_chats(turns, template).collect()
