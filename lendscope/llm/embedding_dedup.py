@@ -1,8 +1,9 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002) and exact cosines.
 
-Exact copies are merged first. Each remaining vector gets one signature of signs per table, and only
-vectors that share a signature are fetched and compared. A crowded bucket is compared tile by tile
-in many tasks. Tiles hand on link counts and a spanning forest, never the pairs themselves.
+Each vector gets one signature of signs per table, and exact copies are merged. Buckets are formed
+from the signatures alone; vectors are fetched only for those that can hold a new link. A crowded
+bucket is compared tile by tile in many tasks. Tiles hand on link counts and a spanning forest,
+never the pairs themselves.
 """
 
 import math
@@ -18,12 +19,17 @@ from pyspark.sql import functions as F
 from lendscope.llm.arrays import as_lists, list_lengths, matrices, offsets_of
 from lendscope.llm.components import label_components, merge_links
 from lendscope.llm.tasks import Columns, map_groups, with_computed
-from lendscope.storage.workspace import materialize
+from lendscope.storage.workspace import materialize, release
 
 TILE_VECTORS = 1024
 
 _BUCKET = ["group", "table", "signature"]
 
+# A sketch of further signs tells most chance meetings from near copies. Of the permitted chance to
+# miss a pair it may use this share, and the tables the rest.
+_SKETCH_BITS = 63
+_SKETCH_MISS_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Hyperplanes:
@@ -42,6 +48,12 @@ class Hyperplanes:
         parted = 1 - (1 - math.acos(threshold) / math.pi) ** n_bits
         return cls(math.ceil(math.log(miss_chance, parted)) if parted else 1, n_bits, seed)
 
+    def max_distance(self, threshold: float, miss_chance: float) -> int:
+        """How many signs of one table differ at most, but for that chance, at this cosine."""
+        n, p = self.n_bits, math.acos(threshold) / math.pi
+        chances = [math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)]
+        return next(k for k in range(n + 1) if sum(chances[k + 1 :]) <= miss_chance)
+
     def signatures(self, vectors: pa.ListArray) -> np.ndarray:
         """One row per vector, with its signs in each table as an integer."""
         signatures = np.empty((len(vectors), self.n_tables), np.int64)
@@ -79,25 +91,33 @@ def embedding_groups(
         F.xxhash64("label", F.size("embedding")).alias("group"),
         F.when(is_usable, digest).alias("digest"),
     )
-    distinct = (
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest", "group", "embedding")
-        .agg(F.min("vec_id").alias("member"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    planes = Hyperplanes.sized_for(vectors.count(), threshold, miss_chance, seed)
-    sign = partial(_sign, planes=planes)
+    usable = rows.where(F.col("digest").isNotNull())
+    sketch_miss = miss_chance * _SKETCH_MISS_SHARE
+    planes = Hyperplanes.sized_for(vectors.count(), threshold, miss_chance - sketch_miss, seed)
+    sketch = Hyperplanes(1, _SKETCH_BITS, seed + 1)
+    sign = partial(_sign, planes=planes, sketch=sketch)
     nodes = materialize(
-        with_computed(distinct, "embedding", sign, "signatures array<bigint>", keep_source=True)
+        with_computed(usable, "embedding", sign, "signatures array<bigint>, sketch bigint")
+        .groupBy("digest", "group")
+        .agg(
+            F.min("vec_id").alias("member"),
+            F.count("*").alias("copies"),
+            *(F.min(name).alias(name) for name in ("signatures", "sketch")),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    entries = materialize(_shared_entries(nodes))
+    promising = _promising(entries, sketch.max_distance(threshold, sketch_miss))
+    distinct = usable.groupBy("digest").agg(F.first("embedding").alias("embedding"))
     found = materialize(
         map_groups(
-            _tiles(nodes, tile_vectors),
+            _tiles(promising.join(distinct, "digest").drop("digest"), tile_vectors),
             [*_BUCKET, "first_chunk", "second_chunk"],
             partial(_compare_tiles, planes=planes, threshold=threshold),
             "node bigint, neighbour bigint, n_links bigint",
         )
     )
+    release(entries)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_components(nodes.select("node", "member", "digest", "copies"), found)
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
@@ -116,20 +136,39 @@ def _normals(planes: Hyperplanes, dim: int) -> np.ndarray:
     return np.random.default_rng(planes.seed).standard_normal(shape)
 
 
-def _sign(vectors: pa.ListArray, planes: Hyperplanes) -> Columns:
+def _sign(vectors: pa.ListArray, planes: Hyperplanes, sketch: Hyperplanes) -> Columns:
     offsets = np.arange(len(vectors) + 1) * planes.n_tables
-    return [as_lists(offsets, planes.signatures(vectors).ravel())]
+    return as_lists(offsets, planes.signatures(vectors).ravel()), sketch.signatures(vectors).ravel()
 
 
-def _tiles(nodes: DataFrame, tile_vectors: int) -> DataFrame:
-    """The vectors of shared buckets. A bucket is cut into chunks, and a tile is two of them."""
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """Each node in every bucket that it shares, with the bucket's ``count`` of nodes."""
     entries = nodes.select("node", "group", F.posexplode("signatures").alias("table", "signature"))
     shared = entries.groupBy(_BUCKET).count().where(F.col("count") > 1)
+    details = nodes.select("node", "digest", "copies", "sketch")
+    return entries.join(shared, _BUCKET).join(details, "node")
+
+
+def _promising(entries: DataFrame, max_distance: int) -> DataFrame:
+    """Leave out buckets of two with distant sketches, and those that repeat an earlier table's."""
+    buckets = entries.groupBy(*_BUCKET, "count").agg(
+        F.min("node").alias("least_node"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.bit_count(F.bit_xor("sketch")).alias("distance"),
+    )
+    earliest = (
+        buckets.where((F.col("count") > 2) | (F.col("distance") <= max_distance))
+        .groupBy("least_node", "members")
+        .agg(F.min(F.struct(*_BUCKET)).alias("bucket"))
+    )
+    return entries.drop("sketch").join(earliest.select("bucket.*"), _BUCKET, "semi")
+
+
+def _tiles(entries: DataFrame, tile_vectors: int) -> DataFrame:
+    """Send the entries to their tiles. A bucket is cut into chunks, and a tile is two of them."""
     n_chunks = F.ceil(F.col("count") / tile_vectors)
     return (
-        entries.join(shared, _BUCKET)
-        .join(nodes.select("node", "copies", "embedding"), "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), n_chunks))
+        entries.withColumn("chunk", F.pmod(F.xxhash64("node"), n_chunks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
         .withColumn("first_chunk", F.least("chunk", "other"))
         .withColumn("second_chunk", F.greatest("chunk", "other"))

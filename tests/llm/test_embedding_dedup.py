@@ -59,3 +59,15 @@ def test_pairs_at_the_threshold_share_a_bucket_at_any_table_size(n_vectors):
         for mix in ([1, 0], [0.98, math.sqrt(1 - 0.98**2)])
     )
     assert (left == right).any(axis=1).mean() > 0.998
+
+
+def test_a_sketch_keeps_pairs_at_the_threshold_and_rejects_unrelated_ones():
+    bases = np.linalg.qr(np.random.default_rng(5).normal(size=(5000, 64, 2)))[0]
+    sketch = Hyperplanes(n_tables=1, n_bits=63, seed=1)
+    first, near, unrelated = (
+        sketch.signatures(pa.array((bases @ mix).tolist()))
+        for mix in ([1, 0], [0.98, math.sqrt(1 - 0.98**2)], [0, 1])
+    )
+    limit = sketch.max_distance(0.98, 1e-6)
+    assert np.bitwise_count(first ^ near).max() <= limit
+    assert (np.bitwise_count(first ^ unrelated) > limit).mean() > 0.99
