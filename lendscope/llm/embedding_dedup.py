@@ -89,7 +89,8 @@ def embedding_groups(
         "vec_id",
         "embedding",
         F.xxhash64("label", F.size("embedding")).alias("group"),
-        F.when(is_usable, digest).alias("digest"),
+        # Typed as it is read back from a stored table, or a join to one would shuffle it again.
+        F.when(is_usable, digest).cast("struct<high: bigint, low: bigint>").alias("digest"),
     )
     usable = rows.where(F.col("digest").isNotNull())
     sketch_miss = miss_chance * _SKETCH_MISS_SHARE
