@@ -37,13 +37,18 @@ def quarantine_balances(
 
 
 def check_thresholds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    start: date | None = None,
+    stop: date | None = None,
 ) -> DataFrame:
     """Say for each snapshot day whether every position has a liquidation threshold.
 
     With ``strict`` the first failing day and asset end the job in an error.
     """
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop)
     lacking = Findings(spark, market, output_folder(spark, output_dir), strict).check_thresholds()
     return quality.threshold_gate(market.balances(), lacking)
 
@@ -68,20 +73,28 @@ def feed_calendar_gaps(
     return quality.calendar_gaps(reduce(DataFrame.union, deliveries).toDF("feed", "day"), needed)
 
 
-def reconcile_balances_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_balances_with_events(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Count per day and asset the overnight balance changes and events that explain each other."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop, lead_days=1)
     return history.reconcile_with_events(market.balances(), market.events(), market.calendar())
 
 
-def reconcile_attributed_debt(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_attributed_debt(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Divide each asset's daily debt into attributed, unbacked and below the borrower floor."""
-    return attribution.attribution_coverage(Market.from_folder(spark, data_dir).portfolios())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    return attribution.attribution_coverage(market.portfolios())
 
 
-def exact_asset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_asset_totals(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Sum each asset's daily scaled amounts without rounding, for comparison with the ledger."""
-    return totals.exact_asset_totals(Market.from_folder(spark, data_dir).balances())
+    market = Market.from_folder(spark, data_dir).between(start, stop)
+    return totals.exact_asset_totals(market.balances())
 
 
 def decile_audit_sample(

@@ -12,10 +12,17 @@ from lendscope.plans.valuation import ACCOUNT_KEY
 from lendscope.rules import SNAPSHOT_DAY
 
 
-def market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each day's accounts, newcomers, deposits and debt, with a weekly mean of deposits."""
+def market_totals(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
+    """Give each day's accounts, newcomers, deposits and debt, with a weekly mean of deposits.
+
+    Of the snapshots before the first week only addresses are read, to tell who is new.
+    """
     market = Market.from_folder(spark, data_dir)
-    return totals.market_totals(market.accounts(), market.balances())
+    accounts = market.between(start, stop, lead_days=totals.DAYS_PER_WEEK - 1).accounts()
+    daily = totals.market_totals(accounts, market.between(None, stop).balances())
+    return daily.where(daily.day >= start) if start else daily
 
 
 def asset_utilization(
@@ -26,9 +33,11 @@ def asset_utilization(
     return totals.asset_utilization(market.holdings(), market.reserves(), market.symbols())
 
 
-def deposit_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_change_breakdown(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Explain each asset's overnight change in deposits by inflow, outflow, interest and price."""
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop, lead_days=1)
     return history.deposit_change_breakdown(market.balances(), market.reserves(), market.calendar())
 
 

@@ -14,10 +14,13 @@ from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
 
 
-def rolling_activity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_activity_distribution(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Count each day's depositors by how often they transacted in the look-back before that day."""
     market = Market.from_folder(spark, data_dir)
-    return activity.rolling_activity(market.accounts(), market.events())
+    events = market.events(market.between(start, stop, lead_days=LOOKBACK_DAYS).period)
+    return activity.rolling_activity(market.between(start, stop).accounts(), events)
 
 
 def event_mix_by_decile(spark: SparkSession, data_dir: str, day: date = SNAPSHOT_DAY) -> DataFrame:

@@ -69,9 +69,16 @@ def account_statement(spark: SparkSession, data_dir: str, account: str | None =
     return activity.account_statement(market.positions(), events, account)
 
 
-def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the full daily snapshots into a feed of inserted, updated and deleted positions."""
+def position_changes(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
+    """Turn the full daily snapshots into a feed of inserted, updated and deleted positions.
+
+    The first day is compared with the last snapshot before ``start``, however old that is.
+    """
     market = Market.from_folder(spark, data_dir)
+    ages = [(start - day).days for day in market.calendar().days if day < start] if start else []
+    market = market.between(start, stop, lead_days=min(ages, default=0))
     return history.position_changes(market.balances(), market.calendar())
 
 

@@ -1,7 +1,7 @@
 """Who is close to liquidation, what would push them over, and what would be lost."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,7 @@ def health_band_transitions(
     spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
 ) -> DataFrame:
     """Count depositors by their health bands on each day and on the day before."""
-    market = Market.from_folder(spark, data_dir).between(start and start - timedelta(1), stop)
+    market = Market.from_folder(spark, data_dir).between(start, stop, lead_days=1)
     return health.band_transitions(market.with_health(market.accounts()))
 
 
@@ -64,20 +64,28 @@ def emode_impact(
     return health.emode_impact(market.with_health(market.accounts()))
 
 
-def emode_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def emode_switches(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
     """Count each day's accounts that changed from one known e-mode to another."""
-    return emodes.mode_switches(emodes.mode_intervals(Market.from_folder(spark, data_dir).emodes()))
+    log = Market.from_folder(spark, data_dir).between(start, stop).emodes()
+    switches = emodes.mode_switches(emodes.mode_intervals(log))
+    return switches.where(switches.day >= start) if start else switches
 
 
 def suspected_liquidations(
-    spark: SparkSession, data_dir: str, max_factor: float = AT_RISK_FACTOR
+    spark: SparkSession,
+    data_dir: str,
+    max_factor: float = AT_RISK_FACTOR,
+    start: date | None = None,
+    stop: date | None = None,
 ) -> DataFrame:
     """Infer liquidations, which have no event, from debt and collateral that vanish together.
 
     The account's health factor must have been below ``max_factor`` the day before. A row whose
     ``feeds_complete`` is false falls on a day with missing events, and proves little.
     """
-    market = Market.from_folder(spark, data_dir)
+    market = Market.from_folder(spark, data_dir).between(start, stop, lead_days=1)
     losses = history.unexplained_losses(
         market.balances(), market.reserves(), market.events(), market.calendar()
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +48,15 @@ class Market:
         """Keep the snapshots of ``period``. Earlier e-modes and all actions stay visible."""
         return replace(self, period=period)
 
-    def between(self, start: date | None, stop: date | None) -> Market:
-        """Like ``during``, but either end may be left open."""
-        return self.during(Period.within(start, stop)) if start or stop else self
+    def between(self, start: date | None, stop: date | None, lead_days: int = 0) -> Market:
+        """Like ``during``, but either end may be left open.
+
+        ``lead_days`` before ``start`` are kept too, for jobs that set a day beside earlier ones.
+        """
+        if not start and not stop:
+            return self
+        period = Period.within(start, stop)
+        return self.during(Period(period.start - timedelta(lead_days), period.stop))
 
     def on(self, day: date) -> Market:
         """Keep the snapshot of one day."""

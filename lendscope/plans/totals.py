@@ -9,7 +9,7 @@ from lendscope.functions.lending import is_borrower, is_depositor
 from lendscope.functions.numbers import is_digits
 from lendscope.plans.valuation import listed_assets, with_symbol
 
-_DAYS_PER_WEEK = 7
+DAYS_PER_WEEK = 7
 
 
 def market_totals(accounts: DataFrame, balances: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def market_totals(accounts: DataFrame, balances: DataFrame) -> DataFrame:
         F.struct(*(F.sum(name).alias(name) for name in ("deposit_usd", "debt_usd"))).alias("sums"),
     )
     # Each day joins the weeks that end on it and on the six days after; absent days join none.
-    weeks = F.posexplode(F.sequence("day", F.date_add("day", _DAYS_PER_WEEK - 1)))
+    weeks = F.posexplode(F.sequence("day", F.date_add("day", DAYS_PER_WEEK - 1)))
     is_own_day = F.col("age") == 0
     weekly = (
         daily.select("counts", "sums", weeks.alias("age", "day"))

@@ -126,10 +126,12 @@ def test_a_liquidation_is_told_from_faults_of_the_feeds(spark, tmp_path):
             action(at, kind, name, 1) for at, name in events for kind in ("repay", "withdraw")
         ],
     )
-    assert rows_of(risk.suspected_liquidations(spark, data_dir)) == [
+    expected = [
         (DAY_2, "seized", approx(100), approx(105), approx(950 / 960), True),
         (DAY_3, "weak in the gap", approx(100), approx(105), approx(950 / 960), False),
     ]
+    assert rows_of(risk.suspected_liquidations(spark, data_dir)) == expected
+    assert rows_of(risk.suspected_liquidations(spark, data_dir, start=DAY_3)) == expected[1:]
 
 
 def test_a_spell_outlasts_a_missing_snapshot_but_not_a_recovery(spark, tmp_path):
