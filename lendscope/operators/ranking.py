@@ -10,7 +10,7 @@ values are floating-point sums. Values must be finite and not null, and weights
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.aggregates import max_if
@@ -140,10 +140,10 @@ def _split_into_ranges(
     )
     load = F.ceil(F.col("distinct_values") / max_range_values)
     slices = F.when(load > 1, load * _SLICING_MARGIN)
-    histogram = _histogram(values, by)
-    while not histogram.where(load > 1).isEmpty():
+    histogram, most_values = _histogram(values, by)
+    while most_values > max_range_values:
         values = _slice_ranges(values, histogram.withColumn("slices", slices), by)
-        histogram = _histogram(values, by)
+        histogram, most_values = _histogram(values, by)
 
     group = Window.partitionBy(*by)
     lower_ranges = group.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -158,16 +158,18 @@ def _split_into_ranges(
     )
 
 
-def _histogram(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    return materialize(
-        values.groupBy(*by, "range").agg(
-            F.approx_count_distinct("value", rsd=0.2).alias("distinct_values"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.sum(F.col("value") * F.col("weight")).alias("sum"),
-            F.sum("weight").alias("weight"),
-        )
+def _histogram(values: DataFrame, by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The stored ranges, and the most distinct values in any, as seen while they were written."""
+    ranges = values.groupBy(*by, "range").agg(
+        F.approx_count_distinct("value", rsd=0.2).alias("distinct_values"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.sum(F.col("value") * F.col("weight")).alias("sum"),
+        F.sum("weight").alias("weight"),
     )
+    written = Observation()
+    stored = materialize(ranges.observe(written, F.max("distinct_values").alias("most")))
+    return stored, written.get["most"] or 0
 
 
 def _slice_ranges(values: DataFrame, histogram: DataFrame, by: Sequence[str]) -> DataFrame:
