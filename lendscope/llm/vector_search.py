@@ -3,14 +3,16 @@
 The file keeps one byte per component: the cell of a grid that the component falls into. Scanning
 the cells bounds every score. Exact vectors are then read, most promising bound first, until no
 unread one can reach the k-th result. The file is cut into blocks that each have their own grid and
-their own exact vectors, so a block hands on only k rows per query, however many near copies it
-holds.
+their own exact vectors. A task streams a shard of blocks past a lane of queries and carries the
+k-th score along, so later blocks are hardly read, and the shard hands on only k rows per query,
+however many near copies it holds.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 from lendscope.llm.arrays import keep_best, matrices
 from lendscope.llm.tasks import Columns, map_batches, map_slices
 
-QUERY_BLOCK_VALUES = 2**18
+QUERY_BLOCK_VALUES = 2**20
+SHARD_BLOCKS = 32
 
 _CELLS = 256
 _QUERIES_AT_ONCE = 128
 _MOST_READ_AT_ONCE = 128
 
+# Shards differ in size, which evens out over several tasks.
+_TASKS_PER_CORE = 3
+
 # Bounds are computed in doubles, and widened by this share of their magnitude to cover rounding.
 _ROUNDING = 1e-11
 _NO_SCORE = -np.iinfo(np.int64).max
@@ -35,6 +41,10 @@ _VA_FILE = (
     "cells binary, exact binary, exact_type string"
 )
 _MATCHES = "query_id bigint, query_hash bigint, vec_id bigint, score bigint"
+_MEETING = ("dim", "lane", "shard")
+
+# For each query a row of its best scores so far, and a row of their ids.
+TopLists = tuple[np.ndarray, np.ndarray]
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -58,19 +68,23 @@ def top_k(
     va_file: DataFrame,
     k: int = 10,
     query_block_values: int = QUERY_BLOCK_VALUES,
+    shard_blocks: int = SHARD_BLOCKS,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has ``vec_id`` and ``vector``. Store ``va_file`` first, as it is read twice. Neither
-    side is broadcast: each block of queries meets each block of the file in a task of its own.
+    side is broadcast: each lane of about ``query_block_values`` components meets each shard of
+    about ``shard_blocks`` blocks, or fewer where cores would idle. Neither changes the result.
 
     Ties go to the smaller ``vec_id``. A query meets only vectors of its length, and none with its
     own id. A repeated query is answered once, while a repeated indexed row is listed each time.
     Without queries or vectors there are no rows. Scores that may not fit 64 bits fail the job.
     """
-    n_shards = max(1, va_file.count())
+    n_blocks = max(1, va_file.count())
     (n_values,) = queries.agg(F.sum(F.size("vector") + 1)).first()
     n_lanes = math.ceil((n_values or 1) / query_block_values)
+    min_tasks = _TASKS_PER_CORE * va_file.sparkSession.sparkContext.defaultParallelism
+    n_shards = math.ceil(max(n_blocks / shard_blocks, min(n_blocks, min_tasks / n_lanes)))
 
     query_hash = F.xxhash64("vec_id", "vector")
     query_blocks = (
@@ -82,8 +96,13 @@ def top_k(
     blocks = va_file.withColumn("shard", F.pmod(F.xxhash64("ids"), n_shards)).withColumn(
         "lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))
     )
-    meetings = blocks.join(query_blocks.hint("merge"), ["dim", "lane", "shard"])
-    matches = map_batches(meetings, partial(_search_blocks, k=k), _MATCHES)
+    task = (F.col("lane") * n_shards + F.col("shard")).cast("int")
+    meetings = (
+        blocks.unionByName(query_blocks, allowMissingColumns=True)
+        .repartitionById(n_lanes * n_shards, task)
+        .sortWithinPartitions(*_MEETING, F.col("queries").isNull())
+    )
+    matches = map_batches(meetings, partial(_search_shards, k=k), _MATCHES)
     by_score = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(by_score))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -109,13 +128,16 @@ class VaBlock:
         return cls(ids, low, width, cells, vectors.astype(narrowest))
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, best: TopLists | None = None
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Each query's best scores and their ids, and how many exact vectors were read."""
-        owners, places, bounds = self._scan(query_ids, queries.astype(float), k)
+        """Each query's best scores and their ids, and how many exact vectors were read.
+
+        The ``best`` of earlier blocks are improved in place.
+        """
+        best = best or _empty_lists(len(queries), k)
+        owners, places, bounds = self._scan(query_ids, queries.astype(float), k, best[0][:, -1])
         cursors = np.searchsorted(owners, np.arange(len(queries)))
         ends = np.append(cursors[1:], len(owners))
-        best = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
         unsure, step, n_read = np.flatnonzero(cursors < ends), k, 0
         while len(unsure):
             wanted = cursors[unsure, None] + np.arange(step)
@@ -130,9 +152,12 @@ class VaBlock:
         return *best, n_read
 
     def _scan(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, kth_scores: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query, place and upper bound of what can beat the k-th lower bound, best first."""
+        """Query, place and upper bound of what can reach the k-th score, best first.
+
+        A query that has no k-th score yet goes by its k-th lower bound in this block.
+        """
         magnitude = np.abs(queries) @ (np.abs(self.low * 1.0) + self.width * float(_CELLS))
         if magnitude.max() >= -_NO_SCORE:
             raise OverflowError("inner products of these vectors may not fit 64 bits")
@@ -141,12 +166,18 @@ class VaBlock:
         middles += (queries @ (self.low + (self.width - 1) / 2))[:, None]
         middles[query_ids[:, None] == self.ids] = -np.inf
 
-        kth = min(k, len(self.ids))
-        to_beat = np.partition(middles, -kth, axis=1)[:, -kth] - spread
-        upper = middles + spread[:, None]
-        owners, places = np.nonzero(upper >= np.maximum(to_beat, np.finfo(float).min)[:, None])
-        order = np.lexsort((-upper[owners, places], owners))
-        return owners, places[order], upper[owners, places[order]]
+        kth, is_short = min(k, len(self.ids)), kth_scores == _NO_SCORE
+        to_beat = kth_scores.astype(float)
+        to_beat[is_short] = np.partition(middles[is_short], -kth)[:, -kth] - spread[is_short]
+        least_middle = np.maximum(to_beat - spread, np.finfo(float).min)
+        owners, places = np.nonzero(middles >= least_middle[:, None])
+        upper = middles[owners, places] + spread[owners]
+        order = np.lexsort((-upper, owners))
+        return owners, places[order], upper[order]
+
+
+def _empty_lists(n_queries: int, k: int) -> TopLists:
+    return np.full((n_queries, k), _NO_SCORE), np.zeros((n_queries, k), np.int64)
 
 
 def _index_blocks(ids: pa.Array, vectors: pa.ListArray) -> Columns:
@@ -165,13 +196,22 @@ def _read_block(row: pa.StructScalar) -> VaBlock:
     return VaBlock(ids, low, width, cells.astype(float), exact)
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
-    for row in (row for batch in batches for row in batch.to_struct_array()):
-        block, all_queries = _read_block(row), row["queries"].values
-        for start in range(0, len(all_queries), _QUERIES_AT_ONCE):
-            query_ids, hashes, vectors = all_queries[start : start + _QUERIES_AT_ONCE].flatten()
-            ((_, queries),) = matrices(vectors)
-            scores, ids, _ = block.search(query_ids.to_numpy(), queries, k)
-            found = scores > _NO_SCORE
-            owners = np.nonzero(found)[0]
-            yield query_ids.take(owners), hashes.take(owners), ids[found], scores[found]
+def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Columns]:
+    """Each meeting starts with its queries, if there are any of that length. Its blocks follow."""
+    rows = (row for batch in batches for row in batch.to_struct_array())
+    for _, meeting in groupby(rows, lambda row: [row[name].as_py() for name in _MEETING]):
+        if (lane := next(meeting)["queries"]).is_valid:
+            yield _search_shard(lane.values, map(_read_block, meeting), k)
+
+
+def _search_shard(lane: pa.StructArray, blocks: Iterator[VaBlock], k: int) -> Columns:
+    query_ids, hashes, vectors = lane.flatten()
+    ((_, queries),) = matrices(vectors)
+    scores, ids = _empty_lists(len(queries), k)
+    for block in blocks:
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            block.search(query_ids[some].to_numpy(), queries[some], k, (scores[some], ids[some]))
+    found = scores > _NO_SCORE
+    owners = np.nonzero(found)[0]
+    return query_ids.take(owners), hashes.take(owners), ids[found], scores[found]

@@ -57,6 +57,31 @@ def test_few_exact_vectors_are_read():
     assert n_read < 0.01 * 50 * 5000
 
 
+@pytest.mark.parametrize(("query_block_values", "shard_blocks"), [(9, 1), (9, 1000), (10**6, 4)])
+def test_results_do_not_depend_on_lanes_and_shards(
+    spark, tmp_path, query_block_values, shard_blocks
+):
+    embeddings = spark.createDataFrame(_odd_embeddings()[1300:], EMBEDDINGS.ddl)
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
+    vectors = vector_search.integer_vectors(embeddings)
+    blocks_below_k = materialize(vector_search.build_va_file(vectors.repartition(16)))
+    asked = vectors.where("vec_id % 100 = 0")
+    found = vector_search.top_k(asked, blocks_below_k, 10, query_block_values, shard_blocks)
+    assert_same_rows(found, run_sql(NEAREST_VECTORS_SQL, tmp_path))
+
+
+def test_a_carried_score_spares_reads_and_keeps_ties():
+    distinct = np.random.default_rng(8).integers(-600, 600, (10_000, 16))
+    vectors, asked = np.vstack([distinct, distinct]), distinct[:40]
+    best, reads = None, []
+    for ids in reversed(np.split(np.arange(len(vectors)), 20)):
+        block = vector_search.VaBlock.build(ids, vectors[ids])
+        *best, n_read = block.search(np.full(40, -1), asked, 9, best)
+        reads.append(n_read)
+    assert best[1].tolist() == np.argsort(-asked @ vectors.T, kind="stable")[:, :9].tolist()
+    assert reads[-1] < reads[0] / 5
+
+
 def test_scores_beyond_64_bits_are_refused():
     vectors = np.full((2, 4), 2**40)
     with pytest.raises(OverflowError):
