@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import scramble
+from lendscope.llm.skew import join_back
 from lendscope.llm.tasks import Columns, map_batches
 from lendscope.storage.workspace import materialize, release
 
@@ -35,19 +36,21 @@ def label_components(
         blocks = links.coalesce(math.ceil(n_links / block_links))
         contract = partial(_contract_blocks, block_links=block_links, seed=len(passes))
         choices = materialize(map_batches(blocks, contract, "node bigint, root bigint"))
-        leaders = choices.groupBy("node").agg(F.min("root").alias("leader"))
+        leaders = materialize(choices.groupBy("node").agg(F.min("root").alias("leader")))
         passes.append(leaders)
         release(links)
         rivals = choices.join(leaders, "node").selectExpr("root AS node", "leader AS neighbour")
         links = _store_both_ways(rivals)
+        release(choices)
 
     roots = links.select("node", F.col("neighbour").alias("root")).where(F.lit(False))
     for leaders in reversed(passes):
         onward = leaders.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
         roots = onward.select("node", F.coalesce("root", "leader").alias("root"))
     linked = materialize(nodes.select("node", "member").join(roots, "node"))
+    release(links, *passes)
     least = linked.groupBy("root").agg(F.min("member").alias("least"))
-    labels = linked.join(least, "root").select("node", "least")
+    labels = join_back(linked, least, ["root"]).select("node", "least")
     return nodes.join(labels, "node", "left").withColumn("least", F.coalesce("least", "member"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import as_lists, list_lengths, matrices, offsets_of
 from lendscope.llm.components import label_components, merge_links
+from lendscope.llm.skew import join_back
 from lendscope.llm.tasks import Columns, map_groups, with_computed
 from lendscope.storage.workspace import materialize, release
 
@@ -107,8 +108,8 @@ def embedding_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    entries = materialize(_shared_entries(nodes))
-    promising = _promising(entries, sketch.max_distance(threshold, sketch_miss))
+    entries, sizes = _shared_buckets(nodes)
+    promising = _promising(entries, sizes, sketch.max_distance(threshold, sketch_miss))
     distinct = usable.groupBy("digest").agg(F.first("embedding").alias("embedding"))
     found = materialize(
         map_groups(
@@ -118,12 +119,13 @@ def embedding_groups(
             "node bigint, neighbour bigint, n_links bigint",
         )
     )
-    release(entries)
+    release(entries, sizes)
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = label_components(nodes.select("node", "member", "digest", "copies"), found)
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
     component = F.coalesce("least", "vec_id")
-    return rows.join(groups.join(degrees, "node", "left"), "digest", "left").select(
+    digests = materialize(rows.select("vec_id", "digest"))
+    return join_back(digests, groups.join(degrees, "node", "left"), ["digest"], "left").select(
         "vec_id",
         n_links.alias("n_links"),
         component.alias("component_id"),
@@ -142,15 +144,16 @@ def _sign(vectors: pa.ListArray, planes: Hyperplanes, sketch: Hyperplanes) -> Co
     return as_lists(offsets, planes.signatures(vectors).ravel()), sketch.signatures(vectors).ravel()
 
 
-def _shared_entries(nodes: DataFrame) -> DataFrame:
-    """Each node in every bucket that it shares, with the bucket's ``count`` of nodes."""
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node in every bucket that it shares, and those buckets; both with their ``count``."""
     entries = nodes.select("node", "group", F.posexplode("signatures").alias("table", "signature"))
-    shared = entries.groupBy(_BUCKET).count().where(F.col("count") > 1)
+    sizes = materialize(entries.groupBy(_BUCKET).count().where(F.col("count") > 1))
+    shared = join_back(entries, sizes, _BUCKET, sizes=sizes)
     details = nodes.select("node", "digest", "copies", "sketch")
-    return entries.join(shared, _BUCKET).join(details, "node")
+    return materialize(shared.join(details, "node")), sizes
 
 
-def _promising(entries: DataFrame, max_distance: int) -> DataFrame:
+def _promising(entries: DataFrame, sizes: DataFrame, max_distance: int) -> DataFrame:
     """Leave out buckets of two with distant sketches, and those that repeat an earlier table's."""
     buckets = entries.groupBy(*_BUCKET, "count").agg(
         F.min("node").alias("least_node"),
@@ -162,7 +165,7 @@ def _promising(entries: DataFrame, max_distance: int) -> DataFrame:
         .groupBy("least_node", "members")
         .agg(F.min(F.struct(*_BUCKET)).alias("bucket"))
     )
-    return entries.drop("sketch").join(earliest.select("bucket.*"), _BUCKET, "semi")
+    return join_back(entries.drop("sketch"), earliest.select("bucket.*"), _BUCKET, "semi", sizes)
 
 
 def _tiles(entries: DataFrame, tile_vectors: int) -> DataFrame:

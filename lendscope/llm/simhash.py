@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import owners_of, scramble
 from lendscope.llm.components import label_components, merge_links
+from lendscope.llm.skew import join_back
 from lendscope.llm.tasks import Columns, map_groups, with_computed
 from lendscope.llm.texts import document_key, with_documents
 from lendscope.operators.joins import broadcast_if_small
@@ -63,7 +64,7 @@ def simhash_groups(
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words))
     groups = group_fingerprints(prints, F.col("doc_id"), max_distance)
     labels = groups.select("fingerprint", F.col("least").alias("component_id"))
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return join_back(prints, labels, ["fingerprint"]).select(*prints.columns, "component_id")
 
 
 def drop_near_duplicates(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lendscope.errors import DataQualityError
 from lendscope.llm.arrays import offsets_of, run_offsets
+from lendscope.llm.skew import join_back
 from lendscope.llm.tasks import SLICE_BYTES, Columns, map_batches, with_computed
 from lendscope.llm.texts import readable
 from lendscope.storage.workspace import materialize, release
@@ -68,7 +69,7 @@ def archive_pages(
     latest = captures.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"))
     is_response = (F.col("size") < min_revisit_bytes) | F.equal_null("page_id", "original.page_id")
     head = _head(is_response, captured_at or datetime.now(timezone.utc))
-    heads = captures.join(latest, "digest").select(
+    heads = join_back(captures, latest, ["digest"]).select(
         head.alias("head"), "digest", is_response.alias("holds_payload")
     )
     heads.write.parquet(f"{folder}/heads", compression="zstd")
@@ -90,11 +91,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     For a page's revisit, ``payload`` is the one it refers to, which ``record`` does not hold. A
     payload that is missing or does not match its digest fails the job. Payloads cross the join
-    compressed, and adaptive execution splits the heads of a very common one over several tasks.
+    compressed, and the heads of a very common one are spread over many tasks.
     """
     heads = spark.read.schema(_HEADS).parquet(f"{folder}/heads")
     payloads = spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads")
-    joined = heads.join(payloads, "digest", "left").select(*heads.columns, "packed")
+    joined = join_back(heads, payloads, ["digest"], "left").select(*heads.columns, "packed")
     damage = F.concat(F.lit("payload is missing or damaged: sha256:"), F.lower(F.hex("digest")))
     verified = F.when(_digest("payload") == F.col("digest"), F.col("payload"))
     held = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
