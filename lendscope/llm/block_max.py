@@ -1,18 +1,22 @@
 """Exact nearest neighbours through a block-max inverted index (Ding and Suel, 2011).
 
-The indexed vectors are cut into blocks, and each term's postings keep their largest weight per
-block. Those maxima bound a query's score in a block. Blocks are scored in the order of their
-bounds, and the rest are skipped as soon as none can reach the k-th score.
+The indexed vectors are cut into blocks, and each common term keeps its largest weight per block.
+The short postings of all other terms are summed outright. Together they bound a query's score in a
+block. The most promising block is scored first, and those that cannot reach its k-th score are
+skipped.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from lendscope.llm.arrays import keep_best, offsets_of, ranges
+from lendscope.llm.arrays import offsets_of, ranges
 
 _BLOCK = 64
-_QUERIES_AT_ONCE = 512
+_QUERIES_AT_ONCE = 128
+
+# So many of the most frequent terms are kept as a matrix, which multiplies faster than postings.
+_COMMON_TERMS = 256
 
 # Bounds and scores are summed in different orders, so a bound is raised by more than that can cost.
 _ROUNDING = 1e-9
@@ -36,16 +40,26 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """Postings by term and block, each run with its maximum."""
+    """The common terms' weights and maxima by block, and the postings of all other terms."""
 
     def __init__(self, vectors: SparseVectors, n_terms: int) -> None:
         self.n_blocks = vectors.count // _BLOCK + 1
-        runs = vectors.terms * self.n_blocks + vectors.owners // _BLOCK
-        order = np.argsort(runs, kind="stable")
-        self._slots, self._weights = vectors.owners[order] % _BLOCK, vectors.weights[order]
-        self._run_offsets = offsets_of(np.bincount(runs, minlength=n_terms * self.n_blocks))
-        self._maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), runs, vectors.weights)
+        lengths = np.bincount(vectors.terms, minlength=n_terms)
+        common = np.argsort(-lengths, kind="stable")[:_COMMON_TERMS]
+        self._columns = np.full(n_terms, -1, np.int16)
+        self._columns[common], lengths[common] = np.arange(len(common)), 0
+
+        columns = self._columns[vectors.terms]
+        is_common = columns >= 0
+        blocks, slots = np.divmod(vectors.owners[is_common], _BLOCK)
+        self._blocks = np.zeros((self.n_blocks, len(common), _BLOCK), vectors.weights.dtype)
+        self._blocks[blocks, columns[is_common], slots] = vectors.weights[is_common]
+        self._maxima = self._blocks.max(axis=2).T.astype(float)
+
+        order = np.argsort(vectors.terms[~is_common], kind="stable")
+        self._offsets = offsets_of(lengths)
+        self._owners = vectors.owners[~is_common].astype(np.min_scalar_type(vectors.count))[order]
+        self._weights = vectors.weights[~is_common][order]
 
     def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each query's ``k`` highest inner products, whose they are, and how many blocks it scored.
@@ -59,30 +73,58 @@ class BlockMaxIndex:
         return tuple(map(np.concatenate, zip(*parts)))
 
     def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        terms, columns = np.unique(queries.terms, return_inverse=True)
-        dense = np.zeros((queries.count, len(terms)))
-        dense[queries.owners, columns] = queries.weights
-        bounds = dense @ self._maxima[terms] * (1 + _ROUNDING)
-
-        best = np.zeros((queries.count, k)), np.full((queries.count, k), -1)
-        unsure, n_scored = np.arange(queries.count), np.zeros(queries.count, int)
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[unsure, blocks[unsure]]
-            unsure = unsure[bound > best[0][unsure, -1]]
-            if not len(unsure):
-                break
-            members = blocks[unsure, None] * _BLOCK + np.arange(_BLOCK)
-            keep_best(best, unsure, self._score(queries, unsure, blocks), members)
-            n_scored[unsure] += 1
-        return *best, n_scored
-
-    def _score(self, queries: SparseVectors, chosen: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The exact scores of each chosen query against the vectors of its block."""
-        entries = np.flatnonzero(np.isin(queries.owners, chosen))
-        owners = queries.owners[entries]
-        runs = queries.terms[entries] * self.n_blocks + blocks[owners]
-        lengths = self._run_offsets[runs + 1] - self._run_offsets[runs]
-        postings = ranges(self._run_offsets[runs], lengths)
-        cells = np.repeat(np.searchsorted(chosen, owners), lengths) * _BLOCK + self._slots[postings]
-        products = np.repeat(queries.weights[entries], lengths) * self._weights[postings]
-        return np.bincount(cells, products, len(chosen) * _BLOCK).reshape(-1, _BLOCK)
+        columns = self._columns[queries.terms]
+        is_common = columns >= 0
+        dense = np.zeros((queries.count, len(self._maxima)))
+        dense[queries.owners[is_common], columns[is_common]] = queries.weights[is_common]
+        scores, peaks = self._sum_postings(queries)
+        bounds = (peaks + dense @ self._maxima) * (1 + _ROUNDING)
+
+        leading = np.zeros((queries.count, _BLOCK))
+        for query, block in enumerate(bounds.argmax(axis=1)):
+            leading[query] = scores[block, query] + dense[query] @ self._blocks[block]
+        is_open = bounds > _kth_highest(leading, k)
+        for block in np.flatnonzero(is_open.any(axis=0)):
+            chosen = np.flatnonzero(is_open[:, block])
+            exact = scores[block, chosen] + dense[chosen] @ self._blocks[block].astype(float)
+            scores[block, chosen], peaks[chosen, block] = exact, exact.max(axis=1)
+        return *_highest(scores, peaks * is_open, k), is_open.sum(axis=1)
+
+    def _sum_postings(self, queries: SparseVectors) -> tuple[np.ndarray, np.ndarray]:
+        """The scores without the common terms by block and query, and each query's block peaks."""
+        scores = np.empty((self.n_blocks, queries.count, _BLOCK))
+        peaks = np.empty((queries.count, self.n_blocks))
+        starts = self._offsets[queries.terms]
+        lengths = self._offsets[queries.terms + 1] - starts
+        cuts = np.searchsorted(queries.owners, np.arange(queries.count + 1))
+        firsts = np.arange(self.n_blocks) * _BLOCK
+        for query, entries in enumerate(map(slice, cuts, cuts[1:])):
+            postings = ranges(starts[entries], lengths[entries])
+            products = np.repeat(queries.weights[entries].astype(float), lengths[entries])
+            products *= self._weights.take(postings)
+            sums = np.bincount(self._owners.take(postings), products, self.n_blocks * _BLOCK)
+            scores[:, query] = sums.reshape(-1, _BLOCK)
+            peaks[query] = np.maximum.reduceat(sums, firsts)
+        return scores, peaks
+
+
+def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
+    """A column of each row's k-th highest value, or of zeros if the rows are shorter."""
+    if values.shape[1] < k:
+        return np.zeros((len(values), 1))
+    return np.partition(values, -k, axis=1)[:, -k, None]
+
+
+def _highest(scores: np.ndarray, peaks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best positive scores and their vectors, sought in its highest blocks."""
+    least = np.maximum(_kth_highest(peaks, k), np.finfo(float).tiny)
+    owners, blocks = np.nonzero(peaks >= least)
+    rows, slots = np.nonzero(scores[blocks, owners] >= least[owners])
+    owners, blocks = owners[rows], blocks[rows]
+    found, members = scores[blocks, owners, slots], blocks * _BLOCK + slots
+    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+    kept = np.lexsort((members, -found, owners))[ranks < k]
+    best, whose = np.zeros((len(peaks), k)), np.full((len(peaks), k), -1)
+    cells = owners[kept], ranks[ranks < k]
+    best[cells], whose[cells] = found[kept], members[kept]
+    return best, whose

@@ -1,7 +1,7 @@
-"""The terms by which texts are compared for toxicity: stems that set toxic examples apart.
+"""The stems that set toxic examples apart, and how near any other word comes to doing so.
 
-Over all words, a text's nearest neighbours share its topic, not its tone. So the vocabulary holds
-only the stems that a likelihood-ratio test ties to the label, and all other words are one term.
+If all words weigh the same, a text's nearest neighbours share its topic, not its tone. So a
+likelihood-ratio test measures how closely a stem or a word is tied to the label.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.block_max import SparseVectors
 from lendscope.llm.tasks import Columns, map_slices
 from lendscope.llm.texts import Words, split_words
 from lendscope.storage.workspace import materialize
@@ -43,16 +42,21 @@ def select_stems(examples: DataFrame, max_stems: int, min_lift: float) -> list[s
     return [stem for stem in strongest if stem in confirmed]
 
 
-def count_terms(texts: pa.Array, stems: list[str]) -> SparseVectors:
-    """How often each text has each term. A word counts for the strongest stem that it has.
-
-    The last term, after the stems, counts the other words and one more, so no vector is empty.
-    """
-    words, n_terms = split_words(texts), len(stems) + 1
-    one_more = np.arange(len(texts)) * n_terms + len(stems)
-    cells = np.append(words.owners * n_terms + _claims(words, stems)[words.codes], one_more)
-    cells, counts = np.unique(cells, return_counts=True)
-    return SparseVectors(len(texts), *np.divmod(cells, n_terms), counts)
+def strengths(
+    toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int, min_lift: float
+) -> np.ndarray:
+    """How near words with these uses, out of these totals, come to passing: from 0 to 1."""
+    if not n_toxic or not n_clean:
+        return np.zeros(len(toxic))
+    rate = np.maximum(toxic + clean, 1) / (n_toxic + n_clean)
+    evidence = sum(
+        2 * seen * np.log(np.maximum(seen, 1) / (total * rate))
+        for seen, total in ((toxic, n_toxic), (clean, n_clean))
+    )
+    lift = toxic / n_toxic / ((clean + 0.5) / n_clean)
+    shares = evidence / _MIN_EVIDENCE, lift / min_lift, toxic / _MIN_TOXIC_TEXTS
+    # Very many words get halfway by chance, so the strength falls steeply.
+    return np.clip(shares, 0, 1).prod(axis=0) ** 4
 
 
 def _stems(words: Words) -> Iterator[pa.Array]:
@@ -62,7 +66,7 @@ def _stems(words: Words) -> Iterator[pa.Array]:
         yield pc.utf8_slice_codeunits(ended, 0, length) if length else ended
 
 
-def _claims(words: Words, stems: list[str]) -> np.ndarray:
+def claims(words: Words, stems: list[str]) -> np.ndarray:
     """For each distinct word the place of its first stem in the list, or else the list's length."""
     known = pa.array(stems, words.distinct.type)
     places = (pc.index_in(stem, known).fill_null(len(stems)) for stem in _stems(words))
@@ -80,7 +84,7 @@ def _count_all_stems(texts: pa.Array, toxic: pa.Array) -> Columns:
 
 def _count_claims(texts: pa.Array, toxic: pa.Array, stems: list[str]) -> Columns:
     words = split_words(texts)
-    return _count_uses(words, toxic, pa.array(stems, pa.string()), _claims(words, stems)[None])
+    return _count_uses(words, toxic, pa.array(stems, pa.string()), claims(words, stems)[None])
 
 
 def _count_uses(words: Words, toxic: pa.Array, stems: pa.Array, places: np.ndarray) -> Columns:

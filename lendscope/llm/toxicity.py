@@ -5,18 +5,20 @@ The examples are a bounded sample, so their index is broadcast and scoring needs
 
 from collections import defaultdict
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import as_lists, offsets_of, owners_of, scramble
+from lendscope.llm.arrays import as_lists, offsets_of, scramble
 from lendscope.llm.block_max import BlockMaxIndex, SparseVectors
 from lendscope.llm.calibration import Calibration
-from lendscope.llm.stems import count_terms, select_stems
+from lendscope.llm.stems import select_stems
 from lendscope.llm.tasks import Columns, map_slices, with_computed
 from lendscope.llm.texts import readable, split_words
+from lendscope.llm.vocabulary import Vocabulary, weigh_terms
 from lendscope.storage.workspace import materialize, release
 
 MAX_EXAMPLES = 40_000
@@ -30,18 +32,28 @@ _SOFTENING = 0.05
 _BANDS = 6
 _SHINGLE_WORDS = 5
 
+# Weights are multiples of this, so a cosine is summed without rounding, in whatever order.
+_WEIGHT_STEP = 2.0**-24
+
+# One term of a packed vector. Big-endian, so that packed vectors sort by their terms.
+_PACKED = np.dtype([("term", ">i4"), ("weight", ">f4")])
+
 _SCORED = (
     "score double, stems array<string>, "
     "neighbours array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
 )
 
+# For each entry of the index, the ids of its clean and of its toxic examples.
+_Members = list[tuple[list[int], list[int]]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Indexed examples. Those with the same vector are one entry, with a count for each label."""
 
-    stems: list[str]
-    idf: np.ndarray
+    vocabulary: Vocabulary
+    # Each term's inverse document frequency times its weight.
+    scales: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     # The numbers of clean and toxic examples of each entry, and last a row of zeros for "none".
@@ -49,9 +61,14 @@ class ToxicityModel:
     k: int
     calibration: Calibration
 
+    @property
+    def stems(self) -> list[str]:
+        """The telling stems, strongest first."""
+        return self.vocabulary.stems
+
     def vectors(self, texts: pa.Array) -> SparseVectors:
         """The TF-IDF vectors of texts, of length 1."""
-        return _tf_idf(count_terms(texts, self.stems), self.idf)
+        return _tf_idf(self.vocabulary.count(texts), self.scales)
 
     def score(self, texts: pa.Array) -> Columns:
         """Each text's score, the stems that it has, and the entries that voted on it."""
@@ -104,25 +121,28 @@ def fit_toxicity(
     examples = sample.join(F.broadcast(materialize(_later_copies(sample))), "doc_id", "anti")
 
     stems = select_stems(examples, max_stems, min_lift)
-    idf = _inverse_document_frequencies(texts, stems)
-    term_counts, doc_ids, counts = _distinct_examples(examples, stems)
-    release(sample)
-    vectors = _tf_idf(term_counts, idf)
-    index = BlockMaxIndex(vectors, len(idf))
-    model = ToxicityModel(stems, idf, index, doc_ids, counts, k, Calibration(0, 0))
+    vocabulary, weights = weigh_terms(examples, stems, min_lift)
+    scales = weights * _inverse_document_frequencies(texts, vocabulary)
+    index, members = _index_examples(examples, vocabulary, scales)
+    doc_ids = np.array([min(max(ids, key=len)) for ids in members], np.int64)
+    counts = np.array([*(list(map(len, ids)) for ids in members), [0, 0]])
+    model = ToxicityModel(vocabulary, scales, index, doc_ids, counts, k, Calibration(0, 0))
 
     n_labelled = np.array(known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
     stands_for = np.maximum(1, n_labelled / (max_examples // 2))
-    return replace(model, calibration=_calibrate(model, vectors, stands_for))
+    calibration = _calibrate(model, examples, members, stands_for)
+    release(sample)
+    return replace(model, calibration=calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace each whole ``text`` by the chance that it is toxic, as ``score``, and the evidence.
 
     ``stems`` are the telling stems in the text. ``neighbours`` are the examples that voted, nearest
-    first; equal cosines are in a fixed order. Only the text enters a score, and a null or empty one
-    scores like any text without a telling stem. Rows are independent, so repeated rows stay. Other
-    columns pass through; those named like the added ones are replaced.
+    first; equal cosines are in a fixed order. Only the text enters a score, with all its words. One
+    that shares no term with an example, such as a null or empty one, gets no toxic vote. Rows are
+    independent, so repeated rows stay. Other columns pass through; those named like the added ones
+    are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.withColumn("text", readable())
@@ -166,60 +186,74 @@ def _bands(texts: pa.Array) -> Columns:
     return [as_lists(np.arange(len(texts) + 1) * _BANDS, bands.T.ravel())]
 
 
-def _inverse_document_frequencies(texts: DataFrame, stems: list[str]) -> np.ndarray:
+def _inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Over all texts. A word that no example has is taken to be in one document."""
+    shared, unseen = texts.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.unseen
+
     def count(part: pa.Array) -> Columns:
-        return np.unique(count_terms(part, stems).terms, return_counts=True)
+        n_docs = np.bincount(shared.value.count(part).terms, minlength=unseen + 1)
+        # The last place carries the number of all texts.
+        n_docs[unseen] = len(part)
+        return np.flatnonzero(n_docs), n_docs[n_docs > 0]
 
     counted = map_slices(texts.select("text"), count, "term bigint, n_docs bigint")
-    n_docs = np.zeros(len(stems) + 1)
-    for term, total in counted.groupBy("term").sum("n_docs").collect():
-        n_docs[term] = total
-    return 1 + np.log((1 + n_docs[-1]) / (1 + n_docs))
-
-
-def _distinct_examples(
-    examples: DataFrame, stems: list[str]
-) -> tuple[SparseVectors, np.ndarray, np.ndarray]:
-    """The distinct term counts, sorted so like ones share a block; an id and labels of each."""
-
-    def count(part: pa.Array) -> Columns:
-        found = count_terms(part, stems)
+    terms, totals = counted.groupBy("term").sum("n_docs").toArrow().columns
+    shared.unpersist()
+    n_docs = np.bincount(terms.to_numpy(), totals.to_numpy(), unseen + 1)
+    return 1 + np.log((1 + n_docs[-1]) / (1 + np.append(n_docs[:-1], 1)))
+
+
+def _index_examples(
+    examples: DataFrame, vocabulary: Vocabulary, scales: np.ndarray
+) -> tuple[BlockMaxIndex, _Members]:
+    """Index the distinct vectors, sorted so like ones share a block; and say whose they are."""
+    shared = examples.sparkSession.sparkContext.broadcast((vocabulary, scales))
+
+    def pack(part: pa.Array) -> Columns:
+        found = _tf_idf(shared.value[0].count(part), shared.value[1])
+        entries = np.empty(len(found.terms), _PACKED)
+        entries["term"], entries["weight"] = found.terms, found.weights
         offsets = np.searchsorted(found.owners, np.arange(len(part) + 1))
-        # Texts without a stem all point the same way, whatever their length.
-        counts = np.where(np.diff(offsets)[found.owners] > 1, found.weights, 1)
-        return as_lists(offsets, found.terms), as_lists(offsets, counts)
-
-    counted = with_computed(examples, "text", count, "terms array<bigint>, counts array<bigint>")
-    members = defaultdict(lambda: ([], []))
-    for doc_id, toxic, terms, counts in counted.collect():
-        members[tuple(terms), tuple(counts)][toxic].append(doc_id)
-    entries = sorted(members)
-    term_counts = SparseVectors(
-        len(entries),
-        owners_of(np.array([len(terms) for terms, _ in entries], int)),
-        np.array([term for terms, _ in entries for term in terms], int),
-        np.array([count for _, counts in entries for count in counts], int),
-    )
-    doc_ids = np.array([min(max(members[entry], key=len)) for entry in entries], np.int64)
-    counts = np.array([*(list(map(len, members[entry])) for entry in entries), [0, 0]])
-    return term_counts, doc_ids, counts
-
-
-def _tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
+        return [[entries[start:stop].tobytes() for start, stop in pairwise(offsets)]]
+
+    packed = materialize(with_computed(examples, "text", pack, "vector binary"))
+    ids = defaultdict(lambda: ([], []))
+    for doc_id, toxic, vector in packed.toLocalIterator():
+        ids[bytes(vector)][toxic].append(doc_id)
+    release(packed)
+    shared.unpersist()
+    lengths = np.array([len(vector) // _PACKED.itemsize for vector in sorted(ids)], int)
+    entries = np.frombuffer(b"".join(sorted(ids)), _PACKED)
+    members = [ids.pop(vector) for vector in sorted(ids)]
+    entries = entries.astype(_PACKED.newbyteorder("="))
+    owners = np.repeat(np.arange(len(members), dtype=np.int32), lengths)
+    vectors = SparseVectors(len(members), owners, entries["term"], entries["weight"])
+    return BlockMaxIndex(vectors, len(scales)), members
+
+
+def _tf_idf(counts: SparseVectors, scales: np.ndarray) -> SparseVectors:
+    weights = (1 + np.log(counts.weights)) * scales[counts.terms]
     norms = np.sqrt(np.bincount(counts.owners, weights**2))
-    return replace(counts, weights=weights / norms[counts.owners])
+    steps = np.maximum(1, np.floor(weights / norms[counts.owners] / _WEIGHT_STEP))
+    return replace(counts, weights=(steps * _WEIGHT_STEP).astype(np.float32))
 
 
-def _calibrate(model: ToxicityModel, vectors: SparseVectors, stands_for: np.ndarray) -> Calibration:
+def _calibrate(
+    model: ToxicityModel, examples: DataFrame, members: _Members, stands_for: np.ndarray
+) -> Calibration:
     """Fit the curve to the vote that each example gets from all the others."""
-    cosines, entries, _ = model.index.nearest(vectors, model.k + 1)
-    is_own = (entries == np.arange(vectors.count)[:, None])[:, :, None]
-    votes = [
-        model.vote(cosines, np.maximum(model.counts[entries] - is_own * left_out, 0))[0]
-        for left_out in np.eye(2, dtype=int)
-    ]
-    clean, toxic = (model.counts[:-1] * stands_for).T
-    return Calibration.fit(
-        np.hstack(votes), np.append(0 * clean, toxic), np.append(clean, 0 * toxic)
-    )
+    entry_of = {i: entry for entry, (clean, toxic) in enumerate(members) for i in clean + toxic}
+    shared = examples.sparkSession.sparkContext.broadcast((model, entry_of))
+
+    def vote(doc_ids: pa.Array, toxic: pa.Array, texts: pa.Array) -> Columns:
+        fitted, own = shared.value
+        cosines, entries, _ = fitted.index.nearest(fitted.vectors(texts), fitted.k + 1)
+        is_own = entries == np.array([own[i] for i in doc_ids.to_pylist()])[:, None]
+        left_out = is_own[:, :, None] * np.eye(2, dtype=int)[toxic.to_numpy()][:, None]
+        return toxic, fitted.vote(cosines, fitted.counts[entries] - left_out)[0]
+
+    labelled = examples.select("doc_id", F.col("toxic").cast("int"), "text")
+    rows = sorted(map_slices(labelled, vote, "toxic int, vote double").collect())
+    shared.unpersist()
+    toxic, votes = np.array(rows, float).reshape(-1, 2).T
+    return Calibration.fit(votes, toxic * stands_for[1], (1 - toxic) * stands_for[0])

@@ -3,6 +3,7 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lendscope.llm import queries, toxicity
@@ -92,3 +93,35 @@ def test_held_out_sample_documents_are_judged_well(spark, medium_data):
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.01
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.02)
     assert not scores.nearest_example.isin(held_out.doc_id).any()
+
+
+def test_a_corpus_too_small_for_any_stem_is_judged_by_its_words(spark, tiny_data):
+    labels = spark.read.parquet(f"{tiny_data}/labels.parquet")
+    scores = queries.toxicity_scores(spark, tiny_data).join(labels, "doc_id").toPandas()
+    assert scores.predicted[scores.toxic == 1].mean() > 0.9
+    assert scores.predicted[scores.toxic == 0].mean() < 0.02
+
+
+def test_a_rare_family_of_insults_is_found_among_many_common_ones(spark):
+    def rare(seed):
+        # Made-up insults.
+        return " ".join([prose(seed), *Random(seed).sample(["flurg", "flurgs", "flurging"], 2)])
+
+    rows = [(i, prose(i) if i % 2 else rare(i) if i < 12 else _rude(i)) for i in range(8000)]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i, _ in rows], _LABELS)
+    model = toxicity.fit_toxicity(documents(spark, rows), labels)
+    assert not any(stem.startswith("flu") for stem in model.stems)
+    rude = [rare(seed) for seed in (*range(0, 12, 2), *range(9000, 9050))]
+    assert (model.score(pa.array(rude))[0] >= 0.5).sum() == len(rude)
+    assert model.score(pa.array([prose(seed) for seed in range(9000, 9500)]))[0].max() < 0.5
+
+
+def test_the_index_is_exact_over_common_and_rare_terms():
+    random = np.random.default_rng(9)
+    is_used = random.random((1800, 2000)) < 2 / np.arange(2, 2002)
+    indexed, asked = np.split(random.integers(1, 5, is_used.shape) * is_used / 4, [1500])
+    scores, found, _ = BlockMaxIndex(_sparse(indexed), 2000).nearest(_sparse(asked), 15)
+    products = asked @ indexed.T
+    best = np.argsort(-products, axis=1, kind="stable")[:, :15]
+    assert scores.tolist() == np.take_along_axis(products, best, axis=1).tolist()
+    assert found.tolist() == best.tolist()
