@@ -29,16 +29,17 @@ _MIN_TOXIC_TEXTS = 3
 _USES = "stem string, toxic int, clean int, toxic_texts int"
 
 
-def select_stems(examples: DataFrame, max_stems: int, min_lift: float) -> list[str]:
+def select_stems(examples: DataFrame, min_lift: float) -> list[str]:
     """The stems most tied to the label in rows of ``text`` and ``toxic``, strongest first.
 
     A stem must be ``min_lift`` times as common in toxic texts as in clean ones. It must pass again
     on the words that no stronger stem claims, or "wor" would ride on "worthless" and taint "work".
+    Every stem that passes is kept; only the size of the examples bounds their number.
     """
     examples = examples.select("text", "toxic")
-    strongest = _telling(map_slices(examples, _count_all_stems, _USES), max_stems, min_lift)
+    strongest = _telling(map_slices(examples, _count_all_stems, _USES), min_lift)
     uses = map_slices(examples, partial(_count_claims, stems=strongest), _USES)
-    confirmed = set(_telling(uses, max_stems, min_lift))
+    confirmed = set(_telling(uses, min_lift))
     return [stem for stem in strongest if stem in confirmed]
 
 
@@ -105,7 +106,7 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.diff(values, prepend=-1) > 0]
 
 
-def _telling(uses: DataFrame, max_stems: int, min_lift: float) -> list[str]:
+def _telling(uses: DataFrame, min_lift: float) -> list[str]:
     is_total = F.col("stem") == ""
     sums = uses.groupBy("stem").agg(*(F.sum(name).alias(name) for name in uses.columns[1:]))
     sums = materialize(sums.where(is_total | (F.col("toxic_texts") >= _MIN_TOXIC_TEXTS)))
@@ -118,7 +119,7 @@ def _telling(uses: DataFrame, max_stems: int, min_lift: float) -> list[str]:
     lift = toxic / n_toxic / ((clean + 0.5) / n_clean)
     telling = sums.where((evidence >= _MIN_EVIDENCE) & (lift >= min_lift))
     strongest = telling.orderBy(evidence.desc(), F.length(F.rtrim("stem")).desc(), "stem")
-    return [row.stem for row in strongest.limit(max_stems).collect()]
+    return [row.stem for row in strongest.select("stem").collect()]
 
 
 def _surprise(seen: Column, due: Column) -> Column:

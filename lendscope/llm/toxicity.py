@@ -22,7 +22,6 @@ from lendscope.llm.vocabulary import Vocabulary, weigh_terms
 from lendscope.storage.workspace import materialize, release
 
 MAX_EXAMPLES = 40_000
-MAX_STEMS = 2048
 THRESHOLD = 0.5
 
 # A neighbour's vote weighs 1 / (cosine distance + this).
@@ -102,14 +101,14 @@ def fit_toxicity(
     labels: DataFrame,
     k: int = 15,
     max_examples: int = MAX_EXAMPLES,
-    max_stems: int = MAX_STEMS,
     min_lift: float = 8.0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a ``toxic`` label.
 
     At most ``max_examples`` labelled documents are used, half per label and chosen by hash. That
-    and ``max_stems`` bound the model. Document frequencies come from all of ``docs``. Scores are
-    calibrated on the votes that the examples get from each other, at the labels' true shares.
+    bounds the model, in which each of their words is a term or counts for a stem. Document
+    frequencies come from all of ``docs``. Scores are calibrated on the votes that the examples get
+    from each other, at the labels' true shares.
 
     Null labels and ids teach nothing, and toxic wins where an id has both labels. Copies and near
     copies count as one example. Without a toxic example every score is 0.
@@ -120,7 +119,7 @@ def fit_toxicity(
     sample = materialize(_sample(texts, known, max_examples // 2))
     examples = sample.join(F.broadcast(materialize(_later_copies(sample))), "doc_id", "anti")
 
-    stems = select_stems(examples, max_stems, min_lift)
+    stems = select_stems(examples, min_lift)
     vocabulary, weights = weigh_terms(examples, stems, min_lift)
     scales = weights * _inverse_document_frequencies(texts, vocabulary)
     index, members = _index_examples(examples, vocabulary, scales)

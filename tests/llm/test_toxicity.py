@@ -1,5 +1,6 @@
 """Toxicity: the index against brute force, calibration, and held-out accuracy."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from lendscope.llm import queries, toxicity
 from lendscope.llm.block_max import BlockMaxIndex, SparseVectors
 from lendscope.llm.calibration import Calibration, sigmoid
+from lendscope.llm.stems import select_stems
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -125,3 +127,11 @@ def test_the_index_is_exact_over_common_and_rare_terms():
     best = np.argsort(-products, axis=1, kind="stable")[:, :15]
     assert scores.tolist() == np.take_along_axis(products, best, axis=1).tolist()
     assert found.tolist() == best.tolist()
+
+
+def test_every_stem_of_a_large_toxic_vocabulary_is_kept(spark):
+    # Made-up insults, each with a start of its own.
+    insults = ["".join(start) + "grumph" for start in product("cfghjqwxy12345", repeat=3)]
+    rows = [(" ".join(insults), True)] * 6 + [(prose(i, 300), False) for i in range(600)]
+    stems = select_stems(spark.createDataFrame(rows, "text string, toxic boolean"), min_lift=8.0)
+    assert sorted(stem.strip() for stem in stems) == sorted(insults)
