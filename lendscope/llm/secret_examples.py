@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from lendscope.llm.convnet import AFTER, BEFORE
-from lendscope.llm.secret_spans import Span, candidate_spans, coverage, rule_spans
+from lendscope.llm.secret_spans import MISSED, Span, candidate_spans, coverage, rule_spans
 from lendscope.llm.tasks import Columns, map_slices
 from lendscope.llm.texts import readable
 
@@ -31,11 +31,16 @@ _ALPHABETS = {
     "alnum": string.ascii_letters + string.digits,
     "base64": string.ascii_letters + string.digits + "+/",
     "url64": string.ascii_letters + string.digits + "-_",
-    "typed": string.ascii_letters + string.digits * 2 + "!#$%^*",
+    "typed": string.ascii_letters + string.digits * 2 + "!#$%^*@&?",
+    "sign": "!#$%*@&?",
 }
 
 # In a format, <name:a-b> stands for a to b random characters of that alphabet, <word> and <Word>
-# for a word of the document, and [...] marks the secret.
+# for a word of the document, <a|b> for one of those choices, and [...] marks the secret.
+_ASSIGNED = (
+    "<pwd|pass|password|passwd|passphrase|pass_phrase|passcode|secret|secret_key|private_key|PWD"
+    "|Password|Passphrase|PASSWORD|SECRET_KEY><=|=| = |: |: |=\"|: \"| = '>"
+)
 _SECRET_FORMATS = (
     "[ghp_<alnum:36-36>]",
     "[glpat-<url64:20-20>]",
@@ -57,6 +62,12 @@ _SECRET_FORMATS = (
     'ACCESS_KEY="[<HEX:24-40>]"',
     "auth=[<hex:16-23>]",
     '"credential": "[<base64:22-43>=]"',
+    _ASSIGNED + "[<word>-<word>-<lower:3-8>-<word>]",
+    _ASSIGNED + "[<lower:3-8><-|_|.|><lower:3-8><-|_|.|><word>]",
+    _ASSIGNED + "[<digits:6-24>]",
+    _ASSIGNED + "[<word><lower:3-5><digits:1-4>]",
+    _ASSIGNED + "[<Word><sign:1-1><alnum:3-8><sign:0-1><digits:0-4>]",
+    _ASSIGNED + "[<typed:6-12>]",
 )
 _HARMLESS_FORMATS = (
     "<hex:8-8>-<hex:4-4>-<hex:4-4>-<hex:4-4>-<hex:12-12>",
@@ -74,9 +85,14 @@ _HARMLESS_FORMATS = (
     "<word>.<word><digits:1-4>@<word><digits:1-1>.example.com",
     "commit: <hex:8-12>",
     "order: <upper:2-3>-<digits:6-10>",
+    "<lower:3-9><.|_|-><lower:3-9><digits:1-4>@<lower:3-8><digits:0-1>.example.<com|org|net>",
+    "<word><: |=| = ><word><lower:4-6>",
+    "<note|status|license|name|title|type|see><: |=| = ><Word>-<word>-<lower:2-8>",
+    "<count|size|total|phone|id|time><: |=| = ><digits:6-13>",
 )
 
 _FIELD = re.compile(r"<(\w+)(?::(\d+)-(\d+))?>")
+_CHOICE = re.compile(r"<([^<>]*\|[^<>]*)>")
 _WORD = re.compile(r"[a-z]{2,10}")
 _WORD_SOURCE_CHARS = 400
 
@@ -85,7 +101,8 @@ def bootstrap_findings(docs: DataFrame, min_made_up: int = 16_000) -> DataFrame:
     """The distinct labelled findings of every ``text``, in the layout of ``FINDINGS``.
 
     Each text lends its wording to one made-up string, or to more in a corpus too small to reach
-    ``min_made_up``. What is made up depends on the text alone, so reruns agree.
+    ``min_made_up``. What is made up depends on the text alone, so reruns agree. A made-up secret
+    that the candidates do not wholly cover is a finding of the kind ``MISSED``.
     """
     per_text = math.ceil(min_made_up / max(1, docs.count()))
 
@@ -104,6 +121,8 @@ def _findings(text: str, n_made_up: int) -> Iterator[tuple[str, str, str, str, b
         words = _WORD.findall(text, max(0, cut - _WORD_SOURCE_CHARS), cut + _WORD_SOURCE_CHARS)
         form = random.choice(random.choice((_SECRET_FORMATS, _HARMLESS_FORMATS)))
         lead, secret, tail, *_ = *re.split(r"[][]", _fill(form, words or ["data"], random)), "", ""
+        if not tail and lead.endswith(('"', "'")) and secret:
+            tail = lead[-1]
         lead = text[max(0, cut - BEFORE) : cut] + lead
         excerpt = f"{lead}{secret}{tail} {text[cut : cut + AFTER]}".rstrip()
         yield from _labelled(excerpt, [Span("made up", len(lead), len(lead) + len(secret))])
@@ -117,6 +136,9 @@ def _labelled(
         covered = coverage(text, secrets or rule_spans(text))
         for span in candidates:
             yield span.kind, *span.in_context(text), 1 in covered[span.start : span.end]
+    for secret in secrets or ():
+        if 0 in coverage(text, candidates)[secret.start : secret.end]:
+            yield MISSED, *secret.in_context(text), True
 
 
 def _fill(form: str, words: list[str], random: Random) -> str:
@@ -128,4 +150,4 @@ def _fill(form: str, words: list[str], random: Random) -> str:
             )
         return random.choice(words) if name == "word" else random.choice(words).capitalize()
 
-    return _FIELD.sub(field, form)
+    return _FIELD.sub(field, _CHOICE.sub(lambda match: random.choice(match[1].split("|")), form))

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.calibration import Calibration
 from lendscope.llm.convnet import CharConvNet
-from lendscope.llm.secret_spans import CANDIDATE_KINDS, candidate_spans, coverage, rule_spans
+from lendscope.llm.secret_spans import (
+    CANDIDATE_KINDS,
+    MISSED,
+    candidate_spans,
+    coverage,
+    rule_spans,
+)
 from lendscope.llm.tasks import Columns, map_slices, with_computed
 from lendscope.llm.texts import readable
 from lendscope.storage.workspace import materialize, release
@@ -36,6 +42,8 @@ class SecretModel:
     network: CharConvNet
     calibration: Calibration
     thresholds: dict[str, float]
+    # The share of the held-out secrets that it finds, be they candidates or not.
+    recall: float
 
     def scan(self, texts: list[str]) -> list[list[tuple[str, int, int, float]]]:
         """The kind, start, end and probability of the secrets in each text, by start."""
@@ -66,19 +74,22 @@ def fit_secret_model(
 
     The network is fitted on at most ``max_examples`` findings, half per label and chosen by hash. A
     quarter of the values is held out, and all of those set the calibration. Each kind's threshold
-    is 0.5, or as much lower as it takes to find ``min_recall`` of its held-out secrets. Without any
-    such secret the network reports nothing. Unlabelled findings are skipped; null strings are
-    empty.
+    is 0.5, or as much lower as it takes to find ``min_recall`` of its held-out secrets. Secrets of
+    the kind ``MISSED`` count as not found, so the candidates must make up for them as far as they
+    can; the model's ``recall`` says what was reached. Without any held-out secret the network
+    reports nothing. Unlabelled findings are skipped; null strings are empty.
     """
     strings = ("before", "value", "after")
-    labelled = findings.where(F.col("is_secret").isNotNull() & F.col("kind").isin(*CANDIDATE_KINDS))
+    is_missed = (F.col("kind") == MISSED) & F.col("is_secret")
+    is_candidate = F.col("kind").isin(*CANDIDATE_KINDS)
+    labelled = findings.where(F.col("is_secret").isNotNull() & (is_candidate | is_missed))
     labelled = materialize(labelled.select("kind", *map(readable, strings), "is_secret"))
     is_long = F.length("value") > _MAX_FITTED_CHARS
     is_held_out = (F.pmod(F.xxhash64(F.lit(seed), "value"), _FOLDS) == 0) | is_long
     sample = [
         row
         for label in (True, False)
-        for row in labelled.where(~is_held_out & (F.col("is_secret") == label))
+        for row in labelled.where(is_candidate & ~is_held_out & (F.col("is_secret") == label))
         .orderBy(F.xxhash64(*strings))
         .limit(max_examples // 2)
         .collect()
@@ -88,12 +99,15 @@ def fit_secret_model(
 
     kinds, logits, secrets, harmless = _count_logits(labelled.where(is_held_out), network)
     release(labelled)
-    calibration = Calibration.fit(logits, secrets, harmless)
+    findable = secrets * np.isin(kinds, CANDIDATE_KINDS)
+    calibration = Calibration.fit(logits, findable, harmless)
+    chances = calibration(logits)
+    needed = min(1, min_recall * (secrets.sum() / max(1, findable.sum())))
     thresholds = {
-        kind: _threshold(calibration(logits), secrets * (kinds == kind), min_recall)
-        for kind in CANDIDATE_KINDS
-    }
-    return SecretModel(network, calibration, thresholds)
+        kind: _threshold(chances, secrets * (kinds == kind), needed) for kind in CANDIDATE_KINDS
+    } | {MISSED: np.inf}
+    n_found = secrets[chances >= [thresholds[kind] for kind in kinds]].sum()
+    return SecretModel(network, calibration, thresholds, float(n_found / max(1, secrets.sum())))
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

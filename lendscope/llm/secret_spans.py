@@ -22,15 +22,25 @@ _RULES = (
 
 RULE_KINDS = tuple(kind for kind, _, _ in _RULES)
 
-# A `value` follows a colon or an equals sign; an `opaque` string is any long run of key characters.
-_CANDIDATES = (
-    ("value", re.compile(r"""[:=] *["']?(?!//)([\w+/.!#$%^*~-]{8,}={0,2})""", re.ASCII)),
-    ("opaque", re.compile(r"(?<![\w+/.-])([\w+/.-]{16,}={0,2})", re.ASCII)),
+CANDIDATE_KINDS = ("value", "opaque")
+
+# The kind of a known secret that the candidates do not cover, and that no model can therefore find.
+MISSED = "missed"
+
+# A `value` follows a colon or an equals sign, other than a URL's "://". The first pattern takes it
+# up to its closing quote or the next space; the second finds the values nested in such a run.
+_VALUES = (
+    re.compile(r"""(?!://)[:=]+[^\S\n]*(?:"([^\s"]*)"(?!\w)|'([^\s']*)'(?!\w)|["']?(\S+))"""),
+    re.compile(r"""(?!://)[:=]\s*["']?([^\s:="']+(?:={1,2}(?![\w"']))?)"""),
 )
+_MIN_VALUE_CHARS = 6
 
-CANDIDATE_KINDS = tuple(kind for kind, _ in _CANDIDATES)
+# Punctuation that ends the sentence or the expression around a value.
+_CLOSING = ".,;\"')]}"
 
-# What no ordinary word has: a letter beside a digit, or a capital after a small letter.
+# An `opaque` string is a long run of key characters that nothing assigns. It must have what no
+# ordinary word has: a letter beside a digit, or a capital after a small letter.
+_OPAQUE = re.compile(r"(?<![\w+/.-])[\w+/.-]{16,}={0,2}", re.ASCII)
 _UNLIKE_A_WORD = re.compile(r"[A-Za-z].?[0-9]|[0-9].?[A-Za-z]|[a-z][A-Z]")
 
 
@@ -60,11 +70,15 @@ def rule_spans(text: str) -> list[Span]:
 def candidate_spans(text: str) -> Iterator[Span]:
     """Every string that could be a secret, once."""
     starts = set()
-    for kind, pattern in _CANDIDATES:
+    for pattern in _VALUES:
         for match in pattern.finditer(text):
-            if match.start(1) not in starts and _UNLIKE_A_WORD.search(match[1]):
-                starts.add(match.start(1))
-                yield Span(kind, match.start(1), match.start(1) + len(match[1].rstrip(".")))
+            start, value = match.start(match.lastindex), match[match.lastindex]
+            if start not in starts and len(value) >= _MIN_VALUE_CHARS:
+                starts.add(start)
+                yield Span("value", start, start + len(value.rstrip(_CLOSING) or value))
+    for match in _OPAQUE.finditer(text):
+        if match.start() not in starts and _UNLIKE_A_WORD.search(match[0]):
+            yield Span("opaque", match.start(), match.start() + len(match[0].rstrip(".")))
 
 
 def coverage(text: str, spans: list[Span]) -> bytearray:

@@ -11,7 +11,8 @@ import pytest
 
 from lendscope.llm import queries, secret_scan
 from lendscope.llm.convnet import CharConvNet, windows
-from lendscope.llm.secret_examples import FINDINGS, bootstrap_findings
+from lendscope.llm.secret_examples import FINDINGS, _labelled, bootstrap_findings
+from lendscope.llm.secret_spans import Span
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -141,3 +142,30 @@ def test_sample_documents_have_just_the_rules_spans(spark, small_data):
             (row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
         )
     assert rows_of(queries.secret_findings(spark, small_data)) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("form", "secret"),
+    # Made up for the test.
+    [
+        ("passphrase: {}", "correct-horse-battery-staple"),
+        ("secret_key = {}", "83920174659201837465"),
+        ("pwd={}", "hunter2"),
+        ('password: "{}"', "P@ssw0rd!2024"),
+        ('{{"user":"joe","pwd":"{}"}}', "a&b?c@d9"),
+    ],
+)
+def test_values_of_any_characters_are_judged_whole(model, form, secret):
+    texts = [form.format(secret), f"{prose(1, 9)} {form.format(secret)} {prose(2, 3)}"]
+    for text, spans in zip(texts, model.scan(texts)):
+        assert [text[start:end] for _, start, end, _ in spans] == [secret]
+
+
+def test_secrets_that_never_become_candidates_lower_the_recall(spark, model):
+    # Made-up keys, and a made-up PIN that nothing assigns.
+    rows = [("opaque", "key ", _random_key(i, 20), "", True) for i in range(600)]
+    for pin in range(1000, 1600):
+        rows += _labelled(f"my PIN is {pin}", [Span("made up", 10, 14)])
+    fitted = secret_scan.fit_secret_model(spark.createDataFrame(rows, FINDINGS))
+    assert fitted.recall == pytest.approx(0.5, abs=0.1)
+    assert model.recall >= 0.98
