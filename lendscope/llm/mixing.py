@@ -101,20 +101,21 @@ def plan_mix(
 def apply_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as it is taken, with all its columns.
 
-    A document that is taken in part ends after its last taken word.
+    No text is cut. The document in which a source's quota ends is taken whole or left out,
+    whichever brings the source nearer to its target; in a tie it is taken.
     """
-    takes = (
-        mix.documents.where(F.col("taken") > 0)
-        .groupBy(F.struct("key", "source").alias("key"))
-        .agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
+    key, part = F.struct("key", "source"), F.col("taken") % F.col("size")
+    taken = mix.documents.where(F.col("taken") > 0)
+    whole = taken.select(key.alias("key"), F.expr("taken DIV size").alias("copies"))
+    lacking = F.max("target") - F.sum(F.col("taken") - part)
+    is_nearer = (F.max(part) > 0) & (2 * lacking >= F.max_by("size", part))
+    last = taken.groupBy("source").agg(
+        F.max_by(key, part).alias("key"), is_nearer.cast("bigint").alias("copies")
     )
+    takes = whole.union(last.select("key", "copies")).where(F.col("copies") > 0)
+    takes = takes.groupBy("key").agg(F.sum("copies").alias("copies"))
     rows = with_documents(takes, docs, F.struct(document_key().alias("key"), "source"))
-    remaining = F.explode(F.sequence("taken", F.lit(1), -F.col("size")))
-    copies = rows.withColumn("remaining", remaining)
-    words = F.split("doc.text", f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
-    cut = F.array_join(F.slice(words, 1, F.col("remaining").cast("int")), "")
-    text = F.when(F.col("remaining") < F.col("size"), cut).otherwise(F.col("doc.text"))
-    return copies.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def _word_count(text: Column) -> Column:

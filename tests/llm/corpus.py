@@ -1,9 +1,10 @@
 """Small corpora and brute-force helpers. Every text in these tests is made up."""
 
+from collections import Counter
 from collections.abc import Iterable
 from random import Random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 _SYLLABLES = "ba de ki lo mu na po ri su te va zé".split()
@@ -48,6 +49,19 @@ def least_reachable(count: int, links: Iterable[tuple[int, int]]) -> list[int]:
     return [int(root(node)) for node in range(count)]
 
 
+def whole_copies(planned: list[Row]) -> Counter:
+    """How often each id is due, if a partly taken document is rounded to its source's target."""
+    copies, words = Counter(), Counter()
+    planned = [row for row in planned if row.taken]
+    for row in planned:
+        copies[row.key.doc_id] += row.taken // row.size
+        words[row.source] += row.taken // row.size * row.size
+    for row in planned:
+        gap = row.target - words[row.source]
+        copies[row.key.doc_id] += row.taken % row.size > 0 and abs(gap - row.size) <= abs(gap)
+    return +copies
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -8,7 +8,7 @@ import pytest
 
 from lendscope.llm import mixing, queries
 from tests.comparison import rows_of
-from tests.llm.corpus import plan_of, prose, text_shuffles, with_clashing_columns
+from tests.llm.corpus import plan_of, prose, text_shuffles, whole_copies, with_clashing_columns
 
 _LAYOUT = "doc_id bigint, text string, source string"
 _SOURCES = ["B"] * 30 + ["a"] * 12 + ["c"] * 8 + ["é"] * 4 + [None] * 6
@@ -102,13 +102,12 @@ def test_only_the_seed_changes_the_mix(docs, mix):
     assert taken(docs.repartition(5), 0) == expected != taken(docs, 1)
 
 
-def test_the_mixed_corpus_holds_the_taken_words_and_needs_no_python(docs, mix):
+def test_the_mixed_corpus_holds_whole_texts_nearest_the_targets_and_needs_no_python(docs, mix):
     mixed = mixing.apply_mix(docs, mix)
     rows, texts = mixed.collect(), {doc_id: text for doc_id, text, _ in ROWS}
     assert mixed.columns == docs.columns and text_shuffles(mixed) == 1
-    assert all(texts[row.doc_id].startswith(row.text) for row in rows)
-    taken = _sum_by_source(rows_of(mix.documents, "source", "taken"))
-    assert _sum_by_source((row.source, _size(row.text)) for row in rows) == taken
+    assert all(texts[row.doc_id] == row.text for row in rows)
+    assert Counter(row.doc_id for row in rows) == whole_copies(mix.documents.collect())
     for plan in map(plan_of, (mixed, mix.spans)):
         assert not any(word in plan for word in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
@@ -124,3 +123,10 @@ def test_nothing_is_taken_from_nothing(spark, rows):
     docs = spark.createDataFrame(rows, _LAYOUT)
     mix = mixing.plan_mix(docs, queries.rotating_weights(docs))
     assert rows_of(mix.documents, "target", "taken") == [(0.0, 0)] * len(rows)
+
+
+@pytest.mark.parametrize(("share", "copies"), [(0.4, 0), (0.5, 1), (0.6, 1), (1.4, 1), (2.6, 3)])
+def test_the_last_document_is_taken_whole_or_left_out(spark, share, copies):
+    docs = spark.createDataFrame([(1, prose(1, 100), "a")], _LAYOUT)
+    mix = mixing.plan_mix(docs, queries.rotating_weights(docs), share=share)
+    assert rows_of(mixing.apply_mix(docs, mix), "text") == [(prose(1, 100),)] * copies

@@ -1,12 +1,15 @@
 """The corpus pipeline, stage by stage. The added rows and their credential are made up."""
 
+from collections import Counter
+
 import pytest
 import tokenizers
 
 import corpus_pipeline
+from lendscope.llm import mixing, queries
 from lendscope.llm.tables import DOCUMENTS, WORD_TOKENIZER, tokenizer_path
 from lendscope.storage.workspace import materialize
-from tests.llm.corpus import prose, with_clashing_columns
+from tests.llm.corpus import prose, whole_copies, with_clashing_columns
 
 _LONG = prose(1, 60_000)
 ADDED = [
@@ -59,15 +62,22 @@ def test_only_secrets_are_redacted(outputs):
     assert not any('token = "' in (row.text or "") for row in after & before)
 
 
-def test_sources_get_their_weights_at_the_same_total_size(outputs):
-    def words(stage, *sources):
-        rows = [row for row in outputs[stage] if not sources or row.source in sources]
-        return sum(len((row.text or "").split()) for row in rows)
+def test_sources_get_their_weights_at_the_same_total_size(spark, outputs):
+    docs = spark.createDataFrame(outputs["secret_scan"], DOCUMENTS.ddl)
+    planned = mixing.plan_mix(docs, queries.rotating_weights(docs)).documents.collect()
+
+    def words(*sources):
+        return sum(row.taken for row in planned if not sources or row.source in sources)
 
-    assert words("source_mixing") == pytest.approx(words("secret_scan"), rel=0.001)
-    unit = words("source_mixing", "long")
-    shares = [words("source_mixing", source) / unit for source in ("src0", "src1", "src10")]
+    total = sum(len((row.text or "").split()) for row in outputs["secret_scan"])
+    assert words() == pytest.approx(total, rel=0.001)
+    shares = [words(source) / words("long") for source in ("src0", "src1", "src10")]
     assert shares == pytest.approx([2, 3, 1], rel=0.02)
+    assert Counter(row.doc_id for row in outputs["source_mixing"]) == whole_copies(planned)
+
+
+def test_mixing_hands_on_only_whole_documents(outputs):
+    assert set(outputs["source_mixing"]) <= set(outputs["secret_scan"])
 
 
 def test_every_mixed_row_is_encoded(outputs):
