@@ -7,11 +7,14 @@ whose columns differ in order and number. These expressions leave the binding to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 
-# Possessive quantifiers keep matching linear and off the JVM's stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
-_LINE = rf"(?!\A{_BYTE_ORDER_MARK})(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# The one grammar by which files are both cut up and read. A quote opens a field only at its start,
+# and only if another closes it. Possessive quantifiers keep matching linear and off the stack.
+QUOTED_TEXT = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{QUOTED_TEXT})?+[^,\r\n]*+"
+RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_LINE = rf"(?!\A{BYTE_ORDER_MARK})(?=[^\r\n]){RECORD}"
 
 
 def csv_lines(text: Column) -> Column:
@@ -19,6 +22,11 @@ def csv_lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINE), 0)
 
 
+def has_csv_line(text: Column) -> Column:
+    """Whether ``csv_lines`` would find any."""
+    return text.rlike(_LINE)
+
+
 def csv_header(text: Column) -> Column:
     """The column names of a file, read without splitting the rest of it."""
     return F.transform(csv_fields(F.regexp_extract(text, _LINE, 0)), csv_value)

@@ -39,3 +39,18 @@ def json_records(text: Column, fields: Sequence[str]) -> Column:
 
     # The lambda names the parsed value, so that looking at it four times parses it once.
     return F.transform(F.array(envelope), records_if_whole)[0]
+
+
+def json_run(text: Column, fields: Sequence[str], is_first: Column, is_last: Column) -> Column:
+    """``json_records`` for one of the stretches of an array that was cut after some of its commas.
+
+    Empty records stand in for whatever precedes and follows the stretch, and are dropped again. All
+    stretches are readable exactly if the whole text is, and then they have the same records.
+    """
+    head, tail = F.when(is_first, "").otherwise("[{},"), F.when(is_last, "").otherwise("{}]")
+    n_before, n_after = (~is_first).cast("int"), (~is_last).cast("int")
+
+    def own_records(padded: Column) -> Column:
+        return F.slice(padded, 1 + n_before, F.size(padded) - n_before - n_after)
+
+    return F.transform(F.array(json_records(F.concat(head, text, tail), fields)), own_records)[0]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,8 @@ from lendscope.period import Period
 from lendscope.plans import corrections
 from lendscope.schemas import Table
 from lendscope.sources import csv_objects, responses
-from lendscope.sources.raw import (
-    Parsed,
-    object_versions,
-    page_versions,
-    read_objects,
-    read_responses,
-)
+from lendscope.sources.bodies import Bodies, Parsed
+from lendscope.sources.raw import is_paged, read_bodies, read_versions
 from lendscope.storage.sinks import append_unseen, write_parquet
 
 # The folder value that Spark reads as null.
@@ -52,18 +49,17 @@ class Feeds:
 
     def deliveries(self, feed: Table) -> dict[date | None, int]:
         """A fingerprint of each day's pages or files. Those without a day are under ``None``."""
-        list_versions = page_versions if "date_param" in feed.columns else object_versions
-        versions = list_versions(self.spark, self.data_dir, feed).distinct()
+        versions = read_versions(self.spark, self.data_dir, feed).distinct()
         return dict(versions.groupBy(_day_of(feed)).agg(F.bit_xor("version")).collect())
 
     def object_keys(self, feed: Table) -> DataFrame:
         """The ``object_key`` of every file of a CSV feed, readable or not."""
-        objects = object_versions(self.spark, self.data_dir, feed)
-        return objects.where(self._is_wanted(feed)).select("object_key")
+        objects = read_versions(self.spark, self.data_dir, feed)
+        return objects.where(reduce(and_, self._day_tests(feed), F.lit(True))).select("object_key")
 
     def balance_records(self, period: Period | None = None) -> DataFrame:
         """Every record on the readable balance pages of a period, or of all days."""
-        pages = self._pages(schemas.BALANCE_RESPONSES, period)
+        pages = self._bodies(schemas.BALANCE_RESPONSES, period)
         return self._accept(responses.parse_balance_responses(pages), "balance_responses")
 
     def complete_balance_records(self) -> DataFrame:
@@ -72,7 +68,7 @@ class Feeds:
 
     def reserve_records(self, period: Period | None = None) -> DataFrame:
         """Every record on the readable reserve pages of a period, or of all days."""
-        pages = self._pages(schemas.RESERVE_RESPONSES, period)
+        pages = self._bodies(schemas.RESERVE_RESPONSES, period)
         return self._accept(responses.parse_reserve_responses(pages), "reserve_responses")
 
     def complete_reserves(self) -> DataFrame:
@@ -84,9 +80,8 @@ class Feeds:
         self, event_types: Sequence[str] | None = None, period: Period | None = None
     ) -> DataFrame:
         """Every record on the readable event pages; only of some feeds or days, if given."""
-        pages = self._pages(schemas.EVENT_RESPONSES, period)
-        if event_types is not None:
-            pages = pages.where(F.col("event_type").isin(list(event_types)))
+        tests = [] if event_types is None else [F.col("event_type").isin(list(event_types))]
+        pages = self._bodies(schemas.EVENT_RESPONSES, period, *tests)
         return self._accept(responses.parse_event_responses(pages), "event_responses")
 
     def emode_records(self) -> DataFrame:
@@ -94,7 +89,7 @@ class Feeds:
 
         Their quarantine is split by day, and that of days not read stays as it is.
         """
-        parsed = csv_objects.parse_emode_files(self._objects(schemas.EMODE_FILES)).stored()
+        parsed = csv_objects.parse_emode_files(self._bodies(schemas.EMODE_FILES))
         if self.keeps_log:
             self._quarantine(parsed.rejected, "emode_files")
             return parsed.records
@@ -108,26 +103,23 @@ class Feeds:
 
     def symbol_records(self) -> DataFrame:
         """Every line of the readable symbol files that names an asset."""
-        objects = self._objects(schemas.SYMBOL_FILES)
+        objects = self._bodies(schemas.SYMBOL_FILES)
         return self._accept(csv_objects.parse_symbol_files(objects), "symbol_files")
 
-    def _is_wanted(self, feed: Table) -> Column:
-        day = _day_of(feed)
-        return F.lit(True) if self.days is None else day.isin(list(self.days)) | day.isNull()
+    def _day_tests(self, feed: Table, period: Period | None = None) -> list[Column]:
+        """Input of other days is never parsed. That with no valid day stays, to be quarantined."""
+        day, tests = _day_of(feed), []
+        if self.days is not None:
+            tests.append(day.isin(list(self.days)))
+        if period is not None:
+            tests.append(day.between(period.start, period.stop))
+        return [test | day.isNull() for test in tests]
 
-    def _objects(self, feed: Table) -> DataFrame:
-        return read_objects(self.spark, self.data_dir, feed, self._is_wanted(feed))
-
-    def _pages(self, feed: Table, period: Period | None) -> DataFrame:
-        """Pages of other days are never parsed. Those with no valid day stay, to be quarantined."""
-        pages = read_responses(self.spark, self.data_dir, feed).where(self._is_wanted(feed))
-        if period is None:
-            return pages
-        day = _day_of(feed)
-        return pages.where(day.between(period.start, period.stop) | day.isNull())
+    def _bodies(self, feed: Table, period: Period | None = None, *tests: Column) -> Bodies:
+        tests = [*self._day_tests(feed, period), *tests]
+        return read_bodies(self.spark, self.data_dir, feed, reduce(and_, tests) if tests else None)
 
     def _accept(self, parsed: Parsed, name: str) -> DataFrame:
-        parsed = parsed.stored()
         self._quarantine(parsed.rejected, name)
         return parsed.records
 
@@ -146,5 +138,4 @@ class Feeds:
 
 def _day_of(feed: Table) -> Column:
     """The day that a page or file of the feed is about."""
-    is_paged = "date_param" in feed.columns
-    return parse_feed_date("date_param") if is_paged else folder_date("object_key")
+    return parse_feed_date("date_param") if is_paged(feed) else folder_date("object_key")

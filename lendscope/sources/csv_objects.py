@@ -5,65 +5,81 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.csv_text import csv_fields, csv_header, csv_lines, csv_value
+from lendscope.functions.csv_text import csv_fields, csv_header, csv_lines, csv_value, has_csv_line
 from lendscope.functions.dates import folder_date
 from lendscope.functions.numbers import to_integer, to_whole_number
 from lendscope.schemas import EMODES
-from lendscope.sources.raw import Parsed
+from lendscope.sources.bodies import Bodies, Parsed
 
 
-def parse_emode_files(objects: DataFrame) -> Parsed:
+def parse_emode_files(objects: Bodies) -> Parsed:
     """One record per e-mode line. One without an integer block cannot be ordered and is refused."""
+    names = ("active_user_address", "snapshot_block", "emode")
     bad_block = F.when(F.col("snapshot_block").isNull(), "bad_block")
-    rows = (
-        _read_by_header(objects, ("active_user_address", "snapshot_block", "emode"))
+    lines = (
+        _read_by_header(objects, names)
         .withColumn("snapshot_block", to_integer("snapshot_block", "bigint"))
         .withColumn("emode", to_whole_number("emode"))
         .withColumn("reason", F.coalesce("reason", bad_block))
-        .withColumn("text", F.when(F.col("reason").isNotNull(), F.col("text")))
     )
     return Parsed(
-        rows, ["object_key", *EMODES.columns], ["object_key", "file_day", "line_no", "text"]
+        _data_lines(objects, lines, names),
+        ["object_key", *EMODES.columns],
+        ["object_key", "file_day", "line_no", "part", "text"],
     )
 
 
-def parse_symbol_files(objects: DataFrame) -> Parsed:
+def parse_symbol_files(objects: Bodies) -> Parsed:
     """One record per line that names an asset; an empty symbol is null."""
+    names = ("underlyingAsset", "symbol")
     rows = (
-        _read_by_header(objects, ("underlyingAsset", "symbol"))
+        _data_lines(objects, _read_by_header(objects, names), names)
         .withColumnRenamed("underlyingAsset", "underlying_asset")
         .dropna("all", subset=["underlying_asset", "reason"])
     )
-    return Parsed(rows, ["underlying_asset", "symbol", "file_day"], ["object_key", "text"])
+    return Parsed(rows, ["underlying_asset", "symbol", "file_day"], ["object_key", "part", "text"])
 
 
-def _read_by_header(objects: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named fields of every data line as text, and a row with a ``reason`` per refused file."""
-    body, is_readable = F.col("body"), F.col("reason").isNull()
-    checked = (
-        objects.withColumns({"file_day": folder_date("object_key"), "header": csv_header(body)})
-        .withColumn("places", F.array(*(F.array_position("header", name) for name in names)))
-        .withColumn(
-            "reason",
-            F.when(F.col("file_day").isNull(), "no_date")
-            .when(body.isNull() | (body == ""), "empty_file")
-            .when(F.array_contains("places", 0), "missing_column"),
-        )
-        .withColumn("refused_text", F.when(~is_readable, body))
+def _read_by_header(objects: Bodies, names: Sequence[str]) -> DataFrame:
+    """The named fields of every line as text, or a piece's one row with its file's ``refusal``."""
+    body, piece, is_readable = F.col("body"), F.col("piece"), F.col("refusal").isNull()
+    # A byte order mark is skipped only at the very start, so later pieces must not begin with one.
+    text = F.when(piece["start"] == 0, body).otherwise(F.concat(F.lit("\n"), body))
+    positions = F.array(*(F.array_position(csv_header(text), name) for name in names))
+    refusal = (
+        F.when(F.col("file_day").isNull(), "no_date")
+        .when(body.isNull() | (body == ""), "empty_file")
+        .when(F.col("positions").isNull() | F.array_contains("positions", 0), "missing_column")
     )
-    values = [
-        csv_value(F.get("line.fields", F.col("places")[index].cast("int") - 1)).alias(name)
-        for index, name in enumerate(names)
-    ]
     # Lines are split before they become rows, or each later filter would split them all over again.
     split_lines = F.transform(
-        csv_lines(body), lambda line: F.struct(line.alias("text"), csv_fields(line).alias("fields"))
+        F.when(piece["is_oversized"], F.array(body)).otherwise(csv_lines(text)),
+        lambda line: F.struct(line.alias("text"), csv_fields(line).alias("fields")),
     )
-    each_line = F.posexplode_outer(F.when(is_readable, split_lines))
+    values = {
+        name: csv_value(F.get("line.fields", F.col("positions")[index].cast("int") - 1))
+        for index, name in enumerate(names)
+    }
+    return (
+        objects.with_first("positions", F.when(has_csv_line(text), positions))
+        .withColumn("file_day", folder_date("object_key"))
+        .withColumn("refusal", refusal)
+        .withColumn("lines", F.when(is_readable, split_lines))
+        .withColumn("body", F.when(~is_readable, body))
+        .select("*", F.posexplode_outer("lines").alias("place", "line"))
+        .withColumns({**values, "reason": F.when(piece["is_oversized"], "oversized_line")})
+    )
+
+
+def _data_lines(objects: Bodies, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines after the header, numbered from 1, and refused files. Refusals keep their text."""
+    refused_line = F.when(F.col("reason").isNotNull(), F.col("line.text"))
+    columns = ["file_day", "text", "reason", *names]
     return (
-        checked.select("*", each_line.alias("place", "line"))
-        .where(~is_readable | (F.col("place") > 0))
-        .withColumn("line_no", F.col("lines_before") + F.col("place"))
-        .withColumn("text", F.coalesce("line.text", "refused_text"))
-        .select("object_key", "file_day", "line_no", "text", "reason", *values)
+        objects.settle(lines.withColumn("text", refused_line), columns)
+        .where(F.col("refusal").isNotNull() | (F.col("place") > 0))
+        .withColumnRenamed("place", "line_no")
+        .withColumn("file_day", F.coalesce("file_day", folder_date("object_key")))
+        .withColumn("reason", F.coalesce("refusal", "reason"))
+        .withColumn("text", F.coalesce("body", "text"))
     )

@@ -1,7 +1,7 @@
-"""Raw feed payloads, one response or file per row.
+"""Where the raw feeds lie, and their bodies ready for parsing.
 
 A feed is either the Parquet table ``<data_dir>/<name>.parquet`` or a folder of the files as they
-were saved. Both give the same columns, so everything downstream serves either::
+were saved. Both give the same records, and files may be of any size::
 
     balance_responses/date=2025-Mar-02/*.json
     reserve_responses/date=2025-Mar-02/*.json
@@ -10,196 +10,132 @@ were saved. Both give the same columns, so everything downstream serves either::
     symbol_files/<object key>.csv
 
 The file ``<data_dir>/feeds.json`` may give a feed another root or file pattern, for instance where
-both kinds of CSV file share their day folders::
+both kinds of CSV file share their day folders, or where files are compressed::
 
     {"emode_files": {"root": "/store/daily", "pattern": "*modes.csv"},
-     "symbol_files": {"root": "/store/daily", "pattern": "reserves*.csv"}}
+     "symbol_files": {"root": "/store/daily", "pattern": "reserves*.csv"},
+     "balance_responses": {"pattern": "*.json.gz"}}
+
+It may also set ``piece_bytes``, how much of a file is parsed at a time, which changes no result;
+and ``max_record_chars``, beyond which a record is refused instead of being put together. A file
+without any text is skipped, and bytes that are not UTF-8 are read as U+FFFD.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.schemas import Table
+from lendscope.sources.bodies import Bodies, CutFiles, WholeBodies
+from lendscope.sources.boundaries import CSV, JSON_ARRAY
+from lendscope.sources.ranges import (
+    MAX_RECORD_CHARS,
+    PIECE_BYTES,
+    Ranges,
+    file_columns,
+    survey_ranges,
+)
 from lendscope.sources.tables import has_table, read_table
 from lendscope.storage import files
-from lendscope.storage.workspace import materialize
-
-# Executors receive this module's task functions by value, so they need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# A larger CSV file is streamed, and handed on in pieces of about this size.
-PIECE_BYTES = 8 * 2**20
-
-# Makes Spark's CSV reader give each whole line, and give one file to one task, in order.
-_AS_LINES = {"multiLine": True, "sep": "\uffff", "quote": "", "escape": "", "mode": "FAILFAST"}
-
-
-@dataclass(frozen=True)
-class Parsed:
-    """One pass over a feed: its typed records, and rows of input set aside with a ``reason``."""
-
-    rows: DataFrame
-    record_columns: Sequence[str]
-    rejected_columns: Sequence[str]
 
-    @property
-    def records(self) -> DataFrame:
-        """The records that could be read."""
-        return self.rows.where(F.col("reason").isNull()).select(*self.record_columns)
 
-    @property
-    def rejected(self) -> DataFrame:
-        """The input that could not."""
-        return self.rows.where(F.col("reason").isNotNull()).select(*self.rejected_columns, "reason")
+def is_paged(feed: Table) -> bool:
+    """Whether the feed comes as JSON pages rather than as CSV objects."""
+    return "date_param" in feed.columns
 
-    def stored(self) -> Parsed:
-        """The same from a scratch table, so that using both parts parses the feed once."""
-        return replace(self, rows=materialize(self.rows))
 
-
-def read_responses(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """The saved pages of a JSON feed. A page is judged as a whole, so it must fit in one row.
+def read_bodies(
+    spark: SparkSession, data_dir: str, feed: Table, wanted: Column | None = None
+) -> Bodies:
+    """The pages or objects of a feed, or those that are ``wanted`` by a column other than the body.
 
     A page saved as a file was fetched when the file was last changed. Its id is a hash of its
     ``object_key``, which is kept so that a quarantined page can be traced to its file.
     """
     if has_table(spark, data_dir, feed):
-        return read_table(spark, data_dir, feed)
-    saved = _SavedFiles.of(spark, data_dir, feed, "*.json")
-    pages = saved.whole().withColumns(
-        {
-            "response_id": F.xxhash64("object_key"),
-            "event_type": _folder_value("event"),
-            "date_param": _folder_value("date"),
-            "fetched_at": F.col("modified_at"),
-        }
-    )
-    return pages.select(*feed.columns, "object_key")
-
+        rows = read_table(spark, data_dir, feed)
+        return WholeBodies(rows if wanted is None else rows.where(wanted))
+    return _SavedFiles.of(spark, data_dir, feed).cut(wanted)
 
-def read_objects(
-    spark: SparkSession,
-    data_dir: str,
-    feed: Table,
-    wanted: Column | None = None,
-    piece_bytes: int = PIECE_BYTES,
-) -> DataFrame:
-    """The CSV objects of a feed, or those whose key is ``wanted``: ``object_key`` and ``body``.
 
-    A large file comes as several bodies that each repeat its header, with the number of data
-    ``lines_before`` them.
-    """
-    wanted = F.lit(True) if wanted is None else wanted
-    from_start = F.lit(0).cast("bigint").alias("lines_before")
+def read_versions(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    """The feed's rows without their bodies, and a ``version`` that changes if one is rewritten."""
     if has_table(spark, data_dir, feed):
-        return read_table(spark, data_dir, feed).where(wanted).select("*", from_start)
-    saved, is_large = _SavedFiles.of(spark, data_dir, feed, "*.csv"), F.col("size") > piece_bytes
-    small = saved.whole().where(wanted & ~is_large).select("object_key", "body", from_start)
-    lines = saved.lines().where(wanted & is_large).select("object_key", "body")
-    return small.union(lines.mapInArrow(partial(_cut_files, piece_bytes=piece_bytes), small.schema))
-
-
-def page_versions(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """Each JSON page's ``date_param``, and a ``version`` that changes when it is rewritten."""
-    if has_table(spark, data_dir, feed):
-        pages, content = read_table(spark, data_dir, feed), feed.columns
+        rows, content = read_table(spark, data_dir, feed), feed.columns
     else:
-        listing = _SavedFiles.of(spark, data_dir, feed, "*.json").listing()
-        pages, content = listing.withColumn("date_param", _folder_value("date")), listing.columns
-    return pages.select("date_param", F.xxhash64(*content).alias("version"))
-
-
-def object_versions(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
-    """Each CSV object's key, and a ``version`` that changes when the object is rewritten."""
-    if has_table(spark, data_dir, feed):
-        objects, content = read_table(spark, data_dir, feed), ["body"]
-    else:
-        objects = _SavedFiles.of(spark, data_dir, feed, "*.csv").listing()
-        content = ["size", "modified_at"]
-    return objects.select("object_key", F.xxhash64("object_key", *content).alias("version"))
+        rows = _SavedFiles.of(spark, data_dir, feed).listing()
+        content = ["object_key", "size", "modified_at"]
+    labels = (name for name in feed.columns if name != "body")
+    return rows.select(*labels, F.xxhash64(*content).alias("version"))
 
 
 @dataclass(frozen=True)
 class _SavedFiles:
-    """The matching files below ``root``, keyed by their path from there."""
+    """A feed's matching files below ``root``, keyed by their path from there."""
 
     spark: SparkSession
+    feed: Table
     root: str
     pattern: str
+    piece_bytes: int = PIECE_BYTES
+    max_record_chars: int = MAX_RECORD_CHARS
+
+    def __post_init__(self) -> None:
+        if not 0 < self.piece_bytes <= self.max_record_chars:
+            raise ValueError("piece_bytes must be positive and at most max_record_chars")
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str, feed: Table, pattern: str) -> _SavedFiles:
-        path, usual = f"{data_dir}/feeds.json", cls(spark, f"{data_dir}/{feed.name}", pattern)
+    def of(cls, spark: SparkSession, data_dir: str, feed: Table) -> _SavedFiles:
+        usual = cls(spark, feed, f"{data_dir}/{feed.name}", "*.json" if is_paged(feed) else "*.csv")
+        path = f"{data_dir}/feeds.json"
         settings = files.read_json(spark, path) if files.exists(spark, path) else {}
         return replace(usual, **settings.get(feed.name, {}))
 
     def listing(self) -> DataFrame:
-        return self._keyed(self._reader().load(self.root, "binaryFile"))
-
-    def whole(self) -> DataFrame:
-        texts = self._reader().text(self.root, wholetext=True)
-        return self._keyed(texts, F.col("value").alias("body"))
-
-    def lines(self) -> DataFrame:
-        return self._keyed(self._reader().csv(self.root, "body string", **_AS_LINES), "body")
+        found = self._reader().load(self.root, "binaryFile")
+        return found.select(*file_columns(), _folder().alias("folder")).withColumns(self._labels())
+
+    def cut(self, wanted: Column | None) -> CutFiles:
+        syntax = JSON_ARRAY if is_paged(self.feed) else CSV
+        lines, labels = self._reader().text(self.root, lineSep=syntax.separator), self._labels()
+        if wanted is not None:
+            # Spark skips the files that a filter rules out, but then tests each line as well. So it
+            # gets a cheap one. The folders are fewer than the files, which it lists in any case.
+            folders = self.listing().where(wanted).select("folder").distinct().collect()
+            lines = lines.where(_folder().isin([row.folder for row in folders]))
+        surveyed = survey_ranges(lines, syntax, self.piece_bytes)
+        if wanted is not None:
+            surveyed = surveyed.withColumns(labels).where(wanted).drop(*labels)
+        return CutFiles(Ranges.store(surveyed, syntax), labels, self.max_record_chars)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.pattern)
 
-    def _keyed(self, rows: DataFrame, *content: Column | str) -> DataFrame:
+    def _labels(self) -> dict[str, Column]:
+        """The feed's columns other than the body, from a file's path and time of change."""
         # Spark gives a URI. In a path a plus sign is itself, whereas url_decode makes it a space.
-        encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+        encoded = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        key_start = len(files.absolute_path(self.spark, self.root)) + len("/") + 1
-        return rows.select(
-            F.substr(path, F.lit(key_start)).alias("object_key"),
-            F.col("_metadata.file_size").alias("size"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            *content,
-        )
-
-
-def _folder_value(name: str) -> Column:
-    return F.regexp_extract("object_key", rf"(?:\A|/){name}=([^/]*)/", 1)
-
-
-def _cut_files(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for key, lines in groupby(rows, key=lambda row: row[0]):
-        records = _rejoin_quoted(line or "" for _, line in lines)
-        header, lines_before = next(records, ""), 0
-        while piece := list(_take_bytes(records, piece_bytes)):
-            body = "\n".join([header, *piece])
-            yield pa.record_batch(
-                {"object_key": [key], "body": [body], "lines_before": [lines_before]}
-            )
-            lines_before += len(piece)
-
-
-def _rejoin_quoted(lines: Iterator[str]) -> Iterator[str]:
-    """Join the lines that were split at a line break between quotes."""
-    parts, quotes = [], 0
-    for line in lines:
-        parts.append(line)
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            yield "\n".join(parts)
-            parts = []
-    yield from parts
-
-
-def _take_bytes(records: Iterator[str], size: int) -> Iterator[str]:
-    for record in records:
-        yield record
-        if (size := size - len(record) - 1) <= 0:
-            return
+        key = F.substr(path, F.lit(len(files.absolute_path(self.spark, self.root)) + len("/") + 1))
+        if not is_paged(self.feed):
+            return {"object_key": key}
+        labels = {
+            "response_id": F.xxhash64(key),
+            "date_param": _folder_value(key, "date"),
+            "fetched_at": F.col("modified_at"),
+            "event_type": _folder_value(key, "event"),
+        }
+        declared = {name: value for name, value in labels.items() if name in self.feed.columns}
+        return {**declared, "object_key": key}
+
+
+def _folder() -> Column:
+    path = F.col("_metadata.file_path")
+    return F.left(path, F.length(path) - F.length("_metadata.file_name"))
+
+
+def _folder_value(key: Column, name: str) -> Column:
+    return F.regexp_extract(key, rf"(?:\A|/){name}=([^/]*)/", 1)

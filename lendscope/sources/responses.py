@@ -2,17 +2,18 @@
 
 A page is accepted only if it names a real day and its body is a complete JSON array of objects.
 Within an accepted page, a field that is absent or unreadable becomes null and the record stays.
+A page that was cut into pieces is still accepted or refused as a whole.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lendscope.functions.dates import from_unix_seconds, parse_feed_date
-from lendscope.functions.json_text import json_records
+from lendscope.functions.json_text import json_run
 from lendscope.functions.numbers import to_finite_double, to_integer, to_whole_number
-from lendscope.sources.raw import Parsed
+from lendscope.sources.bodies import Bodies, Parsed
 
 # Every record carries these columns. Of two records for one key, the greater in this order wins.
 FETCH_ORDER = ("fetched_at", "response_id", "record_no")
@@ -36,7 +37,7 @@ _RESERVE_FIELDS = (
 _EVENT_FIELDS = ("user", "onBehalfOf", "reserve", "amount", "blockNumber", "logIndex", "timestamp")
 
 
-def parse_balance_responses(responses: DataFrame) -> Parsed:
+def parse_balance_responses(responses: Bodies) -> Parsed:
     """One record per balance on an accepted page, in the columns of the balances table."""
     columns = {
         "snapshot_day": F.col("day"),
@@ -49,7 +50,7 @@ def parse_balance_responses(responses: DataFrame) -> Parsed:
     return _parse(responses, _BALANCE_FIELDS, columns)
 
 
-def parse_reserve_responses(responses: DataFrame) -> Parsed:
+def parse_reserve_responses(responses: Bodies) -> Parsed:
     """One record per reserve on an accepted page, with its nested settings flattened."""
     columns = {
         "snapshot_day": F.col("day"),
@@ -63,7 +64,7 @@ def parse_reserve_responses(responses: DataFrame) -> Parsed:
     return _parse(responses, _RESERVE_FIELDS, columns)
 
 
-def parse_event_responses(responses: DataFrame) -> Parsed:
+def parse_event_responses(responses: Bodies) -> Parsed:
     """One record per event on an accepted page of any feed, in the columns of the actions table."""
     columns = {
         "feed_day": F.col("day"),
@@ -79,24 +80,26 @@ def parse_event_responses(responses: DataFrame) -> Parsed:
     return _parse(responses, _EVENT_FIELDS, columns)
 
 
-def _parse(responses: DataFrame, fields: Sequence[str], columns: Mapping[str, Column]) -> Parsed:
-    """A row per record, and one for each refused page, which alone keeps its body."""
-    day = parse_feed_date("date_param")
+def _parse(responses: Bodies, fields: Sequence[str], columns: Mapping[str, Column]) -> Parsed:
+    """A row per record, and rows for each refused page, which alone keeps its body."""
+    day, piece = parse_feed_date("date_param"), F.col("piece")
+    records = json_run(F.col("body"), fields, piece["start"] == 0, piece["is_last"])
     # Exploding the one parsed value keeps the optimizer from copying the parser into each use.
-    parsed = F.explode(F.array(F.when(day.isNotNull(), json_records(F.col("body"), fields))))
-    is_refused = F.col("reason").isNotNull()
+    parsed = F.explode(F.array(F.when(day.isNotNull() & ~piece["is_oversized"], records)))
+    is_refused = F.col("refusal").isNotNull()
     rows = (
-        responses.select("*", day.alias("day"), parsed.alias("records"))
-        .withColumn("reason", F.when(F.col("records").isNull(), _rejection_reason()))
+        responses.pieces.select("*", day.alias("day"), parsed.alias("records"))
+        .withColumn("refusal", F.when(F.col("records").isNull(), _rejection_reason()))
         .withColumn("body", F.when(is_refused, F.col("body")))
-        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
-        .where(is_refused | F.col("record_no").isNotNull())
+        .select("*", F.posexplode_outer("records").alias("place", "record"))
+        .where(is_refused | F.col("place").isNotNull())
         .select("*", "record.*")
         .withColumns(dict(columns))
     )
-    record_columns = [*FETCH_ORDER, *columns]
-    kept = dict.fromkeys([*record_columns, *responses.columns, "reason"])
-    return Parsed(rows.select(*kept), record_columns, responses.columns)
+    settled = responses.settle(rows, list(columns)).withColumns(
+        {"record_no": F.col("place").cast("int"), "reason": F.col("refusal")}
+    )
+    return Parsed(settled, [*FETCH_ORDER, *columns], [*responses.labels, "part", "body"])
 
 
 def _rejection_reason() -> Column:
@@ -105,6 +108,6 @@ def _rejection_reason() -> Column:
     return (
         F.when(F.col("day").isNull(), "bad_date")
         .when(body.isNull(), "no_body")
-        .when(~body.rlike(r"\A\s*\["), "not_an_array")
+        .when((F.col("piece.start") == 0) & ~body.rlike(r"\A\s*\["), "not_an_array")
         .otherwise("malformed_array")
     )

@@ -13,6 +13,14 @@ _log = logging.getLogger(__name__)
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Left alone, Parquet weighs its buffers only after a hundred rows or more, and Spark later reads
+# thousands of rows of a row group at once.
+_BULKY_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.block.size": 8 * 2**20,
+}
+
 _folder_of_table: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
@@ -42,16 +50,17 @@ def scratch_folder(spark: SparkSession) -> files.TemporaryFolder:
     return files.TemporaryFolder(spark, shared_folder(spark), "lendscope-scratch")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute the rows once into a scratch Parquet table, and return that table.
 
     This cuts the lineage in a way that survives lost executors, and fixes the last bits of
     floating-point sums for every later pass. Unlike a checkpoint, the table can be read by column,
-    and Spark sees its true size when it chooses between a broadcast and a shuffle.
+    and Spark sees its true size when it chooses between a broadcast and a shuffle. Call rows
+    ``bulky`` if one may hold megabytes, so that only a few of them are in memory at a time.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder.path, mode="append")
+    rows.write.options(**(_BULKY_ROWS if bulky else {})).parquet(folder.path, mode="append")
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of_table[table] = folder
     return table

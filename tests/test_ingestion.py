@@ -14,10 +14,11 @@ from lendscope.jobs import ingestion
 from lendscope.jobs.feeds import Feeds
 from lendscope.schemas import EMODE_FILES
 from lendscope.sources.csv_objects import parse_emode_files
-from lendscope.sources.raw import read_objects
+from lendscope.sources.raw import read_bodies
 from tests.builders import utc, write_market
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.odd_market import odd_tables
+from tests.saved_feeds import set_up_feed
 
 FOLDER = "users_balances_snapshot_date=2025-03-02"
 
@@ -62,12 +63,13 @@ def test_a_large_file_is_read_in_pieces_with_the_same_result(spark, tmp_path):
     header = '\ufeff,"active_user_address",note,snapshot_block,emode\r\n'
     (tmp_path / "emode_files" / FOLDER).mkdir(parents=True)
     (tmp_path / "emode_files" / FOLDER / "a.csv").write_bytes("".join([header, *lines]).encode())
-    whole, pieces = (
-        read_objects(spark, str(tmp_path), EMODE_FILES, piece_bytes=size) for size in (10**6, 500)
-    )
-    assert whole.count() == 1 and max(len(row.body) for row in pieces.collect()) < 650
-    assert parse_emode_files(pieces).records.count() == 257
-    assert_same_rows(parse_emode_files(pieces).rows, parse_emode_files(whole).rows)
+    whole = read_bodies(spark, str(tmp_path), EMODE_FILES)
+    set_up_feed(tmp_path, "emode_files", piece_bytes=500)
+    cut = read_bodies(spark, str(tmp_path), EMODE_FILES)
+    assert whole.pieces.count() == 1 and max(len(row.body) for row in cut.pieces.collect()) <= 501
+    parsed = parse_emode_files(cut)
+    assert parsed.records.count() == 257
+    assert_same_rows(parsed.rows, parse_emode_files(whole).rows)
 
 
 def test_two_feeds_may_share_their_day_folders(spark, tmp_path):
