@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+
+_END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -38,6 +41,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def pack(table: np.ndarray) -> bytes:
+    """Compress rows of unsigned integers byte place by byte place, leaving out unused places."""
+    table = np.ascontiguousarray(table, "<u8")
+    is_used = np.bitwise_or.reduce(table, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    places = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)[is_used]
+    compressor = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [compressor.compress(np.array(table.shape, "<u4").tobytes() + is_used.tobytes())]
+    for place in places:
+        # A block per place, since each has its own statistics.
+        parts += compressor.compress(place.tobytes()), compressor.flush(_END_OF_BLOCK)
+    return b"".join([*parts, compressor.flush()])
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The rows that ``pack`` was given, as 64-bit integers."""
+    content = zstandard.ZstdDecompressor().decompressobj().decompress(packed)
+    n_rows, length = np.frombuffer(content, "<u4", 2).tolist()
+    is_used = np.frombuffer(content, bool, 8 * n_rows, 8).reshape(n_rows, 8)
+    places = np.frombuffer(content, np.uint8, offset=8 + 8 * n_rows)
+    table = np.zeros((n_rows, length, 8), np.uint8)
+    table.transpose(0, 2, 1)[is_used] = places.reshape(is_used.sum(), length)
+    return table.view("<u8")[..., 0]
+
+
 def keep_best(
     best: tuple[np.ndarray, np.ndarray], rows: np.ndarray, scores: np.ndarray, ids: np.ndarray
 ) -> None:

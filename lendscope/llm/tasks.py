@@ -4,6 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -25,6 +26,8 @@ Columns = Sequence[Any]
 # Working arrays are some tens of times their input, so this bounds a worker's memory.
 SLICE_BYTES = 3 * 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def map_batches(
     rows: DataFrame,
@@ -102,6 +105,30 @@ def map_groups(
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that nearly reach this size. A larger row is a batch of its own."""
+    held, size = [], 0
+    for part in (part for batch in batches for part in _slices(batch, max_bytes // 8 + 1)):
+        if held and size + part.nbytes > max_bytes:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+        held.append(part)
+        size += part.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
+@contextmanager
+def spent_shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @lru_cache(maxsize=8)
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, through the shared folder."""
@@ -118,11 +145,11 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _slices(batch: pa.RecordBatch, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows until each part is small or a single row."""
-    if batch.nbytes > SLICE_BYTES and batch.num_rows > 1:
-        parts = batch.nbytes // SLICE_BYTES + 1
+    if batch.nbytes > max_bytes and batch.num_rows > 1:
+        parts = min(batch.nbytes // max_bytes + 1, batch.num_rows)
         for start, stop in pairwise(np.linspace(0, batch.num_rows, parts + 1, dtype=int)):
-            yield from _slices(batch[start:stop])
+            yield from _slices(batch[start:stop], max_bytes)
     elif batch.num_rows:
         yield batch
