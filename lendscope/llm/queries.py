@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import (
     bpe,
+    collocations,
     embedding_dedup,
     lm_scoring,
+    merkle,
     mixing,
+    repeats,
     secret_scan,
     simhash,
     toxicity,
@@ -24,6 +27,7 @@ from lendscope.llm.tables import (
     WORD_TOKENIZER,
     tokenizer_path,
 )
+from lendscope.llm.texts import readable
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.sources.tables import read_table
 from lendscope.storage.workspace import materialize, output_folder
@@ -121,6 +125,45 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of the rest."""
+    texts = read_table(spark, data_dir, DOCUMENTS).select("doc_id", readable())
+    n_bytes = F.octet_length("text").cast("bigint")
+    return repeats.remove_repeats(texts).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of those that occur 100 times."""
+    found = collocations.mine_collocations(read_table(spark, data_dir, DOCUMENTS))
+    counts = {"count": "a", "first_count": "l", "rest_count": "r", "lang_count": "n"}
+    best = collocations.best_per_language(found, 2000).withColumnsRenamed(counts)
+    return best.select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def audit_received_texts(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Write the documents' manifest, and check each one's ``received_text`` against its root."""
+    details = "doc_id", "source", "lang", "n_chars"
+    leaves = {"leaf": "text", "received": "received_text"}
+    digests = {name: merkle.leaf_digest(*details, text) for name, text in leaves.items()}
+    leaves = materialize(docs.withColumns(digests).select("source", "doc_id", *digests))
+    manifest = merkle.build_manifest(leaves, output_folder(docs.sparkSession, output_dir))
+    return (
+        merkle.extract_proofs(manifest, leaves.select(*digests))
+        .select(
+            *("doc_id", "leaf", "subroot", "root"),
+            merkle.proof_digest().alias("proof_sha256"),
+            merkle.fold_proof("request.received").alias("folded_root"),
+        )
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model of the folder's labelled documents, without the held-out ones."""
     labels = read_table(spark, data_dir, LABELS).where(~_is_held_out())
