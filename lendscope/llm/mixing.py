@@ -49,7 +49,7 @@ def plan_mix(
     weights: DataFrame,
     share: float = 1.0,
     max_repeats: int = 3,
-    block_words: int = BLOCK_WORDS,
+    block_words: int | None = None,
     shard_blocks: int = SHARD_BLOCKS,
     seed: int = 0,
 ) -> Mix:
@@ -59,6 +59,8 @@ def plan_mix(
     one task. The sources divide ``share`` times all words by weight. A target stops at
     ``max_repeats`` times its source's size, and the excess goes to the others, by weight. A source
     ends within about a block of its target, and at most one of its documents is taken in part.
+    Without ``block_words`` a block has 2,048 words, or so many fewer that the average source gets
+    256 blocks.
 
     A null or empty text has size 0 and nothing is taken from it. Null is a source like any other.
     A source without a positive weight gives nothing. Repeated rows and null ids are documents in
@@ -77,8 +79,9 @@ def plan_mix(
     )
     sources = materialize(_targets(sizes, weights, share, max_repeats))
     total, n_sources = sources.agg(F.coalesce(F.sum("target"), F.lit(0)), F.count("*")).first()
-    fine_enough = int(total / max(1, n_sources) / _MIN_BLOCKS_PER_SOURCE)
-    block_words = max(1, min(block_words, fine_enough))
+    if block_words is None:
+        fine_enough = int(total / max(1, n_sources) / _MIN_BLOCKS_PER_SOURCE)
+        block_words = max(1, min(BLOCK_WORDS, fine_enough))
 
     quotas = materialize(_apportion(sources, block_words, shard_blocks))
     supplied = F.least(F.col("n_blocks") * block_words, "cap").alias("supplied")

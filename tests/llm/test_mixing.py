@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from lendscope.llm import mixing, queries
+from lendscope.llm.tables import DOCUMENTS
 from tests.comparison import rows_of
 from tests.llm.corpus import plan_of, prose, text_shuffles, whole_copies, with_clashing_columns
 
@@ -130,3 +131,18 @@ def test_the_last_document_is_taken_whole_or_left_out(spark, share, copies):
     docs = spark.createDataFrame([(1, prose(1, 100), "a")], _LAYOUT)
     mix = mixing.plan_mix(docs, queries.rotating_weights(docs), share=share)
     assert rows_of(mixing.apply_mix(docs, mix), "text") == [(prose(1, 100),)] * copies
+
+
+def test_a_given_block_size_is_obeyed_in_a_small_corpus(docs, mix):
+    coarse = mixing.plan_mix(docs, queries.rotating_weights(docs), block_words=1000)
+    assert mix.block_words < coarse.block_words == 1000
+    taken = _sum_by_source((row.source, row.taken) for row in coarse.documents.collect())
+    assert taken["B"] % 1000 == 0 and abs(taken["B"] - _reshared_targets()["B"]) <= 1000
+
+
+def test_the_mix_of_a_data_folder_meets_its_targets(spark, docs, tmp_path):
+    DOCUMENTS.pad(docs).write.parquet(f"{tmp_path}/documents.parquet")
+    rows, targets = queries.source_mix(spark, str(tmp_path)).collect(), _reshared_targets()
+    assert {row.source: row.target for row in rows} == pytest.approx(targets)
+    taken = _sum_by_source((row.source, row.taken) for row in rows)
+    assert dict(taken) == pytest.approx(targets, abs=40) and len(rows) == len(ROWS)
