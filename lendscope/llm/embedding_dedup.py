@@ -71,12 +71,15 @@ def embedding_groups(
     miss_chance: float = 1e-4,
     tile_vectors: int = TILE_VECTORS,
     seed: int = 0,
+    use_sketch: bool = True,
 ) -> DataFrame:
     """Link rows of ``vec_id``, ``embedding`` and ``label`` whose cosine reaches the threshold.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept``. No link is below the threshold. A pair right at it is
-    missed with ``miss_chance`` at any table size, and closer pairs more rarely.
+    missed with ``miss_chance`` at any table size, and closer pairs more rarely. With
+    ``use_sketch``, a hundredth of that chance goes to dismissing buckets of two by further signs,
+    before their vectors are fetched. Without it, every pair of a bucket gets its exact cosine.
 
     Only vectors of one length and one non-null label are compared. A vector that is null, empty or
     zero, or has a null or non-finite component, links with nothing. Repeated rows are copies of
@@ -94,7 +97,7 @@ def embedding_groups(
         F.when(is_usable, digest).cast("struct<high: bigint, low: bigint>").alias("digest"),
     )
     usable = rows.where(F.col("digest").isNotNull())
-    sketch_miss = miss_chance * _SKETCH_MISS_SHARE
+    sketch_miss = miss_chance * _SKETCH_MISS_SHARE if use_sketch else 0.0
     planes = Hyperplanes.sized_for(vectors.count(), threshold, miss_chance - sketch_miss, seed)
     sketch = Hyperplanes(1, _SKETCH_BITS, seed + 1)
     sign = partial(_sign, planes=planes, sketch=sketch)
@@ -109,7 +112,8 @@ def embedding_groups(
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries, sizes = _shared_buckets(nodes)
-    promising = _promising(entries, sizes, sketch.max_distance(threshold, sketch_miss))
+    max_distance = sketch.max_distance(threshold, sketch_miss) if use_sketch else _SKETCH_BITS
+    promising = _promising(entries, sizes, max_distance)
     distinct = usable.groupBy("digest").agg(F.first("embedding").alias("embedding"))
     found = materialize(
         map_groups(

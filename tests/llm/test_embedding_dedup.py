@@ -6,14 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lendscope.llm import queries
 from lendscope.llm.embedding_dedup import Hyperplanes, embedding_groups
 from lendscope.llm.tables import EMBEDDINGS
 from tests.comparison import rows_of
 from tests.llm.corpus import least_reachable, with_clashing_columns
 
 
-@pytest.mark.parametrize("tile_vectors", [1024, 40])
-def test_links_and_groups_match_all_pairs(spark, tile_vectors):
+@pytest.mark.parametrize("options", [{}, {"tile_vectors": 40}, {"use_sketch": False}], ids=str)
+def test_links_and_groups_match_all_pairs(spark, options):
     random = np.random.default_rng(2)
     loose = random.normal(size=(400, 16))
     heap = loose[0] + random.normal(0, 0.12, (300, 16))
@@ -26,9 +27,7 @@ def test_links_and_groups_match_all_pairs(spark, tile_vectors):
     least = least_reachable(len(vectors), np.argwhere(linked))
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
-    groups = embedding_groups(
-        spark.createDataFrame(rows, EMBEDDINGS.ddl), tile_vectors=tile_vectors
-    )
+    groups = embedding_groups(spark.createDataFrame(rows, EMBEDDINGS.ddl), **options)
 
     assert rows_of(groups) == [(i, linked[i].sum() - 1, c, c == i) for i, c in enumerate(least)]
 
@@ -71,3 +70,18 @@ def test_a_sketch_keeps_pairs_at_the_threshold_and_rejects_unrelated_ones():
     limit = sketch.max_distance(0.98, 1e-6)
     assert np.bitwise_count(first ^ near).max() <= limit
     assert (np.bitwise_count(first ^ unrelated) > limit).mean() > 0.99
+
+
+def test_links_planted_among_the_sample_vectors_are_all_found(spark, small_data, tmp_path):
+    sample = spark.read.parquet(f"{small_data}/embeddings.parquet").toPandas()
+    given = np.array(sample.embedding.tolist(), float)
+    # The noise puts about half of the planted pairs just above the threshold, and half just below.
+    noise = np.random.default_rng(6).normal(0, given.std() / 5, given.shape)
+    vectors, labels = np.vstack([given, given + noise]), np.tile(sample.label, 2)
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
+    spark.createDataFrame(rows, EMBEDDINGS.ddl).write.parquet(f"{tmp_path}/embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = ((units @ units.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    groups = queries.duplicate_vectors(spark, str(tmp_path))
+    assert rows_of(groups, "vec_id", "n_links") == list(enumerate(n_links))
+    assert 0.2 < (n_links > 0).mean() < 0.9
