@@ -52,7 +52,8 @@ def archive_pages(
 
     Null html is empty. A null or empty URL is ``about:blank``, and line breaks in a URL are
     percent-encoded. A null id is the smallest, and is left out of the head. Rows that tie for the
-    largest id are all responses. Other columns are ignored; no rows give an empty archive.
+    largest id are all responses, and repeated rows get a record each. A very long page is stored
+    whole. Other columns are ignored; no rows give an empty archive.
     """
     content = pages.select("page_id", "url", readable("html").cast("binary").alias("payload"))
     _write_payloads(content, folder)

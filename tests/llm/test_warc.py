@@ -44,6 +44,19 @@ def test_records_match_their_statement(spark, tmp_path, pages):
     assert_same_rows(queries.archived_pages(spark, str(tmp_path)), expected)
 
 
+def test_records_match_digests_and_revisits_worked_out_directly(spark, tmp_path):
+    spark.createDataFrame(ODD_PAGES, PAGES.ddl).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in ODD_PAGES:
+        payload = (html or "").encode()
+        largest = max(other or 0 for other, _, same in ODD_PAGES if same == html)
+        is_revisit = len(payload) >= 1000 and page_id != largest
+        kind = ("revisit", largest) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    found = rows_of(queries.archived_pages(spark, str(tmp_path)))
+    assert found == sorted(expected, key=lambda row: row[0] or 0)
+
+
 def test_sample_pages_match_their_statement(spark, tiny_data):
     assert_same_rows(
         queries.archived_pages(spark, tiny_data), run_sql(ARCHIVED_PAGES_SQL, tiny_data)
