@@ -21,6 +21,7 @@ from lendscope.llm.bpe import Tokenizer
 from lendscope.llm.tasks import Columns, map_batches, with_computed
 from lendscope.llm.texts import readable
 from lendscope.operators.joins import broadcast_if_small
+from lendscope.operators.scans import sum_before
 from lendscope.storage.workspace import materialize
 
 SECTION_TURNS = 4096
@@ -101,19 +102,19 @@ def format_chats(
     Returns ``conv_id``, ``section``, ``piece``, ``input_ids`` and ``loss_mask``. The mask is true
     for exactly the texts of the learned roles. A conversation is normally one row. A huge one goes
     on in further rows, ordered by section and piece, so that no task has to hold it: a section has
-    ``section_turns`` turn numbers, and a piece about ``piece_bytes``. A turn is never cut.
+    about ``section_turns`` turns and a piece about ``piece_bytes``. A turn is never cut, and a
+    conversation of no more turns is one section, whatever their numbers.
     ``whole_section`` is true only where a piece is all of its section.
 
     A null text or role is empty, and rows with a null id form one conversation. Turns without a
     number come first, ties go by role and text, and repeated rows are repeated turns. Roles are
     percent-encoded. Other columns are ignored, and no rows give no rows.
     """
-    rows = turns.select(
-        "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / section_turns).alias("section"),
-        "turn",
-        readable("role"),
-        readable("text"),
+    rows = (
+        turns.select("conv_id", _stretch(section_turns), "turn", readable("role"), readable("text"))
+        .join(broadcast_if_small(_later_sections(turns, section_turns)), "stretch", "left")
+        .fillna(0, "section")
+        .drop("stretch")
     )
     in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
     entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -168,8 +169,9 @@ def read_chats(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def long_conversations(turns: DataFrame, section_turns: int = SECTION_TURNS) -> DataFrame:
-    """The ``conv_id`` of each conversation that goes beyond its first section. No text is read."""
-    return materialize(turns.where(F.col("turn") >= section_turns).select("conv_id").distinct())
+    """The ``conv_id`` of each conversation that may have several sections. No text is read."""
+    sizes = turns.groupBy("conv_id").count()
+    return materialize(sizes.where(F.col("count") > section_turns).select("conv_id"))
 
 
 def audit_chats(
@@ -202,6 +204,19 @@ def audit_chats(
     return map_batches(in_order, _digest_conversations, _AUDIT)
 
 
+def _stretch(section_turns: int) -> Column:
+    """A range of a conversation's turn numbers. Sections are made of whole stretches."""
+    return F.struct("conv_id", F.floor(F.col("turn") / section_turns).alias("no")).alias("stretch")
+
+
+def _later_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """A table of the stretches beyond a first section, placed by the number of turns before."""
+    sizes = turns.groupBy(_stretch(section_turns)).count()
+    n_before = sum_before("count", Window.partitionBy("stretch.conv_id").orderBy("stretch.no"))
+    sections = sizes.select("stretch", F.floor(n_before / section_turns).alias("section"))
+    return materialize(sections.where(F.col("section") > 0))
+
+
 def _digest_in_place(pieces: DataFrame, long_ones: DataFrame | None) -> DataFrame:
     """Swap the texts for their ``digests`` in the pieces known to be whole conversations."""
     is_whole = F.lit(False)
