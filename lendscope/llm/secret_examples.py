@@ -1,13 +1,13 @@
 """Labelled findings for a corpus that nobody has reviewed yet.
 
-Candidates that a rule confirms are secrets, and the corpus's other candidates are taken as
-harmless. That alone would teach only the rules. So made-up credentials in common public formats,
-and harmless strings that resemble them, are also set into excerpts of the corpus.
+Candidates that a rule confirms are secrets. The corpus's other candidates get no label, since the
+secrets that the rules miss are among them. That alone would teach only the rules, and nothing
+harmless. So made-up credentials, and made-up code, markup and look-alikes, are also set into
+excerpts of the corpus.
 """
 
 import math
 import re
-import string
 from collections.abc import Iterator
 from random import Random
 
@@ -16,138 +16,77 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from lendscope.llm.convnet import AFTER, BEFORE
-from lendscope.llm.secret_spans import MISSED, Span, candidate_spans, coverage, rule_spans
+from lendscope.llm.secret_formats import HARMLESS_FORMATS, SECRET_FORMATS, make_up
+from lendscope.llm.secret_spans import CANDIDATES, MISSED, Candidates, Span, coverage, rule_spans
 from lendscope.llm.tasks import Columns, map_slices
 from lendscope.llm.texts import readable
 
 FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
 
-_ALPHABETS = {
-    "digits": string.digits,
-    "hex": "0123456789abcdef",
-    "HEX": "0123456789ABCDEF",
-    "lower": string.ascii_lowercase,
-    "upper": string.ascii_uppercase + string.digits,
-    "alnum": string.ascii_letters + string.digits,
-    "base64": string.ascii_letters + string.digits + "+/",
-    "url64": string.ascii_letters + string.digits + "-_",
-    "typed": string.ascii_letters + string.digits * 2 + "!#$%^*@&?",
-    "sign": "!#$%*@&?",
-}
-
-# In a format, <name:a-b> stands for a to b random characters of that alphabet, <word> and <Word>
-# for a word of the document, <a|b> for one of those choices, and [...] marks the secret.
-_ASSIGNED = (
-    "<pwd|pass|password|passwd|passphrase|pass_phrase|passcode|secret|secret_key|private_key|PWD"
-    "|Password|Passphrase|PASSWORD|SECRET_KEY><=|=| = |: |: |=\"|: \"| = '>"
-)
-_SECRET_FORMATS = (
-    "[ghp_<alnum:36-36>]",
-    "[glpat-<url64:20-20>]",
-    "[xoxb-<digits:11-12>-<digits:12-13>-<alnum:24-24>]",
-    "[sk_live_<alnum:24-40>]",
-    "[sk-<alnum:32-48>]",
-    "[AIza<url64:35-35>]",
-    "[ASIA<upper:16-16>]",
-    "[<lower:2-5>_<alnum:28-44>]",
-    "[eyJ<url64:17-33>.eyJ<url64:30-90>.<url64:43-43>]",
-    "[<base64:40-64>]",
-    "Authorization: Bearer [<url64:20-60>]",
-    "Authorization: Basic [<base64:18-38>==]",
-    "<word>://<word>:[<alnum:10-20>]@<word>.example.com",
-    "pwd=[<typed:10-20>]",
-    'password: "[<typed:10-20>]"',
-    "<word>_pass = '[<typed:10-20>]'",
-    "<word>_key: [<alnum:16-40>]",
-    'ACCESS_KEY="[<HEX:24-40>]"',
-    "auth=[<hex:16-23>]",
-    '"credential": "[<base64:22-43>=]"',
-    _ASSIGNED + "[<word>-<word>-<lower:3-8>-<word>]",
-    _ASSIGNED + "[<lower:3-8><-|_|.|><lower:3-8><-|_|.|><word>]",
-    _ASSIGNED + "[<digits:6-24>]",
-    _ASSIGNED + "[<word><lower:3-5><digits:1-4>]",
-    _ASSIGNED + "[<Word><sign:1-1><alnum:3-8><sign:0-1><digits:0-4>]",
-    _ASSIGNED + "[<typed:6-12>]",
-)
-_HARMLESS_FORMATS = (
-    "<hex:8-8>-<hex:4-4>-<hex:4-4>-<hex:4-4>-<hex:12-12>",
-    "id: <hex:8-8>-<hex:4-4>-<hex:4-4>-<hex:4-4>-<hex:12-12>",
-    "/<word>/<word><digits:1-2>/<word>_<word>.<lower:2-4>",
-    "https://<word>.example.org/<word>/<digits:2-6>/<word>-<word>",
-    "<word><Word><Word><Word><digits:0-2>",
-    "<word> = <word><Word><Word>",
-    'name: "<Word><Word><digits:0-4>"',
-    "<word>_<word>_v<digits:1-2>_<word>",
-    "<word>-<digits:1-2>.<digits:1-2>.<digits:1-2>-rc<digits:1-1>.tar.gz",
-    "version: <digits:1-2>.<digits:1-2>.<digits:1-2>-beta<digits:1-1>",
-    "date: 20<digits:2-2>-0<digits:1-1>-1<digits:1-1>T1<digits:1-1>:<digits:2-2>",
-    "IMG_20<digits:6-6>_<digits:6-6>.jpg",
-    "<word>.<word><digits:1-4>@<word><digits:1-1>.example.com",
-    "commit: <hex:8-12>",
-    "order: <upper:2-3>-<digits:6-10>",
-    "<lower:3-9><.|_|-><lower:3-9><digits:1-4>@<lower:3-8><digits:0-1>.example.<com|org|net>",
-    "<word><: |=| = ><word><lower:4-6>",
-    "<note|status|license|name|title|type|see><: |=| = ><Word>-<word>-<lower:2-8>",
-    "<count|size|total|phone|id|time><: |=| = ><digits:6-13>",
-)
-
-_FIELD = re.compile(r"<(\w+)(?::(\d+)-(\d+))?>")
-_CHOICE = re.compile(r"<([^<>]*\|[^<>]*)>")
+_Finding = tuple[str, str, str, str, bool]
+
+# What a text lends to made-up strings. A token is short and has no digit, so it is no credential.
 _WORD = re.compile(r"[a-z]{2,10}")
-_WORD_SOURCE_CHARS = 400
+_TOKEN = re.compile(r"(?<!\S)[^\s\d]{1,15}(?!\S)")
+_WORD_SOURCE_CHARS = 200
 
 
-def bootstrap_findings(docs: DataFrame, min_made_up: int = 16_000) -> DataFrame:
+def bootstrap_findings(
+    docs: DataFrame,
+    min_made_up: int = 36_000,
+    secret_share: float = 0.4,
+    candidates: Candidates = CANDIDATES,
+) -> DataFrame:
     """The distinct labelled findings of every ``text``, in the layout of ``FINDINGS``.
 
     Each text lends its wording to one made-up string, or to more in a corpus too small to reach
-    ``min_made_up``. What is made up depends on the text alone, so reruns agree. A made-up secret
-    that the candidates do not wholly cover is a finding of the kind ``MISSED``.
+    ``min_made_up``. At any size, ``secret_share`` of them are secrets. What is made up depends on
+    the text alone, so reruns agree. A made-up secret that the candidates do not wholly cover is a
+    finding of the kind ``MISSED``.
     """
     per_text = math.ceil(min_made_up / max(1, docs.count()))
 
+    def findings(text: str) -> Iterator[_Finding]:
+        yield from _confirmed(text, candidates)
+        random = Random(xxhash.xxh3_64_intdigest(text.encode()))
+        for _ in range(per_text):
+            formats = SECRET_FORMATS if random.random() < secret_share else HARMLESS_FORMATS
+            yield from _labelled(*_set_into(text, random.choice(formats), random), candidates)
+
     def label(texts: pa.Array) -> Columns:
-        rows = [row for text in set(texts.to_pylist()) for row in _findings(text, per_text)]
+        rows = [row for text in set(texts.to_pylist()) for row in findings(text)]
         return list(zip(*rows)) or [[]] * 5
 
     return map_slices(docs.select(readable()), label, FINDINGS).distinct()
 
 
-def _findings(text: str, n_made_up: int) -> Iterator[tuple[str, str, str, str, bool]]:
-    yield from _labelled(text)
-    random = Random(xxhash.xxh3_64_intdigest(text.encode()))
-    for _ in range(n_made_up):
-        cut = text.find(" ", random.randint(0, len(text))) + 1
-        words = _WORD.findall(text, max(0, cut - _WORD_SOURCE_CHARS), cut + _WORD_SOURCE_CHARS)
-        form = random.choice(random.choice((_SECRET_FORMATS, _HARMLESS_FORMATS)))
-        lead, secret, tail, *_ = *re.split(r"[][]", _fill(form, words or ["data"], random)), "", ""
-        if not tail and lead.endswith(('"', "'")) and secret:
-            tail = lead[-1]
-        lead = text[max(0, cut - BEFORE) : cut] + lead
-        excerpt = f"{lead}{secret}{tail} {text[cut : cut + AFTER]}".rstrip()
-        yield from _labelled(excerpt, [Span("made up", len(lead), len(lead) + len(secret))])
+def _confirmed(text: str, candidates: Candidates) -> Iterator[_Finding]:
+    if certain := rule_spans(text):
+        covered = coverage(text, certain)
+        for span in candidates.spans(text):
+            if 0 not in covered[span.start : span.end]:
+                yield span.kind, *span.in_context(text), True
+
+
+def _set_into(text: str, form: str, random: Random) -> tuple[str, range, range]:
+    """An excerpt with a made-up string in it, where that string is, and where its secret is."""
+    cut = text.find(" ", random.randint(0, len(text))) + 1
+    near = max(0, cut - _WORD_SOURCE_CHARS), cut + _WORD_SOURCE_CHARS
+    words, tokens = (pattern.findall(text, *near) or ["data"] for pattern in (_WORD, _TOKEN))
+    lead, secret, tail = make_up(form, words, tokens, random)
+    before = text[max(0, cut - BEFORE) : cut]
+    start, end = len(before + lead), len(before + lead + secret)
+    excerpt = f"{before}{lead}{secret}{tail} {text[cut : cut + AFTER]}".rstrip()
+    return excerpt, range(len(before), end + len(tail)), range(start, end)
 
 
 def _labelled(
-    text: str, secrets: list[Span] | None = None
-) -> Iterator[tuple[str, str, str, str, bool]]:
-    """The text's candidates, labelled by the known secrets, or else by the rules."""
-    if candidates := list(candidate_spans(text)):
-        covered = coverage(text, secrets or rule_spans(text))
-        for span in candidates:
-            yield span.kind, *span.in_context(text), 1 in covered[span.start : span.end]
-    for secret in secrets or ():
-        if 0 in coverage(text, candidates)[secret.start : secret.end]:
-            yield MISSED, *secret.in_context(text), True
-
-
-def _fill(form: str, words: list[str], random: Random) -> str:
-    def field(match: re.Match) -> str:
-        name, least, most = match.groups()
-        if least:
-            return "".join(
-                random.choices(_ALPHABETS[name], k=random.randint(int(least), int(most)))
-            )
-        return random.choice(words) if name == "word" else random.choice(words).capitalize()
-
-    return _FIELD.sub(field, _CHOICE.sub(lambda match: random.choice(match[1].split("|")), form))
+    text: str, made_up: range, secret: range, candidates: Candidates = CANDIDATES
+) -> Iterator[_Finding]:
+    """The candidates that start in the made-up string; nothing is known of those around it."""
+    own = [span for span in candidates.spans(text) if span.start in made_up]
+    for span in own:
+        overlaps = max(span.start, secret.start) < min(span.end, secret.stop)
+        yield span.kind, *span.in_context(text), overlaps
+    if 0 in coverage(text, own)[secret.start : secret.stop]:
+        yield MISSED, *Span(MISSED, secret.start, secret.stop).in_context(text), True

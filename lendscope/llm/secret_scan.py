@@ -11,8 +11,9 @@ from lendscope.llm.calibration import Calibration
 from lendscope.llm.convnet import CharConvNet
 from lendscope.llm.secret_spans import (
     CANDIDATE_KINDS,
+    CANDIDATES,
     MISSED,
-    candidate_spans,
+    Candidates,
     coverage,
     rule_spans,
 )
@@ -20,7 +21,8 @@ from lendscope.llm.tasks import Columns, map_slices, with_computed
 from lendscope.llm.texts import readable
 from lendscope.storage.workspace import materialize, release
 
-MAX_EXAMPLES = 12_000
+MAX_EXAMPLES = 20_000
+EXAMPLE_CHARS = 512
 
 # One finding in this many is held out from fitting.
 _FOLDS = 4
@@ -29,9 +31,6 @@ _FOLDS = 4
 _LOGIT_STEP = 1 / 32
 _LOGIT_RANGE = 64
 
-# Longer strings are left to the held-out findings, which bounds the bytes of the fitting sample.
-_MAX_FITTED_CHARS = 512
-
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, probability: double>>"
 
 
@@ -44,14 +43,15 @@ class SecretModel:
     thresholds: dict[str, float]
     # The share of the held-out secrets that it finds, be they candidates or not.
     recall: float
+    candidates: Candidates
 
     def scan(self, texts: list[str]) -> list[list[tuple[str, int, int, float]]]:
         """The kind, start, end and probability of the secrets in each text, by start."""
         spans, examples = [], []
         for owner, text in enumerate(texts):
             certain = rule_spans(text)
-            covered = coverage(text, certain)
-            others = (span for span in candidate_spans(text) if 0 in covered[span.start : span.end])
+            covered, candidates = coverage(text, certain), self.candidates.spans(text)
+            others = (span for span in candidates if 0 in covered[span.start : span.end])
             for span in (*certain, *others):
                 spans.append((owner, span))
                 examples.append(span.in_context(text))
@@ -69,27 +69,36 @@ def fit_secret_model(
     max_examples: int = MAX_EXAMPLES,
     epochs: int = 4,
     seed: int = 0,
+    example_chars: int = EXAMPLE_CHARS,
+    secret_share: float | None = None,
+    candidates: Candidates = CANDIDATES,
 ) -> SecretModel:
     """Learn from candidates: ``kind``, ``before``, ``value``, ``after`` and ``is_secret``.
 
-    The network is fitted on at most ``max_examples`` findings, half per label and chosen by hash. A
-    quarter of the values is held out, and all of those set the calibration. Each kind's threshold
-    is 0.5, or as much lower as it takes to find ``min_recall`` of its held-out secrets. Secrets of
-    the kind ``MISSED`` count as not found, so the candidates must make up for them as far as they
-    can; the model's ``recall`` says what was reached. Without any held-out secret the network
-    reports nothing. Unlabelled findings are skipped; null strings are empty.
+    The network is fitted on at most ``max_examples`` examples, half per label and chosen by hash; a
+    value of over ``example_chars`` is cut into several. A quarter of the values is held out, and
+    all of those set the calibration. It assumes that ``secret_share`` of the candidates to be
+    scanned are secrets, by default as many as among the findings. ``candidates`` says which
+    strings the model is to judge.
+
+    Each kind's threshold is 0.5, or as much lower as it takes to find ``min_recall`` of its
+    held-out secrets. Secrets of the kind ``MISSED`` count as not found, so the candidates must make
+    up for them as far as they can; the model's ``recall`` says what was reached. Without any
+    held-out secret the network reports nothing. Unlabelled findings are skipped; null strings are
+    empty.
     """
     strings = ("before", "value", "after")
     is_missed = (F.col("kind") == MISSED) & F.col("is_secret")
     is_candidate = F.col("kind").isin(*CANDIDATE_KINDS)
     labelled = findings.where(F.col("is_secret").isNotNull() & (is_candidate | is_missed))
     labelled = materialize(labelled.select("kind", *map(readable, strings), "is_secret"))
-    is_long = F.length("value") > _MAX_FITTED_CHARS
-    is_held_out = (F.pmod(F.xxhash64(F.lit(seed), "value"), _FOLDS) == 0) | is_long
+    is_held_out = F.pmod(F.xxhash64(F.lit(seed), "value"), _FOLDS) == 0
+    parts = F.regexp_extract_all("value", F.lit(f"(?s).{{1,{example_chars}}}"), 0)
+    examples = labelled.where(is_candidate & ~is_held_out).withColumn("value", F.explode(parts))
     sample = [
         row
         for label in (True, False)
-        for row in labelled.where(is_candidate & ~is_held_out & (F.col("is_secret") == label))
+        for row in examples.where(F.col("is_secret") == label)
         .orderBy(F.xxhash64(*strings))
         .limit(max_examples // 2)
         .collect()
@@ -100,6 +109,8 @@ def fit_secret_model(
     kinds, logits, secrets, harmless = _count_logits(labelled.where(is_held_out), network)
     release(labelled)
     findable = secrets * np.isin(kinds, CANDIDATE_KINDS)
+    if secret_share is not None:
+        harmless = harmless * (1 / secret_share - 1) * findable.sum() / max(1, harmless.sum())
     calibration = Calibration.fit(logits, findable, harmless)
     chances = calibration(logits)
     needed = min(1, min_recall * (secrets.sum() / max(1, findable.sum())))
@@ -107,7 +118,8 @@ def fit_secret_model(
         kind: _threshold(chances, secrets * (kinds == kind), needed) for kind in CANDIDATE_KINDS
     } | {MISSED: np.inf}
     n_found = secrets[chances >= [thresholds[kind] for kind in kinds]].sum()
-    return SecretModel(network, calibration, thresholds, float(n_found / max(1, secrets.sum())))
+    recall = float(n_found / max(1, secrets.sum()))
+    return SecretModel(network, calibration, thresholds, recall, candidates)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:

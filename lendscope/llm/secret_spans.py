@@ -28,19 +28,18 @@ CANDIDATE_KINDS = ("value", "opaque")
 MISSED = "missed"
 
 # A `value` follows a colon or an equals sign, other than a URL's "://". The first pattern takes it
-# up to its closing quote or the next space; the second finds the values nested in such a run.
+# up to its closing quote, or else the next space; the second finds the values nested in such a run.
 _VALUES = (
-    re.compile(r"""(?!://)[:=]+[^\S\n]*(?:"([^\s"]*)"(?!\w)|'([^\s']*)'(?!\w)|["']?(\S+))"""),
+    re.compile(r"""(?!://)[:=]+[^\S\n]*(?:"([^\n"]*)"(?!\w)|'([^\n']*)'(?!\w)|["']?(\S+))"""),
     re.compile(r"""(?!://)[:=]\s*["']?([^\s:="']+(?:={1,2}(?![\w"']))?)"""),
 )
-_MIN_VALUE_CHARS = 6
 
 # Punctuation that ends the sentence or the expression around a value.
 _CLOSING = ".,;\"')]}"
 
 # An `opaque` string is a long run of key characters that nothing assigns. It must have what no
 # ordinary word has: a letter beside a digit, or a capital after a small letter.
-_OPAQUE = re.compile(r"(?<![\w+/.-])[\w+/.-]{16,}={0,2}", re.ASCII)
+_OPAQUE = r"(?<![\w+/.-])[\w+/.-]{%d,}={0,2}"
 _UNLIKE_A_WORD = re.compile(r"[A-Za-z].?[0-9]|[0-9].?[A-Za-z]|[a-z][A-Z]")
 
 
@@ -67,18 +66,28 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
-def candidate_spans(text: str) -> Iterator[Span]:
-    """Every string that could be a secret, once."""
-    starts = set()
-    for pattern in _VALUES:
-        for match in pattern.finditer(text):
-            start, value = match.start(match.lastindex), match[match.lastindex]
-            if start not in starts and len(value) >= _MIN_VALUE_CHARS:
-                starts.add(start)
-                yield Span("value", start, start + len(value.rstrip(_CLOSING) or value))
-    for match in _OPAQUE.finditer(text):
-        if match.start() not in starts and _UNLIKE_A_WORD.search(match[0]):
-            yield Span("opaque", match.start(), match.start() + len(match[0].rstrip(".")))
+class Candidates(NamedTuple):
+    """Which strings could be secrets: values and opaque strings of at least these lengths."""
+
+    min_value_chars: int = 6
+    min_opaque_chars: int = 16
+
+    def spans(self, text: str) -> Iterator[Span]:
+        """Every such string of a text, once."""
+        values = {}
+        for pattern in _VALUES:
+            for match in pattern.finditer(text):
+                start, value = match.start(match.lastindex), match[match.lastindex]
+                if start not in values and len(value) >= self.min_value_chars:
+                    values[start] = value
+                    yield Span("value", start, start + len(value.rstrip(_CLOSING) or value))
+        for match in re.finditer(_OPAQUE % self.min_opaque_chars, text, re.ASCII):
+            is_new = " " in values.get(match.start(), " ")
+            if is_new and _UNLIKE_A_WORD.search(match[0]):
+                yield Span("opaque", match.start(), match.start() + len(match[0].rstrip(".")))
+
+
+CANDIDATES = Candidates()
 
 
 def coverage(text: str, spans: list[Span]) -> bytearray:

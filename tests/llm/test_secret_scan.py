@@ -1,6 +1,8 @@
 """Secret scans. Every credential here is made up for the test, most of them at random."""
 
 import hashlib
+import importlib
+import inspect
 import re
 import string
 from random import Random
@@ -9,10 +11,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from lendscope.llm import queries, secret_scan
 from lendscope.llm.convnet import CharConvNet, windows
 from lendscope.llm.secret_examples import FINDINGS, _labelled, bootstrap_findings
-from lendscope.llm.secret_spans import Span
+from lendscope.llm.secret_spans import Candidates
+from lendscope.llm.tables import DOCUMENTS
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -23,6 +27,9 @@ _RULES = (
     ("assign", _ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
 )
 
+# The places of a window that lie before, in and after its string.
+_ZONES = (0, 32), (32, 96), (96, 104)
+
 
 def _by_the_rules(text):
     spans = [
@@ -151,6 +158,7 @@ def test_sample_documents_have_just_the_rules_spans(spark, small_data):
         ("passphrase: {}", "correct-horse-battery-staple"),
         ("secret_key = {}", "83920174659201837465"),
         ("pwd={}", "hunter2"),
+        ("passphrase = '{}'", "correct horse battery staple"),
         ('password: "{}"', "P@ssw0rd!2024"),
         ('{{"user":"joe","pwd":"{}"}}', "a&b?c@d9"),
     ],
@@ -165,7 +173,64 @@ def test_secrets_that_never_become_candidates_lower_the_recall(spark, model):
     # Made-up keys, and a made-up PIN that nothing assigns.
     rows = [("opaque", "key ", _random_key(i, 20), "", True) for i in range(600)]
     for pin in range(1000, 1600):
-        rows += _labelled(f"my PIN is {pin}", [Span("made up", 10, 14)])
+        rows += _labelled(f"my PIN is {pin}", range(14), range(10, 14))
     fitted = secret_scan.fit_secret_model(spark.createDataFrame(rows, FINDINGS))
     assert fitted.recall == pytest.approx(0.5, abs=0.1)
     assert model.recall >= 0.98
+
+
+@pytest.mark.parametrize("one_in", [1000, 50, 5])
+def test_keys_planted_in_the_scanned_corpus_itself_are_found(spark, tmp_path, one_in):
+    forms = "hf_{}", "npm_{}", "X-Auth: {}", "export DB_PW='{}'"
+    keys = {i: _random_key(i, 34) for i in range(0, 20_000, one_in)}
+    planted = {i: forms[i // one_in % 4].format(key) for i, key in keys.items()}
+    texts = [f"{prose(i, 12)} {planted.get(i, '')} {prose(-i, 5)}" for i in range(20_000)]
+    docs = DOCUMENTS.pad(documents(spark, enumerate(texts)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    findings = queries.secret_findings(spark, str(tmp_path)).where("spans <> ''").collect()
+    found = [
+        row.doc_id
+        for row in findings
+        for span in row.spans.split(",")
+        if keys[row.doc_id] in texts[row.doc_id][slice(*map(int, span.split(":")[1:]))]
+    ]
+    assert len(set(found)) >= 0.9 * len(keys)
+    if one_in == 50:
+        redacted = corpus_pipeline.redact_secrets(spark, docs, str(tmp_path)).collect()
+        assert sum(keys.get(row.doc_id, "-") in row.text for row in redacted) <= 0.1 * len(keys)
+
+
+def test_few_candidates_in_ordinary_code_are_reported(model):
+    modules = "argparse ast calendar configparser difflib inspect pickle smtplib tarfile typing"
+    texts = [inspect.getsource(importlib.import_module(name)) for name in modules.split()]
+    n_candidates = sum(len(list(model.candidates.spans(text))) for text in texts)
+    kinds = [kind for spans in model.scan(texts) for kind, *_ in spans]
+    assert kinds.count("value") + kinds.count("opaque") < 0.01 * n_candidates
+    assert n_candidates > 3000
+
+
+def test_shorter_candidates_can_be_asked_for():
+    text = "pin: 4711, or x9Kq2mZ"
+    assert not list(Candidates().spans(text))
+    assert list(Candidates(4, 7).spans(text)) == [("value", 5, 9), ("opaque", 14, 21)]
+
+
+def test_the_forward_pass_equals_plain_loops(model):
+    weights, (before, value, after) = model.network.weights, ("é key: ", _random_key(1, 70), " ok")
+
+    def layer(name, inputs):
+        return [
+            bias + sum(x * weight for x, weight in zip(inputs, column, strict=True))
+            for column, bias in zip(weights[name].T, weights[f"{name}_bias"])
+        ]
+
+    def logit(inside):
+        text = "\0\0" + before.rjust(32, "\0") + inside + after.ljust(8, "\0") + "\0\0"
+        embedded = [weights["embedding"][min(ord(char), 127)] for char in text]
+        maps = [layer("filters", np.concatenate(embedded[i : i + 5])) for i in range(104)]
+        zones = [[[max(0, x) for x in f] for f in zip(*maps[a:b])] for a, b in _ZONES]
+        pooled = [max(f) for zone in zones for f in zone] + [sum(f) / 64 for f in zones[1]]
+        return layer("output", [max(0, x) for x in layer("hidden", pooled)])[0]
+
+    expected = (logit(value[:64]) + logit(value[-64:])) / 2
+    assert model.network.logits([(before, value, after)])[0] == pytest.approx(expected, abs=1e-3)
