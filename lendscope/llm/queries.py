@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm import (
     bpe,
+    chat,
     collocations,
     embedding_dedup,
     lm_scoring,
@@ -20,6 +21,7 @@ from lendscope.llm import (
 from lendscope.llm.secret_examples import bootstrap_findings
 from lendscope.llm.secret_spans import RULE_KINDS
 from lendscope.llm.tables import (
+    BYTE_TOKENIZER,
     DOCUMENTS,
     EMBEDDINGS,
     LABELS,
@@ -68,6 +70,13 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm_scoring.cross_entropy_difference(docs, F.col("is_good"))
 
 
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format every conversation, and digest what its token ids and loss mask say."""
+    template = chat.ChatTemplate.load(tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+    sequences = chat.format_chats(turns, template)
+    return chat.audit_chats(sequences, template, chat.long_conversations(turns))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 100, the ten others with the highest product."""
     vectors = vector_search.integer_vectors(read_table(spark, data_dir, EMBEDDINGS))
@@ -171,8 +180,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 
 def secret_model(docs: DataFrame) -> secret_scan.SecretModel:
-    """A model for documents that have no reviewed findings."""
-    return secret_scan.fit_secret_model(bootstrap_findings(docs))
+    """A model for documents that have no reviewed findings, and mostly harmless candidates."""
+    return secret_scan.fit_secret_model(bootstrap_findings(docs), secret_share=0.2)
 
 
 def rotating_weights(docs: DataFrame) -> DataFrame:

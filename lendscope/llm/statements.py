@@ -14,6 +14,26 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM payloads
 """
 
+# A turn adds 24 characters of markers and line feeds, and each control string one backslash.
+CHAT_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text
+    FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS FIRST, role, text)
+            AS transcript,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS FIRST, role, text)
+            AS learned,
+        sum(length(role) + length(text) + 24
+            + len(regexp_extract_all(text, '<\\*\|(im_start|im_end|endoftext)\|>'))) AS chars
+    FROM turns GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(transcript) AS turns_sha256, length(learned) AS loss_chars,
+    sha256(learned) AS loss_sha256, chars::BIGINT AS formatted_chars
+FROM joined
+"""
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector

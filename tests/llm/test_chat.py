@@ -7,9 +7,10 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from lendscope.llm import chat
+from lendscope.llm import chat, queries
+from lendscope.llm.statements import CHAT_DIGESTS_SQL
 from lendscope.llm.tables import BYTE_TOKENIZER, CONVERSATIONS, WORD_TOKENIZER, tokenizer_path
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm.corpus import plan_of, prose, with_clashing_columns
 
 # In the order in which they are to be formatted.
@@ -107,3 +108,17 @@ def test_no_turns_give_no_sequences(spark, template):
 def test_a_lossy_tokenizer_is_refused():
     with pytest.raises(ValueError, match="decodes"):
         chat.ChatTemplate.load(tokenizer_path(WORD_TOKENIZER))
+
+
+def test_sections_are_cut_by_the_number_of_turns_not_by_their_numbers(spark, template):
+    short = [(1, turn, "user", "hi") for turn in (None, -5, 4095, 4096, 10**12)]
+    sparse = [(None, 1000 * turn, "user", "hi") for turn in range(20)]
+    turns = spark.createDataFrame(short + sparse, CONVERSATIONS.ddl)
+    chats = chat.read_chats(chat.format_chats(turns, template, section_turns=8), template)
+    sizes = rows_of(chats.select("conv_id", "section", F.size("turns")))
+    assert sizes == [(None, 0, 8), (None, 1, 8), (None, 2, 4), (1, 0, 5)]
+
+
+def test_sample_conversations_match_their_statement(spark, tiny_data):
+    turns = spark.read.parquet(f"{tiny_data}/conversations.parquet")
+    assert_same_rows(queries.chat_digests(turns), run_sql(CHAT_DIGESTS_SQL, tiny_data))
