@@ -19,31 +19,49 @@ from lendscope.storage.workspace import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's labelled documents vote toxic. A null text is judged as empty."""
+    """Drop what the folder's labelled documents vote toxic, a score right at the threshold too.
+
+    A null text is judged as empty and a very long one whole. Repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(DOCUMENTS.conform(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of copies. Texts without words, null included, are one group."""
+    """Keep one row of each group of copies: that with the least id, and always the same of a tie.
+
+    Texts count whole, however long. Repeated rows are copies, and texts without words, null
+    included, are one group.
+    """
     return simhash.drop_near_duplicates(DOCUMENTS.conform(docs), shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a marker. Every row stays, and so does a null text."""
+    """Replace each secret in each whole text, however long, by a marker; overlapping ones by one.
+
+    Every row stays, repeated ones too, and a null or empty text stays as it is.
+    """
     docs = DOCUMENTS.conform(docs)
     redacted = secret_scan.redact_secrets(_with_old_length(docs), queries.secret_model(docs))
     return _with_new_length(redacted)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat rows until the sources have their weights. Texts without words go."""
+    """Drop and repeat rows until the sources have their weights; ties go to the first source.
+
+    Null is a source, and repeated rows count apart. Texts without words go, and a very long one is
+    taken whole or not at all.
+    """
     docs = DOCUMENTS.conform(docs)
     mix = mixing.plan_mix(docs, queries.rotating_weights(docs))
     return _with_new_length(mixing.apply_mix(_with_old_length(docs), mix))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its token ``ids``, their ``decoded`` text and ``n_tokens``; null has none."""
+    """Give each row its token ``ids``, their ``decoded`` text and ``n_tokens``.
+
+    A null or empty text has none, and a very long one is not truncated. Of equal merges the
+    leftmost comes first. Repeated rows all stay.
+    """
     tokenizer = bpe.Tokenizer(tokenizer_path(WORD_TOKENIZER))
     encoded = bpe.encode_and_decode(DOCUMENTS.conform(docs).drop("n_chars"), tokenizer)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
