@@ -1,25 +1,34 @@
 """Exact nearest neighbours through a block-max inverted index (Ding and Suel, 2011).
 
-The indexed vectors are cut into blocks, and each common term keeps its largest weight per block.
-The short postings of all other terms are summed outright. Together they bound a query's score in a
-block. The most promising block is scored first, and those that cannot reach its k-th score are
-skipped.
+Most postings belong to a few common terms. These keep their largest weight for each small block of
+vectors, and are not read at first. A search sums the postings of the query's other terms, and adds
+a bound for the common ones: their block maxima, or the product of the norms if that is less. Only
+vectors whose bound reaches the k-th score are completed, best first, so that score keeps rising.
+
+The index is built in shards of consecutive vectors, each in a task, and joined where it is used.
 """
 
+from __future__ import annotations
+
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from lendscope.llm.arrays import offsets_of, ranges
 
-_BLOCK = 64
+# Small, because the maxima of a few sparse vectors already add up to far more than any one of them.
+BLOCK = 4
+
 _QUERIES_AT_ONCE = 128
 
-# So many of the most frequent terms are kept as a matrix, which multiplies faster than postings.
-_COMMON_TERMS = 256
+# So many vectors are completed before the k-th score is raised, and then twice as many each time.
+_FIRST_BATCH = 256
 
-# Bounds and scores are summed in different orders, so a bound is raised by more than that can cost.
-_ROUNDING = 1e-9
+# A norm is rounded, so a bound is raised by more than that can cost.
+_ROUNDING = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -31,100 +40,148 @@ class SparseVectors:
     terms: np.ndarray
     weights: np.ndarray
 
-    def part(self, start: int, stop: int) -> "SparseVectors":
+    def part(self, start: int, stop: int) -> SparseVectors:
         """The vectors in this range."""
         entries = slice(*np.searchsorted(self.owners, [start, stop]))
         owners = self.owners[entries] - start
         count = min(stop, self.count) - start
         return SparseVectors(count, owners, self.terms[entries], self.weights[entries])
 
+    def split(self, common: range, n_rows: int) -> tuple[np.ndarray, SparseVectors]:
+        """A matrix of the weights of the ``common`` terms, and the vectors without these."""
+        is_common = (self.terms >= common.start) & (self.terms < common.stop)
+        matrix = np.zeros((n_rows, len(common)), np.float32)
+        columns = self.terms[is_common] - common.start
+        matrix[self.owners[is_common], columns] = self.weights[is_common]
+        others = (values[~is_common] for values in (self.owners, self.terms, self.weights))
+        return matrix, SparseVectors(self.count, *others)
+
+
+def build_shard(vectors: SparseVectors, common: range) -> bytes:
+    """Index some vectors of single precision. All shards but the last must fill whole blocks."""
+    rows, others = vectors.split(common, -(-vectors.count // BLOCK) * BLOCK)
+    order = np.argsort(others.terms, kind="stable")
+    terms, lengths = np.unique(others.terms, return_counts=True)
+    place = np.min_scalar_type(vectors.count)
+    content = io.BytesIO()
+    np.savez_compressed(
+        content,
+        rows=rows,
+        maxima=rows.reshape(-1, BLOCK, len(common)).max(axis=1),
+        norms=np.linalg.norm(rows.astype(float), axis=1),
+        terms=terms.astype(np.int32),
+        lengths=lengths.astype(place),
+        owners=others.owners[order].astype(place),
+        weights=others.weights[order].astype(np.float32),
+    )
+    return content.getvalue()
+
 
 class BlockMaxIndex:
-    """The common terms' weights and maxima by block, and the postings of all other terms."""
-
-    def __init__(self, vectors: SparseVectors, n_terms: int) -> None:
-        self.n_blocks = vectors.count // _BLOCK + 1
-        lengths = np.bincount(vectors.terms, minlength=n_terms)
-        common = np.argsort(-lengths, kind="stable")[:_COMMON_TERMS]
-        self._columns = np.full(n_terms, -1, np.int16)
-        self._columns[common], lengths[common] = np.arange(len(common)), 0
-
-        columns = self._columns[vectors.terms]
-        is_common = columns >= 0
-        blocks, slots = np.divmod(vectors.owners[is_common], _BLOCK)
-        self._blocks = np.zeros((self.n_blocks, len(common), _BLOCK), vectors.weights.dtype)
-        self._blocks[blocks, columns[is_common], slots] = vectors.weights[is_common]
-        self._maxima = self._blocks.max(axis=2).T.astype(float)
-
-        order = np.argsort(vectors.terms[~is_common], kind="stable")
-        self._offsets = offsets_of(lengths)
-        self._owners = vectors.owners[~is_common].astype(np.min_scalar_type(vectors.count))[order]
-        self._weights = vectors.weights[~is_common][order]
-
-    def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each query's ``k`` highest inner products, whose they are, and how many blocks it scored.
+    """The shards of an index, in order. They stay compressed until the first search."""
+
+    def __init__(self, shards: list[bytes], count: int, n_terms: int, common: range) -> None:
+        self.n_blocks, self.common = count // BLOCK + 1, common
+        self._shards, self._n_terms = shards, n_terms
+
+    def nearest(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's ``k`` highest inner products, and whose they are.
 
         Ties go to the earlier vector. Where fewer vectors share a term with it, the rest are -1.
         """
-        parts = [
-            self._search(queries.part(start, start + _QUERIES_AT_ONCE), k)
-            for start in range(0, max(1, queries.count), _QUERIES_AT_ONCE)
-        ]
-        return tuple(map(np.concatenate, zip(*parts)))
-
-    def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        columns = self._columns[queries.terms]
-        is_common = columns >= 0
-        dense = np.zeros((queries.count, len(self._maxima)))
-        dense[queries.owners[is_common], columns[is_common]] = queries.weights[is_common]
-        scores, peaks = self._sum_postings(queries)
-        bounds = (peaks + dense @ self._maxima) * (1 + _ROUNDING)
-
-        leading = np.zeros((queries.count, _BLOCK))
-        for query, block in enumerate(bounds.argmax(axis=1)):
-            leading[query] = scores[block, query] + dense[query] @ self._blocks[block]
-        is_open = bounds > _kth_highest(leading, k)
-        for block in np.flatnonzero(is_open.any(axis=0)):
-            chosen = np.flatnonzero(is_open[:, block])
-            exact = scores[block, chosen] + dense[chosen] @ self._blocks[block].astype(float)
-            scores[block, chosen], peaks[chosen, block] = exact, exact.max(axis=1)
-        return *_highest(scores, peaks * is_open, k), is_open.sum(axis=1)
-
-    def _sum_postings(self, queries: SparseVectors) -> tuple[np.ndarray, np.ndarray]:
-        """The scores without the common terms by block and query, and each query's block peaks."""
-        scores = np.empty((self.n_blocks, queries.count, _BLOCK))
-        peaks = np.empty((queries.count, self.n_blocks))
-        starts = self._offsets[queries.terms]
-        lengths = self._offsets[queries.terms + 1] - starts
-        cuts = np.searchsorted(queries.owners, np.arange(queries.count + 1))
-        firsts = np.arange(self.n_blocks) * _BLOCK
-        for query, entries in enumerate(map(slice, cuts, cuts[1:])):
-            postings = ranges(starts[entries], lengths[entries])
-            products = np.repeat(queries.weights[entries].astype(float), lengths[entries])
-            products *= self._weights.take(postings)
-            sums = np.bincount(self._owners.take(postings), products, self.n_blocks * _BLOCK)
-            scores[:, query] = sums.reshape(-1, _BLOCK)
-            peaks[query] = np.maximum.reduceat(sums, firsts)
-        return scores, peaks
-
-
-def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
-    """A column of each row's k-th highest value, or of zeros if the rows are shorter."""
-    if values.shape[1] < k:
-        return np.zeros((len(values), 1))
-    return np.partition(values, -k, axis=1)[:, -k, None]
-
-
-def _highest(scores: np.ndarray, peaks: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's best positive scores and their vectors, sought in its highest blocks."""
-    least = np.maximum(_kth_highest(peaks, k), np.finfo(float).tiny)
-    owners, blocks = np.nonzero(peaks >= least)
-    rows, slots = np.nonzero(scores[blocks, owners] >= least[owners])
-    owners, blocks = owners[rows], blocks[rows]
-    found, members = scores[blocks, owners, slots], blocks * _BLOCK + slots
-    ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    kept = np.lexsort((members, -found, owners))[ranks < k]
-    best, whose = np.zeros((len(peaks), k)), np.full((len(peaks), k), -1)
-    cells = owners[kept], ranks[ranks < k]
-    best[cells], whose[cells] = found[kept], members[kept]
-    return best, whose
+        best, whose = np.zeros((queries.count, k)), np.full((queries.count, k), -1)
+        for query, (vectors, scores) in enumerate(self.completed(queries, k)):
+            high = np.flatnonzero(scores >= _kth_highest(scores, k))
+            high = high[np.lexsort((vectors[high], -scores[high]))[:k]]
+            best[query, : len(high)], whose[query, : len(high)] = scores[high], vectors[high]
+        return best, whose
+
+    def completed(self, queries: SparseVectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the vectors that no bound ruled out, and their inner products."""
+        lists = self._lists
+        for start in range(0, queries.count, _QUERIES_AT_ONCE):
+            part = queries.part(start, start + _QUERIES_AT_ONCE)
+            heads, tails = part.split(self.common, part.count)
+            heads, weights = heads.astype(float), tails.weights.astype(float)
+            cuts = np.searchsorted(tails.owners, np.arange(part.count + 1))
+            for head, ceilings, own in zip(heads, heads @ lists.maxima, map(slice, cuts, cuts[1:])):
+                sums = lists.sum_postings(tails.terms[own], weights[own])
+                yield lists.complete(head, sums, ceilings * _ROUNDING, k)
+
+    @cached_property
+    def _lists(self) -> _Lists:
+        shards, self._shards = self._shards, []
+        return _Lists(shards, self.n_blocks, self._n_terms, len(self.common))
+
+
+class _Lists:
+    """The joined shards. Arrays over all vectors have a row per slot and a column per block."""
+
+    def __init__(self, stored: list[bytes], n_blocks: int, n_terms: int, n_common: int) -> None:
+        shards = [np.load(io.BytesIO(content)) for content in stored]
+        lengths = np.zeros(n_terms, np.int64)
+        for shard in shards:
+            lengths[shard["terms"]] += shard["lengths"]
+        self._offsets = offsets = offsets_of(lengths)
+
+        self._rows = np.zeros((n_blocks * BLOCK, n_common), np.float32)
+        self.maxima, norms = np.zeros((n_common, n_blocks)), np.zeros(len(self._rows))
+        cells = np.empty(offsets[-1], np.min_scalar_type(len(norms)))
+        weights, filled, first = np.empty(offsets[-1], np.float32), offsets[:-1].copy(), 0
+        for shard in map(dict, shards):
+            stop = first + len(shard["rows"])
+            self._rows[first:stop], norms[first:stop] = shard["rows"], shard["norms"]
+            self.maxima[:, first // BLOCK : stop // BLOCK] = shard["maxima"].T
+            places = ranges(filled[shard["terms"]], shard["lengths"])
+            blocks, slots = np.divmod(first + shard["owners"].astype(int), BLOCK)
+            cells[places], weights[places] = slots * n_blocks + blocks, shard["weights"]
+            filled[shard["terms"]] += shard["lengths"]
+            first = stop
+        self._norms = np.ascontiguousarray(norms.reshape(-1, BLOCK).T) * _ROUNDING
+        self._cells, self._weights = cells, weights
+
+    def sum_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every vector's inner product with these terms, none of which is common."""
+        starts, stops = self._offsets[terms], self._offsets[terms + 1]
+        lists = list(map(slice, starts.tolist(), stops.tolist()))
+        products = np.repeat(weights, stops - starts)
+        products *= _joined(self._weights, lists)
+        sums = np.bincount(_joined(self._cells, lists), products, self._norms.size)
+        return sums.reshape(self._norms.shape)
+
+    def complete(
+        self, head: np.ndarray, sums: np.ndarray, ceilings: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Add the common terms, whose weights are ``head``, where the result may be in the top."""
+        n_blocks, vectors, scores = len(ceilings), [], []
+
+        def read(cells: np.ndarray) -> float:
+            slots, blocks = np.divmod(cells, n_blocks)
+            vectors.append(blocks * BLOCK + slots)
+            scores.append(sums.take(cells) + self._rows.take(vectors[-1], 0).astype(float) @ head)
+            return _kth_highest(np.concatenate(scores), k)
+
+        bounds = self._norms * np.sqrt(head @ head)
+        np.minimum(bounds, ceilings, out=bounds)
+        bounds += sums
+        leading = np.flatnonzero(sums >= _kth_highest(sums.max(axis=0), 2 * k))
+        least, size = read(leading), _FIRST_BATCH
+        bounds.put(leading, 0)
+        waiting = np.flatnonzero(bounds >= least)
+        while len(waiting):
+            heights = bounds.take(waiting)
+            is_next = heights >= _kth_highest(heights, size)
+            least, size = read(waiting[is_next]), 2 * size
+            waiting = waiting[~is_next & (heights >= least)]
+        return np.concatenate(vectors), np.concatenate(scores)
+
+
+def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
+    """The parts one after the other; for many short ones, faster than NumPy's own ways."""
+    view = memoryview(values)
+    return np.frombuffer(b"".join([view[part] for part in parts]), values.dtype)
+
+
+def _kth_highest(values: np.ndarray, k: int) -> float:
+    """The k-th highest value, or the least positive number if fewer values are positive."""
+    return max(np.partition(values, -k)[-k] if len(values) >= k else 0, np.finfo(float).tiny)

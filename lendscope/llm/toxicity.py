@@ -3,25 +3,32 @@
 The examples are a bounded sample, so their index is broadcast and scoring needs no shuffle.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass, replace
-from itertools import pairwise
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import as_lists, offsets_of, scramble
-from lendscope.llm.block_max import BlockMaxIndex, SparseVectors
 from lendscope.llm.calibration import Calibration
+from lendscope.llm.example_index import (
+    MAX_INDEX_BYTES,
+    ExampleIndex,
+    TfIdf,
+    index_examples,
+    inverse_document_frequencies,
+    unpack_vectors,
+)
 from lendscope.llm.stems import select_stems
-from lendscope.llm.tasks import Columns, map_slices, with_computed
+from lendscope.llm.tasks import Columns, map_slices, spent_shuffles_freed, with_computed
 from lendscope.llm.texts import readable, split_words
-from lendscope.llm.vocabulary import Vocabulary, weigh_terms
+from lendscope.llm.vocabulary import weigh_terms
 from lendscope.storage.workspace import materialize, release
 
 MAX_EXAMPLES = 40_000
+MAX_EXAMPLE_BYTES = 256 * 2**20
 THRESHOLD = 0.5
 
 # A neighbour's vote weighs 1 / (cosine distance + this).
@@ -31,52 +38,31 @@ _SOFTENING = 0.05
 _BANDS = 6
 _SHINGLE_WORDS = 5
 
-# Weights are multiples of this, so a cosine is summed without rounding, in whatever order.
-_WEIGHT_STEP = 2.0**-24
-
-# One term of a packed vector. Big-endian, so that packed vectors sort by their terms.
-_PACKED = np.dtype([("term", ">i4"), ("weight", ">f4")])
-
 _SCORED = (
     "score double, stems array<string>, "
     "neighbours array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
 )
 
-# For each entry of the index, the ids of its clean and of its toxic examples.
-_Members = list[tuple[list[int], list[int]]]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples. Those with the same vector are one entry, with a count for each label."""
-
-    vocabulary: Vocabulary
-    # Each term's inverse document frequency times its weight.
-    scales: np.ndarray
-    index: BlockMaxIndex
-    doc_ids: np.ndarray
-    # The numbers of clean and toxic examples of each entry, and last a row of zeros for "none".
-    counts: np.ndarray
+    """The examples as the executors hold them, and how their votes become a score."""
+
+    examples: Broadcast[ExampleIndex]
+    # The telling stems, strongest first.
+    stems: list[str]
     k: int
     calibration: Calibration
 
-    @property
-    def stems(self) -> list[str]:
-        """The telling stems, strongest first."""
-        return self.vocabulary.stems
-
-    def vectors(self, texts: pa.Array) -> SparseVectors:
-        """The TF-IDF vectors of texts, of length 1."""
-        return _tf_idf(self.vocabulary.count(texts), self.scales)
-
     def score(self, texts: pa.Array) -> Columns:
         """Each text's score, the stems that it has, and the entries that voted on it."""
-        vectors = self.vectors(texts)
-        cosines, entries, _ = self.index.nearest(vectors, self.k)
-        votes, voted = self.vote(cosines, self.counts[entries])
-        counts = self.counts[entries[voted]]
+        examples = self.examples.value
+        vectors = examples.tf_idf(texts)
+        cosines, entries = examples.vectors.nearest(vectors, self.k)
+        votes, voted = _vote(cosines, examples.counts[entries], self.k)
+        counts = examples.counts[entries[voted]]
         neighbours = pa.StructArray.from_arrays(
-            [self.doc_ids[entries[voted]], cosines[voted], counts[:, 1] / counts.sum(axis=1)],
+            [examples.doc_ids[entries[voted]], cosines[voted], counts[:, 1] / counts.sum(axis=1)],
             ["doc_id", "cosine", "toxic_share"],
         )
         is_stem = vectors.terms < len(self.stems)
@@ -87,13 +73,9 @@ class ToxicityModel:
             as_lists(offsets_of(voted.sum(axis=1)), neighbours),
         )
 
-    def vote(self, cosines: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distance-weighted toxic share of the k nearest examples, and which entries voted."""
-        sizes = counts.sum(axis=2)
-        voters = np.clip(self.k - (np.cumsum(sizes, axis=1) - sizes), 0, sizes)
-        weights = voters / (1 - cosines + _SOFTENING)
-        toxic = (weights * counts[:, :, 1] / np.maximum(sizes, 1)).sum(axis=1)
-        return toxic / np.maximum(weights.sum(axis=1), np.finfo(float).tiny), voters > 0
+    def release(self) -> None:
+        """Free the examples on all machines. Nothing can be scored afterwards."""
+        self.examples.destroy()
 
 
 def fit_toxicity(
@@ -102,13 +84,17 @@ def fit_toxicity(
     k: int = 15,
     max_examples: int = MAX_EXAMPLES,
     min_lift: float = 8.0,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> ToxicityModel:
     """Learn from the ``text`` of those ``docs`` whose ``doc_id`` has a ``toxic`` label.
 
-    At most ``max_examples`` labelled documents are used, half per label and chosen by hash. That
-    bounds the model, in which each of their words is a term or counts for a stem. Document
-    frequencies come from all of ``docs``. Scores are calibrated on the votes that the examples get
-    from each other, at the labels' true shares.
+    At most ``max_examples`` labelled documents are used, chosen by hash, with at most
+    ``max_example_bytes`` of text; each label has half of both. A very long text is used whole, or
+    not at all: where a label has too many bytes, its longest texts are left out. That bounds the
+    model, in which each word of an example is a term or counts for a stem. An index of over
+    ``max_index_bytes`` is an error. Document frequencies come from all of ``docs``. Scores are
+    calibrated on the votes that the examples get from each other, at the labels' true shares.
 
     Null labels and ids teach nothing, and toxic wins where an id has both labels. Copies and near
     copies count as one example. Without a toxic example every score is 0.
@@ -116,22 +102,16 @@ def fit_toxicity(
     texts = docs.select("doc_id", readable())
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    sample = materialize(_sample(texts, known, max_examples // 2))
-    examples = sample.join(F.broadcast(materialize(_later_copies(sample))), "doc_id", "anti")
-
-    stems = select_stems(examples, min_lift)
-    vocabulary, weights = weigh_terms(examples, stems, min_lift)
-    scales = weights * _inverse_document_frequencies(texts, vocabulary)
-    index, members = _index_examples(examples, vocabulary, scales)
-    doc_ids = np.array([min(max(ids, key=len)) for ids in members], np.int64)
-    counts = np.array([*(list(map(len, ids)) for ids in members), [0, 0]])
-    model = ToxicityModel(vocabulary, scales, index, doc_ids, counts, k, Calibration(0, 0))
-
-    n_labelled = np.array(known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first())
-    stands_for = np.maximum(1, n_labelled / (max_examples // 2))
-    calibration = _calibrate(model, examples, members, stands_for)
-    release(sample)
-    return replace(model, calibration=calibration)
+    with spent_shuffles_freed(docs.sparkSession):
+        examples = _examples(texts, known, max_examples // 2, max_example_bytes // 2)
+        stems = select_stems(examples, min_lift)
+        vocabulary, weights = weigh_terms(examples, stems, min_lift)
+        tf_idf = TfIdf(vocabulary, weights * inverse_document_frequencies(texts, vocabulary))
+        index, vectors = index_examples(examples, tf_idf, max_index_bytes)
+        n_labelled = known.agg(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
+        calibration = _calibrate(index, vectors, k, np.array(n_labelled))
+    release(examples, vectors)
+    return ToxicityModel(index, stems, k, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,9 +123,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     independent, so repeated rows stay. Other columns pass through; those named like the added ones
     are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows = docs.withColumn("text", readable())
-    return with_computed(rows, "text", lambda texts: shared.value.score(texts), _SCORED)
+    return with_computed(docs.withColumn("text", readable()), "text", model.score, _SCORED)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -154,6 +132,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("doc.*")
 
 
+def _examples(texts: DataFrame, known: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """A table of labelled texts without near copies, within these bounds for each label."""
+    sample = materialize(_sample(texts, known, max_rows))
+    sizes = sample.select("doc_id", "toxic", F.octet_length("text").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy("size", "doc_id"))
+    longest = sizes.withColumn("so_far", so_far).where(F.col("so_far") > max_bytes)
+    left_out = materialize(_later_copies(sample).union(longest.select("doc_id")))
+    examples = materialize(sample.join(F.broadcast(left_out), "doc_id", "anti"))
+    release(sample, left_out)
+    return examples
+
+
 def _sample(texts: DataFrame, known: DataFrame, per_label: int) -> DataFrame:
     toxic, clean = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_label)
@@ -185,74 +175,29 @@ def _bands(texts: pa.Array) -> Columns:
     return [as_lists(np.arange(len(texts) + 1) * _BANDS, bands.T.ravel())]
 
 
-def _inverse_document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Over all texts. A word that no example has is taken to be in one document."""
-    shared, unseen = texts.sparkSession.sparkContext.broadcast(vocabulary), vocabulary.unseen
-
-    def count(part: pa.Array) -> Columns:
-        n_docs = np.bincount(shared.value.count(part).terms, minlength=unseen + 1)
-        # The last place carries the number of all texts.
-        n_docs[unseen] = len(part)
-        return np.flatnonzero(n_docs), n_docs[n_docs > 0]
-
-    counted = map_slices(texts.select("text"), count, "term bigint, n_docs bigint")
-    terms, totals = counted.groupBy("term").sum("n_docs").toArrow().columns
-    shared.unpersist()
-    n_docs = np.bincount(terms.to_numpy(), totals.to_numpy(), unseen + 1)
-    return 1 + np.log((1 + n_docs[-1]) / (1 + np.append(n_docs[:-1], 1)))
-
-
-def _index_examples(
-    examples: DataFrame, vocabulary: Vocabulary, scales: np.ndarray
-) -> tuple[BlockMaxIndex, _Members]:
-    """Index the distinct vectors, sorted so like ones share a block; and say whose they are."""
-    shared = examples.sparkSession.sparkContext.broadcast((vocabulary, scales))
-
-    def pack(part: pa.Array) -> Columns:
-        found = _tf_idf(shared.value[0].count(part), shared.value[1])
-        entries = np.empty(len(found.terms), _PACKED)
-        entries["term"], entries["weight"] = found.terms, found.weights
-        offsets = np.searchsorted(found.owners, np.arange(len(part) + 1))
-        return [[entries[start:stop].tobytes() for start, stop in pairwise(offsets)]]
-
-    packed = materialize(with_computed(examples, "text", pack, "vector binary"))
-    ids = defaultdict(lambda: ([], []))
-    for doc_id, toxic, vector in packed.toLocalIterator():
-        ids[bytes(vector)][toxic].append(doc_id)
-    release(packed)
-    shared.unpersist()
-    lengths = np.array([len(vector) // _PACKED.itemsize for vector in sorted(ids)], int)
-    entries = np.frombuffer(b"".join(sorted(ids)), _PACKED)
-    members = [ids.pop(vector) for vector in sorted(ids)]
-    entries = entries.astype(_PACKED.newbyteorder("="))
-    owners = np.repeat(np.arange(len(members), dtype=np.int32), lengths)
-    vectors = SparseVectors(len(members), owners, entries["term"], entries["weight"])
-    return BlockMaxIndex(vectors, len(scales)), members
-
-
-def _tf_idf(counts: SparseVectors, scales: np.ndarray) -> SparseVectors:
-    weights = (1 + np.log(counts.weights)) * scales[counts.terms]
-    norms = np.sqrt(np.bincount(counts.owners, weights**2))
-    steps = np.maximum(1, np.floor(weights / norms[counts.owners] / _WEIGHT_STEP))
-    return replace(counts, weights=(steps * _WEIGHT_STEP).astype(np.float32))
+def _vote(cosines: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distance-weighted toxic share of the k nearest examples, and which entries voted."""
+    sizes = counts.sum(axis=2)
+    voters = np.clip(k - (np.cumsum(sizes, axis=1) - sizes), 0, sizes)
+    weights = voters / (1 - cosines + _SOFTENING)
+    toxic = (weights * counts[:, :, 1] / np.maximum(sizes, 1)).sum(axis=1)
+    return toxic / np.maximum(weights.sum(axis=1), np.finfo(float).tiny), voters > 0
 
 
 def _calibrate(
-    model: ToxicityModel, examples: DataFrame, members: _Members, stands_for: np.ndarray
+    index: Broadcast[ExampleIndex], vectors: DataFrame, k: int, n_labelled: np.ndarray
 ) -> Calibration:
     """Fit the curve to the vote that each example gets from all the others."""
-    entry_of = {i: entry for entry, (clean, toxic) in enumerate(members) for i in clean + toxic}
-    shared = examples.sparkSession.sparkContext.broadcast((model, entry_of))
 
-    def vote(doc_ids: pa.Array, toxic: pa.Array, texts: pa.Array) -> Columns:
-        fitted, own = shared.value
-        cosines, entries, _ = fitted.index.nearest(fitted.vectors(texts), fitted.k + 1)
-        is_own = entries == np.array([own[i] for i in doc_ids.to_pylist()])[:, None]
+    def vote(own: pa.Array, toxic: pa.Array, packed: pa.Array) -> Columns:
+        cosines, entries = index.value.vectors.nearest(unpack_vectors(packed), k + 1)
+        is_own = entries == own.to_numpy()[:, None]
         left_out = is_own[:, :, None] * np.eye(2, dtype=int)[toxic.to_numpy()][:, None]
-        return toxic, fitted.vote(cosines, fitted.counts[entries] - left_out)[0]
+        return toxic, _vote(cosines, index.value.counts[entries] - left_out, k)[0]
 
-    labelled = examples.select("doc_id", F.col("toxic").cast("int"), "text")
-    rows = sorted(map_slices(labelled, vote, "toxic int, vote double").collect())
-    shared.unpersist()
-    toxic, votes = np.array(rows, float).reshape(-1, 2).T
+    labelled = vectors.select("entry", F.col("toxic").cast("int"), "vector")
+    rows = map_slices(labelled, vote, "toxic int, vote double").toArrow()
+    rows = rows.sort_by([("toxic", "ascending"), ("vote", "ascending")])
+    toxic, votes = (column.to_numpy() for column in rows.columns)
+    stands_for = n_labelled / np.maximum(1, np.bincount(toxic, minlength=2))
     return Calibration.fit(votes, toxic * stands_for[1], (1 - toxic) * stands_for[0])

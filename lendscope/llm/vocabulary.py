@@ -11,6 +11,7 @@ from lendscope.llm.block_max import SparseVectors
 from lendscope.llm.stems import claims, strengths
 from lendscope.llm.tasks import Columns, map_slices
 from lendscope.llm.texts import split_words
+from lendscope.storage.workspace import materialize, release
 
 # What a word with no tie to the label weighs beside a stem, so a page of them cannot drown one.
 _PLAIN_WEIGHT = 0.02
@@ -79,15 +80,24 @@ def weigh_terms(
         return pa.concat_arrays([hashes, pa.nulls(1, hashes.type)]), *map(np.append, uses, n_texts)
 
     uses = map_slices(examples.select("text", "toxic"), count, _USES)
-    sums = uses.groupBy("word").agg(*map(F.sum, uses.columns[1:])).toArrow().sort_by("word")
-    n_clean, *n_toxic = (column.to_numpy().max(initial=0) for column in sums.columns[1:])
-    hashes, clean, *toxic = (column.to_numpy() for column in sums.drop_null().columns)
-    weights = np.full(len(hashes), _PLAIN_WEIGHT)
-    for seen, n_texts in zip(toxic, n_toxic):
-        # Short texts inflate a rate per word and long ones a rate per text, so the lower counts.
-        per_word = strengths(seen, clean, seen.sum(), clean.sum(), min_lift)
-        per_text = strengths(seen, clean, n_texts, n_clean, min_lift)
-        weights = np.maximum(weights, np.minimum(per_word, per_text))
-    order = np.argsort(-(clean + toxic[0]), kind="stable")
+    names, is_total = uses.columns[1:], F.col("word").isNull()
+    sums = materialize(uses.groupBy("word").agg(*(F.sum(name).alias(name) for name in names)))
+    totals = (F.sum(F.when(rows, F.col(name))) for rows in (is_total, ~is_total) for name in names)
+    n_texts, n_words = np.reshape([total or 0 for total in sums.agg(*totals).first()], (2, -1))
+
+    def weigh(words: pa.Array, *counts: pa.Array) -> Columns:
+        clean, *toxic = (column.to_numpy() for column in counts)
+        weights = np.full(len(words), _PLAIN_WEIGHT)
+        for group, seen in enumerate(toxic, 1):
+            # Short texts inflate a rate per word and long ones a rate per text; the lower counts.
+            per_word = strengths(seen, clean, n_words[group], n_words[0], min_lift)
+            per_text = strengths(seen, clean, n_texts[group], n_texts[0], min_lift)
+            weights = np.maximum(weights, np.minimum(per_word, per_text))
+        return words, weights, clean + toxic[0]
+
+    weighed = map_slices(sums.where(~is_total), weigh, "word bigint, weight double, n_texts int")
+    hashes, weights, n_uses = (c.to_numpy() for c in weighed.toArrow().sort_by("word").columns)
+    release(sums)
+    order = np.argsort(-n_uses, kind="stable")
     vocabulary = Vocabulary(stems, hashes, (len(stems) + 1 + np.argsort(order)).astype(np.int32))
     return vocabulary, np.concatenate([np.ones(len(stems) + 1), weights[order], [_PLAIN_WEIGHT]])

@@ -1,16 +1,21 @@
 """Toxicity: the index against brute force, calibration, and held-out accuracy."""
 
+import math
+import re
+from collections import Counter
 from itertools import product
 from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from lendscope.llm import queries, toxicity
-from lendscope.llm.block_max import BlockMaxIndex, SparseVectors
+from lendscope.llm.block_max import BLOCK, BlockMaxIndex, SparseVectors, build_shard
 from lendscope.llm.calibration import Calibration, sigmoid
-from lendscope.llm.stems import select_stems
+from lendscope.llm.stems import select_stems, strengths
+from lendscope.llm.texts import split_words
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -27,6 +32,12 @@ def _sparse(dense):
     return SparseVectors(len(dense), *np.nonzero(dense), dense[dense > 0])
 
 
+def _index(vectors, n_terms, common, shard_size=50 * BLOCK):
+    starts = range(0, vectors.count, shard_size)
+    shards = [build_shard(vectors.part(start, start + shard_size), common) for start in starts]
+    return BlockMaxIndex(shards, vectors.count, n_terms, common)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(i, _rude(i) if i % 6 == 0 else prose(i)) for i in range(360)]
@@ -43,8 +54,9 @@ def test_the_index_finds_the_exact_neighbours_and_skips_blocks():
     random = np.random.default_rng(7)
     dense = random.integers(1, 5, (4700, 150)) * (random.random((4700, 150)) < 0.015) / 4
     indexed, asked = dense[:4000][np.argsort(dense[:4000].argmax(axis=1))], dense[4000:]
-    index = BlockMaxIndex(_sparse(indexed), 150)
-    scores, found, n_scored = index.nearest(_sparse(asked), 5)
+    index = _index(_sparse(indexed), 150, range(150))
+    scores, found = index.nearest(_sparse(asked), 5)
+    n_scored = np.array([len(set(ids // BLOCK)) for ids, _ in index.completed(_sparse(asked), 5)])
     products = asked @ indexed.T
     best = np.argsort(-products, axis=1, kind="stable")[:, :5]
     assert scores.tolist() == np.take_along_axis(products, best, axis=1).tolist()
@@ -118,11 +130,12 @@ def test_a_rare_family_of_insults_is_found_among_many_common_ones(spark):
     assert model.score(pa.array([prose(seed) for seed in range(9000, 9500)]))[0].max() < 0.5
 
 
-def test_the_index_is_exact_over_common_and_rare_terms():
+@pytest.mark.parametrize(("common", "shard_size"), [(range(256), 1504), (range(3, 20), BLOCK)])
+def test_the_index_is_exact_over_common_and_rare_terms(common, shard_size):
     random = np.random.default_rng(9)
     is_used = random.random((1800, 2000)) < 2 / np.arange(2, 2002)
     indexed, asked = np.split(random.integers(1, 5, is_used.shape) * is_used / 4, [1500])
-    scores, found, _ = BlockMaxIndex(_sparse(indexed), 2000).nearest(_sparse(asked), 15)
+    scores, found = _index(_sparse(indexed), 2000, common, shard_size).nearest(_sparse(asked), 15)
     products = asked @ indexed.T
     best = np.argsort(-products, axis=1, kind="stable")[:, :15]
     assert scores.tolist() == np.take_along_axis(products, best, axis=1).tolist()
@@ -135,3 +148,76 @@ def test_every_stem_of_a_large_toxic_vocabulary_is_kept(spark):
     rows = [(" ".join(insults), True)] * 6 + [(prose(i, 300), False) for i in range(600)]
     stems = select_stems(spark.createDataFrame(rows, "text string, toxic boolean"), min_lift=8.0)
     assert sorted(stem.strip() for stem in stems) == sorted(insults)
+
+
+def test_most_postings_of_the_sample_documents_are_skipped(spark, medium_data):
+    examples = queries.toxicity_model(spark, medium_data).examples.value
+    docs = pq.read_table(f"{medium_data}/documents.parquet", columns=["doc_id", "text"])
+    is_example = np.isin(docs["doc_id"], examples.doc_ids)
+    indexed = docs.filter(is_example).sort_by("doc_id").take(examples.doc_ids.argsort().argsort())
+    parts = indexed, docs.filter(~is_example)
+    indexed, asked = (examples.tf_idf(part["text"].combine_chunks()) for part in parts)
+    lengths = np.bincount(indexed.terms, minlength=len(examples.tf_idf.scales))
+    rows, _ = indexed.split(examples.vectors.common, indexed.count)
+    heads, tails = asked.split(examples.vectors.common, asked.count)
+    completed = zip(examples.vectors.completed(asked, 15), heads)
+    n_common = sum(np.count_nonzero(rows[ids] * head) for (ids, _), head in completed)
+    assert n_common + lengths[tails.terms].sum() < lengths[asked.terms].sum() / 2
+
+
+def test_scores_equal_a_plain_search_from_the_raw_texts(spark):
+    texts = {i: _rude(i, 40) if i % 4 == 0 else prose(i, 20 + i % 50) for i in range(400)}
+    labels = {i: int(i % 4 == 0) for i in range(300)}
+    docs = documents(spark, texts.items())
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels.items(), _LABELS), k=7)
+
+    def terms_of(text):
+        words = re.findall(r"\w+", text.lower())
+        stems = [next((s for s in model.stems if f"{w} ".startswith(s)), None) for w in words]
+        terms = Counter(("stem", stem) if stem else word for stem, word in zip(stems, words))
+        return terms + Counter({("length",): stems.count(None) * any(stems)})
+
+    terms = {i: terms_of(text) for i, text in texts.items()}
+    n_docs = Counter(term for found in terms.values() for term in found)
+    clean, toxic = ([terms[i] for i in labels if labels[i] == label] for label in (0, 1))
+    uses = [Counter(t for f in group for t in f if isinstance(t, str)) for group in (toxic, clean)]
+
+    def scale(term):
+        weight, seen = 1, [np.array([counts[term]]) for counts in uses]
+        if isinstance(term, str):
+            totals = [counts.total() for counts in uses], [len(toxic), len(clean)]
+            weight = max(0.02, min(strengths(*seen, *total, 8.0)[0] for total in totals))
+        is_known = not isinstance(term, str) or any(seen)
+        return weight * (1 + math.log((1 + len(texts)) / (1 + (n_docs[term] if is_known else 1))))
+
+    scales, vectors = {term: scale(term) for term in n_docs}, {}
+    for i, found in terms.items():
+        raw = {term: (1 + math.log(n)) * scales[term] for term, n in found.items()}
+        vectors[i] = {term: x / math.hypot(*raw.values()) for term, x in raw.items()}
+    for row in toxicity.score_toxicity(docs, model).collect():
+        own = vectors[row.doc_id].items()
+        cosines = {i: sum(x * vectors[i].get(term, 0) for term, x in own) for i in labels}
+        nearest = dict(Counter(cosines).most_common(7))
+        assert {n.doc_id: n.cosine for n in row.neighbours} == pytest.approx(nearest, abs=1e-5)
+        weights = {i: 1 / (1.05 - cosine) for i, cosine in nearest.items()}
+        vote = sum(weight * labels[i] for i, weight in weights.items()) / sum(weights.values())
+        assert row.score == pytest.approx(model.calibration(vote), abs=1e-4)
+
+
+@pytest.mark.parametrize(("max_bytes", "is_used"), [(2**23, True), (2**20, False)])
+def test_a_very_long_labelled_text_is_used_whole_or_not_at_all(spark, max_bytes, is_used):
+    rows = [(i, _rude(i) if i % 2 else prose(i)) for i in range(40)]
+    rows.append((40, f"{prose(40, 200_000)} finale"))
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in rows], _LABELS)
+    model = toxicity.fit_toxicity(documents(spark, rows), labels, max_example_bytes=max_bytes)
+    examples = model.examples.value
+    assert sorted(examples.doc_ids) == list(range(40 + is_used))
+    (last_word,) = split_words(pa.array(["finale"])).hashes().view(np.int64)
+    assert (last_word in examples.tf_idf.vocabulary.hashes) == is_used
+    model.release()
+
+
+def test_an_index_beyond_its_limit_is_not_sent_out(spark):
+    docs, labels = documents(spark, [(1, _rude(1))]), spark.createDataFrame([(1, 1)], _LABELS)
+    with pytest.raises(ValueError, match="smaller sample"):
+        toxicity.fit_toxicity(docs, labels, max_index_bytes=100)
