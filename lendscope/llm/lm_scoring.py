@@ -2,22 +2,21 @@
 
 A target model is counted over the wanted documents and a background model over all of them. Both
 have the same order, the same interpolation weights and one vocabulary. Neither is pruned, and
-neither is ever held in one place: the corpus is cut into blocks, each block sends its n-gram counts
-to the shards that own those n-grams, and the shards answer with the totals. One such round trip
-settles the vocabulary and a second the models. N-grams travel as 64-bit hashes, in packed arrays.
+neither is ever held in one place: the corpus is cut into blocks, and an exchange with a bounded
+fan-out tells each block the totals of its own n-grams. One such round trip settles the vocabulary
+and a second the models. N-grams travel as 64-bit hashes, in packed arrays.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import offsets_of, owners_of, run_offsets, scramble
+from lendscope.llm.arrays import offsets_of, owners_of, scramble
+from lendscope.llm.exchange import FAN_OUT, PACKETS, Exchange, read_replies
 from lendscope.llm.tasks import ship_package
 from lendscope.llm.texts import readable, split_words
 
@@ -26,7 +25,6 @@ BLOCK_BYTES = 4 * 2**20
 # What a document adds to its block besides its text.
 _ROW_BYTES = 32
 
-_PACKETS = "block bigint, shard bigint, holds_words boolean, packet binary"
 _SCORES = (
     "doc_id bigint, in_target boolean, n_tokens bigint, "
     "target_loss double, background_loss double, score double"
@@ -42,6 +40,7 @@ def cross_entropy_difference(
     weights: tuple[float, ...] = (0.9, 0.2),
     min_count: int = 2,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score each ``doc_id`` and whole ``text`` by how much more it resembles the target.
 
@@ -56,7 +55,8 @@ def cross_entropy_difference(
 
     A null or empty text is just the end mark, and a null flag is false. Without target documents
     every token is unknown. Null ids are scored like others. Rows that repeat id, text and flag
-    count and are returned once. Other columns are ignored, and no rows give no rows.
+    count and are returned once. Other columns are ignored, and no rows give no rows. The last two
+    parameters divide the work and change no result.
     """
     if not weights or not all(0 <= weight < 1 for weight in weights):
         raise ValueError("each order needs a weight of at least 0 and below 1")
@@ -75,32 +75,22 @@ def cross_entropy_difference(
         .distinct()
         .groupBy("block")
     )
-    steps = _BlockSteps(weights, min_count, n_shards=n_blocks)
-    words = _totals(blocks.applyInArrow(lambda texts: steps.count_words(texts), _PACKETS))
-    ngrams = _totals(_with_replies(blocks, words, steps.count_ngrams, _PACKETS))
-    return _with_replies(blocks, words.unionByName(ngrams), steps.score, _SCORES)
+    steps = _BlockSteps(weights, min_count, Exchange(n_blocks, fan_out))
 
+    def totals(requests: DataFrame, holds_words: bool) -> DataFrame:
+        replies = steps.exchange.replies(requests, lambda table: table[1:])
+        return replies.withColumn("holds_words", F.lit(holds_words))
 
-def _totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("shard").applyInArrow(_answer, _PACKETS)
+    words = totals(blocks.applyInArrow(lambda texts: steps.count_words(texts), PACKETS), True)
+    ngrams = totals(_with_replies(blocks, words, steps.count_ngrams, PACKETS), False)
+    return _with_replies(blocks, words.unionByName(ngrams), steps.score, _SCORES)
 
 
 def _with_replies(blocks: GroupedData, replies: DataFrame, step, schema: str) -> DataFrame:
-    together = blocks.cogroup(replies.groupBy("block"))
+    together = blocks.cogroup(replies.groupBy("receiver"))
     return together.applyInArrow(lambda texts, packets: step(texts, packets), schema)
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Replace the counts in each of a shard's packets by their totals over all blocks."""
-    packets = [_unpack(packet, 3) for packet in requests["packet"].to_pylist()]
-    keys, *counts = np.hstack(packets)
-    _, places = np.unique(keys, return_inverse=True)
-    totals = np.array([np.bincount(places, count)[places] for count in counts], np.uint64)
-    offsets = offsets_of([packet.shape[1] for packet in packets])
-    replies = [_pack(totals[:, start:stop]) for start, stop in pairwise(offsets)]
-    return requests.drop_columns("packet").append_column("packet", pa.array(replies, pa.binary()))
-
-
 class _Block:
     """The tokens of a block's documents, one document after the other."""
 
@@ -145,15 +135,15 @@ class _BlockSteps:
 
     weights: tuple[float, ...]
     min_count: int
-    n_shards: int
+    exchange: Exchange
 
     def count_words(self, docs: pa.Table) -> pa.Table:
         block = _Block(docs)
-        return self._requests(block, block.word_keys, block.words[None], holds_words=True)
+        return self._requests(block, block.word_keys, block.words[None])
 
     def count_ngrams(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(docs)
-        return self._requests(block, *self._ngrams(block, replies), holds_words=False)
+        return self._requests(block, *self._ngrams(block, replies))
 
     def score(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(docs)
@@ -186,40 +176,16 @@ class _BlockSteps:
             chances = np.where(contexts > 0, mixed, chances)
         return -np.log2(chances)
 
-    def _requests(
-        self, block: _Block, keys: np.ndarray, places: np.ndarray, holds_words: bool
-    ) -> pa.Table:
-        """One packet per shard, of keys with their counts in the target and in the whole block."""
+    def _requests(self, block: _Block, keys: np.ndarray, places: np.ndarray) -> pa.Table:
+        """The packets of the keys, with their counts in the target and in the whole block."""
         counted = (places[:, block.in_target], places)
         counts = [
             np.bincount(part.ravel(), minlength=len(keys)).astype(np.uint64) for part in counted
         ]
-        table = np.array([keys, *counts])
-        shards = ((keys >> 32) * self.n_shards >> 32).astype(np.int64)
-        offsets = run_offsets(shards)
-        packets = [_pack(table[:, start:stop]) for start, stop in pairwise(offsets)]
-        return pa.table(
-            {
-                "block": [block.number] * len(packets),
-                "shard": shards[offsets[:-1]],
-                "holds_words": [holds_words] * len(packets),
-                "packet": packets,
-            }
-        )
+        return self.exchange.requests(block.number, np.array([keys, *counts]))
 
 
 def _read_totals(replies: pa.Table, holds_words: bool) -> np.ndarray:
     """The target and background totals of a block's sorted keys."""
-    packets = replies.filter(replies["holds_words"].to_numpy() == holds_words).sort_by("shard")
-    return np.hstack([_unpack(packet, 2) for packet in packets["packet"].to_pylist()]).astype(float)
-
-
-def _pack(table: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte place by byte place, where small counts are mostly zeros."""
-    places = np.ascontiguousarray(table, "<u8").view(np.uint8).reshape(-1, 8)
-    return zstandard.compress(places.T.tobytes(), 1)
-
-
-def _unpack(packet: bytes, n_rows: int) -> np.ndarray:
-    places = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(places.T).view("<u8").reshape(n_rows, -1)
+    packets = replies.filter(replies["holds_words"].to_numpy() == holds_words)
+    return read_replies(packets).astype(float)

@@ -72,6 +72,15 @@ def test_losses_match_plain_counting(spark, weights, n_target, block_bytes):
     assert plan_of(scores).partition("== Initial Plan ==")[0].count("Scan ") == 1
 
 
+def test_losses_are_the_same_over_several_hops(spark):
+    expected = _brute_force(ROWS, lambda i: i is not None and i < 25, (0.9, 0.2))
+    docs, in_target = documents(spark, ROWS), F.col("doc_id") < 25
+    rows = cross_entropy_difference(docs, in_target, block_bytes=6000, fan_out=3).collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        assert (row.target_loss, row.background_loss) == pytest.approx(expected[row.doc_id])
+
+
 def test_no_documents_give_no_scores(spark):
     assert cross_entropy_difference(documents(spark, []), F.lit(True)).count() == 0
 
