@@ -68,11 +68,11 @@ class CollectionBwt:
 
     def insert_columns(self, count: int) -> None:
         """Run so many rounds, or as many as are left."""
-        ranker = _Ranker(len(self.cells) + len(self.waiting))
+        mapping = _LastToFirst(self.bwt, len(self.cells) + len(self.waiting))
         for _ in range(min(count, self.n_waiting)):
             self.n_waiting -= 1
             height = self._height(self.n_waiting)
-            self._insert(self.waiting[:height], ranker)
+            self._insert(self.waiting[:height], mapping)
             self.waiting = self.waiting[height:]
 
     def repeated_suffixes(self, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,49 +99,67 @@ class CollectionBwt:
         np.maximum.at(last, strings[kept], starts[kept])
         return np.minimum(first, last), last
 
-    def _insert(self, column: np.ndarray, ranker: _Ranker) -> None:
-        cells, count = self.cells, len(column)
+    def _insert(self, column: np.ndarray, mapping: _LastToFirst) -> None:
+        cells, count, n_strings = self.cells, len(column), len(self.lengths)
         cells[self.rows[:count]] |= column
-        # From the bottom up, because `reduceat` would also reduce the gaps between rising ranges.
-        strings = self.rows[:count].argsort()[::-1]
-        ranks, around = ranker.rank(cells[:-1], self.rows[strings])
+        strings, ranks, is_old, around = mapping.add(column, self.rows[:count])
         # A new suffix shares one symbol more with its neighbours than what follows that symbol did.
+        # From the bottom up, because `reduceat` would also reduce the gaps between rising ranges.
+        falling = around[1].argsort()[::-1]
+        around, rows = around[:, falling], ranks[falling] + n_strings
         least = np.minimum.reduceat(cells, around.T.ravel() + 1).reshape(-1, 3).T[:2] >> 8
         prefixes = np.minimum(least + 1, self.depth) * (around[:2] < around[1:]) << 8
 
-        # Each string has an empty suffix, but those that grow have just lost their symbol 0.
-        self.rows[strings] = rows = ranks + count
-        is_old = np.ones(len(cells) + count, bool)
-        is_old[rows] = False
-        self.cells = merged = np.empty(len(is_old), cells.dtype)
-        merged[is_old] = cells
+        # The first rows are those of the strings' empty suffixes.
+        self.rows[strings[falling]] = rows
+        self.cells = merged = np.empty(len(cells) + count, cells.dtype)
+        merged[:n_strings], merged[-1] = cells[:n_strings], 0
+        merged[n_strings:-1][is_old] = cells[n_strings:-1]
         merged[rows] = prefixes[0]
         merged[rows + 1] = merged[rows + 1] & 0xFF | prefixes[1]
+        mapping.make_room(ranks + n_strings, len(cells))
 
     def _height(self, column: int) -> int:
         return np.count_nonzero(self.lengths > column)
 
 
-class _Ranker:
-    """Answers a round's rank queries with one sort, in buffers that all rounds share."""
+class _LastToFirst:
+    """The transform's symbols with their rows, sorted; a place here is that of the longer suffix.
+
+    Inserting rows keeps this order, so it is sorted once and from then on only merged into.
+    """
 
-    def __init__(self, capacity: int) -> None:
-        self._places = np.arange(capacity, dtype=np.uint32 if capacity < 2**24 else np.uint64)
-        self._entries = np.empty_like(self._places)
-        self._place_bits = 8 * self._places.itemsize - 8
+    def __init__(self, bwt: np.ndarray, capacity: int) -> None:
+        kind = np.dtype(np.uint32 if capacity < 2**24 else np.uint64)
+        self._bits, rows = 8 * kind.itemsize - 8, np.flatnonzero(bwt)
+        self._entries = np.sort(bwt[rows].astype(kind) << self._bits | rows.astype(kind))
+        self._rows, self._shifts = np.empty(capacity, np.intp), np.empty(capacity, kind)
 
-    def rank(self, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's rank by symbol and place, and three rows: above it, its own, and below it.
+    def add(self, symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Enter new symbols. Returns their order, their ranks, which ranks are old, and some rows.
 
-        Those above and below are the nearest with the same symbol, or else its own.
+        These are for each the nearest row with its symbol above it, its own, and the nearest below;
+        its own where there is none.
         """
-        entries, bits = self._entries[: len(cells)], self._place_bits
-        entries[:] = cells
-        entries <<= bits
-        entries |= self._places[: len(cells)]
-        own = entries[rows]
-        entries.sort()
-        ranks = entries.searchsorted(own)
+        old, bits = self._entries, self._bits
+        own = symbols.astype(old.dtype) << bits | rows.astype(old.dtype)
+        order = own.argsort()
+        own = own[order]
+        ranks = old.searchsorted(own) + np.arange(len(own))
+        is_old = np.ones(len(old) + len(own), bool)
+        is_old[ranks] = False
+        self._entries = entries = np.empty(len(is_old), old.dtype)
+        entries[is_old], entries[ranks] = old, own
         around = entries.take(ranks + np.array([[-1], [0], [1]]), mode="clip")
         around = np.where((around ^ own) >> bits, own, around) & (2**bits - 1)
-        return ranks, around.astype(np.int64)
+        return order, ranks, is_old, around.astype(np.int64)
+
+    def make_room(self, new_rows: np.ndarray, n_old: int) -> None:
+        """Renumber the ``n_old`` rows for these new ones between them, which must ascend."""
+        entries = self._entries
+        steps = np.arange(len(new_rows) + 1)
+        gaps = np.diff(np.concatenate([[0], new_rows - steps[:-1], [n_old]]))
+        shift_of = steps.astype(entries.dtype).repeat(gaps)
+        rows, shifts = self._rows[: len(entries)], self._shifts[: len(entries)]
+        rows[:] = np.bitwise_and(entries, 2**self._bits - 1, out=shifts)
+        entries += shift_of.take(rows, mode="wrap", out=shifts)
