@@ -42,6 +42,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=layout)
+        # Spark keeps idle workers, and Arrow would have each hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
