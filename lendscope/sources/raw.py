@@ -17,8 +17,10 @@ both kinds of CSV file share their day folders, or where files are compressed::
      "balance_responses": {"pattern": "*.json.gz"}}
 
 It may also set ``piece_bytes``, how much of a file is parsed at a time, which changes no result;
-and ``max_record_chars``, beyond which a record is refused instead of being put together. A file
-without any text is skipped, and bytes that are not UTF-8 are read as U+FFFD.
+and ``max_record_chars``, beyond which a record is refused instead of being put together. CSV files
+are divided at line feeds. Those that have only carriage returns give the same records, but are
+shared out among tasks only if ``line_end`` names that character. A file without any text is
+skipped, and bytes that are not UTF-8 are read as U+FFFD.
 """
 
 from __future__ import annotations
@@ -82,10 +84,13 @@ class _SavedFiles:
     pattern: str
     piece_bytes: int = PIECE_BYTES
     max_record_chars: int = MAX_RECORD_CHARS
+    line_end: str = CSV.separator
 
     def __post_init__(self) -> None:
         if not 0 < self.piece_bytes <= self.max_record_chars:
             raise ValueError("piece_bytes must be positive and at most max_record_chars")
+        if self.line_end not in ("\n", "\r"):
+            raise ValueError("line_end must be a line feed or a carriage return")
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, feed: Table) -> _SavedFiles:
@@ -99,7 +104,7 @@ class _SavedFiles:
         return found.select(*file_columns(), _folder().alias("folder")).withColumns(self._labels())
 
     def cut(self, wanted: Column | None) -> CutFiles:
-        syntax = JSON_ARRAY if is_paged(self.feed) else CSV
+        syntax = JSON_ARRAY if is_paged(self.feed) else CSV._replace(separator=self.line_end)
         lines, labels = self._reader().text(self.root, lineSep=syntax.separator), self._labels()
         if wanted is not None:
             # Spark skips the files that a filter rules out, but then tests each line as well. So it
