@@ -25,6 +25,9 @@ PACKETS = "sender bigint, receiver bigint, packet binary"
 # From a row of keys and the rows of their totals to the rows that the blocks are told.
 Answer = Callable[[np.ndarray], np.ndarray]
 
+# From the keys of one request and the rows that answer them to the rows of the reply's packet.
+_Wording = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Exchange:
@@ -62,12 +65,21 @@ class Exchange:
 
         This is one plan, so Spark shuffles each hop's packets once and reads them both ways.
         """
-        hops = [requests.groupBy("receiver")]
+        return self._round_trip(requests, answer, _in_full)
+
+    def frequent_keys(self, requests: DataFrame, least: int) -> DataFrame:
+        """Like ``replies``, but a block is told only those of its keys with at least this total."""
+        return self._round_trip(requests, lambda table: table[1:2] >= least, _as_chosen_keys)
+
+    def _round_trip(self, requests: DataFrame, answer: Answer, to_blocks: _Wording) -> DataFrame:
+        hops = [(requests.groupBy("receiver"), to_blocks)]
         for hop in range(1, self.n_hops):
-            hops.append(_at_nodes(hops[-1], partial(self._pass_on, hop)).groupBy("receiver"))
-        replies = _at_nodes(hops.pop(), partial(_reply, answer))
-        for received in reversed(hops):
-            replies = received.cogroup(replies.groupBy("receiver")).applyInArrow(_relay, PACKETS)
+            passed_on = _at_nodes(hops[-1][0], partial(self._pass_on, hop))
+            hops.append((passed_on.groupBy("receiver"), _in_full))
+        at_owners, wording = hops.pop()
+        replies = _at_nodes(at_owners, partial(_reply, answer, wording))
+        for received, wording in reversed(hops):
+            replies = _relayed(received, replies, wording)
         return replies
 
     def _pass_on(self, hop: int, requests: pa.Table) -> pa.Table:
@@ -79,6 +91,12 @@ def read_replies(replies: pa.Table) -> np.ndarray:
     return np.hstack(list(map(unpack, replies.sort_by("sender")["packet"].to_pylist())))
 
 
+def read_frequent_keys(replies: pa.Table) -> np.ndarray:
+    """The keys in the packets that ``frequent_keys`` has for one receiver, if there are any."""
+    gaps = map(unpack, replies["packet"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *map(np.cumsum, gaps)])
+
+
 def _at_nodes(received: GroupedData, work: Callable[[pa.Table], pa.Table]) -> DataFrame:
     return received.applyInArrow(lambda packets: work(packets), PACKETS)
 
@@ -95,15 +113,26 @@ def _summed(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     return np.vstack([keys, *totals]), np.split(places, offsets[1:-1])
 
 
-def _reply(answer: Answer, requests: pa.Table) -> pa.Table:
+def _reply(answer: Answer, wording: _Wording, requests: pa.Table) -> pa.Table:
     table, places = _summed(requests)
     answered = answer(table)
-    packets = [pack(answered[:, own]) for own in places]
+    packets = [pack(wording(table[0, own], answered[:, own])) for own in places]
     return _packets(requests["receiver"][0].as_py(), requests["sender"].to_numpy(), packets)
 
 
-def _relay(requests: pa.Table, replies: pa.Table) -> pa.Table:
-    return _reply(lambda _: read_replies(replies), requests)
+def _relayed(received: GroupedData, replies: DataFrame, wording: _Wording) -> DataFrame:
+    def relay(requests: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reply(lambda _: read_replies(answers), wording, requests)
+
+    return received.cogroup(replies.groupBy("receiver")).applyInArrow(relay, PACKETS)
+
+
+def _in_full(_keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return rows
+
+
+def _as_chosen_keys(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return np.diff(keys[rows[0] > 0], prepend=np.uint64(0))[None]
 
 
 def _packets(sender: int, receivers: np.ndarray, packets: list[bytes]) -> pa.Table:

@@ -3,13 +3,15 @@
 Each shard enumerates all its n-grams by extending intervals to the right and to the left in turn.
 Nearly all are rare, and shuffling their text would cost many times the corpus. So the counts are
 first summed by a short hash. A sum can only be too high, which makes it a safe filter. The shards
-then spell out the n-grams that passed, and those are summed by their text.
+then spell out the n-grams that passed, and those are summed by their text. A frequent phrase is in
+many shards, so they too travel in packets, and become rows only as sums over a lot of shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import (
+    as_lists,
     cut_text,
     owners_of,
     pack,
@@ -29,9 +32,9 @@ from lendscope.llm.arrays import (
     text_bytes,
     unpack,
 )
-from lendscope.llm.exchange import FAN_OUT, PACKETS, Exchange, read_replies
+from lendscope.llm.exchange import FAN_OUT, PACKETS, Exchange, read_frequent_keys
 from lendscope.llm.fm_index import LEFT, RIGHT, BidirectionalIndex, Intervals
-from lendscope.llm.tasks import Columns, map_batches, regrouped
+from lendscope.llm.tasks import Columns, map_batches, regrouped, spent_shuffles_freed
 from lendscope.llm.texts import readable
 from lendscope.storage.workspace import materialize, release
 
@@ -58,6 +61,7 @@ _SHARDS = (
     "shard bigint, n_ids bigint, transforms binary, "
     "words binary, langs array<string>, words_per_lang array<bigint>"
 )
+_SPELLED = "lot bigint, lang string, phrases binary, counts binary"
 _COUNTS = "lang string, phrase string, count bigint"
 
 
@@ -72,8 +76,8 @@ def count_phrases(
 
     A to Z are lower-cased in each whole ``text``. Punctuation and line breaks end a piece, and a
     phrase is one to ``max_words`` words of a piece, joined by spaces; overlaps count. The empty
-    phrase has its language's number of words, if it has any. The last two parameters divide the work
-    and change no result.
+    phrase has its language's number of words, if it has any. The last two parameters divide the
+    work and change no result.
 
     A null text is empty, a null language is ``und``, and repeated rows count again. Other columns
     are ignored, and no rows give no rows.
@@ -94,13 +98,15 @@ def count_phrases(
     steps = _Steps(Exchange(n_shards, fan_out), min_count, max_words, n_keys.bit_length())
 
     requests = map_batches(shards, steps.hashed_counts, PACKETS)
-    replies = steps.exchange.replies(requests, steps.passing_keys)
-    together = shards.groupBy("shard").cogroup(replies.groupBy("receiver"))
-    counts = together.applyInArrow(lambda shard, packets: steps.spelled(shard, packets), _COUNTS)
-    totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
     least = F.when(F.col("phrase") == "", 1).otherwise(min_count)
-    frequent = materialize(totals.where(F.col("count") >= least))
-    release(shards)
+    with spent_shuffles_freed(docs.sparkSession):
+        replies = materialize(steps.exchange.frequent_keys(requests, min_count))
+        together = shards.groupBy("shard").cogroup(replies.groupBy("receiver"))
+        spelled = together.applyInArrow(lambda shard, told: steps.spelled(shard, told), _SPELLED)
+        counts = spelled.groupBy("lot").applyInArrow(_summed_lot, _COUNTS)
+        totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        frequent = materialize(totals.where(F.col("count") >= least))
+    release(shards, replies)
     return frequent
 
 
@@ -166,7 +172,7 @@ class _Shard:
 
 @dataclass(frozen=True)
 class _Steps:
-    """The two passes over a shard, and the answer that lies between them."""
+    """The two passes over a shard."""
 
     exchange: Exchange
     min_count: int
@@ -182,27 +188,57 @@ class _Steps:
             packets = self.exchange.requests(row["shard"], np.array([keys, sums.astype(np.uint64)]))
             yield from (part.columns for part in packets.to_batches())
 
-    def passing_keys(self, table: np.ndarray) -> np.ndarray:
-        """Each key whose sum is high enough, and 0 in place of the others. So 0 always passes."""
-        return table[:1] * (table[1] >= self.min_count)
-
     def spelled(self, stored: pa.Table, replies: pa.Table) -> pa.Table:
-        """A shard's number of words per language, and its counts of the n-grams that passed."""
-        shard = _Shard(*stored.to_pylist())
-        answers = read_replies(replies)[0] if len(replies) else np.zeros(0, np.uint64)
-        passing = pa.array(np.append(answers[answers > 0], np.uint64(0)))
+        """Packets of a shard's words per language, and of its counts of the n-grams that passed."""
+        shard, passing = _Shard(*stored.to_pylist()), pa.array(read_frequent_keys(replies))
         levels = shard.ngrams(
             self.max_words, self.key_bits, lambda keys: np.flatnonzero(pc.is_in(keys, passing))
         )
         words, phrases = pa.array(shard.words, pa.string()), pa.array([""])
-        found = [(shard.langs, pa.repeat("", len(shard.langs)), shard.n_words_by_lang())]
-        for side, grams, _ in levels:
+        langs = np.arange(len(shard.langs))
+        texts = [pa.repeat("", len(langs))]
+        numbers = [(scramble(langs), langs, shard.n_words_by_lang())]
+        for side, grams, keys in levels:
             parts = words.take(grams.words - 1), phrases.take(grams.parents)
             joined = pc.binary_join_element_wise(*(parts if side == LEFT else parts[::-1]), " ")
             phrases = pc.ascii_trim(joined, " ")
-            langs = shard.langs.take(shard.lang_codes[grams.words - 1])
-            found.append((langs, phrases, grams.counts))
-        return pa.concat_tables(pa.table(list(part), ["lang", "phrase", "count"]) for part in found)
+            texts.append(phrases)
+            numbers.append((keys, shard.lang_codes[grams.words - 1], grams.counts))
+        keys, langs, counts = map(np.concatenate, zip(*numbers))
+
+        # A lot has one range of keys from about as many shards as there are ranges.
+        n_ranges = self.exchange.radix
+        team = stored["shard"][0].as_py() % -(-self.exchange.n_blocks // n_ranges)
+        lots = team * n_ranges + ((keys >> 32) * n_ranges >> 32).astype(np.int64)
+        return _dealt(lots, langs, shard.langs, pa.concat_arrays(texts), counts)
+
+
+def _dealt(
+    lots: np.ndarray, langs: np.ndarray, names: pa.Array, phrases: pa.Array, counts: np.ndarray
+) -> pa.Table:
+    """One packet per lot and language, with its phrases as compressed lines."""
+    order = np.lexsort((langs, lots))
+    offsets = run_offsets(lots[order], langs[order])
+    lines = pc.binary_join(as_lists(offsets, phrases.take(order)), "\n").cast(pa.binary())
+    firsts = order[offsets[:-1]]
+    return pa.table(
+        {
+            "lot": lots[firsts],
+            "lang": names.take(langs[firsts]),
+            "phrases": list(map(zstandard.ZstdCompressor().compress, lines.to_pylist())),
+            "counts": [pack(counts[None, order[start:stop]]) for start, stop in pairwise(offsets)],
+        }
+    )
+
+
+def _summed_lot(packets: pa.Table) -> pa.Table:
+    contents = map(zstandard.ZstdDecompressor().decompress, packets["phrases"].to_pylist())
+    lines = pc.split_pattern(pa.array(list(contents), pa.string()), "\n")
+    counts = np.hstack(list(map(unpack, packets["counts"].to_pylist())))[0].astype(np.int64)
+    langs = packets["lang"].take(lines.value_parent_indices())
+    rows = pa.table({"lang": langs, "phrase": lines.flatten(), "count": counts})
+    sums = rows.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "count"})
 
 
 def _hashes(texts: list[bytes]) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from lendscope.llm.arrays import pack, scramble, unpack
-from lendscope.llm.exchange import Exchange, read_replies
+from lendscope.llm.exchange import Exchange, read_frequent_keys, read_replies
 from lendscope.llm.tasks import ship_package
 
 
@@ -36,6 +36,10 @@ def test_every_block_learns_the_totals_of_its_keys_over_several_hops(spark):
     replies = exchange.replies(spark.createDataFrame(requests), lambda table: table[1:]).toArrow()
     for block, (keys, _) in enumerate(tables):
         assert read_replies(_addressed_to(replies, block)).tolist() == [[totals[k] for k in keys]]
+    frequent = exchange.frequent_keys(spark.createDataFrame(requests), 9).toArrow()
+    for block, (keys, _) in enumerate(tables):
+        told = read_frequent_keys(_addressed_to(frequent, block))
+        assert sorted(told) == [key for key in keys if totals[key] >= 9]
     assert exchange.n_hops == 3
 
 
