@@ -110,12 +110,14 @@ def format_chats(
     number come first, ties go by role and text, and repeated rows are repeated turns. Roles are
     percent-encoded. Other columns are ignored, and no rows give no rows.
     """
-    rows = (
-        turns.select("conv_id", _stretch(section_turns), "turn", readable("role"), readable("text"))
-        .join(broadcast_if_small(_later_sections(turns, section_turns)), "stretch", "left")
-        .fillna(0, "section")
-        .drop("stretch")
-    )
+    rows = turns.select("conv_id", "turn", readable("role"), readable("text"))
+    later = _later_sections(turns, section_turns)
+    if later.isEmpty():
+        rows = rows.withColumn("section", F.lit(0).cast("bigint"))
+    else:
+        rows = rows.select("*", _stretch(section_turns))
+        rows = rows.join(broadcast_if_small(later), "stretch", "left")
+        rows = rows.fillna(0, "section").drop("stretch")
     in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
     entire = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.octet_length("role") + F.octet_length("text") + len(template.start + template.end)
