@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import zstandard
 
 _END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+_NO_BYTES = pa.scalar(b"", pa.large_binary())
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -33,6 +34,25 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def inserted(old: np.ndarray, places: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """``np.insert`` for places that do not fall. It copies whole runs, and needs no mask."""
+
+    def runs(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        offsets = np.concatenate([[0], cuts, [len(values)]]) * values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        return pa.Array.from_buffers(_NO_BYTES.type, len(cuts) + 1, buffers)
+
+    singles = runs(np.ascontiguousarray(new, old.dtype), np.arange(1, len(new) + 1))
+    joined = pc.call_function("binary_join_element_wise", [runs(old, places), singles, _NO_BYTES])
+    return np.frombuffer(joined.buffers()[2], old.dtype, len(old) + len(new))
+
+
+def shared(values: np.ndarray) -> pa.Array:
+    """Contiguous numbers as an Arrow array over the same memory."""
+    kind = pa.from_numpy_dtype(values.dtype)
+    return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(values)])
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers, with the shifts and multipliers of SplitMix64."""
     values = values.astype(np.uint64)

@@ -12,9 +12,13 @@ import io
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-from lendscope.llm.arrays import ranges
+from lendscope.llm.arrays import inserted, ranges, shared
+
+_UNCHECKED = pc.TakeOptions(boundscheck=False)
 
 
 @dataclass
@@ -26,10 +30,12 @@ class CollectionBwt:
     # The number of columns that are yet to be inserted, and their symbols: each byte plus 1.
     n_waiting: int
     waiting: np.ndarray
-    # One per suffix, and a last one that is 0. The low byte is the symbol before the suffix, or 0
-    # if there is none. The others hold its longest common prefix with the suffix above it.
-    cells: np.ndarray
-    # The row of each string's longest suffix.
+    # The symbol before each suffix, or 0 if there is none. The strings' empty suffixes come first.
+    bwt: np.ndarray
+    # The values of `lcp`, and a last one that is 0.
+    prefixes: np.ndarray
+    # The strings that have begun, and the rows of their longest suffixes, which ascend.
+    begun: np.ndarray
     rows: np.ndarray
     # Common prefixes are counted up to this length.
     depth: int
@@ -39,10 +45,11 @@ class CollectionBwt:
         """The empty suffixes of strings of UTF-8 bytes, which must come longest first."""
         lengths = np.diff(offsets)
         columns = np.arange(lengths[0])[::-1]
-        heights = np.searchsorted(-lengths, -columns)
+        heights = _heights(lengths, len(columns))
         places = offsets[ranges(np.zeros_like(heights), heights)] + np.repeat(columns, heights)
-        cells = np.zeros(len(lengths) + 1, np.min_scalar_type(depth << 8))
-        return cls(lengths, len(columns), data[places] + 1, cells, np.arange(len(lengths)), depth)
+        bwt, none = np.zeros(len(lengths), np.uint8), np.zeros(0, np.int64)
+        prefixes = np.zeros(len(lengths) + 1, np.min_scalar_type(depth))
+        return cls(lengths, len(columns), data[places] + 1, bwt, prefixes, none, none, depth)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> CollectionBwt:
@@ -56,24 +63,18 @@ class CollectionBwt:
         np.savez(content, **vars(self))
         return zstandard.compress(content.getvalue(), 1)
 
-    @property
-    def bwt(self) -> np.ndarray:
-        """The symbol before each suffix."""
-        return self.cells[:-1].astype(np.uint8)
-
     @property
     def lcp(self) -> np.ndarray:
         """Each suffix's longest common prefix with the one above it, up to ``depth``."""
-        return self.cells[:-1] >> 8
+        return self.prefixes[:-1]
 
     def insert_columns(self, count: int) -> None:
         """Run so many rounds, or as many as are left."""
-        mapping = _LastToFirst(self.bwt, len(self.cells) + len(self.waiting))
-        for _ in range(min(count, self.n_waiting)):
-            self.n_waiting -= 1
-            height = self._height(self.n_waiting)
+        mapping = _LastToFirst(self.bwt, len(self.prefixes) + len(self.waiting))
+        for height in _heights(self.lengths, self.n_waiting)[:count].tolist():
             self._insert(self.waiting[:height], mapping)
-            self.waiting = self.waiting[height:]
+            self.n_waiting, self.waiting = self.n_waiting - 1, self.waiting[height:]
+        self.bwt = mapping.transform(len(self.lcp))
 
     def repeated_suffixes(self, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the first and the last repeated ``depth`` symbols of each string start; or -1.
@@ -81,46 +82,50 @@ class CollectionBwt:
         The suffixes that begin alike are a run of rows, and each counts for the ``copies`` of its
         string. All columns must have been inserted.
         """
-        longer = np.empty(len(self.cells) - 1, np.int64)
-        longer[np.argsort(self.bwt, kind="stable")] = np.arange(len(longer))
-        rows = np.arange(len(self.lengths))
-        # The generalised suffix array: each row's string, and where its suffix starts.
-        strings, starts = np.arange(len(longer)), np.resize(self.lengths, len(longer))
-        for column in reversed(range(self.lengths[0])):
-            height = self._height(column)
-            rows[:height] = found = longer[rows[:height]]
-            strings[found], starts[found] = np.arange(height), column
-
-        kept = np.flatnonzero(starts + self.depth <= self.lengths[strings])
+        n_strings = len(self.lengths)
+        shorter = np.argsort(self.bwt, kind="stable")
+        rows = np.arange(n_strings)
+        rows[self.begun] = self.rows
+        # The generalised suffix array: each long suffix's string, and where it starts.
+        strings, starts = np.full((2, len(shorter)), -1, np.int32)
+        n_long = np.maximum(self.lengths - self.depth + 1, 0)
+        for column, height in enumerate(_heights(n_long, n_long[0])[::-1].tolist()):
+            rows = rows[:height]
+            strings[rows], starts[rows] = np.arange(height), column
+            rows = shorter[rows]
+
+        kept = np.flatnonzero(starts >= 0)
         runs = np.cumsum(self.lcp[kept] < self.depth)
         kept = kept[np.bincount(runs, copies[strings[kept]])[runs] > 1]
-        first, last = self.lengths.copy(), np.full(len(rows), -1)
+        first, last = self.lengths.astype(np.int32), np.full(n_strings, -1, np.int32)
         np.minimum.at(first, strings[kept], starts[kept])
         np.maximum.at(last, strings[kept], starts[kept])
         return np.minimum(first, last), last
 
     def _insert(self, column: np.ndarray, mapping: _LastToFirst) -> None:
-        cells, count, n_strings = self.cells, len(column), len(self.lengths)
-        cells[self.rows[:count]] |= column
-        strings, ranks, is_old, around = mapping.add(column, self.rows[:count])
+        count, n_rows = len(column), len(self.prefixes)
+        joining = np.arange(len(self.begun), count)
+        strings, rows = np.concatenate([joining, self.begun]), np.concatenate([joining, self.rows])
+        order = column[strings].argsort(kind="stable")
+        self.begun, rows = strings[order], rows[order]
+        places, above, below = mapping.add(column[self.begun], rows)
+
         # A new suffix shares one symbol more with its neighbours than what follows that symbol did.
         # From the bottom up, because `reduceat` would also reduce the gaps between rising ranges.
-        falling = around[1].argsort()[::-1]
-        around, rows = around[:, falling], ranks[falling] + n_strings
-        least = np.minimum.reduceat(cells, around.T.ravel() + 1).reshape(-1, 3).T[:2] >> 8
-        prefixes = np.minimum(least + 1, self.depth) * (around[:2] < around[1:]) << 8
+        falling, edges = 3 * (count - 1 - order), np.empty(3 * count, np.int64)
+        edges[falling], edges[1:][falling], edges[2:][falling] = above, rows, below
+        least = np.minimum(np.minimum.reduceat(self.prefixes, edges + 1), self.depth - 1) + 1
+
+        places += len(self.lengths)
+        self.rows = places + np.arange(count)
+        self.prefixes = inserted(self.prefixes, places, least[falling] * (above < rows))
+        self.prefixes[1:][self.rows] = least[1:][falling] * (rows < below)
+        mapping.make_room(places, n_rows)
 
-        # The first rows are those of the strings' empty suffixes.
-        self.rows[strings[falling]] = rows
-        self.cells = merged = np.empty(len(cells) + count, cells.dtype)
-        merged[:n_strings], merged[-1] = cells[:n_strings], 0
-        merged[n_strings:-1][is_old] = cells[n_strings:-1]
-        merged[rows] = prefixes[0]
-        merged[rows + 1] = merged[rows + 1] & 0xFF | prefixes[1]
-        mapping.make_room(ranks + n_strings, len(cells))
 
-    def _height(self, column: int) -> int:
-        return np.count_nonzero(self.lengths > column)
+def _heights(lengths: np.ndarray, n_columns: int) -> np.ndarray:
+    """How many of these falling lengths reach into each of the first columns, from the last on."""
+    return np.searchsorted(-lengths, -np.arange(n_columns)[::-1])
 
 
 class _LastToFirst:
@@ -131,35 +136,38 @@ class _LastToFirst:
 
     def __init__(self, bwt: np.ndarray, capacity: int) -> None:
         kind = np.dtype(np.uint32 if capacity < 2**24 else np.uint64)
-        self._bits, rows = 8 * kind.itemsize - 8, np.flatnonzero(bwt)
+        self._bits, rows = 8 * kind.itemsize - 8, np.flatnonzero(bwt > 0)
+        self._row_mask = kind.type(2**self._bits - 1)
         self._entries = np.sort(bwt[rows].astype(kind) << self._bits | rows.astype(kind))
-        self._rows, self._shifts = np.empty(capacity, np.intp), np.empty(capacity, kind)
+
+    def transform(self, n_rows: int) -> np.ndarray:
+        """The symbols in the order of their rows."""
+        bwt = np.zeros(n_rows, np.uint8)
+        bwt.put(self._entries & self._row_mask, self._entries >> self._bits)
+        return bwt
 
     def add(self, symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Enter new symbols. Returns their order, their ranks, which ranks are old, and some rows.
+        """Enter sorted symbols. Returns how many old entries precede each, and two rows for it.
 
-        These are for each the nearest row with its symbol above it, its own, and the nearest below;
-        its own where there is none.
+        These are the nearest above and below with the same symbol; its own where there is none.
         """
-        old, bits = self._entries, self._bits
-        own = symbols.astype(old.dtype) << bits | rows.astype(old.dtype)
-        order = own.argsort()
-        own = own[order]
-        ranks = old.searchsorted(own) + np.arange(len(own))
-        is_old = np.ones(len(old) + len(own), bool)
-        is_old[ranks] = False
-        self._entries = entries = np.empty(len(is_old), old.dtype)
-        entries[is_old], entries[ranks] = old, own
-        around = entries.take(ranks + np.array([[-1], [0], [1]]), mode="clip")
-        around = np.where((around ^ own) >> bits, own, around) & (2**bits - 1)
-        return order, ranks, is_old, around.astype(np.int64)
-
-    def make_room(self, new_rows: np.ndarray, n_old: int) -> None:
-        """Renumber the ``n_old`` rows for these new ones between them, which must ascend."""
-        entries = self._entries
-        steps = np.arange(len(new_rows) + 1)
-        gaps = np.diff(np.concatenate([[0], new_rows - steps[:-1], [n_old]]))
-        shift_of = steps.astype(entries.dtype).repeat(gaps)
-        rows, shifts = self._rows[: len(entries)], self._shifts[: len(entries)]
-        rows[:] = np.bitwise_and(entries, 2**self._bits - 1, out=shifts)
-        entries += shift_of.take(rows, mode="wrap", out=shifts)
+        old = self._entries
+        own = symbols.astype(old.dtype) << self._bits | rows.astype(old.dtype)
+        places = old.searchsorted(own)
+        self._entries = inserted(old, places, own)
+
+        def nearest(step: int) -> np.ndarray:
+            found = self._entries.take(places + np.arange(step, len(own) + step), mode="clip")
+            found = np.where(found ^ own > self._row_mask, own, found)
+            return (found & self._row_mask).astype(np.int64)
+
+        return places, nearest(-1), nearest(1)
+
+    def make_room(self, places: np.ndarray, n_rows: int) -> None:
+        """Renumber the rows for a new one before each of these, which must not fall."""
+        edges = np.concatenate([[0], places, [n_rows]])
+        steps = np.arange(len(places) + 1, dtype=self._entries.dtype)
+        shifts, rows = steps.repeat(edges[1:] - edges[:-1]), self._entries & self._row_mask
+        # Unlike NumPy, Arrow takes by narrow indices without widening them first.
+        taken = pc.call_function("array_take", [shared(shifts), shared(rows)], _UNCHECKED)
+        self._entries += taken.to_numpy()

@@ -31,8 +31,9 @@ from lendscope.storage.workspace import materialize, release
 MIN_BYTES = 200
 COLUMNS_PER_PASS = 128
 
-# Every round sweeps a whole collection, so it should fit the processor's cache.
-COLLECTION_BYTES = 2**18
+# Every round sweeps a whole collection, so it should fit the processor's cache, yet have enough
+# strings to outweigh a round's fixed cost.
+COLLECTION_BYTES = 2**19
 
 # An anchor is crowded if its distinct segments would fill so many collections.
 _CROWDED = 8

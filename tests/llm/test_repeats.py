@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendscope.llm import queries, repeats
-from lendscope.llm.arrays import text_bytes
+from lendscope.llm.arrays import inserted, text_bytes
 from lendscope.llm.collection_bwt import CollectionBwt
 from lendscope.llm.segments import cut_segments
 from lendscope.llm.statements import REPEATED_PASSAGES_SQL
@@ -40,6 +40,14 @@ def _assert_exact(found, texts, size):
         assert row.kept == bytes(byte for byte, gone in zip(text, covered) if not gone)
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 5)), st.integers(0, 5), st.sampled_from(["u1", "u2", "u4", "u8"]))
+def test_merging_by_runs_equals_inserting(places, size, kind):
+    old, new = np.arange(size, dtype=kind), ~np.arange(len(places)).astype(kind)
+    places = np.minimum(np.sort(places), size).astype(np.int64)
+    assert inserted(old, places, new).tolist() == np.insert(old, places, new).tolist()
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text("ab\0", min_size=1, max_size=9), min_size=1, max_size=6), st.integers(1, 4))
 def test_every_round_leaves_the_sorted_suffixes_of_the_columns_so_far(strings, depth):
