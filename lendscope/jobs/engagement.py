@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendscope.functions.dates import utc_day
 from lendscope.market import Market
 from lendscope.period import Period
-from lendscope.plans import activity, deciles, delegation, money_flows, sketches
+from lendscope.plans import activity, deciles, delegation, loans, money_flows, sketches
 from lendscope.rules import LOOKBACK_DAYS, SNAPSHOT_DAY
 from lendscope.storage.sinks import write_parquet
 from lendscope.storage.workspace import output_folder
@@ -50,6 +50,15 @@ def daily_money_flows(
     return money_flows.flows_by_decile(money_flows.value_events(events, prices), ranked, snapshots)
 
 
+def loan_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match repayments to borrows, oldest first, and give each loan's closing time and unpaid rest.
+
+    Amounts are exact to the last of their 78 digits. No interest accrues, and what a repayment
+    holds beyond the loans then open never pays a later one.
+    """
+    return loans.lifetimes(Market.from_folder(spark, data_dir).events())
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's newly active accounts through the months after."""
     return activity.cohort_retention(Market.from_folder(spark, data_dir).events())

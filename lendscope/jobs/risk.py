@@ -13,6 +13,8 @@ from lendscope.plans import (
     emodes,
     health,
     history,
+    intraday,
+    money_flows,
     stress,
     valuation,
 )
@@ -56,6 +58,23 @@ def unhealthy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.unhealthy_spells(market.with_health(suspects), market.calendar())
 
 
+def intraday_health(
+    spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
+) -> DataFrame:
+    """Give an account's deposits, debt and health factor after each of its events.
+
+    Every UTC day starts from the snapshot of the day before, whose prices, thresholds and e-modes
+    hold throughout; a day without that snapshot is left out. An event that cannot be valued moves
+    nothing. Sums may turn negative, and the factor is null unless the debt is above 100 USD.
+    """
+    whole = Market.from_folder(spark, data_dir)
+    market = whole.between(start, stop, lead_days=1)
+    eves = [day for day in market.calendar().days if not stop or day < stop]
+    prices = money_flows.token_prices(whole.balances(), market.reserves())
+    moved = intraday.moves(market.events(), prices, eves)
+    return intraday.replay(market.with_mode(intraday.openings(moved, market.accounts())), moved)
+
+
 def emode_impact(
     spark: SparkSession, data_dir: str, start: date | None = None, stop: date | None = None
 ) -> DataFrame:

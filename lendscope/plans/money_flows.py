@@ -23,24 +23,24 @@ _FLOW_NAMES = {
 
 
 def token_prices(balances: DataFrame, reserves: DataFrame) -> DataFrame:
-    """Each day's ``price_usd`` per asset, with the greatest ``decimals`` that any balance gives it.
+    """Each day's ``price_usd`` and ``threshold`` per asset, with its greatest ``decimals``.
 
     The table is stored, so that a join sees its own small size and not that of the balances.
     """
     decimals = balances.groupBy("underlying_asset").agg(F.max("decimals").alias("decimals"))
-    prices = reserve_terms(reserves).select("day", "underlying_asset", "price_usd")
+    prices = reserve_terms(reserves).select("day", "underlying_asset", "price_usd", "threshold")
     return materialize(prices.join(decimals, "underlying_asset"))
 
 
-def value_events(events: DataFrame, prices: DataFrame) -> DataFrame:
+def value_events(events: DataFrame, prices: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each event once, with its worth in ``usd`` on its ``day``; null where that is not known.
 
-    An event's amount already includes interest, so no index applies.
+    An event's amount already includes interest, so no index applies. ``keep`` names more columns.
     """
     usd = (scaled_tokens("amount") * F.col("price_usd")).alias("usd")
     return (
         events.join(broadcast_if_small(prices), ["day", "underlying_asset"], "left")
-        .select(*EVENT_KEY, *ACCOUNT_KEY, "event_type", usd)
+        .select(*EVENT_KEY, *ACCOUNT_KEY, "event_type", usd, *keep)
         .distinct()
     )
 
