@@ -14,21 +14,26 @@ import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from lendscope.llm.arrays import offsets_of, ranges
+from lendscope.llm.arrays import offsets_of, ranges, run_offsets
 
 # Small, because the maxima of a few sparse vectors already add up to far more than any one of them.
 BLOCK = 4
 
 _QUERIES_AT_ONCE = 128
 
+# Postings are summed in runs of about this many, whose working arrays stay in a core's cache.
+_POSTINGS_AT_ONCE = 2**15
+
 # So many vectors are completed before the k-th score is raised, and then twice as many each time.
 _FIRST_BATCH = 256
 
-# A norm is rounded, so a bound is raised by more than that can cost.
-_ROUNDING = 1 + 1e-9
+# Scores are exact, but bounds have single precision. They are raised by this share for each
+# rounding, which is more than it can cost.
+_ROUNDING = float(np.finfo(np.float32).eps)
 
 
 @dataclass(frozen=True)
@@ -102,11 +107,11 @@ class BlockMaxIndex:
         for start in range(0, queries.count, _QUERIES_AT_ONCE):
             part = queries.part(start, start + _QUERIES_AT_ONCE)
             heads, tails = part.split(self.common, part.count)
-            heads, weights = heads.astype(float), tails.weights.astype(float)
+            weights = tails.weights.astype(float)
             cuts = np.searchsorted(tails.owners, np.arange(part.count + 1))
             for head, ceilings, own in zip(heads, heads @ lists.maxima, map(slice, cuts, cuts[1:])):
                 sums = lists.sum_postings(tails.terms[own], weights[own])
-                yield lists.complete(head, sums, ceilings * _ROUNDING, k)
+                yield lists.complete(head.astype(float), sums, ceilings, k)
 
     @cached_property
     def _lists(self) -> _Lists:
@@ -125,7 +130,7 @@ class _Lists:
         self._offsets = offsets = offsets_of(lengths)
 
         self._rows = np.zeros((n_blocks * BLOCK, n_common), np.float32)
-        self.maxima, norms = np.zeros((n_common, n_blocks)), np.zeros(len(self._rows))
+        self.maxima, norms = np.zeros((n_common, n_blocks), np.float32), np.zeros(len(self._rows))
         cells = np.empty(offsets[-1], np.min_scalar_type(len(norms)))
         weights, filled, first = np.empty(offsets[-1], np.float32), offsets[:-1].copy(), 0
         for shard in map(dict, shards):
@@ -137,16 +142,20 @@ class _Lists:
             cells[places], weights[places] = slots * n_blocks + blocks, shard["weights"]
             filled[shard["terms"]] += shard["lengths"]
             first = stop
-        self._norms = np.ascontiguousarray(norms.reshape(-1, BLOCK).T) * _ROUNDING
+        margin = 1 + (n_common + 4) * _ROUNDING
+        self.maxima *= margin
+        self._norms = np.ascontiguousarray(norms.reshape(-1, BLOCK).T * margin, np.float32)
         self._cells, self._weights = cells, weights
 
     def sum_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Every vector's inner product with these terms, none of which is common."""
         starts, stops = self._offsets[terms], self._offsets[terms + 1]
         lists = list(map(slice, starts.tolist(), stops.tolist()))
-        products = np.repeat(weights, stops - starts)
-        products *= _joined(self._weights, lists)
-        sums = np.bincount(_joined(self._cells, lists), products, self._norms.size)
+        lengths, sums = stops - starts, np.zeros(self._norms.size)
+        for first, stop in pairwise(run_offsets(lengths.cumsum() // _POSTINGS_AT_ONCE).tolist()):
+            products = weights[first:stop].repeat(lengths[first:stop])
+            products *= _joined(self._weights, lists[first:stop])
+            np.add.at(sums, _joined(self._cells, lists[first:stop]).astype(np.intp), products)
         return sums.reshape(self._norms.shape)
 
     def complete(
@@ -161,8 +170,8 @@ class _Lists:
             scores.append(sums.take(cells) + self._rows.take(vectors[-1], 0).astype(float) @ head)
             return _kth_highest(np.concatenate(scores), k)
 
-        bounds = self._norms * np.sqrt(head @ head)
-        np.minimum(bounds, ceilings, out=bounds)
+        bounds = self._norms * np.float32(np.sqrt(head @ head))
+        bounds = np.minimum(bounds, ceilings, out=bounds).astype(float)
         bounds += sums
         leading = np.flatnonzero(sums >= _kth_highest(sums.max(axis=0), 2 * k))
         least, size = read(leading), _FIRST_BATCH
