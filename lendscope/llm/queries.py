@@ -126,7 +126,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
-    return secret_scan.scan_secrets(texts, secret_model(texts)).select(
+    return secret_scan.scan_secrets(texts, secret_model(texts), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULE_KINDS),
         F.sha2(listed(of_kinds(*RULE_KINDS)), 256).alias("base_sha256"),

@@ -45,16 +45,18 @@ class SecretModel:
     recall: float
     candidates: Candidates
 
-    def scan(self, texts: list[str]) -> list[list[tuple[str, int, int, float]]]:
+    def scan(
+        self, texts: list[str], whole_matches: bool = False
+    ) -> list[list[tuple[str, int, int, float]]]:
         """The kind, start, end and probability of the secrets in each text, by start."""
         spans, examples = [], []
         for owner, text in enumerate(texts):
             certain = rule_spans(text)
             covered, candidates = coverage(text, certain), self.candidates.spans(text)
-            others = (span for span in candidates if 0 in covered[span.start : span.end])
-            for span in (*certain, *others):
-                spans.append((owner, span))
-                examples.append(span.in_context(text))
+            others = [span for span in candidates if 0 in covered[span.start : span.end]]
+            reported = rule_spans(text, whole_matches) if certain and whole_matches else certain
+            spans += [(owner, span) for span in (*reported, *others)]
+            examples += [span.in_context(text) for span in (*certain, *others)]
 
         found = [[] for _ in texts]
         for (owner, span), chance in zip(spans, self.calibration(self.network.logits(examples))):
@@ -122,16 +124,22 @@ def fit_secret_model(
     return SecretModel(network, calibration, thresholds, recall, candidates)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Replace each whole ``text`` by the ``spans`` of its secrets, in code points, end exclusive.
 
     The rules' spans (``assign``, ``access``, ``hex``) always stay. The network adds ``value`` and
     ``opaque`` spans that they do not cover, and gives every span a probability. Spans are sorted by
     start, then by kind in that order. A null or empty text has none. Rows are independent, so
     repeated rows stay. Other columns pass through; one named ``spans`` is replaced.
+
+    An ``assign`` span is the assigned value, which is what redaction replaces. With
+    ``whole_matches`` it is all that the rule matched, from the keyword on.
     """
-    rows = docs.withColumn("text", readable())
-    return with_computed(rows, "text", lambda texts: [model.scan(texts.to_pylist())], _SPANS)
+
+    def scan(texts: pa.Array) -> Columns:
+        return [model.scan(texts.to_pylist(), whole_matches)]
+
+    return with_computed(docs.withColumn("text", readable()), "text", scan, _SPANS)
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "[SECRET]") -> DataFrame:

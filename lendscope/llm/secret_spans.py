@@ -56,10 +56,13 @@ class Span(NamedTuple):
         return before, text[self.start : self.end], text[self.end : self.end + AFTER]
 
 
-def rule_spans(text: str) -> list[Span]:
-    """What the rules find, by kind. Spans of different kinds may overlap."""
+def rule_spans(text: str, whole_matches: bool = False) -> list[Span]:
+    """What the rules find, by kind. Spans of different kinds may overlap.
+
+    An ``assign`` span is the assigned value; with ``whole_matches`` it starts at the keyword.
+    """
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if whole_matches else 1))
         for kind, pattern, least in _RULES
         for match in pattern.finditer(text)
         if len(match[1]) >= least

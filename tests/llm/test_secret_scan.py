@@ -31,9 +31,9 @@ _RULES = (
 _ZONES = (0, 32), (32, 96), (96, 104)
 
 
-def _by_the_rules(text):
+def _by_the_rules(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in _RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -142,7 +142,7 @@ def test_a_model_of_no_documents_applies_the_rules_only(spark):
 def test_sample_documents_have_just_the_rules_spans(spark, small_data):
     expected = []
     for row in pq.read_table(f"{small_data}/documents.parquet").to_pylist():
-        spans = _by_the_rules(row["text"])
+        spans = _by_the_rules(row["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in _RULES)
         expected.append(
@@ -151,6 +151,16 @@ def test_sample_documents_have_just_the_rules_spans(spark, small_data):
     assert rows_of(queries.secret_findings(spark, small_data)) == sorted(expected)
 
 
+def test_findings_list_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # Made up for the test.
+    texts = ["😀 Token = '" + "ab" * 12 + "'", "secret=AKIA" + "Z" * 16, "token=short", None]
+    listed = ["assign:2:35,hex:11:35", "assign:0:27,access:7:27", "", ""]
+    DOCUMENTS.pad(documents(spark, enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    findings = queries.secret_findings(spark, str(tmp_path))
+    digests = [hashlib.sha256(spans.encode()).hexdigest() for spans in listed]
+    assert rows_of(findings, "doc_id", "base_sha256") == list(enumerate(digests))
+
+
 @pytest.mark.parametrize(
     ("form", "secret"),
     # Made up for the test.
