@@ -13,6 +13,7 @@ from lendscope.operators.joins import broadcast_if_small
 from lendscope.operators.snapshots import Calendar
 from lendscope.plans import activity, attribution, emodes, event_patterns, health, history, sizes
 from lendscope.schemas import BALANCE_RESPONSES
+from lendscope.sources.bodies import WholeBodies
 from lendscope.sources.responses import parse_balance_responses
 from lendscope.sources.tables import read_table
 from lendscope.streaming.balances import stream_size_distributions
@@ -108,8 +109,11 @@ def test_position_history_needs_a_single_shuffle(market):
     assert shuffle_keys(intervals) == ["user_address, underlying_asset"]
 
 
-def test_a_page_is_parsed_once_for_all_its_fields(spark, tiny_data):
-    records = parse_balance_responses(read_table(spark, tiny_data, BALANCE_RESPONSES)).records
+def test_a_page_is_parsed_once_for_all_its_fields(spark, tiny_data, monkeypatch):
+    pages = WholeBodies(read_table(spark, tiny_data, BALANCE_RESPONSES))
+    # The parsed rows are normally stored at once, which would leave only a scan in the plan.
+    monkeypatch.setattr("lendscope.sources.bodies.materialize", lambda rows: rows)
+    records = parse_balance_responses(pages).records
     assert plan_of(records).count("from_json") == 1
 
 
