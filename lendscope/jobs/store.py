@@ -15,6 +15,7 @@ from lendscope.plans import corrections
 from lendscope.schemas import Table
 from lendscope.sources.maintained import open_stored
 from lendscope.sources.tables import read_table
+from lendscope.storage.splits import small_splits
 from lendscope.storage.stored_tables import DailyTable, KeyedTable
 from lendscope.storage.workspace import materialize
 
@@ -45,13 +46,13 @@ class MarketStore:
 
     def seed(self, *tables: Table) -> None:
         """Copy in those of the loaded tables that are not stored yet."""
-        with side_by_side(self.spark) as start:
+        with small_splits(self.spark), side_by_side(self.spark) as start:
             for table in tables:
                 start(self._seed, table)
 
     def update(self, feeds: Feeds, *tables: Table) -> None:
         """Merge what is new, late or corrected in the tables' feeds, seeding them if need be."""
-        with side_by_side(self.spark) as start:
+        with small_splits(self.spark), side_by_side(self.spark) as start:
             for table in tables:
                 start(self._update, feeds, table)
 
@@ -60,7 +61,10 @@ class MarketStore:
         if stored.exists:
             return
         loaded = read_table(self.spark, self.data_dir, table)
-        stored.seed(loaded.distinct() if table in _WITHOUT_REPEATS else loaded)
+        if table in _WITHOUT_REPEATS:
+            stored.seed(loaded, distinct=True)
+        else:
+            stored.seed(loaded)
 
     def _update(self, feeds: Feeds, table: Table) -> None:
         self._seed(table)

@@ -131,6 +131,10 @@ class Market:
         """Add ``emode``, ``weighted_usd`` and ``health_factor`` to accounts or portfolios."""
         return health.with_factor(self.with_mode(accounts))
 
+    def accounts_with_health(self) -> DataFrame:
+        """USD totals per day and account, with the columns that ``with_health`` adds."""
+        return self.with_health(valuation.accounts_by_address(self.positions()))
+
     def _snapshots(self, table: Table) -> DataFrame:
         rows = self.open_table(table)
         return rows.where(self.period.covers("snapshot_day")) if self.period else rows

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.lending import scaled_tokens, usd_value
 from lendscope.functions.numbers import digits_to_double
+from lendscope.operators import gathering
 from lendscope.operators.joins import broadcast_if_small
 from lendscope.rules import BASIS_POINT, EMODE_THRESHOLD
 
@@ -57,17 +58,11 @@ def value_tokens(amounts: DataFrame, reserves: DataFrame) -> DataFrame:
     terms = broadcast_if_small(reserve_terms(reserves))
     valued = amounts.join(terms, ["day", "underlying_asset"], "left").select(
         *HOLDING_KEY,
-        "threshold",
+        F.col("threshold").alias("deposit_weight"),
         usd_value(F.col("deposit_tokens"), "deposit_index").alias("deposit_usd"),
         usd_value(F.col("debt_tokens"), "debt_index").alias("debt_usd"),
     )
-    return valued.withColumns(
-        {
-            "weighted_off_usd": F.col("threshold") * F.col("deposit_usd"),
-            "weighted_on_usd": EMODE_THRESHOLD * F.col("deposit_usd"),
-            "position_rows": F.lit(1),
-        }
-    ).drop("threshold")
+    return _weighted(valued).withColumn("position_rows", F.lit(1))
 
 
 def with_symbol(rows: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -85,9 +80,7 @@ def valued_holdings(positions: DataFrame) -> DataFrame:
 
     Only a listed asset has a value, so this bounds an account's rows whatever its balances hold.
     """
-    has_value = F.greatest("deposit_usd", "debt_usd") > 0
-    pooled = positions.withColumn("underlying_asset", F.when(has_value, F.col("underlying_asset")))
-    return holdings(pooled)
+    return holdings(_pooled(positions))
 
 
 def accounts(positions: DataFrame) -> DataFrame:
@@ -95,6 +88,13 @@ def accounts(positions: DataFrame) -> DataFrame:
     return positions.groupBy(*ACCOUNT_KEY).agg(*_totals(positions.columns))
 
 
+def accounts_by_address(positions: DataFrame) -> DataFrame:
+    """Like ``accounts``, for a join by address: a large table is shuffled once for both."""
+    if gathering.is_worth_gathering(positions, "user_address"):
+        positions = _gathered(positions)
+    return accounts(positions)
+
+
 def checked_accounts(positions: DataFrame) -> DataFrame:
     """Like ``accounts``, with ``is_valued``: whether all its rows have a known value."""
     is_valued = F.bool_and((F.col("deposit_usd") + F.col("debt_usd")).isNotNull())
@@ -113,7 +113,10 @@ def portfolios(positions: DataFrame) -> DataFrame:
         leg = F.struct(F.col("underlying_asset").alias("asset"), F.col(column).alias("usd"))
         return F.collect_list(F.when(F.col(column) > 0, leg))
 
-    by_address = valued_holdings(positions).repartition("user_address")
+    if gathering.is_worth_gathering(positions, "user_address"):
+        by_address = valued_holdings(_gathered(positions))
+    else:
+        by_address = valued_holdings(positions).repartition("user_address")
     return by_address.groupBy(*ACCOUNT_KEY).agg(
         *_totals(positions.columns),
         legs("deposit_usd").alias("collateral"),
@@ -121,6 +124,30 @@ def portfolios(positions: DataFrame) -> DataFrame:
     )
 
 
+def _gathered(positions: DataFrame) -> DataFrame:
+    """Positions partitioned by address. They are weighted afterwards, which shortens the rows."""
+    labels, amounts = (*HOLDING_KEY, "deposit_weight"), ("position_rows", "deposit_usd", "debt_usd")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return _pooled(rows).groupBy(*labels).agg(*_totals(amounts))
+
+    return _weighted(gathering.gather(positions.select(*labels, *amounts), "user_address", summed))
+
+
+def _weighted(positions: DataFrame) -> DataFrame:
+    return positions.withColumns(
+        {
+            "weighted_off_usd": F.col("deposit_weight") * F.col("deposit_usd"),
+            "weighted_on_usd": EMODE_THRESHOLD * F.col("deposit_usd"),
+        }
+    )
+
+
+def _pooled(positions: DataFrame) -> DataFrame:
+    has_value = F.greatest("deposit_usd", "debt_usd") > 0
+    return positions.withColumn("underlying_asset", F.when(has_value, F.col("underlying_asset")))
+
+
 def _token_amounts(balances: DataFrame) -> DataFrame:
     return balances.withColumnRenamed("snapshot_day", "day").select(
         *HOLDING_KEY,

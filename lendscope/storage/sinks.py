@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from lendscope.period import Period
 from lendscope.storage import files
 
+# Addresses and amounts are text of few different characters, which Snappy cannot shorten.
+PARQUET_CODEC = "zstd"
+
 # Standard CSV: quotes are doubled, and white space belongs to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -35,7 +38,7 @@ def write_parquet(
     path = f"{folder}/{name}"
     replaced = "dynamic" if days else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replaced)
-    writer.parquet(path, partitionBy=split_by)
+    writer.parquet(path, partitionBy=split_by, compression=PARQUET_CODEC)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
     return written.where(days.covers(split_by)) if days else written
 

@@ -8,17 +8,24 @@ deleted here; ``superseded_folders`` lists what housekeeping may remove. Use one
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.operators.copies import without_copies
+from lendscope.operators.gathering import is_large
 from lendscope.schemas import Table
 from lendscope.storage import files
+from lendscope.storage.sinks import PARQUET_CODEC
 
 Progress = Mapping[str, Any]
 
+# Rows are shuffled by day if their files would otherwise have fewer than this on average.
+MIN_FILE_ROWS = 5_000
+
 
 class StoredTable:
     """The commit log of a table in ``<folder>/<table name>``."""
@@ -154,9 +161,16 @@ class DailyTable(StoredTable):
         rows = self._scan(folders)
         return rows if self._days_in(folders) <= wanted else rows.where(self._is_one_of(wanted))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Start the table with rows in any order, which may lack some of its columns."""
-        self.append(self._table.pad(rows.hint("rebalance", self._day_column)))
+    def seed(self, rows: DataFrame, distinct: bool = False) -> None:
+        """Start the table with rows in any order, which may lack some of its columns.
+
+        With ``distinct``, a repeated row is stored once. A large table that already lies roughly
+        day by day is copied without a shuffle.
+        """
+        is_in_order = is_large(rows) and self._rows_per_file(rows) >= MIN_FILE_ROWS
+        with without_copies(rows) if distinct else nullcontext(rows) as kept:
+            by_day = kept if is_in_order else kept.hint("rebalance", self._day_column)
+            self.append(self._table.pad(by_day))
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows without shuffling them, and leave the stored ones as they are."""
@@ -174,13 +188,12 @@ class DailyTable(StoredTable):
     def _write(self, rows: DataFrame, kept: Mapping[str, list[str]], progress: Progress) -> None:
         update = self._new_update()
         path = f"{self.path}/{update}"
-        day = F.col(self._day_column)
-        first_day = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._days_per_folder)))
+        day, first_day = F.col(self._day_column), self._first_day()
         (
             self._table.conform(rows)
             .withColumn("days_from", first_day)
             .sortWithinPartitions("days_from", self._day_column)
-            .write.parquet(path, partitionBy="days_from")
+            .write.parquet(path, partitionBy="days_from", compression=PARQUET_CODEC)
         )
         written = self._spark.read.schema(self._table.ddl).parquet(path)
         folders = dict(kept)
@@ -188,6 +201,16 @@ class DailyTable(StoredTable):
             folders.setdefault(f"{update}/days_from={start}", []).append(held.isoformat())
         self._commit(update, folders, progress)
 
+    def _first_day(self) -> Column:
+        """The day that names a row's subfolder."""
+        day = F.col(self._day_column)
+        return F.date_sub(day, F.pmod(F.unix_date(day), F.lit(self._days_per_folder)))
+
+    def _rows_per_file(self, rows: DataFrame) -> float:
+        """The mean size of the files that the rows would fill if they were written as they lie."""
+        places = rows.select(F.spark_partition_id().alias("task"), self._first_day().alias("day"))
+        return places.groupBy("task", "day").count().agg(F.avg("count")).first()[0] or 0
+
     def _is_one_of(self, days: set[date]) -> Column:
         return F.col(self._day_column).isin(sorted(days))
 
