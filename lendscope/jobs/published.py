@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope import schemas
 from lendscope.jobs.concurrency import side_by_side
-from lendscope.jobs.report_run import DAILY_COLUMNS, daily_report
+from lendscope.jobs.report_run import daily_input, daily_report
 from lendscope.jobs.report_tables import DAILY_HEALTH, DAILY_MATRIX, REPORT_TABLES, ReportTable
 from lendscope.jobs.store import MarketStore
 from lendscope.period import Period
@@ -80,7 +80,7 @@ class PublishedReports:
             balances = self._store.open(schemas.BALANCES).read(set().union(*stale.values()))
             positions = valuation.value_positions(balances, market.reserves())
             portfolios = emodes.with_mode(valuation.portfolios(positions), intervals)
-            portfolios = materialize(health.with_factor(portfolios).select(*DAILY_COLUMNS))
+            portfolios = daily_input(health.with_factor(portfolios), self.reports)
 
             def rebuild(table: ReportTable) -> DataFrame:
                 rows = daily_report(table, portfolios, market)

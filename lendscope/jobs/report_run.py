@@ -1,11 +1,13 @@
 """One run of the seven reports over shared intermediate tables."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope import schemas
+from lendscope.functions.lending import is_borrower, is_depositor
 from lendscope.jobs import report_tables as tables
 from lendscope.jobs.concurrency import side_by_side
 from lendscope.jobs.findings import Findings
@@ -19,8 +21,16 @@ from lendscope.storage.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
-# What the four daily reports need of each day's portfolios.
-DAILY_COLUMNS = ("day", "deposit_usd", "debt_usd", "health_factor", "collateral", "debts")
+
+def daily_input(portfolios: DataFrame, wanted: Collection[ReportTable]) -> DataFrame:
+    """A scratch table of what the wanted daily reports need of each day's portfolios."""
+    columns = ["day", "deposit_usd", "debt_usd"]
+    if tables.DAILY_HEALTH in wanted:
+        columns.append("health_factor")
+    if tables.DAILY_MATRIX in wanted:
+        legs = ("collateral", "debts")
+        columns += [F.when(is_borrower(), F.col(side)).alias(side) for side in legs]
+    return materialize(portfolios.where(is_depositor() | is_borrower()).select(*columns))
 
 
 def daily_report(table: ReportTable, portfolios: DataFrame, market: Market) -> DataFrame:
@@ -86,7 +96,7 @@ class ReportRun:
         details = {"run": self._last_run()["run"] + 1, "parameters": self._parameters}
         entry = {**details, "tables": [table.name for table in wanted]}
         files.append_to_log(self._spark, f"{self._folder}/_runs", details["run"], entry)
-        makers = {"day": self._daily_portfolios, "decile": self._ranked_portfolios}
+        makers = {"day": self._daily_input, "decile": self._ranked_portfolios}
         with side_by_side(self._spark) as start:
             shared = {kind: start(makers[kind]) for kind in {table.slice_by for table in wanted}}
 
@@ -101,9 +111,8 @@ class ReportRun:
     def _last_run(self) -> dict:
         return files.last_in_log(self._spark, f"{self._folder}/_runs") or {"run": 0, "tables": []}
 
-    def _daily_portfolios(self) -> DataFrame:
-        portfolios = self._all_days.with_health(self._all_days.portfolios())
-        return materialize(portfolios.select(*DAILY_COLUMNS))
+    def _daily_input(self) -> DataFrame:
+        return daily_input(self._all_days.with_health(self._all_days.portfolios()), REPORT_TABLES)
 
     def _ranked_portfolios(self) -> DataFrame:
         portfolios = self._last_day.with_health(self._last_day.portfolios())

@@ -1,10 +1,11 @@
 """On large tables, balances are shuffled at most once on their way to a result."""
 
-from lendscope.jobs import nightly
+from lendscope.jobs import nightly, report_run, report_tables
 from lendscope.operators import gathering
 from lendscope.plans import attribution
+from tests.builders import balance, market_of, reserve
 from tests.comparison import assert_same_rows
-from tests.large_tables import shuffles_if_large, treat_as_large
+from tests.large_tables import DAYS, shuffles_if_large, treat_as_large
 from tests.test_scaling import HOT_ROWS, hot_market, most_rows_shuffled
 
 
@@ -30,3 +31,16 @@ def test_more_rows_are_gathered_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(gathering, "TASK_ROWS", 100)
     gathered = (gathering.gather(spark.range(n), "id", lambda rows: rows) for n in (2000, 6000))
     assert [rows.rdd.getNumPartitions() for rows in gathered] == [20, 60]
+
+
+def test_publishing_shuffles_the_balances_once(spark, monkeypatch, tmp_path):
+    keys = shuffles_if_large(spark, monkeypatch, tmp_path, nightly.restate_daily_reports)
+    assert keys == ["row_hash", "user_address"]
+
+
+def test_only_what_the_daily_reports_count_is_kept_for_them(spark):
+    amounts = {"dust": (5, 0), "saver": (500, 0), "borrower": (50, 200)}
+    balances = [balance(DAYS[0], account, "A", *held) for account, held in amounts.items()]
+    portfolios = market_of(spark, balances=balances, reserves=[reserve(DAYS[0], "A")]).portfolios()
+    kept = report_run.daily_input(portfolios, [report_tables.DAILY_MATRIX]).collect()
+    assert {round(row.deposit_usd): bool(row.collateral) for row in kept} == {500: False, 50: True}
