@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ class ReportRun:
         details = {"run": self._last_run()["run"] + 1, "parameters": self._parameters}
         entry = {**details, "tables": [table.name for table in wanted]}
         files.append_to_log(self._spark, f"{self._folder}/_runs", details["run"], entry)
-        makers = {"day": self._daily_input, "decile": self._ranked_portfolios}
+        makers = {"day": partial(self._daily_input, wanted), "decile": self._ranked_portfolios}
         with side_by_side(self._spark) as start:
             shared = {kind: start(makers[kind]) for kind in {table.slice_by for table in wanted}}
 
@@ -111,8 +112,14 @@ class ReportRun:
     def _last_run(self) -> dict:
         return files.last_in_log(self._spark, f"{self._folder}/_runs") or {"run": 0, "tables": []}
 
-    def _daily_input(self) -> DataFrame:
-        return daily_input(self._all_days.with_health(self._all_days.portfolios()), REPORT_TABLES)
+    def _daily_input(self, wanted: Sequence[ReportTable]) -> DataFrame:
+        """Only the matrix needs an account's assets, and only the health report its e-mode."""
+        market, needs_health = self._all_days, tables.DAILY_HEALTH in wanted
+        if tables.DAILY_MATRIX in wanted:
+            rows = market.with_health(market.portfolios()) if needs_health else market.portfolios()
+        else:
+            rows = market.accounts_with_health() if needs_health else market.accounts()
+        return daily_input(rows, wanted)
 
     def _ranked_portfolios(self) -> DataFrame:
         portfolios = self._last_day.with_health(self._last_day.portfolios())

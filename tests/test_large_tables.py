@@ -1,11 +1,13 @@
 """On large tables, balances are shuffled at most once on their way to a result."""
 
+from lendscope import Market, Period
 from lendscope.jobs import nightly, report_run, report_tables
 from lendscope.operators import gathering
 from lendscope.plans import attribution
+from lendscope.storage.workspace import materialize
 from tests.builders import balance, market_of, reserve
 from tests.comparison import assert_same_rows
-from tests.large_tables import DAYS, shuffles_if_large, treat_as_large
+from tests.large_tables import DAYS, borrowers, shuffles_if_large, treat_as_large
 from tests.test_scaling import HOT_ROWS, hot_market, most_rows_shuffled
 
 
@@ -44,3 +46,16 @@ def test_only_what_the_daily_reports_count_is_kept_for_them(spark):
     portfolios = market_of(spark, balances=balances, reserves=[reserve(DAYS[0], "A")]).portfolios()
     kept = report_run.daily_input(portfolios, [report_tables.DAILY_MATRIX]).collect()
     assert {round(row.deposit_usd): bool(row.collateral) for row in kept} == {500: False, 50: True}
+
+
+def test_a_resumed_run_prepares_only_what_its_tables_need(spark, monkeypatch, tmp_path):
+    def noting(rows):
+        prepared.append(rows.drop("day", "deposit_usd", "debt_usd").columns)
+        return materialize(rows)
+
+    prepared, market = [], Market.from_folder(spark, borrowers(tmp_path))
+    monkeypatch.setattr(report_run, "materialize", noting)
+    run = report_run.ReportRun(spark, market, Period(*DAYS), f"{tmp_path}/out", "borrowers")
+    run.write(run.unfinished()[:3])
+    run.write(run.unfinished()[:1])
+    assert prepared == [["health_factor"], ["collateral", "debts"]]
