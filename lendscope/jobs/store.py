@@ -79,7 +79,8 @@ class MarketStore:
 def _merge_balances(stored: DailyTable, feeds: Feeds, **progress: Any) -> None:
     records = feeds.complete_balance_records()
     days = Calendar.of(records, "snapshot_day").days
-    stored.replace_days(days, corrections.merge_balances(stored.read(days), records), **progress)
+    merged = corrections.merge_balances(stored.read(days), records)
+    stored.replace_days(days, merged, has_large_days=True, **progress)
 
 
 def _merge_reserves(stored: DailyTable, feeds: Feeds, **progress: Any) -> None:

@@ -26,6 +26,9 @@ Progress = Mapping[str, Any]
 # Rows are shuffled by day if their files would otherwise have fewer than this on average.
 MIN_FILE_ROWS = 5_000
 
+# So few days, each large enough for a folder of its own, fill their files in any order of rows.
+_FEW_DAYS = 7
+
 
 class StoredTable:
     """The commit log of a table in ``<folder>/<table name>``."""
@@ -176,14 +179,21 @@ class DailyTable(StoredTable):
         """Add rows without shuffling them, and leave the stored ones as they are."""
         self._write(rows, self._head["folders"], progress)
 
-    def replace_days(self, days: Iterable[date], rows: DataFrame, **progress: Any) -> None:
-        """Drop the stored rows of ``days`` and add ``rows``, in one commit."""
+    def replace_days(
+        self, days: Iterable[date], rows: DataFrame, has_large_days: bool = False, **progress: Any
+    ) -> None:
+        """Drop the stored rows of ``days`` and add ``rows``, in one commit.
+
+        The rows are shuffled by day, unless the table ``has_large_days`` and only few are replaced.
+        """
         dropped = set(days)
         stale = self._folders_with(dropped)
         neighbours = self._scan(stale).where(self._is_one_of(self._days_in(stale) - dropped))
         kept = {name: held for name, held in self._head["folders"].items() if name not in stale}
         rewritten = neighbours.unionByName(self._table.conform(rows))
-        self._write(rewritten.hint("rebalance", self._day_column), kept, progress)
+        if not has_large_days or len(dropped) > _FEW_DAYS:
+            rewritten = rewritten.hint("rebalance", self._day_column)
+        self._write(rewritten, kept, progress)
 
     def _write(self, rows: DataFrame, kept: Mapping[str, list[str]], progress: Progress) -> None:
         update = self._new_update()

@@ -1,11 +1,16 @@
 """On large tables, balances are shuffled at most once on their way to a result."""
 
+from collections import Counter
+
+import pytest
+
 from lendscope import Market, Period
-from lendscope.jobs import nightly, report_run, report_tables
-from lendscope.operators import gathering
+from lendscope.jobs import maintenance, nightly, report_run, report_tables
+from lendscope.operators import copies, gathering
 from lendscope.plans import attribution
+from lendscope.storage import splits
 from lendscope.storage.workspace import materialize
-from tests.builders import balance, market_of, reserve
+from tests.builders import balance, frame, market_of, reserve
 from tests.comparison import assert_same_rows
 from tests.large_tables import DAYS, borrowers, shuffles_if_large, treat_as_large
 from tests.test_scaling import HOT_ROWS, hot_market, most_rows_shuffled
@@ -59,3 +64,29 @@ def test_a_resumed_run_prepares_only_what_its_tables_need(spark, monkeypatch, tm
     run.write(run.unfinished()[:3])
     run.write(run.unfinished()[:1])
     assert prepared == [["health_factor"], ["collateral", "debts"]]
+
+
+def test_the_store_is_seeded_by_shuffling_only_hashes(spark, monkeypatch, tmp_path):
+    keys = shuffles_if_large(spark, monkeypatch, tmp_path, maintenance.merge_balance_snapshots)
+    assert keys == ["row_hash"]
+
+
+@pytest.mark.parametrize("max_hashes", [0, 100])
+def test_different_rows_with_one_hash_are_no_copies(spark, monkeypatch, max_hashes):
+    treat_as_large(monkeypatch)
+    monkeypatch.setattr(copies, "MAX_REPEATED_HASHES", max_hashes)
+    # A hash passes over nulls, so the first two rows share theirs.
+    distinct = [("x", None), (None, "x"), (None, None), ("x", "y"), ("y", "x")]
+    rows = frame(spark, distinct + distinct[2:4], a="string", b="string")
+    with copies.without_copies(rows) as kept:
+        assert Counter(map(tuple, kept.collect())) == Counter(distinct)
+
+
+def test_the_split_size_is_put_back_when_the_last_block_ends(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    own = spark.conf.get(setting)
+    with splits.small_splits(spark):
+        with splits.small_splits(spark):
+            pass
+        assert spark.conf.get(setting) == str(splits.SPLIT_BYTES)
+    assert spark.conf.get(setting) == own
