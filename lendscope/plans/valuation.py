@@ -48,9 +48,19 @@ def value_positions(balances: DataFrame, reserves: DataFrame) -> DataFrame:
 
 
 def token_holdings(balances: DataFrame) -> DataFrame:
-    """The ``deposit_tokens`` and ``debt_tokens`` before interest, per day, account and asset."""
-    sums = (F.sum(name).alias(name) for name in ("deposit_tokens", "debt_tokens"))
-    return _token_amounts(balances).groupBy(*HOLDING_KEY).agg(*sums)
+    """The ``deposit_tokens`` and ``debt_tokens`` before interest, by day, account and asset.
+
+    Of a large table only hot accounts are shuffled, so a holding may have several rows to add up.
+    """
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("deposit_tokens", "debt_tokens"))
+        return rows.groupBy(*HOLDING_KEY).agg(*sums)
+
+    amounts = _token_amounts(balances)
+    if gathering.is_large(amounts):
+        return gathering.combine_hot_keys(amounts, "user_address", summed)
+    return summed(amounts)
 
 
 def value_tokens(amounts: DataFrame, reserves: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.storage.splits import small_splits
 from lendscope.storage.stored_tables import DailyTable, StoredTable
 
 # A backlog is worked off in batches of at most this many files, each of which saves its progress.
@@ -27,7 +28,8 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.start(checkpointLocation=f"{result.path}/_stream")
+    with small_splits(rows.sparkSession):
+        query = writer.start(checkpointLocation=f"{result.path}/_stream")
     try:
         query.awaitTermination()
     finally:

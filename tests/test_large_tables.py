@@ -10,6 +10,7 @@ from lendscope.operators import copies, gathering
 from lendscope.plans import attribution
 from lendscope.storage import splits
 from lendscope.storage.workspace import materialize
+from lendscope.streaming import balances as streams
 from tests.builders import balance, frame, market_of, reserve
 from tests.comparison import assert_same_rows
 from tests.large_tables import DAYS, borrowers, shuffles_if_large, treat_as_large
@@ -90,3 +91,8 @@ def test_the_split_size_is_put_back_when_the_last_block_ends(spark):
             pass
         assert spark.conf.get(setting) == str(splits.SPLIT_BYTES)
     assert spark.conf.get(setting) == own
+
+
+def test_the_attribution_stream_archives_without_a_shuffle(spark, monkeypatch, tmp_path):
+    keys = shuffles_if_large(spark, monkeypatch, tmp_path, streams.stream_debt_attribution)
+    assert keys == ["user_address"]
