@@ -94,7 +94,8 @@ def stream_health_alerts(
     folder = output_folder(spark, output_dir)
 
     def alerts(positions: DataFrame, market: Market) -> DataFrame:
-        return health.liquidation_alerts(market.with_health(valuation.accounts(positions)))
+        accounts = valuation.accounts_by_address(positions)
+        return health.liquidation_alerts(market.with_health(accounts))
 
     revise = ReviseAccounts(
         archive=_archive(spark, folder, LIVE_ALERTS),

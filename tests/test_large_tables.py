@@ -96,3 +96,8 @@ def test_the_split_size_is_put_back_when_the_last_block_ends(spark):
 def test_the_attribution_stream_archives_without_a_shuffle(spark, monkeypatch, tmp_path):
     keys = shuffles_if_large(spark, monkeypatch, tmp_path, streams.stream_debt_attribution)
     assert keys == ["user_address"]
+
+
+def test_the_alert_stream_sums_and_compares_in_one_shuffle(spark, monkeypatch, tmp_path):
+    keys = shuffles_if_large(spark, monkeypatch, tmp_path, streams.stream_health_alerts)
+    assert keys == ["user_address"]
