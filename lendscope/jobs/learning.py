@@ -68,7 +68,7 @@ def liquidation_risk_model(
     """
     period = liquidation.days_needed(cutoff, training_weeks)
     market = Market.from_folder(spark, data_dir).during(period)
-    examples = liquidation.weekly_examples(market.with_health(market.accounts()), cutoff)
+    examples = liquidation.weekly_examples(market.accounts_with_health(), cutoff)
     folder = output_folder(spark, output_dir)
     scored = _learn_and_score(examples, liquidation.PROBLEM, cutoff, folder)
     return scored.select("user_address", "health_factor", "label", "probability")

@@ -19,7 +19,7 @@ from lendscope.jobs.store import MarketStore
 from lendscope.market import Market
 from lendscope.operators.snapshots import Calendar
 from lendscope.period import Period
-from lendscope.plans import corrections, emodes, health
+from lendscope.plans import corrections, emodes, health, valuation
 from lendscope.schemas import Table
 from lendscope.sources.tables import read_table
 from lendscope.storage.sinks import write_parquet
@@ -128,6 +128,7 @@ def _finished_day(state: KeyedTable) -> date:
 def _report_health(
     report: DailyTable, market: Market, days: Sequence[date], log: DataFrame
 ) -> None:
-    accounts = market.during(Period(days[0], days[-1])).accounts().where(F.col("day").isin(days))
+    positions = market.during(Period(days[0], days[-1])).positions().where(F.col("day").isin(days))
+    accounts = valuation.accounts_by_address(positions)
     accounts = health.with_factor(emodes.with_mode(accounts, emodes.mode_intervals(log)))
     report.replace_days(days, health.health_distribution(accounts))

@@ -35,7 +35,7 @@ def account_health(
 ) -> DataFrame:
     """Store every account's daily totals, e-mode and health factor, split by day."""
     market = Market.from_folder(spark, data_dir).between(start, stop)
-    table = market.with_health(market.accounts()).select(
+    table = market.accounts_with_health().select(
         *ACCOUNT_KEY, "emode", "deposit_usd", "debt_usd", "weighted_usd", "health_factor"
     )
     by_day = table.hint("rebalance", "day")

@@ -95,7 +95,7 @@ def health_distribution(
     market = Market.from_folder(spark, data_dir).during(Period(start, stop)).with_modes_since(start)
     folder = output_folder(spark, output_dir)
     findings = Findings(spark, market, folder, strict)
-    accounts = market.with_health(market.accounts())
+    accounts = market.accounts_with_health()
     with findings.guarding(findings.check_thresholds):
         return tables.DAILY_HEALTH.write(health.health_distribution(accounts), folder)
 
@@ -128,7 +128,7 @@ def health_by_decile(
     market = Market.from_folder(spark, data_dir).on(day).with_modes_since(history_start)
     folder = output_folder(spark, output_dir)
     findings = Findings(spark, market, folder, strict)
-    accounts = market.with_health(market.accounts())
+    accounts = market.accounts_with_health()
     with findings.guarding(findings.check_thresholds):
         ranked = deciles.rank_depositors(accounts, ["health_factor"])
         return tables.DECILE_HEALTH.write(health.health_by_decile(ranked), folder)

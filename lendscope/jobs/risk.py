@@ -26,7 +26,7 @@ def daily_health_by_decile(
 ) -> DataFrame:
     """Count depositors by deposit decile and health band, on every snapshot day."""
     market = Market.from_folder(spark, data_dir).between(start, stop)
-    ranked = deciles.rank_depositors(market.with_health(market.accounts()), ["health_factor"])
+    ranked = deciles.rank_depositors(market.accounts_with_health(), ["health_factor"])
     return health.daily_health_by_decile(ranked)
 
 
@@ -35,7 +35,7 @@ def health_band_transitions(
 ) -> DataFrame:
     """Count depositors by their health bands on each day and on the day before."""
     market = Market.from_folder(spark, data_dir).between(start, stop, lead_days=1)
-    return health.band_transitions(market.with_health(market.accounts()))
+    return health.band_transitions(market.accounts_with_health())
 
 
 def liquidation_watchlist(
@@ -80,7 +80,7 @@ def emode_impact(
 ) -> DataFrame:
     """Show each day's use of e-mode, and how many accounts would be liquidatable without it."""
     market = Market.from_folder(spark, data_dir).between(start, stop)
-    return health.emode_impact(market.with_health(market.accounts()))
+    return health.emode_impact(market.accounts_with_health())
 
 
 def emode_switches(

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from lendscope import Market, Period
-from lendscope.jobs import maintenance, nightly, report_run, report_tables
+from lendscope.jobs import maintenance, nightly, positions, report_run, report_tables
 from lendscope.operators import copies, gathering
 from lendscope.plans import attribution
 from lendscope.storage import splits
@@ -101,3 +101,8 @@ def test_the_attribution_stream_archives_without_a_shuffle(spark, monkeypatch, t
 def test_the_alert_stream_sums_and_compares_in_one_shuffle(spark, monkeypatch, tmp_path):
     keys = shuffles_if_large(spark, monkeypatch, tmp_path, streams.stream_health_alerts)
     assert keys == ["user_address"]
+
+
+def test_accounts_are_summed_where_their_modes_join_them(spark, monkeypatch, tmp_path):
+    keys = shuffles_if_large(spark, monkeypatch, tmp_path, positions.account_health)
+    assert keys == ["day", "user_address"]
